@@ -17,6 +17,9 @@ PEAK_SLOTS = HOUR_US // SLOT_US
 # Filled slots make many windows equal but for the last digits of their sums.
 _PEAK_TIE_H = 1e-9
 
+# A mean that ends in exactly half a microsecond can come out a hair below it; this lifts it back.
+_HALF_GUARD = 1 + 1e-14
+
 
 def typical_days(curves: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each route's mean, median and largest time per slot and ``day_type``: a weekday or ``Holiday``."""
@@ -78,7 +81,8 @@ def experienced_times(curves: DataFrame) -> DataFrame:
 
     def cross(trip: Column, curve: Column) -> Column:
         slot = slot_of(trip.clock_us)
-        return F.struct((trip.clock_us + to_micros(curve[slot], HOUR_US)).alias("clock_us"), slot.alias("slot"))
+        link_us = to_micros(curve[slot] * _HALF_GUARD, HOUR_US)
+        return F.struct((trip.clock_us + link_us).alias("clock_us"), slot.alias("slot"))
 
     departure_us = F.col("slot").cast("bigint") * SLOT_US
     trip = F.aggregate("curves", F.struct(departure_us.alias("clock_us"), "slot"), cross)
