@@ -62,7 +62,7 @@ def overnight_means(traffic: Traffic) -> DataFrame:
     times and dwells stretch it, and all others are dropped before the first shuffle.
     """
     network = traffic.network
-    seen = identified(traffic.valid).join(network.sensors, "node_id", "left_semi")
+    seen = network.at_listed_sensors(identified(traffic.valid))
     time_us, day = F.col("time_us"), F.col("service_date")
     deadline_us = traffic.limits.deadline_us()
     day_limits = materialize(

@@ -53,7 +53,7 @@ def corridor_overlap(valid: DataFrame, network: RoadNetwork) -> DataFrame:
 
     Detections are reduced to one sketch per corridor before any two corridors meet.
     """
-    at_sensors = identified(valid).join(network.sensors, "node_id", "left_semi")
+    at_sensors = network.at_listed_sensors(identified(valid))
     sketches = at_sensors.groupBy("node_id").agg(_device_sketch().alias("devices"))
     corridors = materialize(
         network.corridors.select("corridor", "node_id")

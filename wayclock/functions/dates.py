@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-_PADDED_DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-_DAY_FIRST_WITH_OPTIONAL_TIME = (
-    r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?\z"
+_PADDED_DATE = r"(?<day>[0-9]{2})/(?<month>[0-9]{2})/(?<year>(?!0000)[0-9]{4})"
+_STAMP = (
+    r"(?<day>[0-9]{1,2})/(?<month>[0-9]{1,2})/(?<year>(?!0000)[0-9]{4})"
+    r"(?<time> (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
 )
 
 
@@ -26,32 +27,26 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
-def real_date(year: Column, month: Column, day: Column) -> Column:
-    """The date that three strings of digits name, or null if the calendar has no such day."""
-    return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+def second_of_day(stamp: Column) -> Column:
+    """The seconds since midnight of a timestamp without zone."""
+    return F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.second(stamp)
 
 
-def parse_padded_date(text: Column) -> Column:
-    """The date of a text that is exactly ``dd/mm/yyyy``, or else null."""
-    return F.when(text.rlike(_PADDED_DAY_FIRST), _day_first(text))
-
+def parse_date(text: Column, pattern: str) -> Column:
+    """The real date that a pattern's ``year``, ``month`` and ``day`` groups find in a whole text, or null."""
+    return _rewritten(text, pattern, "${year}-${month}-${day}").try_cast("date")
 
-def parse_stamp_date(text: Column) -> Column:
-    """The date of a text that is exactly ``d/m/yyyy[ H:mm[:ss]]``, or else null."""
-    return F.when(text.rlike(_DAY_FIRST_WITH_OPTIONAL_TIME), _day_first(F.substring_index(text, " ", 1)))
 
-
-def parse_stamp_second(text: Column) -> Column:
-    """Seconds since midnight of a text that ``parse_stamp_date`` accepts; 0 if it has no time."""
-    clock = _part(text, " ", 2)
-    hours, minutes, seconds = (F.lpad(_part(clock, ":", n), 2, "0").try_cast("int") for n in (1, 2, 3))
-    return hours * 3600 + minutes * 60 + seconds
+def parse_padded_date(text: Column) -> Column:
+    """The date of a text that is exactly ``dd/mm/yyyy``, or else null."""
+    return parse_date(text, _PADDED_DATE)
 
 
-def _day_first(text: Column) -> Column:
-    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
-    return real_date(year, _part(text, "/", 2), day)
+def parse_stamp(text: Column) -> Column:
+    """The timestamp, without zone, of a text that is exactly ``d/m/yyyy[ H:mm[:ss]]``, or else null."""
+    return _rewritten(text, _STAMP, "${year}-${month}-${day}${time}").try_cast("timestamp_ntz")
 
 
-def _part(text: Column, separator: str, number: int) -> Column:
-    return F.split_part(text, F.lit(separator), F.lit(number))
+def _rewritten(text: Column, pattern: str, template: str) -> Column:
+    """Check and reorder a text in one pass. Any other text leaves the template's groups empty."""
+    return F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", template)

@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wayclock.functions.dates import WEEKDAYS, real_date
+from wayclock.functions.dates import WEEKDAYS, parse_date
 
 # Month names as the loggers spell them.
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _MONTH_PARTS = "|".join(f"{number}_BTdata/Data{name}" for number, name in enumerate(_MONTHS, start=1))
 
-_LOG_FILE = rf"\A[0-9]{{4}}_(?:{_MONTH_PARTS})([1-9][0-9]?)\.csv\z"
+_LOG_FILE = rf"(?<year>(?!0000)[0-9]{{4}})_(?=(?<month>[0-9]+))(?:{_MONTH_PARTS})(?<day>[1-9][0-9]?)\.csv"
 _CORRIDOR_FILE = r"(?s)\ACorridor_(.+)\.csv\z"
 _SERIES_FILE = rf"\A({'|'.join(WEEKDAYS)})/route_([A-Za-z0-9_]+)_\1\.csv\z"
 
@@ -40,8 +40,7 @@ def log_file_name(day: date) -> str:
 
 def log_file_date(name: Column) -> Column:
     """The service date of a daily log, or null if the name is not exactly that of a real day."""
-    year, month = (F.split_part(name, F.lit("_"), F.lit(part)) for part in (1, 2))
-    return F.when(name.rlike(_LOG_FILE), real_date(year, month, F.regexp_extract(name, _LOG_FILE, 1)))
+    return parse_date(name, _LOG_FILE)
 
 
 def corridor_of_file(name: Column) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayclock.functions.arrays import collect_sorted
 from wayclock.operators.detections import MAX_DWELL_S, is_valid
-from wayclock.operators.keys import ROUTE_DAY
+from wayclock.operators.keys import ROUTE, ROUTE_DAY
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.storage import materialize
@@ -21,12 +22,12 @@ def route_day_coverage(
     working_sensor = F.when(is_valid(max_dwell_s), F.col("node_id")).alias("node_id")
     heard = materialize(dated.select("service_date", working_sensor).distinct())
     logged_days = heard.select("service_date").distinct().withColumn("is_logged", F.lit(True))
-    silent_stop = F.when(F.col("is_heard").isNull(), F.struct("stop_no", "node_id"))
+    routes = network.stops.groupBy(*ROUTE, "n_sensors").agg(collect_sorted("stop_no", "node_id").alias("stops"))
+    working = heard.join(network.stops, "node_id").groupBy(*ROUTE_DAY).agg(F.collect_list("node_id").alias("heard"))
     route_days = (
-        network.stops.withColumn("service_date", F.explode(period.day_array()))
-        .join(heard.withColumn("is_heard", F.lit(True)), ["service_date", "node_id"], "left")
-        .groupBy(*ROUTE_DAY, "n_sensors")
-        .agg(F.sort_array(F.collect_list(silent_stop)).node_id.alias("silent_nodes"))
+        routes.withColumn("service_date", F.explode(period.day_array()))
+        .join(working, ROUTE_DAY, "left")
+        .withColumn("silent_nodes", F.array_except("stops.node_id", F.coalesce("heard", F.array())))
     )
     status = (
         F.when(F.col("is_logged").isNull(), "no_data")

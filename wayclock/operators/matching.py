@@ -12,10 +12,9 @@ busy device-days come from running totals instead.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.functions.arrays import collect_sorted
 from wayclock.functions.clock import DAY_US, HOUR_US, MINUTE_US, mean_hours, slot_of
 from wayclock.functions.numbers import quotient, wide
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY
@@ -176,14 +175,20 @@ def nearest_pair_totals(
 
 
 def _pairs_within_tracks(light: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
-    """Pack each ordinary device-day by sensor, and look up only the next sensor's times in it.
+    """Sort each ordinary device-day by sensor, and look up only the next sensor's times in it.
 
     Unlike a self-join, this shuffles and sorts each detection once.
     """
-    tracks = light.groupBy(*DEVICE_DAY).agg(collect_sorted("node_id", "time_us", "dwell_us").alias("track"))
-    departures = tracks.select(
-        *DEVICE_DAY, "track", F.col("track.node_id").alias("nodes"), F.col("track.time_us").alias("times")
-    ).select(*DEVICE_DAY, "nodes", "times", F.inline("track").alias("from_node", "up_time_us", "up_dwell_us"))
+    by_sensor = Window.partitionBy(*DEVICE_DAY).orderBy("node_id")
+    track = by_sensor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    departures = light.select(
+        *DEVICE_DAY,
+        F.col("node_id").alias("from_node"),
+        F.col("time_us").alias("up_time_us"),
+        F.col("dwell_us").alias("up_dwell_us"),
+        F.collect_list("node_id").over(track).alias("nodes"),
+        F.collect_list("time_us").over(track).alias("times"),
+    )
     first = F.array_position("nodes", F.col("to_node")).cast("int")
     count = F.size("nodes") - F.size(F.array_remove("nodes", F.col("to_node")))
     candidates = departures.join(edges, "from_node").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayclock.functions.numbers import is_finite, nan_as_null
 from wayclock.operators.keys import EDGE, ROUTE
 from wayclock.operators.skew import broadcast_if_small
+from wayclock.sources.storage import materialize
 
 # Corridors whose unranked sensors lie at the end of the route instead of off it.
 KEEP_UNRANKED = ("M",)
@@ -30,7 +31,8 @@ class RoadNetwork:
         """Each route's sensors in travel order: ``stop_no`` from 1, ``next_node`` and ``n_sensors``.
 
         A sensor listed several times takes its smallest rank, and ties go by ``node_id``. The directions
-        are ranked independently. A direction with fewer than two sensors is no route.
+        are ranked independently. A direction with fewer than two sensors is no route. Of the routes that
+        share an edge, one has ``is_first_use`` set on it.
         """
         listed = self.corridors.where(F.col("node_id").isNotNull()).repartition("corridor")
         ranks = listed.groupBy("corridor", "node_id").agg(
@@ -42,13 +44,15 @@ class RoadNetwork:
         )
         in_order = Window.partitionBy(*ROUTE).orderBy(F.asc_nulls_last("rank"), "node_id")
         whole_route = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return on_route.select(
+        stops = on_route.select(
             *ROUTE,
             F.row_number().over(in_order).alias("stop_no"),
             "node_id",
             F.lead("node_id").over(in_order).alias("next_node"),
             F.count("*").over(whole_route).cast("int").alias("n_sensors"),
         ).where(F.col("n_sensors") > 1)
+        use_of_edge = F.row_number().over(Window.partitionBy("node_id", "next_node").orderBy(*ROUTE))
+        return materialize(stops.withColumn("is_first_use", use_of_edge == 1))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -64,12 +68,12 @@ class RoadNetwork:
     @cached_property
     def edges(self) -> DataFrame:
         """The distinct ``from_node`` and ``to_node`` of all links."""
-        return broadcast_if_small(self.links.select(*EDGE).distinct(), self.max_links)
+        return broadcast_if_small(self._edges(), self.max_links)
 
     @cached_property
     def edge_ends(self) -> DataFrame:
         """Each edge twice, under the ``node_id`` of either end; ``is_departure`` marks the upstream one."""
-        both = self.links.select(*EDGE).distinct().withColumn("is_departure", F.explode(F.lit([True, False])))
+        both = self._edges().withColumn("is_departure", F.explode(F.lit([True, False])))
         node_id = F.when(F.col("is_departure"), F.col("from_node")).otherwise(F.col("to_node"))
         return broadcast_if_small(both.withColumn("node_id", node_id), 2 * self.max_links)
 
@@ -98,3 +102,12 @@ class RoadNetwork:
     def on_links(self, per_edge: DataFrame) -> DataFrame:
         """Repeat results that were computed once per edge for every route that uses the edge."""
         return per_edge.join(self.links, EDGE)
+
+    def at_listed_sensors(self, detections: DataFrame) -> DataFrame:
+        """The rows whose ``node_id`` is on some corridor's list, ranked or not."""
+        listed = broadcast_if_small(self.corridors.select("node_id"), self.n_rows)
+        return detections.join(listed, "node_id", "left_semi")
+
+    def _edges(self) -> DataFrame:
+        first_uses = self.stops.where(F.col("is_first_use") & F.col("next_node").isNotNull())
+        return first_uses.select(F.col("node_id").alias("from_node"), F.col("next_node").alias("to_node"))

@@ -38,7 +38,7 @@ class Traffic:
     @cached_property
     def devices(self) -> Groups:
         """The device-days at corridor sensors. Other sensors' rows are dropped before the shuffle."""
-        return detections.device_days(self.valid.join(self.network.sensors, "node_id", "left_semi"))
+        return detections.device_days(self.network.at_listed_sensors(self.valid))
 
     def pairs(self) -> DataFrame:
         """The matched pairs of every edge, for results that need single travel times."""

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Jobs repeat their plans per batch or stretch of days, and each has more stages than the default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

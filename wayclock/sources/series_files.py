@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import computed_once
 from wayclock.functions.clock import FIRST_DAYTIME_SLOT, HOUR_US, fits_micros, slot_label
-from wayclock.functions.dates import WEEKDAYS, parse_stamp_date, parse_stamp_second, weekday_number
+from wayclock.functions.dates import WEEKDAYS, parse_stamp, second_of_day, weekday_number
 from wayclock.functions.file_names import (
     scanned_file_name,
     series_file_name,
@@ -88,17 +88,22 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of ``file_name``, ``date`` and ``travel_time`` that applies, or null. The file's
     name alone decides the route and weekday.
     """
-    name, stamp = F.col("source_file"), F.col("date_text")
+    name, stamp = F.col("source_file"), F.col("stamp")
     reason = (
         F.when(F.col("route_id") == "", "file_name")
-        .when(F.col("service_date").isNull(), "date")
+        .when(stamp.isNull(), "date")
         .when(~fits_micros(F.col("travel_time"), HOUR_US), "travel_time")
     )
     return (
         lines.withColumn("route_id", computed_once(series_file_route(name)))
-        .withColumn("service_date", computed_once(parse_stamp_date(stamp)))
-        .withColumns(
-            {"weekday": series_file_weekday(name), "second_of_day": parse_stamp_second(stamp), "reason": reason}
+        .withColumn("stamp", computed_once(parse_stamp(F.col("date_text"))))
+        .select(
+            *lines.columns,
+            "route_id",
+            series_file_weekday(name).alias("weekday"),
+            stamp.cast("date").alias("service_date"),
+            second_of_day(stamp).alias("second_of_day"),
+            reason.alias("reason"),
         )
     )
 

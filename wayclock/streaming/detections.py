@@ -180,7 +180,7 @@ def newest_corrections(uploads: DataFrame, output: str) -> LiveTable:
 
 def _corridor_sightings(batch: DataFrame, network: RoadNetwork, period: Period) -> DataFrame:
     valid = valid_detections(in_period(batch, period))
-    return valid.join(network.sensors, "node_id", "left_semi").select(*DEVICE_DAY, "node_id", "time_us", "dwell_us")
+    return network.at_listed_sensors(valid).select(*DEVICE_DAY, "node_id", "time_us", "dwell_us")
 
 
 def _slot_means(sightings: DataFrame, network: RoadNetwork) -> DataFrame:
