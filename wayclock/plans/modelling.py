@@ -103,12 +103,30 @@ def score_series_files(
     save_table(epochs.select(*SERIES, (F.col("index") + 1).alias("epoch"), "losses.*"), output, "loss_history")
 
     points = save_table(errors.point_errors(autoencoders.reconstruct(sequences, models)), output, "point_scores")
-    scored = points.select(*SERIES, to_micros(F.col("abs_error_h"), HOUR_US).alias("error_us")).dropna()
-    save_table(errors.error_histograms(scored), output, "error_histograms")
-    save_table(errors.error_densities(scored), output, "error_densities")
+    _store_distribution(points, "abs_error_h", output, "error")
     return points
 
 
+def store_cross_errors(points: DataFrame, output: str) -> DataFrame:
+    """Store each predicted point's mean distance from all originals of its series, and return them.
+
+    Training days and test days are measured apart. The distribution of the training days' distances is
+    stored too, as histograms and a density.
+    """
+    compared = materialize(
+        points.select(
+            *SERIES_DAY,
+            "pos",
+            "split",
+            to_micros(F.col("travel_time"), HOUR_US).alias("travel_us"),
+            to_micros(F.col("predicted_h"), HOUR_US).alias("predicted_us"),
+        ).dropna()
+    )
+    scores = save_table(errors.cross_mean_errors(compared), output, "cross_errors")
+    _store_distribution(scores.where(~F.col("is_test")), "cross_error_h", output, "cross_error")
+    return scores
+
+
 def score_new_days(days: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
     """Score the full days after each stored model's training days, fitting nothing; return all stored scores.
 
@@ -159,6 +177,12 @@ def load_forecaster(spark: SparkSession, output: str) -> forecasting.Forecaster:
     return forecasting.Forecaster(load_table(spark, output, "forecaster/usual_days"), coefficients)
 
 
+def _store_distribution(points: DataFrame, hours: str, output: str, name: str) -> None:
+    scored = points.select(*SERIES, to_micros(F.col(hours), HOUR_US).alias("error_us")).dropna()
+    save_table(errors.error_histograms(scored), output, f"{name}_histograms")
+    save_table(errors.error_densities(scored), output, f"{name}_densities")
+
+
 def _run_missing_fits(fits: DataFrame, output: str) -> DataFrame:
     store = model_store(fits.sparkSession, output)
     store.add(autoencoders.run_fits(fits.join(store.current(), [*SERIES, "fingerprint"], "left_anti")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.models import autoencoders, forecasting, linear
 from wayclock.operators import series
-from wayclock.operators.errors import day_errors
+from wayclock.operators.errors import day_errors, point_errors
 from wayclock.operators.keys import SERIES, SERIES_DAY
 from wayclock.plans import end_to_end, modelling
 from wayclock.queries.dataset import Dataset
@@ -50,6 +50,13 @@ def rank_anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoencoders.rank_days(autoencoders.reconstruct(sequences, models))
 
 
+def autoencoder_cross_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reconstructed point's mean distance from all original values of its series."""
+    output = scratch_folder(spark, "models")
+    sequences, models = fitted(Dataset(spark, data_dir), output)
+    return modelling.store_cross_errors(point_errors(autoencoders.reconstruct(sequences, models)), output)
+
+
 def holiday_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day reconstructed with its holiday flag flipped, to show what each model makes of holidays."""
     sequences, models = fitted(Dataset(spark, data_dir), scratch_folder(spark, "models"))

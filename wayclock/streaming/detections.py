@@ -163,19 +163,15 @@ def sensor_silences(detections: DataFrame, network: RoadNetwork, period: Period,
 
 def newest_corrections(uploads: DataFrame, output: str) -> LiveTable:
     """The newest version of every uploaded record, in whatever order the uploads arrive."""
-    spark, schema = uploads.sparkSession, f"{RAW_SCHEMA}, uploaded_at timestamp_ntz"
-    service_date = log_file_date(F.col("source_file"))
-    table = DatedTable(spark, f"{output}/live/corrections", f"{schema}, n_uploads bigint, service_date date")
-    versions = DatedTable(spark, f"{table.path}_state", f"{schema}, service_date date")
-    quarantine = DatedTable(spark, f"{output}/quarantine/live_uploads", f"{versions.schema}, reason string")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_uploads(batch.select(*UPLOAD_COLUMNS, service_date.alias("service_date")))
-        file_batch(quarantine, rejected(checked), batch_id)
-        touched = file_batch(versions, accepted(checked), batch_id)
-        table.replace(newest_versions(versions.read(touched)).withColumn("service_date", service_date), touched)
-
-    return for_each_batch(uploads, table, handle)
+    spark, schema = uploads.sparkSession, f"{RAW_SCHEMA}, uploaded_at timestamp_ntz, service_date date"
+    service_date = log_file_date(F.col("source_file")).alias("service_date")
+    return keep_current(
+        uploads,
+        DatedTable(spark, f"{output}/live/corrections", f"{schema}, n_uploads bigint"),
+        lambda batch: check_uploads(batch.select(*UPLOAD_COLUMNS, service_date)),
+        lambda versions: newest_versions(versions).select("*", service_date),
+        quarantine=DatedTable(spark, f"{output}/quarantine/live_uploads", f"{schema}, reason string"),
+    )
 
 
 def _corridor_sightings(batch: DataFrame, network: RoadNetwork, period: Period) -> DataFrame:
