@@ -24,12 +24,7 @@ def cluster_days(days: DataFrame, n_clusters: int = N_SHAPES, seed: int = SEED)
     Returns the days with ``mean_h``, ``cluster_no`` and ``squared_distance``, and the clusters with
     ``n_days`` and ``mean_shape``. There are fewer than ``n_clusters`` only if there are fewer shapes.
     """
-    shapes, n_days = _shapes(days)
-    if n_days > 1:
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, predictionCol="cluster_no")
-        assigned = k_means.fit(shapes).transform(shapes)
-    else:
-        assigned = shapes.withColumn("cluster_no", F.lit(0))
+    assigned = _k_means(_shapes(days), n_clusters, seed)
 
     # K-means may leave a cluster empty. Each such cluster takes the shape that fits its own the least.
     while True:
@@ -59,14 +54,23 @@ def cluster_days(days: DataFrame, n_clusters: int = N_SHAPES, seed: int = SEED)
     )
 
 
-def _shapes(days: DataFrame) -> tuple[DataFrame, int]:
-    """The shapes and their number. K-means draws its start per partition, so the data alone fixes those."""
-    shapes = materialize(
+def _shapes(days: DataFrame) -> DataFrame:
+    return materialize(
         days.withColumn("mean_h", computed_once(array_mean(F.col("observed_h"))))
         .where(F.col("mean_h") > 0)
         .withColumn("shape", F.transform("observed_h", lambda hours: hours / F.col("mean_h")))
         .select(*SERIES_DAY, "holiday", "mean_h", "shape", F.xxhash64("shape").alias("shape_hash"))
     )
-    n_days = shapes.count()
+
+
+def _k_means(shapes: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    """Add ``features`` and ``cluster_no``. The start is drawn per partition, so the data alone fixes those."""
+    n_days, n_distinct = shapes.agg(F.count("*"), F.count_distinct("shape_hash")).collect()[0]
     arranged = shapes.repartition(n_days // _DAYS_PER_TASK + 1, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
-    return materialize(arranged).withColumn("features", array_to_vector("shape")), n_days
+    points = materialize(arranged).withColumn("features", array_to_vector("shape"))
+    if n_distinct < 2:
+        return points.withColumn("cluster_no", F.lit(0))
+    # Spark's k-means fails unless its start finds k distinct points; a draw for each centre sees to that.
+    k = min(n_clusters, n_distinct)
+    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points)
