@@ -90,7 +90,8 @@ def frequent_devices(valid: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
     partial = identified(valid).groupBy((F.spark_partition_id() % n_mergers).alias("merger")).agg(
         F.expr(f"approx_top_k_accumulate(mac_id, {n_tracked})").alias("sketch"), F.count("*").alias("n_rows")
     )
-    merged = partial.agg(
+    # Without a grouping key, Spark would try to merge the sketch of an empty partition, and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"), F.sum("n_rows").alias("n_total")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_listed})")).alias("mac_id", "n_detections")

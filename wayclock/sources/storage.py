@@ -52,6 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and those above it, unless it is there."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, path = _locate(spark, location)
