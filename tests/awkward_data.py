@@ -56,9 +56,10 @@ HOLIDAYS = [
 ]
 
 _HEADER = "left,ExtendedData/Data/5/value,right,note,latitude,longitude,ExtendedData/Data/0/value"
+_BAD_RECORDS = "x,,,,,,9\n4,,,,,,9.5\n1,2\n"
 CORRIDOR_FILES = [
     ("Corridor_M.csv", f'{_HEADER}\r\n1,"A, ""B""\r\nC",3,,-27.4,153,1.0\r\n\r\n2,,2,x,, ,3\r\n3,"",1,,NaN,1e2, 2 '),
-    ("Corridor_N 1+.csv", f'\n{_HEADER}\n1,5" kerb,,,,,5\n2, B ,,,,,2\n2, B ,,,,,2\n3,,,,,,\nx,,,,,,9\n4,,,,,,9.5\n1,2\n'),
+    ("Corridor_N 1+.csv", f'\n{_HEADER}\n1,5" kerb,,,,,5\n2, B ,,,,,2\n2, B ,,,,,2\n3,,,,,,\n{_BAD_RECORDS}'),
     ("Corridor_C.csv", "left,right\n1,2\n"),
     ("Corridor_empty.csv", ""),
     ("notes.csv", f"{_HEADER}\n1,,1,,,,1\n"),

@@ -68,10 +68,8 @@ def saturday(week: int) -> date:
 def peaked_days(route_id: str, n_days: int, seed: int = 0) -> list[tuple]:
     """Full Saturdays with a morning peak of varying height, and some noise."""
     random, peak = np.random.default_rng(seed), np.exp(-(((np.arange(180) - 30) / 12) ** 2))
-    return [
-        (route_id, "Sat", saturday(week), (0.2 + random.uniform(0.1, 0.3) * peak + random.normal(0, 0.003, 180)).tolist())
-        for week in range(n_days)
-    ]
+    curves = (0.2 + random.uniform(0.1, 0.3) * peak + random.normal(0, 0.003, 180) for _ in range(n_days))
+    return [(route_id, "Sat", saturday(week), curve.tolist()) for week, curve in enumerate(curves)]
 
 
 def days_frame(spark: SparkSession, days: list[tuple]) -> DataFrame:

@@ -154,7 +154,8 @@ def test_days_of_one_shape_share_a_cluster_whatever_their_level(spark, n_shapes)
         for shape in range(n_shapes)
         for week in range(3)
     ]
-    flagged = series.flag_holidays(days_frame(spark, [*days, ("zero", "Sat", SATURDAY, [0.0] * 180)]), calendar_of(spark))
+    days.append(("zero", "Sat", SATURDAY, [0.0] * 180))
+    flagged = series.flag_holidays(days_frame(spark, days), calendar_of(spark))
     clustered, clusters = day_shapes.cluster_days(flagged)
     assert sorted(cluster for _, cluster in set(tuples(clustered, "route_id", "cluster_no"))) == list(range(n_shapes))
     assert tuples(clusters, "n_days") == [(3,)] * n_shapes
@@ -187,7 +188,8 @@ def test_the_end_to_end_job_skips_finished_stages(spark, output, monkeypatch):
     finished = data_files(output)
 
     scores = end_to_end.score_detections(traffic, calendar, output, BRIEF).where("mae_h <= rmse_h")
-    assert tuples(scores, "max_h", "split", "holiday") == [(0.25, "train", 1), (0.5, "train", 0), (0.75, "validation", 0)]
+    expected = [(0.25, "train", 1), (0.5, "train", 0), (0.75, "validation", 0)]
+    assert tuples(scores, "max_h", "split", "holiday") == expected
     assert finished and all(Path(file).exists() for file in finished)
     with pytest.raises(ValueError, match="a folder of its own"):
         end_to_end.score_detections(replace(traffic, period=Period(SATURDAY, SATURDAY)), calendar, output)

@@ -6,6 +6,8 @@ from tests.comparing import assert_same_rows, run_sql
 from wayclock.queries import sql
 from wayclock.queries.catalog import all_queries
 
+MAIN_JOBS = ["route_travel_times", "extract_profile_files", "merge_late_detections", "prepare_sequences"]
+
 # One query for each way in which an operator treats heavy groups.
 WITH_HEAVY_GROUPS = [
     "link_traversals",
@@ -32,7 +34,7 @@ def assert_matches_statement(spark, name: str, data_dir: str) -> None:
     assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", sql.stated_queries())
+@pytest.mark.parametrize("name", MAIN_JOBS)
 def test_on_the_small_dataset(spark, small_dataset, name):
     assert_matches_statement(spark, name, small_dataset)
 

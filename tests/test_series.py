@@ -12,16 +12,16 @@ from wayclock.operators import errors, series
 from wayclock.plans import modelling
 from wayclock.sources.tables import load_table
 
-LINE_SCHEMA = "route_id string, weekday string, service_date date, second_of_day int, line_id bigint, travel_time double"
+SERIES = "route_id string, weekday string"
 
 
 def lines_of(spark, *lengths: int):
     rows = [("2", "Sat", saturday(week), 0, line, 0.2) for week, n in enumerate(lengths) for line in range(n)]
-    return frame(spark, rows, LINE_SCHEMA)
+    return frame(spark, rows, f"{SERIES}, service_date date, second_of_day int, line_id bigint, travel_time double")
 
 
 def errors_of(spark, *hours: float):
-    return frame(spark, [("2", "Sat", round(h * HOUR_US)) for h in hours], "route_id string, weekday string, error_us bigint")
+    return frame(spark, [("2", "Sat", round(h * HOUR_US)) for h in hours], f"{SERIES}, error_us bigint")
 
 
 def test_the_first_28_days_are_for_training(spark):
@@ -33,7 +33,8 @@ def test_the_first_28_days_are_for_training(spark):
 def test_days_that_are_not_full_are_left_out_and_reported(spark, output):
     sequences = modelling.prepare_sequences(lines_of(spark, 179, 180, 181, 5000), calendar_of(spark), output)
     assert tuples(sequences, "service_date") == [(saturday(1),)]
-    assert tuples(load_table(spark, output, "reports/partial_days"), "n_lines") == [(179,), (181,), (5000,)]
+    left_out = tuples(load_table(spark, output, "reports/partial_days"), "service_date", "status")
+    assert left_out == [(saturday(0), "short"), (saturday(2), "long"), (saturday(3), "long")]
     assert tuples(load_table(spark, output, "scalers")) == [("2", "Sat", 0.2, 0.2)]
 
 
@@ -58,7 +59,7 @@ def test_the_cross_error_is_the_mean_distance_from_all_originals(spark):
         ("2", "Sat", SATURDAY, pos, "train", round(original * HOUR_US), round(predicted * HOUR_US))
         for pos, (original, predicted) in enumerate([(0.1, 0.15), (0.2, 0.2), (0.5, 0.4)])
     ]
-    schema = "route_id string, weekday string, service_date date, pos int, split string, travel_us bigint, predicted_us bigint"
+    schema = f"{SERIES}, service_date date, pos int, split string, travel_us bigint, predicted_us bigint"
     scores = tuples(errors.cross_mean_errors(frame(spark, rows, schema)), "pos", "cross_error_h")
     assert [score for _, score in scores] == pytest.approx([0.15, 0.4 / 3, 0.2])
 

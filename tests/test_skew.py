@@ -22,7 +22,8 @@ def test_only_oversized_groups_are_heavy(rows):
 
 
 def test_a_heavy_group_is_cut_into_consecutive_blocks(rows, tight_limits):
-    blocks = [block for _, block in tuples(skew.in_blocks(rows, ["key"], ["step"]).where("key = 'hot'"), "step", "block")]
+    hot = skew.in_blocks(rows, ["key"], ["step"]).where("key = 'hot'")
+    blocks = [block for _, block in tuples(hot, "step", "block")]
     assert blocks == sorted(blocks)
     assert max(map(blocks.count, set(blocks))) < 150
 

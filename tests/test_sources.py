@@ -87,7 +87,7 @@ def test_corridor_lists_give_back_what_a_csv_writer_put_in(spark, street_lists):
 
 def test_a_long_field_full_of_quotes_is_read_whole(spark):
     street = 'a"' * 50_000
-    text = f'﻿{",".join(HEADER_NAMES.values())}\n1,,,"{street.replace(chr(34), chr(34) * 2)}",,\n'
+    text = f'\N{BYTE ORDER MARK}{",".join(HEADER_NAMES.values())}\n1,,,"{street.replace(chr(34), chr(34) * 2)}",,\n'
     parsed = parse_corridor_files(frame(spark, [("Corridor_M.csv", text)], "source_file string, file_text string"))
     assert tuples(parsed, "street_near_by", "reason") == [(street, None)]
 

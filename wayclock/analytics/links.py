@@ -16,7 +16,6 @@ from wayclock.functions.clock import (
 )
 from wayclock.functions.dates import month_start
 from wayclock.functions.geo import great_circle_km
-from wayclock.functions.numbers import wide
 from wayclock.operators import matching
 from wayclock.operators.detections import identified
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY, LINK, LINK_DAY, ROUTE

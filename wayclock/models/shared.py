@@ -120,7 +120,8 @@ def _run_turn(shards: DataFrame, weights: np.ndarray, settings: Settings, seed:
         counts = [n_train, n_validation, error * n_validation]
         sums = np.concatenate([counts, network.weights() * int(n_train)], dtype=np.float32)
         starts = range(0, sums.size, _SLICE)
-        return pd.DataFrame({"start": starts, "shard": key[0], "sums": [sums[i : i + _SLICE].tobytes() for i in starts]})
+        pieces = [sums[start : start + _SLICE].tobytes() for start in starts]
+        return pd.DataFrame({"start": starts, "shard": key[0], "sums": pieces})
 
     def add_up(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part, np.float32) for part in parts.sort_values("shard")["sums"])

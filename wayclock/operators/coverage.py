@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import collect_sorted
-from wayclock.operators.detections import MAX_DWELL_S, is_valid
 from wayclock.operators.keys import ROUTE, ROUTE_DAY
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
-from wayclock.sources.storage import materialize
 
 
-def route_day_coverage(
-    dated: DataFrame, network: RoadNetwork, period: Period, max_dwell_s: float = MAX_DWELL_S
-) -> DataFrame:
+def route_day_coverage(heard: DataFrame, network: RoadNetwork, period: Period) -> DataFrame:
     """One row per route and day of the period, with its ``silent_nodes`` in travel order and a ``status``.
 
     The status is ``no_data`` if nothing at all was logged that day, ``silent_node`` if one of the route's
-    sensors has no valid detection, and otherwise ``ok``.
+    sensors has no valid detection, and otherwise ``ok``. ``heard`` comes from ``detections.take_census``.
     """
-    working_sensor = F.when(is_valid(max_dwell_s), F.col("node_id")).alias("node_id")
-    heard = materialize(dated.select("service_date", working_sensor).distinct())
     logged_days = heard.select("service_date").distinct().withColumn("is_logged", F.lit(True))
     routes = network.stops.groupBy(*ROUTE, "n_sensors").agg(collect_sorted("stop_no", "node_id").alias("stops"))
     working = heard.join(network.stops, "node_id").groupBy(*ROUTE_DAY).agg(F.collect_list("node_id").alias("heard"))
@@ -39,9 +33,8 @@ def route_day_coverage(
     )
 
 
-def covered_route_days(valid: DataFrame, network: RoadNetwork) -> DataFrame:
-    """The route-days on which each of the route's sensors has a valid detection."""
-    heard = valid.select("service_date", "node_id").distinct()
+def covered_route_days(heard: DataFrame, network: RoadNetwork) -> DataFrame:
+    """The route-days on which each of the route's sensors is among the distinct sensor-days ``heard``."""
     return (
         heard.join(network.stops, "node_id")
         .groupBy(*ROUTE_DAY, "n_sensors")

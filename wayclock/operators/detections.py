@@ -1,6 +1,6 @@
 """Dating and cleaning of raw detections."""
 
-from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wayclock.functions.clock import HOUR_US, SECOND_US, fits_micros, slot_of, to_micros
 from wayclock.functions.file_names import log_file_name
 from wayclock.functions.numbers import nan_as_null
-from wayclock.operators.keys import DEVICE_DAY
-from wayclock.operators.skew import Groups, broadcast_if_small, split_heavy
+from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
+from wayclock.operators.skew import Groups, broadcast_if_small, split_heavy, split_listed
 from wayclock.period import Period
+from wayclock.sources.storage import materialize
 
 RAW_COLUMNS = ["record_id", "mac_id", "node_id", "date_text", "time_h", "duration_s", "source_file"]
 RAW_SCHEMA = (
@@ -35,7 +36,7 @@ def in_period(detections: DataFrame, period: Period) -> DataFrame:
     """
     if "service_date" in detections.columns:
         return detections.where(period.contains(F.col("service_date")))
-    days: list[date] = period.days()
+    days = period.days()
     names = [log_file_name(day) for day in days]
     calendar = detections.sparkSession.createDataFrame(pa.table({"source_file": names, "service_date": days}))
     candidates = detections.where(F.col("source_file").between(min(names), max(names)))
@@ -82,15 +83,45 @@ def with_corridor_details(valid: DataFrame, corridors: DataFrame) -> DataFrame:
     )
 
 
-def device_days(valid: DataFrame) -> Groups:
+def device_days(valid: DataFrame, busy: DataFrame | None = None) -> Groups:
     """Each device's detections of each day, ready for matching and ordering.
 
     Ordinary device-days are shuffled once, and everything that follows within a device-day reuses that
     shuffle. In busy ones, equal detections are first folded into a single row with their number of
-    ``copies``.
+    ``copies``. Finding the busy ones takes a pass of its own, unless a census has done that.
     """
     columns = [*DEVICE_DAY, "node_id", "time_us", "dwell_us"]
-    return split_heavy(identified(valid).select(*columns), DEVICE_DAY, BUSY_DEVICE_DAY_ROWS).apply(
+    rows = identified(valid).select(*columns)
+    if busy is None:
+        groups = split_heavy(rows, DEVICE_DAY, BUSY_DEVICE_DAY_ROWS)
+    else:
+        groups = split_listed(rows, DEVICE_DAY, busy)
+    return groups.apply(
         lambda light: light.repartition(*DEVICE_DAY).withColumn("copies", F.lit(1).cast("bigint")),
-        lambda heavy: heavy.groupBy(*columns).agg(F.count("*").alias("copies")),
+        lambda heavy: materialize(heavy.groupBy(*columns).agg(F.count("*").alias("copies"))),
     )
+
+
+class Census(NamedTuple):
+    """What one counting pass over the detections finds out.
+
+    ``heard`` has each ``service_date`` and ``node_id`` with a valid detection, and a null sensor for days
+    with invalid rows. ``busy`` lists the busy device-days for ``device_days``.
+    """
+
+    heard: DataFrame
+    busy: DataFrame
+
+
+def take_census(dated: DataFrame, max_dwell_s: float = MAX_DWELL_S) -> Census:
+    """Count sensor-days and device-days in the same scan."""
+    valid = is_valid(max_dwell_s)
+    keyed = dated.select(
+        "service_date",
+        F.when(valid, F.col("node_id")).alias("node_id"),
+        F.when(valid & F.col("mac_id").isNotNull(), F.xxhash64(*DEVICE_DAY)).alias("key_hash"),
+    )
+    counts = keyed.groupingSets([SENSOR_DAY, ["key_hash"]], *SENSOR_DAY, "key_hash").count()
+    is_sensor_day = F.col("service_date").isNotNull()
+    found = materialize(counts.where(is_sensor_day | (F.col("count") > BUSY_DEVICE_DAY_ROWS)))
+    return Census(found.where(is_sensor_day).select(*SENSOR_DAY), found.select("key_hash").dropna())

@@ -14,6 +14,7 @@ from wayclock.functions.clock import LAST_SLOT, SLOTS_PER_DAY, slot_grid
 from wayclock.functions.dates import weekday_number
 from wayclock.operators.keys import EDGE_DAY, LINK_DAY, ROUTE, ROUTE_DAY
 from wayclock.operators.topology import RoadNetwork
+from wayclock.session import task_count
 
 PROFILE_SCHEMA = (
     "corridor string, direction string, service_date date, slot int, total_h double, n_links_missing int, "
@@ -30,7 +31,7 @@ def link_days(slot_means: DataFrame, route_days: DataFrame, network: RoadNetwork
     measured = slot_means.groupBy(*EDGE_DAY).agg(collect_sorted("slot", "n_pairs", "mean_h").alias("measured"))
     return (
         route_days.join(network.links, ROUTE)
-        .join(measured, EDGE_DAY, "left")
+        .join(measured.hint("merge"), EDGE_DAY, "left")
         .select(*LINK_DAY, "link_name", "measured", array_mean(F.col("measured.mean_h")).alias("fill_h"))
     )
 
@@ -81,7 +82,8 @@ def route_curves(days: DataFrame, curve: Column | None = None) -> DataFrame:
         lambda total, link: F.zip_with(total, link, lambda so_far, hours: so_far + hours),
     )
     return (
-        days.groupBy(*ROUTE_DAY)
+        days.repartition(task_count(days.sparkSession), *ROUTE_DAY)
+        .groupBy(*ROUTE_DAY)
         .agg(links.alias("links"))
         .withColumns({"total_curve": total_curve, "n_links_missing": F.size("links") - F.size(present)})
     )

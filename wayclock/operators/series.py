@@ -10,7 +10,7 @@ from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, LAST_DA
 from wayclock.functions.dates import weekday_name
 from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import ROUTE, ROUTE_DAY, SERIES, SERIES_DAY
-from wayclock.operators.skew import split_heavy
+from wayclock.operators.skew import as_lookup, split_heavy
 
 # A series' first days are its training days; of those, the first are fitted and the rest validate.
 TRAINING_DAYS = 28
@@ -37,44 +37,46 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 def ordered_series(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every usable line with ``seq``, its place in its series, ``day_index`` and ``holiday``."""
-    days = flag_holidays(_with_day_index(lines.select(*SERIES_DAY).distinct()), calendar)
+    days = as_lookup(flag_holidays(_with_day_index(lines.select(*SERIES_DAY).distinct()), calendar))
     numbered = number_rows(lines, SERIES, ["service_date", "second_of_day", "line_id"], "seq")
     return numbered.join(days, SERIES_DAY).select(
         *SERIES, "seq", "service_date", "second_of_day", "day_index", "travel_time", "holiday"
     )
 
 
-def deciding_lines(lines: DataFrame) -> DataFrame:
-    """Each day's lines with their ``pos``, as far as they are needed to tell whether the day is full.
+def packed_days(lines: DataFrame) -> DataFrame:
+    """One row per day, with its values by time and line order in ``observed_h`` and a ``status``.
 
-    A 181st line proves that a day is overlong, so later ones can change nothing. Spark applies this rank
-    filter before the shuffle too, which keeps a day of any length from piling up in one task.
+    A day is ``full`` with exactly 180 usable lines, and otherwise ``short`` or ``long``. A 181st line proves
+    that a day is long, so later ones can change nothing. Spark applies that rank filter before the shuffle
+    too, which keeps a day of any length from piling up in one task.
     """
     in_order = Window.partitionBy(*SERIES_DAY).orderBy("second_of_day", "line_id")
-    numbered = lines.withColumn("number", F.row_number().over(in_order))
-    return numbered.where(F.col("number") <= DAYTIME_POINTS + 1).withColumn("pos", F.col("number") - 1)
-
-
-def full_days(lines: DataFrame) -> DataFrame:
-    """The days of exactly 180 usable lines, with their values by time and line order in ``observed_h``."""
+    n_lines = F.count("*")
+    status = F.when(n_lines < DAYTIME_POINTS, "short").when(n_lines > DAYTIME_POINTS, "long").otherwise("full")
     return (
-        deciding_lines(lines)
+        lines.withColumn("number", F.row_number().over(in_order))
+        .where(F.col("number") <= DAYTIME_POINTS + 1)
         .groupBy(*SERIES_DAY)
-        .agg(collect_sorted("pos", "travel_time").travel_time.alias("observed_h"))
-        .where(F.size("observed_h") == DAYTIME_POINTS)
+        .agg(collect_sorted("number", "travel_time").travel_time.alias("observed_h"), status.alias("status"))
     )
 
 
+def only_full(packed: DataFrame) -> DataFrame:
+    """The full ones among packed days."""
+    return packed.where(F.col("status") == "full").drop("status")
+
+
+def full_days(lines: DataFrame) -> DataFrame:
+    """The days of exactly 180 usable lines, with their values in ``observed_h``."""
+    return only_full(packed_days(lines))
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """``n_lines`` per series and day."""
     return lines.groupBy(*SERIES_DAY).agg(F.count("*").alias("n_lines"))
 
 
-def partial_days(lines: DataFrame) -> DataFrame:
-    """The days that ``full_days`` leaves out, with their ``n_lines``."""
-    return line_counts(lines).where(F.col("n_lines") != DAYTIME_POINTS)
-
-
 def days_of_profiles(profiles: DataFrame) -> DataFrame:
     """The daytime of every route-day without a missing link, as a full day of its route and weekday."""
     daytime = profiles.where(

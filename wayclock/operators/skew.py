@@ -10,7 +10,7 @@ second is left out of the plan when no group needs it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,6 +30,26 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """A summary of narrow rows, ready to be joined back to the large table that it came from.
+
+    Spark's size estimates are far off after arrays have been exploded, so the summary is computed and counted.
+    """
+    rows = materialize(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
+def on_all_cores(scanned: DataFrame, running_number: str) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy, ahead of costly work on every row.
+
+    Rows move in runs, so that what was in order largely stays so. A large scan is left as it is.
+    """
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() >= n_cores:
+        return scanned
+    return scanned.repartition(n_cores, F.shiftright(running_number, 12))
+
+
 @dataclass(frozen=True)
 class Groups:
     """The rows of a table, apart by whether their group is light or heavy."""
@@ -69,18 +89,22 @@ class Groups:
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Groups:
-    """Set apart the groups of more than ``max_rows`` rows. This runs one counting job.
+    """Set apart the groups of more than ``max_rows`` rows. This runs one counting job."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    return split_listed(rows, keys, sizes.where(F.col("count") > (max_rows or WINDOW_ROW_LIMIT)))
+
+
+def split_listed(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> Groups:
+    """Set apart the groups that ``heavy`` lists by ``key_hash``, the ``xxhash64`` of their keys.
 
     A light group that shares a hash bucket with a heavy one goes along with it, which costs only time.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    oversized = sizes.where(F.col("count") > (max_rows or WINDOW_ROW_LIMIT))
-    buckets = oversized.agg(F.collect_set(F.pmod("key_hash", F.lit(_BUCKETS)))).collect()[0][0]
+    bucket = F.pmod("key_hash", F.lit(_BUCKETS)).alias("heavy_bucket")
+    buckets = [row.heavy_bucket for row in heavy.select(bucket).distinct().collect()]
     if not buckets:
         return Groups(rows, None)
-    listed = F.broadcast(rows.sparkSession.createDataFrame(pd.DataFrame({"heavy_bucket": buckets})))
-    is_listed = F.pmod(key_hash, F.lit(_BUCKETS)) == F.col("heavy_bucket")
+    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"heavy_bucket": buckets})))
+    is_listed = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)) == F.col("heavy_bucket")
     return Groups(rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi"))
 
 

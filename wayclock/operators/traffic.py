@@ -35,10 +35,15 @@ class Traffic:
         """The detections that pass cleaning, at any sensor."""
         return detections.valid_detections(self.dated, self.max_dwell_s)
 
+    @cached_property
+    def census(self) -> detections.Census:
+        """Which sensors worked on which days, and which device-days are busy."""
+        return detections.take_census(self.dated, self.max_dwell_s)
+
     @cached_property
     def devices(self) -> Groups:
         """The device-days at corridor sensors. Other sensors' rows are dropped before the shuffle."""
-        return detections.device_days(self.network.at_listed_sensors(self.valid))
+        return detections.device_days(self.network.at_listed_sensors(self.valid), self.census.busy)
 
     def pairs(self) -> DataFrame:
         """The matched pairs of every edge, for results that need single travel times."""
@@ -54,12 +59,12 @@ class Traffic:
 
     def coverage(self) -> DataFrame:
         """For every route and day, whether it can be timed and if not, why."""
-        return coverage.route_day_coverage(self.dated, self.network, self.period, self.max_dwell_s)
+        return coverage.route_day_coverage(self.census.heard, self.network, self.period)
 
     def link_days(self, route_days: DataFrame | None = None) -> DataFrame:
         """The measured slots of each link on the given route-days, by default all that can be timed."""
         if route_days is None:
-            route_days = coverage.covered_route_days(self.valid, self.network)
+            route_days = coverage.covered_route_days(self.census.heard, self.network)
         return profiles.link_days(self.slot_means(), route_days, self.network)
 
     def route_curves(self, route_days: DataFrame | None = None) -> DataFrame:

@@ -41,8 +41,9 @@ def store_sequences(days: DataFrame, calendar: DataFrame, output: str) -> DataFr
 
 def prepare_sequences(lines: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
     """``store_sequences`` for usable series lines. Days that aren't full go to ``reports/partial_days``."""
-    save_table(series.partial_days(lines), output, "reports/partial_days")
-    return store_sequences(series.full_days(lines), calendar, output)
+    days = materialize(series.packed_days(lines))
+    save_table(days.where(F.col("status") != "full").drop("observed_h"), output, "reports/partial_days")
+    return store_sequences(series.only_full(days), calendar, output)
 
 
 def store_random_split(lines: DataFrame, output: str, seed: int = series.SHUFFLE_SEED) -> DataFrame:

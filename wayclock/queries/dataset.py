@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.operators import detections, series
+from wayclock.operators.skew import on_all_cores
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.period import Period
@@ -63,9 +64,13 @@ class Dataset:
         """The holidays."""
         return holiday_lists.holiday_calendar(self.table("holiday_dates"))
 
+    def parsed_series_lines(self) -> DataFrame:
+        """All lines of the route series, usable or not."""
+        return series_files.parse_series_lines(on_all_cores(self.table("route_series"), "line_id"))
+
     def series_lines(self) -> DataFrame:
         """The usable lines of the route series."""
-        return accepted(series_files.parse_series_lines(self.table("route_series")))
+        return accepted(self.parsed_series_lines())
 
     def full_days(self) -> DataFrame:
         """The full days of the route series."""

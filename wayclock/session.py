@@ -43,3 +43,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def task_count(spark: SparkSession) -> int:
+    """The tasks to ask for outright where rows are few in bytes but much work, which Spark would not spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

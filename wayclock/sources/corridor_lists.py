@@ -27,7 +27,7 @@ CORRIDOR_COLUMNS = ["corridor", *HEADER_NAMES]
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_corridor_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,13 +44,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder is missing."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    entries = file_system.listStatus(path)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The paths below a folder that match a glob, relative to it; none if the folder is missing."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    matches = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    locations = (matches[index].toString() for index in range(len(matches or ())))
+    depth = pattern.count("/") + 1
+    return sorted("/".join(location.split("/")[-depth:]) for location in locations)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -79,6 +80,11 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, with the session's credentials."""
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

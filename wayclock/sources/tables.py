@@ -1,13 +1,16 @@
 """The Parquet tables that jobs keep in their output folder."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayclock.session import task_count
 from wayclock.sources import storage
 
 Day = date | None
@@ -65,12 +68,9 @@ class DatedTable:
         """The table's column names, in order."""
         return StructType.fromDDL(self.schema).names
 
-    def dates(self) -> set[Day]:
-        """The dates that have a partition."""
-        prefix = f"{self.date_column}="
-        names = storage.list_names(self.spark, self.path)
-        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+    def dates(self, holding: str | None = None) -> set[Day]:
+        """The dates that have a partition, or only those whose partition is ``holding`` a named subfolder."""
+        return set(self._entries(f"*/{holding}" if holding else "*"))
 
     def folder_of(self, day: Day) -> str:
         """Where a date's files lie."""
@@ -89,13 +89,14 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, dates: Collection[Day]) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those that it has no row for."""
-        files_before = {day: self._files(day) for day in self.dates().intersection(dates)}
+        stored = ",".join(str(day or _NULL_PARTITION) for day in self.dates().intersection(dates))
+        their_files = f"{{{stored}}}/*"
+        before = self._entries(their_files)
         self.overwrite_partitions(rows.select(*self.columns))
-        emptied = [day for day, files in files_before.items() if self._files(day) == files]
+        emptied = [day for day, files in self._entries(their_files).items() if files == before[day]]
         if emptied:
-            placeholders = self.spark.createDataFrame(
-                [(day, True) for day in emptied], f"{self.date_column} date, is_placeholder boolean"
-            )
+            days = self.spark.createDataFrame(pa.table({self.date_column: pa.array(emptied, pa.date32())}))
+            placeholders = days.withColumn("is_placeholder", F.lit(True))
             nulls = empty_table(self.spark, self.schema)
             self.overwrite_partitions(nulls.unionByName(placeholders, allowMissingColumns=True))
 
@@ -112,8 +113,7 @@ class DatedTable:
     def overwrite_partitions(self, rows: DataFrame, *subfolder_columns: str) -> None:
         """Write rows over exactly the partitions that they fall in."""
         if self.even_dates:
-            n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(n_tasks, self.date_column)
+            rows = rows.repartition(task_count(self.spark), self.date_column)
         else:
             rows = rows.hint("rebalance", self.date_column)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -129,5 +129,9 @@ class DatedTable:
             self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._revision))
             storage.touch(self.spark, f"{self._revision}/_PUBLISHED")
 
-    def _files(self, day: Day) -> list[str]:
-        return storage.list_names(self.spark, self.folder_of(day))
+    def _entries(self, pattern: str) -> dict[Day, list[str]]:
+        entries, prefix = defaultdict(list), f"{self.date_column}="
+        for name in storage.list_names(self.spark, self.path, prefix + pattern):
+            value, _, entry = name.removeprefix(prefix).partition("/")
+            entries[None if value == _NULL_PARTITION else date.fromisoformat(value)].append(entry)
+        return entries

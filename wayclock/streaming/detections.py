@@ -81,7 +81,8 @@ def route_profiles(detections: DataFrame, network: RoadNetwork, period: Period,
     schema = "corridor string, direction string, service_date date, slot int, total_h double, n_links_missing int"
 
     def derive(sightings: DataFrame) -> DataFrame:
-        days = profiles.link_days(_slot_means(sightings, network), covered_route_days(sightings, network), network)
+        route_days = covered_route_days(sightings.select(*SENSOR_DAY).distinct(), network)
+        days = profiles.link_days(_slot_means(sightings, network), route_days, network)
         return profiles.route_profiles(profiles.route_curves(days))
 
     table = DatedTable(detections.sparkSession, f"{output}/live/route_profiles", schema, even_dates=True)
