@@ -101,7 +101,7 @@ def test_uploads_can_be_merged_again_and_out_of_order(spark, output):
             (4, "NEW", "inserted"),
         ]
     assert data_files(table.folder_of(SUNDAY)) == sunday_files
-    assert load_table(spark, output, "quarantine/uploads").count() == 1
+    assert load_table(spark, output, "quarantine/uploads/2017-02-01_00-00-00").count() == 1
 
 
 def test_a_refresh_adds_and_removes_route_days(spark, output):

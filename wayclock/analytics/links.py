@@ -48,7 +48,7 @@ def measured_means(traffic: Traffic) -> DataFrame:
 
 def nearest_match_means(traffic: Traffic) -> DataFrame:
     """Mean travel time per link, day and slot, from one-to-one matches only."""
-    matches = matching.nearest_pair_totals(traffic.devices, traffic.network.edge_ends, traffic.limits)
+    matches = matching.nearest_pair_totals(traffic.devices, traffic.network.edges, traffic.limits)
     return traffic.network.on_links(matching.slot_means(matches)).select(
         *LINK_DAY, "slot", F.col("n_pairs").alias("n_matches"), "mean_h"
     )

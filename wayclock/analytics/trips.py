@@ -7,9 +7,9 @@ from wayclock.functions.clock import HOUR_US, MINUTE_US, mean_hours
 from wayclock.functions.dates import weekday_name
 from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import DEVICE_DAY, EDGE, ROUTE
-from wayclock.operators.matching import edge_events
+from wayclock.operators.matching import first_arrivals
 from wayclock.operators.series import flag_holidays
-from wayclock.operators.skew import Groups
+from wayclock.operators.skew import Groups, broadcast_if_small
 from wayclock.operators.topology import RoadNetwork
 
 # A device that goes unseen for longer than this has ended its trip.
@@ -71,13 +71,6 @@ def journeys(devices: Groups, network: RoadNetwork, max_step_us: int = MAX_JOURN
     All single steps are found at once. Neighbouring legs are then joined two by two, which halves their
     number each time, so a route of *n* links takes log2 *n* passes instead of *n*.
     """
-    # Going backwards in time, a departure sorts before an arrival of the same moment and so doesn't see it.
-    events = edge_events(devices, network.edge_ends).apply(
-        lambda rows: rows.withColumns({"backwards": -F.col("time_us"), "is_arrival": ~F.col("is_departure")})
-    )
-    followed = events.with_previous(
-        [*DEVICE_DAY, *EDGE], ["backwards", "is_arrival"], F.when(F.col("is_arrival"), F.col("time_us"))
-    )
     links = network.stops.select(
         *ROUTE,
         F.col("node_id").alias("from_node"),
@@ -88,9 +81,9 @@ def journeys(devices: Groups, network: RoadNetwork, max_step_us: int = MAX_JOURN
     last_leg_no = links.agg(F.max("last_leg_no")).collect()[0][0] or 0
 
     def chain(rows: DataFrame) -> DataFrame:
-        steps = rows.where(F.col("is_departure") & (F.col("previous") <= F.col("time_us") + max_step_us))
-        legs = steps.join(links, EDGE).select(
-            *DEVICE_DAY, *ROUTE, "leg_no", "last_leg_no", F.array("time_us", "previous").alias("times")
+        steps = rows.where(F.col("down_time_us") <= F.col("up_time_us") + max_step_us)
+        legs = steps.join(broadcast_if_small(links, network.max_links), EDGE).select(
+            *DEVICE_DAY, *ROUTE, "leg_no", "last_leg_no", F.array("up_time_us", "down_time_us").alias("times")
         )
         for _ in range(last_leg_no.bit_length()):
             legs = _join_neighbouring_legs(legs)
@@ -98,7 +91,7 @@ def journeys(devices: Groups, network: RoadNetwork, max_step_us: int = MAX_JOURN
 
     times = F.col("times")
     step_us = F.transform(F.slice(times, 2, F.size(times)), lambda arrival, step: arrival - times[step])
-    return followed.apply(chain).together().select(
+    return first_arrivals(devices, network.edges).apply(chain).together().select(
         *ROUTE,
         "service_date",
         "mac_id",

@@ -1,5 +1,7 @@
 """Typical shapes of a day across all routes, by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,7 +16,7 @@ from wayclock.sources.storage import materialize
 N_SHAPES = 6
 SEED = 31
 
-_DAYS_PER_TASK = 50_000
+_MOST_DAYS_PER_TASK = 50_000
 _MAX_ITERATIONS = 100
 
 
@@ -66,7 +68,8 @@ def _shapes(days: DataFrame) -> DataFrame:
 def _k_means(shapes: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add ``features`` and ``cluster_no``. The start is drawn per partition, so the data alone fixes those."""
     n_days, n_distinct = shapes.agg(F.count("*"), F.count_distinct("shape_hash")).collect()[0]
-    arranged = shapes.repartition(n_days // _DAYS_PER_TASK + 1, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
+    n_tasks = max(math.isqrt(n_days) // 16, n_days // _MOST_DAYS_PER_TASK) + 1
+    arranged = shapes.repartition(n_tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
     points = materialize(arranged).withColumn("features", array_to_vector("shape"))
     if n_distinct < 2:
         return points.withColumn("cluster_no", F.lit(0))

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayclock.functions.arrays import computed_once
 from wayclock.functions.clock import HOUR_US, SECOND_US, fits_micros, slot_of, to_micros
-from wayclock.functions.file_names import log_file_name
+from wayclock.functions.file_names import log_file_date, log_file_name
 from wayclock.functions.numbers import nan_as_null
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
 from wayclock.operators.skew import Groups, broadcast_if_small, split_heavy, split_listed
@@ -27,6 +28,11 @@ MAX_DWELL_S = 3600
 BUSY_DEVICE_DAY_ROWS = 500
 
 
+def with_file_date(rows: DataFrame) -> DataFrame:
+    """Add the ``service_date`` that ``source_file`` gives, whatever date that is, or null."""
+    return rows.withColumn("service_date", computed_once(log_file_date(F.col("source_file"))))
+
+
 def in_period(detections: DataFrame, period: Period) -> DataFrame:
     """The detections of a period, with their ``service_date``.
 

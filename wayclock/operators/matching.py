@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayclock.functions.clock import DAY_US, HOUR_US, MINUTE_US, mean_hours, slot_of
 from wayclock.functions.numbers import quotient, wide
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY
-from wayclock.operators.skew import Groups, running_totals_by_block
+from wayclock.operators.skew import Groups, previous_by_block, running_totals_by_block
 
 # Busy device-days are joined in stretches of this length, so that no join key holds a whole day.
 _STRETCH_US = 10 * MINUTE_US
@@ -143,38 +143,52 @@ def one_row_per_pair(weighted: DataFrame) -> DataFrame:
     return starts.withColumn("number", F.explode(numbers)).drop("n_pairs", "start", "number")
 
 
-def edge_events(devices: Groups, edge_ends: DataFrame) -> Groups:
-    """Each distinct time of a device at a sensor, once for every edge that starts or ends there.
+def first_arrivals(devices: Groups, edges: DataFrame) -> Groups:
+    """Each departure on an edge with ``down_time_us``, the device's earliest later time downstream.
 
-    ``is_departure`` tells which. Detections at the same time count once, with their largest dwell.
+    No limit applies yet. Detections of a device at the same sensor and time count once, with their largest
+    dwell.
     """
-    return devices.apply(
-        lambda rows: rows.groupBy(*DEVICE_DAY, "node_id", "time_us")
-        .agg(F.max("dwell_us").alias("dwell_us"))
-        .join(edge_ends, "node_id")
-    )
 
+    def within_tracks(light: DataFrame) -> DataFrame:
+        later = _track_candidates(light, edges).where(F.col("down_time_us") > F.col("up_time_us"))
+        return later.groupBy(*DEVICE_DAY, *EDGE, "up_time_us").agg(
+            F.max("up_dwell_us").alias("up_dwell_us"), F.min("down_time_us").alias("down_time_us")
+        )
 
-def nearest_pair_totals(
-    devices: Groups, edge_ends: DataFrame, limits: TravelLimits = TravelLimits()
-) -> DataFrame:
-    """Pair totals of one-to-one matches: a departure and an arrival with no other event between them."""
-    departure = F.when(F.col("is_departure"), F.struct("time_us", "dwell_us"))
-    # At equal times an arrival sorts first, which keeps it from matching that departure.
-    events = edge_events(devices, edge_ends).with_previous(
-        [*DEVICE_DAY, *EDGE], ["time_us", "is_departure"], F.struct(departure.alias("departure"))
-    )
-    matches = events.together().where(~F.col("is_departure")).select(
-        *EDGE_DAY,
-        F.col("previous.departure.time_us").alias("up_time_us"),
-        F.col("previous.departure.dwell_us").alias("up_dwell_us"),
-        F.col("time_us").alias("down_time_us"),
-        F.lit(1).alias("n_pairs"),
+    def by_sweep(heavy: DataFrame) -> DataFrame:
+        times = heavy.groupBy(*DEVICE_DAY, "node_id", "time_us").agg(F.max("dwell_us").alias("up_dwell_us"))
+        events = times.join(edges, F.col("node_id") == F.col("from_node")).union(
+            times.join(edges, F.col("node_id") == F.col("to_node"))
+        )
+        # Going backwards in time, a departure sorts before an arrival of the same moment and doesn't see it.
+        order = {"backwards": -F.col("time_us"), "is_arrival": F.col("node_id") == F.col("to_node")}
+        arrival_us = F.when(F.col("is_arrival"), F.col("time_us"))
+        return (
+            previous_by_block(events.withColumns(order), [*DEVICE_DAY, *EDGE], list(order), arrival_us)
+            .where(~F.col("is_arrival") & F.col("previous").isNotNull())
+            .withColumnsRenamed({"time_us": "up_time_us", "previous": "down_time_us"})
+            .select(*_DEPARTURE, "down_time_us")
+        )
+
+    return devices.apply(within_tracks, by_sweep)
+
+
+def nearest_pair_totals(devices: Groups, edges: DataFrame, limits: TravelLimits = TravelLimits()) -> DataFrame:
+    """Pair totals of one-to-one matches: each arrival keeps the last of the departures that it is first for."""
+    matches = first_arrivals(devices, edges).apply(
+        lambda rows: rows.groupBy(*DEVICE_DAY, *EDGE, "down_time_us").agg(
+            F.max("up_time_us").alias("up_time_us"), F.max_by("up_dwell_us", "up_time_us").alias("up_dwell_us")
+        )
     )
-    return with_total(_within_limit(matches, limits))
+    return with_total(_within_limit(matches.together(), limits).withColumn("n_pairs", F.lit(1)))
 
 
 def _pairs_within_tracks(light: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
+    return _within_limit(_track_candidates(light, edges), limits).withColumn("n_pairs", F.lit(1).cast("bigint"))
+
+
+def _track_candidates(light: DataFrame, edges: DataFrame) -> DataFrame:
     """Sort each ordinary device-day by sensor, and look up only the next sensor's times in it.
 
     Unlike a self-join, this shuffles and sorts each detection once.
@@ -191,12 +205,8 @@ def _pairs_within_tracks(light: DataFrame, edges: DataFrame, limits: TravelLimit
     )
     first = F.array_position("nodes", F.col("to_node")).cast("int")
     count = F.size("nodes") - F.size(F.array_remove("nodes", F.col("to_node")))
-    candidates = departures.join(edges, "from_node").select(
-        *_DEPARTURE,
-        F.explode(F.when(first > 0, F.slice("times", first, count))).alias("down_time_us"),
-        F.lit(1).cast("bigint").alias("n_pairs"),
-    )
-    return _within_limit(candidates, limits)
+    down_time_us = F.explode(F.when(first > 0, F.slice("times", first, count)))
+    return departures.join(edges, "from_node").select(*_DEPARTURE, down_time_us.alias("down_time_us"))
 
 
 def _pairs_by_stretch(heavy: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:

@@ -84,7 +84,7 @@ class Groups:
         """Add ``previous``: the last non-null ``value`` among the earlier rows of the group."""
         return self.apply(
             lambda rows: rows.withColumn("previous", _last_before(value, keys, order)),
-            lambda rows: _previous_by_block(rows, keys, order, value),
+            lambda rows: previous_by_block(rows, keys, order, value),
         )
 
 
@@ -140,7 +140,8 @@ def running_totals_by_block(
     )
 
 
-def _previous_by_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+def previous_by_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """``Groups.with_previous`` for groups of any size."""
     blocks, block_keys = in_blocks(rows, keys, order), [*keys, "block"]
     last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
     carried = (

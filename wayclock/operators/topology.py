@@ -101,7 +101,7 @@ class RoadNetwork:
 
     def on_links(self, per_edge: DataFrame) -> DataFrame:
         """Repeat results that were computed once per edge for every route that uses the edge."""
-        return per_edge.join(self.links, EDGE)
+        return per_edge.join(broadcast_if_small(self.links, self.max_links), EDGE)
 
     def at_listed_sensors(self, detections: DataFrame) -> DataFrame:
         """The rows whose ``node_id`` is on some corridor's list, ranked or not."""

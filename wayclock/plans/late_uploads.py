@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayclock.functions.file_names import log_file_date
 from wayclock.operators.corrections import apply_uploads, check_uploads
-from wayclock.operators.detections import RAW_SCHEMA
+from wayclock.operators.detections import RAW_SCHEMA, with_file_date
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.period import Period
@@ -26,17 +25,23 @@ def store_detections(detections: DataFrame, output: str) -> None:
         {"uploaded_at": F.lit(None).cast("timestamp_ntz"), "merge_action": F.lit("kept")}
     )
     table = detection_table(detections.sparkSession, output)
-    table.overwrite_partitions(_dated(delivered).select(*table.columns))
+    table.overwrite_partitions(with_file_date(delivered).select(*table.columns))
 
 
 def merge_uploads(uploads: DataFrame, output: str) -> list[Day]:
-    """Upsert late uploads into the stored detections; return the dates touched. Others aren't even read."""
+    """Upsert late uploads into the stored detections; return the dates touched. Others aren't even read.
+
+    Rows without a record id go to a quarantine table that is named after the delivery's last upload time.
+    """
     checked = check_uploads(uploads)
-    save_table(rejected(checked), output, "quarantine/uploads")
+    last_upload = uploads.agg(F.translate(F.max("uploaded_at").cast("string"), " :", "_-")).collect()[0][0]
+    if last_upload is None:
+        return []
+    save_table(rejected(checked), output, f"quarantine/uploads/{last_upload}")
     usable = accepted(checked)
-    dates = distinct_dates(_dated(usable.select("source_file").distinct()))
+    dates = distinct_dates(with_file_date(usable.select("source_file").distinct()))
     table = detection_table(uploads.sparkSession, output)
-    table.revise(dates, lambda stored: _dated(apply_uploads(stored, usable)))
+    table.revise(dates, lambda stored: with_file_date(apply_uploads(stored, usable)))
     return dates
 
 
@@ -50,7 +55,3 @@ def refresh_profiles(uploads: DataFrame, network: RoadNetwork, period: Period, o
         merged = detection_table(uploads.sparkSession, output).read(days)
         write_profile_days(Traffic(merged, network, period), days, output)
     return days
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("service_date", log_file_date(F.col("source_file")))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import computed_once
 from wayclock.functions.clock import HOUR_US, SECOND_US, fits_micros
-from wayclock.functions.file_names import log_file_date, log_file_name, scanned_file_name
+from wayclock.functions.file_names import log_file_name, scanned_file_name
 from wayclock.functions.numbers import is_malformed, parse_decimal, parse_whole
 from wayclock.period import Period
 from wayclock.sources import storage
+from wayclock.sources.quarantine import accepted, rejected
 from wayclock.sources.tables import empty_table
 
 LOG_SCHEMA = (
@@ -21,6 +22,10 @@ LOG_SCHEMA = (
 
 _N_FIELDS = 6
 
+# Nearly all lines look like this, and no line that does can be faulty.
+_SHORT_NUMBER = r"[0-9]{1,9}+(?:\.[0-9]*+)?+"
+_PLAINLY_SOUND = rf"\A[^,]*+,[^,]*+,[0-9]{{1,18}}+,[^,]*+,{_SHORT_NUMBER},{_SHORT_NUMBER}\z"
+
 
 def logged_days(spark: SparkSession, folder: str, period: Period) -> list[date]:
     """The days of a period that have a log. Only the period's month folders are listed."""
@@ -44,33 +49,42 @@ def read_log_lines(spark: SparkSession, folder: str, days: Iterable[date]) -> Da
     )
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Add to each non-empty line the columns of ``LOG_SCHEMA``, ``n_fields`` and a ``reason`` to reject it.
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The well-formed lines, with the columns of ``LOG_SCHEMA`` added.
+
+    ``lines`` has ``line_text`` and the ``service_date`` of its file, which is null if the name gives none.
+    """
+    return accepted(_parsed(lines))
+
+
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The other non-empty lines, with ``n_fields`` and a ``reason`` added.
 
-    The reason is the first of ``file_name``, ``field_count``, ``node_id``, ``time`` and ``duration`` that
-    applies, or null. Loggers don't quote, so every comma separates two fields.
+    The reason is the first of ``file_name``, ``field_count``, ``node_id``, ``time`` and ``duration`` that applies.
     """
+    suspects = lines.where(~F.col("line_text").rlike(_PLAINLY_SOUND) | F.col("service_date").isNull())
+    return rejected(_parsed(suspects)).select(*lines.columns, "n_fields", "reason")
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Loggers don't quote, so every comma separates two fields."""
     record_id, mac_id, node, date_text, time, duration = (F.get("fields", n) for n in range(_N_FIELDS))
-    values = F.struct(
-        log_file_date(F.col("source_file")).alias("service_date"),
-        F.nullif(record_id, F.lit("")).alias("record_id"),
-        F.nullif(mac_id, F.lit("")).alias("mac_id"),
-        parse_whole(node).alias("node_id"),
-        F.nullif(date_text, F.lit("")).alias("date_text"),
-        parse_decimal(time).alias("time_h"),
-        parse_decimal(duration).alias("duration_s"),
-    )
-    time_h, duration_s = F.col("parsed.time_h"), F.col("parsed.duration_s")
+    time_h, duration_s = F.col("time_h"), F.col("duration_s")
     reason = (
-        F.when(F.col("parsed.service_date").isNull(), "file_name")
+        F.when(F.col("service_date").isNull(), "file_name")
         .when(F.size("fields") != _N_FIELDS, "field_count")
-        .when(is_malformed(node, F.col("parsed.node_id")), "node_id")
+        .when(is_malformed(node, F.col("node_id")), "node_id")
         .when(is_malformed(time, F.when(fits_micros(time_h, HOUR_US), time_h)), "time")
         .when(is_malformed(duration, F.when(fits_micros(duration_s, SECOND_US), duration_s)), "duration")
     )
+    texts = {"record_id": record_id, "mac_id": mac_id, "date_text": date_text}
     return (
         lines.where(F.col("line_text") != "")
         .withColumn("fields", computed_once(F.split("line_text", ",")))
-        .withColumn("parsed", computed_once(values))
-        .select(*lines.columns, "parsed.*", F.size("fields").alias("n_fields"), reason.alias("reason"))
+        .withColumn("node_id", computed_once(parse_whole(node)))
+        .withColumn("time_h", computed_once(parse_decimal(time)))
+        .withColumn("duration_s", computed_once(parse_decimal(duration)))
+        .withColumn("reason", computed_once(reason))
+        .withColumns({name: F.nullif(text, F.lit("")) for name, text in texts.items()} | {"n_fields": F.size("fields")})
+        .drop("fields")
     )

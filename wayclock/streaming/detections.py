@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import collect_sorted
 from wayclock.functions.clock import HOUR_US, SECOND_US
-from wayclock.functions.file_names import log_file_date
 from wayclock.functions.numbers import quotient
 from wayclock.operators import matching, profiles
-from wayclock.operators.corrections import UPLOAD_COLUMNS, check_uploads, newest_versions
+from wayclock.operators.corrections import check_uploads, newest_versions
 from wayclock.operators.coverage import covered_route_days
-from wayclock.operators.detections import RAW_SCHEMA, device_days, identified, in_period, valid_detections
+from wayclock.operators.detections import (
+    RAW_SCHEMA,
+    device_days,
+    identified,
+    in_period,
+    valid_detections,
+    with_file_date,
+)
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
-from wayclock.sources.detection_logs import parse_log_lines
-from wayclock.sources.quarantine import accepted, rejected
+from wayclock.sources.detection_logs import faulty_lines, sound_lines
 from wayclock.sources.tables import DatedTable
 from wayclock.streaming.live_table import LiveTable, file_batch, for_each_batch, keep_current
 
@@ -40,9 +45,9 @@ def landed_lines(lines: DataFrame, period: Period, output: str) -> LiveTable:
     quarantine = DatedTable(spark, f"{output}/quarantine/live_log_lines", fault_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(batch)
-        file_batch(quarantine, rejected(parsed), batch_id)
-        file_batch(table, valid_detections(in_period(accepted(parsed), period)), batch_id)
+        dated = with_file_date(batch)
+        file_batch(quarantine, faulty_lines(dated), batch_id)
+        file_batch(table, valid_detections(sound_lines(in_period(dated, period))), batch_id)
 
     return for_each_batch(lines, table, handle)
 
@@ -165,12 +170,11 @@ def sensor_silences(detections: DataFrame, network: RoadNetwork, period: Period,
 def newest_corrections(uploads: DataFrame, output: str) -> LiveTable:
     """The newest version of every uploaded record, in whatever order the uploads arrive."""
     spark, schema = uploads.sparkSession, f"{RAW_SCHEMA}, uploaded_at timestamp_ntz, service_date date"
-    service_date = log_file_date(F.col("source_file")).alias("service_date")
     return keep_current(
         uploads,
         DatedTable(spark, f"{output}/live/corrections", f"{schema}, n_uploads bigint"),
-        lambda batch: check_uploads(batch.select(*UPLOAD_COLUMNS, service_date)),
-        lambda versions: newest_versions(versions).select("*", service_date),
+        lambda batch: check_uploads(with_file_date(batch)),
+        lambda versions: with_file_date(newest_versions(versions)),
         quarantine=DatedTable(spark, f"{output}/quarantine/live_uploads", f"{schema}, reason string"),
     )
 
