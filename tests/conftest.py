@@ -48,15 +48,16 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-@pytest.fixture
-def tight_limits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+@pytest.fixture(scope="class")
+def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small groups count as heavy and fall into several blocks, as large ones do on a cluster."""
-    monkeypatch.setattr(detections, "BUSY_DEVICE_DAY_ROWS", 12)
-    monkeypatch.setattr(skew, "WINDOW_ROW_LIMIT", 12)
-    monkeypatch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(detections, "BUSY_DEVICE_DAY_ROWS", 12)
+        patch.setattr(skew, "WINDOW_ROW_LIMIT", 12)
+        patch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        yield
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.fixture(params=["in tasks", "by joins"])

@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -28,22 +31,48 @@ WITH_HEAVY_GROUPS = [
 ]
 
 
-def assert_matches_statement(spark, name: str, data_dir: str) -> None:
-    expected = run_sql(sql.statement(name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), expected)
+def start_checks(request: pytest.FixtureRequest, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the selected comparisons of a test class side by side, as small queries leave most cores idle."""
+    spark = request.getfixturevalue("spark")
+
+    def check(name: str) -> None:
+        expected = run_sql(sql.statement(name), data_dir)
+        assert expected.num_rows > 0
+        assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), expected)
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+
+
+class TestOnTheSmallDataset:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, small_dataset):
+        yield from start_checks(request, small_dataset)
+
+    @pytest.mark.parametrize("name", MAIN_JOBS)
+    def test_query(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_the_small_dataset(spark, small_dataset, name):
-    assert_matches_statement(spark, name, small_dataset)
+class TestOnAwkwardRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, awkward_dataset):
+        yield from start_checks(request, awkward_dataset)
 
+    @pytest.mark.parametrize("name", sql.stated_queries())
+    def test_query(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", sql.stated_queries())
-def test_on_awkward_rows(spark, awkward_dataset, name):
-    assert_matches_statement(spark, name, awkward_dataset)
 
+class TestWhenGroupsAreHeavy:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, awkward_dataset, tight_limits):
+        yield from start_checks(request, awkward_dataset)
 
-@pytest.mark.parametrize("name", WITH_HEAVY_GROUPS)
-def test_when_groups_are_heavy(spark, awkward_dataset, tight_limits, name):
-    assert_matches_statement(spark, name, awkward_dataset)
+    @pytest.mark.parametrize("name", WITH_HEAVY_GROUPS)
+    def test_query(self, checks, name):
+        checks[name].result()

@@ -20,7 +20,7 @@ from wayclock.operators import matching
 from wayclock.operators.detections import identified
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY, LINK, LINK_DAY, ROUTE
 from wayclock.operators.percentiles import MEDIAN, percentiles, travel_time_counts, with_percentile
-from wayclock.operators.skew import broadcast_if_small, split_heavy
+from wayclock.operators.skew import as_lookup, broadcast_if_small, split_heavy
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
@@ -224,4 +224,4 @@ def _departure_hour() -> Column:
 
 
 def _free_flow(counts: DataFrame) -> DataFrame:
-    return percentiles(counts, EDGE, {"free_flow_us": FREE_FLOW_PERCENTILE})
+    return as_lookup(percentiles(counts, EDGE, {"free_flow_us": FREE_FLOW_PERCENTILE}))

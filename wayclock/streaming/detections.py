@@ -67,7 +67,7 @@ def sensor_counts(detections: DataFrame, period: Period, output: str) -> LiveTab
         )
 
     table = DatedTable(detections.sparkSession, f"{output}/live/sensor_counts", schema, even_dates=True)
-    return keep_current(detections, table, summarise, derive)
+    return keep_current(detections, table, summarise, derive, unit=[*SENSOR_DAY, "slot"])
 
 
 def link_slot_means(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:
