@@ -115,3 +115,11 @@ def test_line_order_survives_a_file_that_is_split_among_tasks(spark, tmp_path):
         assert tuples(full_days(series_files.parse_series_lines(lines)), "observed_h") == [(values,)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_series_columns_are_found_by_name(spark, tmp_path):
+    assert series_files.read_series_lines(spark, []).count() == 0
+    assert series_files.read_series_lines(spark, [str(tmp_path)]).count() == 0
+    (tmp_path / "route_2_Sat.csv").write_text("Travel_time,note,Day_of_week,Date\n0.25,wet,6,7/1/2017\n")
+    lines = series_files.read_series_lines(spark, [str(tmp_path)])
+    assert tuples(lines, "date_text", "travel_time") == [("7/1/2017", 0.25)]

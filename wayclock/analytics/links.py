@@ -34,8 +34,8 @@ MIN_CORRELATION_POINTS = 3
 
 def traversals(traffic: Traffic) -> DataFrame:
     """One row for every matched pair on every link."""
-    per_link = traffic.network.on_links(matching.with_slot(traffic.pairs()))
-    return matching.one_row_per_pair(per_link).select(
+    pairs = matching.single_pairs(traffic.devices, traffic.network.edges, traffic.limits)
+    return traffic.network.on_links(matching.with_slot(pairs)).select(
         *LINK, *EDGE, "service_date", "mac_id", "slot", "up_time_us", "down_time_us", "up_dwell_us", "travel_us"
     )
 
@@ -64,17 +64,20 @@ def overnight_means(traffic: Traffic) -> DataFrame:
     seen = network.at_listed_sensors(identified(traffic.valid))
     time_us, day = F.col("time_us"), F.col("service_date")
     deadline_us = traffic.limits.deadline_us()
-    day_limits = materialize(
-        seen.groupBy(day).agg(F.max(deadline_us).alias("last_deadline_us"), F.min(time_us).alias("first_us"))
-    )
-
-    def beside(days_later: int, limit: Column, can_pair: Column) -> DataFrame:
-        limits = day_limits.select(F.date_sub(day, days_later).alias("service_date"), limit.alias("limit_us"))
-        near = seen.join(broadcast_if_small(limits, len(traffic.period.days())), "service_date").where(can_pair)
-        return near.groupBy(*DEVICE_DAY, "node_id", "time_us", "dwell_us").agg(F.count("*").alias("copies"))
-
-    evening = beside(1, F.col("first_us") + DAY_US, deadline_us >= F.col("limit_us"))
-    morning = beside(-1, F.col("last_deadline_us"), time_us + DAY_US <= F.col("limit_us"))
+    extremes = as_lookup(seen.groupBy(day).agg(F.max(deadline_us).alias("last"), F.min(time_us).alias("first")))
+    next_day = extremes.select(F.date_sub(day, 1).alias("service_date"), F.col("first").alias("next_first_us"))
+    day_before = extremes.select(F.date_add(day, 1).alias("service_date"), F.col("last").alias("last_deadline_us"))
+    reaches_next_day = deadline_us >= F.col("next_first_us") + DAY_US
+    is_reached = time_us + DAY_US <= F.col("last_deadline_us")
+    near_midnight = materialize(
+        seen.join(next_day, "service_date", "left")
+        .join(day_before, "service_date", "left")
+        .withColumns({"departs": reaches_next_day, "arrives": is_reached})
+        .where(F.col("departs") | F.col("arrives"))
+        .groupBy(*DEVICE_DAY, "node_id", "time_us", "dwell_us", "departs", "arrives")
+        .agg(F.count("*").alias("copies"))
+    )
+    evening, morning = near_midnight.where("departs"), near_midnight.where("arrives")
     as_day_before = morning.withColumns({"service_date": F.date_sub(day, 1), "time_us": time_us + DAY_US})
     totals = matching.swept_pair_totals(evening, as_day_before, network.edges, traffic.limits)
     means = matching.mean_travel(totals, EDGE_DAY, F.count_distinct("mac_id").alias("n_devices"))

@@ -19,9 +19,11 @@ from wayclock.functions.clock import DAY_US, HOUR_US, MINUTE_US, mean_hours, slo
 from wayclock.functions.numbers import quotient, wide
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY
 from wayclock.operators.skew import Groups, previous_by_block, running_totals_by_block
+from wayclock.session import task_count
 
 # Busy device-days are joined in stretches of this length, so that no join key holds a whole day.
-_STRETCH_US = 10 * MINUTE_US
+_STRETCH_US = 15 * MINUTE_US
+_LANES = 4
 
 _DEPARTURE = [*DEVICE_DAY, *EDGE, "up_time_us", "up_dwell_us"]
 
@@ -59,6 +61,14 @@ def pairs(devices: Groups, edges: DataFrame, limits: TravelLimits = TravelLimits
     ).together()
 
 
+def single_pairs(devices: Groups, edges: DataFrame, limits: TravelLimits = TravelLimits()) -> DataFrame:
+    """``pairs`` with a row for each of the equal pairs, and so without ``n_pairs``."""
+    return devices.apply(
+        lambda light: _pairs_within_tracks(light, edges, limits).drop("n_pairs"),
+        lambda heavy: _repeated(_pairs_by_stretch(heavy, edges, limits)),
+    ).together()
+
+
 def pair_totals(devices: Groups, edges: DataFrame, limits: TravelLimits = TravelLimits()) -> DataFrame:
     """Rows of ``n_pairs`` and their summed ``total_us``, by edge, device, day and ``up_time_us``."""
     total_us = wide(F.col("travel_us")).alias("total_us")
@@ -135,14 +145,6 @@ def with_total(weighted: DataFrame) -> DataFrame:
     return weighted.withColumn("total_us", wide(F.col("travel_us")) * F.col("n_pairs"))
 
 
-def one_row_per_pair(weighted: DataFrame) -> DataFrame:
-    """Repeat each row ``n_pairs`` times, in two steps so that no array grows with the count."""
-    run = 1 << 16
-    starts = weighted.withColumn("start", F.explode(F.sequence(F.lit(1), "n_pairs", F.lit(run))))
-    numbers = F.sequence("start", F.least(F.col("start") + (run - 1), F.col("n_pairs")))
-    return starts.withColumn("number", F.explode(numbers)).drop("n_pairs", "start", "number")
-
-
 def first_arrivals(devices: Groups, edges: DataFrame) -> Groups:
     """Each departure on an edge with ``down_time_us``, the device's earliest later time downstream.
 
@@ -210,18 +212,37 @@ def _track_candidates(light: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _pairs_by_stretch(heavy: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
-    """Join each departure to the stretches of the day between itself and its deadline."""
-    keys = [*DEVICE_DAY, "to_node", "stretch"]
+    """Join each departure to the stretches of the day between itself and its deadline.
+
+    Departures are also dealt into lanes that each get the arrivals, so that even a burst is shared by several tasks.
+    """
+    keys = [*DEVICE_DAY, "to_node", "stretch", "lane"]
     reach = F.sequence(_stretch_of(F.col("opening_us")), _stretch_of(F.col("deadline_us")))
-    departures = _departures(heavy, edges, limits).withColumn("stretch", F.explode(reach))
-    arrivals = heavy.groupBy(
-        *DEVICE_DAY, F.col("node_id").alias("to_node"), F.col("time_us").alias("down_time_us")
-    ).agg(F.sum("copies").alias("down_copies"))
-    candidates = departures.join(arrivals.withColumn("stretch", _stretch_of(F.col("down_time_us"))), keys)
+    departures = (
+        _departures(heavy, edges, limits)
+        .withColumns({"stretch": F.explode(reach), "lane": F.pmod(F.hash(*_DEPARTURE), F.lit(_LANES))})
+        .repartition(task_count(heavy.sparkSession), *keys)
+    )
+    arrivals = (
+        heavy.groupBy(*DEVICE_DAY, F.col("node_id").alias("to_node"), F.col("time_us").alias("down_time_us"))
+        .agg(F.sum("copies").alias("down_copies"))
+        .withColumn("stretch", _stretch_of(F.col("down_time_us")))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    )
+    candidates = departures.join(arrivals.hint("merge"), keys)
     n_pairs = F.col("up_copies") * F.col("down_copies")
     return _within_limit(candidates.select(*_DEPARTURE, "down_time_us", n_pairs.alias("n_pairs")), limits)
 
 
+def _repeated(weighted: DataFrame) -> DataFrame:
+    """Each row ``n_pairs`` times. A large count is first cut into runs, which spread over the tasks."""
+    run = 1 << 16
+    runs = weighted.withColumn("start", F.explode(F.sequence(F.lit(1), "n_pairs", F.lit(run))))
+    numbers = F.sequence("start", F.least(F.col("start") + (run - 1), F.col("n_pairs")))
+    spread = runs.repartition(task_count(runs.sparkSession), *_DEPARTURE, "start")
+    return spread.withColumn("number", F.explode(numbers)).drop("n_pairs", "start", "number")
+
+
 def _departures(detections: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
     """Detections at the start of an edge, with the stretch of time in which their partners arrive."""
     return detections.join(edges, F.col("node_id") == F.col("from_node")).select(

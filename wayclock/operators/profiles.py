@@ -89,9 +89,9 @@ def route_curves(days: DataFrame, curve: Column | None = None) -> DataFrame:
     )
 
 
-def complete(curves: DataFrame) -> DataFrame:
-    """The route-days whose total covers every link."""
-    return curves.where(F.col("n_links_missing") == 0)
+def complete(route_days: DataFrame) -> DataFrame:
+    """The curves or profile rows whose total covers every link."""
+    return route_days.where(F.col("n_links_missing") == 0)
 
 
 def route_profiles(curves: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import collect_sorted
-from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, LAST_DAYTIME_SLOT
+from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, SLOTS_PER_DAY
 from wayclock.functions.dates import weekday_name
 from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import ROUTE, ROUTE_DAY, SERIES, SERIES_DAY
@@ -77,11 +77,11 @@ def line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*SERIES_DAY).agg(F.count("*").alias("n_lines"))
 
 
-def days_of_profiles(profiles: DataFrame) -> DataFrame:
-    """The daytime of every route-day without a missing link, as a full day of its route and weekday."""
-    daytime = profiles.where(
-        (F.col("n_links_missing") == 0) & F.col("slot").between(FIRST_DAYTIME_SLOT, LAST_DAYTIME_SLOT)
-    )
+def days_of_profiles(profiles: DataFrame, first_slot: int = FIRST_DAYTIME_SLOT) -> DataFrame:
+    """The 180 slots from ``first_slot`` of every route-day, as a full day of its route and weekday."""
+    if not 0 <= first_slot < SLOTS_PER_DAY - DAYTIME_POINTS:
+        raise ValueError(f"a day has no {DAYTIME_POINTS} slots from slot {first_slot} that end before midnight")
+    daytime = profiles.where(F.col("slot").between(first_slot, first_slot + DAYTIME_POINTS - 1))
     days = daytime.groupBy(*ROUTE_DAY).agg(collect_sorted("slot", "total_h").total_h.alias("observed_h"))
     return days.withColumns(
         {"route_id": F.concat_ws("_", *ROUTE), "weekday": weekday_name(F.col("service_date"))}

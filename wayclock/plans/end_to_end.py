@@ -10,6 +10,7 @@ from wayclock.models.autoencoders import reconstruct
 from wayclock.models.training import Settings
 from wayclock.operators.errors import day_errors
 from wayclock.operators.keys import ROUTE_DAY
+from wayclock.operators.profiles import complete
 from wayclock.operators.series import days_of_profiles
 from wayclock.operators.traffic import Traffic
 from wayclock.plans import extraction, modelling
@@ -36,7 +37,7 @@ def score_detections(
 
     def sequences() -> None:
         stored = extraction.profile_table(spark, output).read(period.days())
-        modelling.store_sequences(days_of_profiles(stored), calendar, output)
+        modelling.store_sequences(days_of_profiles(complete(stored)), calendar, output)
 
     def models() -> None:
         modelling.fit_models(load_table(spark, output, "sequences"), output, settings)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayclock.functions.clock import FIRST_DAYTIME_SLOT
 from wayclock.operators import detections, profiles, series
 from wayclock.operators.keys import ROUTE_DAY
 from wayclock.operators.topology import RoadNetwork
@@ -113,16 +114,19 @@ def extract_files(
     return folder
 
 
-def export_series(route_profiles: DataFrame, output: str) -> str:
-    """Write route profiles as the models' input files; return the files' folder.
+def export_series(
+    route_profiles: DataFrame, output: str, first_slot: int = FIRST_DAYTIME_SLOT, complete_only: bool = True
+) -> str:
+    """Write the daytime of route profiles as the models' input files; return the files' folder.
 
-    A route-day with a missing link has too low a total. It is left out, and listed under
-    ``reports/incomplete_route_days``.
+    A route-day with a missing link has too low a total. It is listed under ``reports/incomplete_route_days``,
+    and left out unless ``complete_only`` is off.
     """
     incomplete = route_profiles.where(F.col("n_links_missing") > 0).select(*ROUTE_DAY, "n_links_missing")
     save_table(incomplete.distinct(), output, "reports/incomplete_route_days")
+    days = series.days_of_profiles(profiles.complete(route_profiles) if complete_only else route_profiles, first_slot)
     folder = f"{output}/series_files"
-    n_files = write_series_files(series.days_of_profiles(route_profiles), folder)
+    n_files = write_series_files(days, folder, first_slot)
     logger.info("wrote %d series files to %s", n_files, folder)
     return folder
 

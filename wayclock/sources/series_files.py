@@ -4,6 +4,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ DATE_FORMAT = "dd/MM/yyyy"
 
 LINE_SCHEMA = "line_id bigint, source_file string, date_text string, day_of_week string, travel_time double"
 
+_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
 
 @dataclass(frozen=True)
 class SeriesSelection:
@@ -53,23 +56,21 @@ def select_series_files(
 
 
 def read_series_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The data lines of series files, with the columns of ``LINE_SCHEMA``. Another header is an error.
+    """The data lines of series files, with the columns of ``LINE_SCHEMA``.
+
+    Columns are found by name, in any order and among any others, but all files must have the same header.
 
     Without times in a file, only its line order tells which point is which. ``line_id`` is therefore taken
     at the scan, as a struct that sorts in line order even when a file is split among tasks or is a folder
     of part files.
     """
-    if not paths:
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
+    try:
+        lines = reader.csv(list(paths), pathGlobFilter="*.csv")
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES:
+            raise
         return empty_table(spark, LINE_SCHEMA)
-    lines = spark.read.csv(
-        list(paths),
-        schema="Date string, Day_of_week string, Travel_time string",
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-    )
     line_id = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
     )
@@ -108,12 +109,12 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_series_files(days: DataFrame, folder: str) -> int:
+def write_series_files(days: DataFrame, folder: str, first_slot: int = FIRST_DAYTIME_SLOT) -> int:
     """Write daytime values, a day a row, over any files of the same series; return the number of files."""
     day = F.col("service_date")
 
     def line(travel_h: Column, pos: Column) -> Column:
-        stamp = F.concat_ws(" ", F.date_format(day, DATE_FORMAT), slot_label(pos + FIRST_DAYTIME_SLOT))
+        stamp = F.concat_ws(" ", F.date_format(day, DATE_FORMAT), slot_label(pos + first_slot))
         return F.concat_ws(",", stamp, weekday_number(day), travel_h)
 
     pieces = days.select(
