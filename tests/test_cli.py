@@ -29,7 +29,7 @@ def delivery(spark, tmp_path) -> Path:
 def test_logs_become_one_wide_file_per_route_and_day(delivery, output):
     for _ in range(2):
         run("extract-files", logs=delivery, corridor_lists=delivery, start=SATURDAY, end=SATURDAY, output=output)
-    left, right = sorted(path for path in Path(output, "profile_files").rglob("*") if path.is_file())
+    left, right = sorted(Path(output, "profile_files").glob("*/[!.]*"))
     assert left.relative_to(output) == Path("profile_files/Corridor_M_left/01_07_17.csv")
     assert left.read_text().splitlines() == [
         "slot,101_102,Total_travel_time,Date,Day",
@@ -57,5 +57,11 @@ def test_each_job_takes_up_where_the_last_one_left_off(spark, delivery, output):
 def test_a_query_writes_its_result(spark, awkward_dataset, output):
     run("query", name="load_holiday_calendar", data=awkward_dataset, output=output)
     assert tuples(spark.read.parquet(output), "n_entries") == [(1,), (3,)]
-    with pytest.raises(SystemExit, match="there is no query"):
-        run("query", name="nothing", data=awkward_dataset)
+
+
+def test_queries_can_be_listed_and_unknown_ones_are_refused(capsys):
+    main(["--list-queries"])
+    assert "route_travel_times" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("query", name="nothing", data="anywhere")
+    assert "invalid choice: 'nothing'" in capsys.readouterr().err

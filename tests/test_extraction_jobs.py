@@ -138,9 +138,9 @@ def test_new_corridor_lists_change_nothing_the_second_time(spark, output):
 def test_incomplete_route_days_are_reported_and_exported_only_on_request(spark, output):
     profiles = extraction.extract_profiles(traffic_of(spark, one_drive(SATURDAY)), output)
     folder = Path(extraction.export_series(profiles, output), "Sat")
-    assert [file.name for file in folder.iterdir()] == ["route_M_left_Sat.csv"]
+    assert [file.name for file in folder.glob("[!.]*")] == ["route_M_left_Sat.csv"]
     assert tuples(load_table(spark, output, "reports/incomplete_route_days")) == [("M", "right", SATURDAY, 2)]
 
     extraction.export_series(profiles, output, first_slot=61, complete_only=False)
-    first_lines = [file.read_text().splitlines()[1] for file in sorted(folder.iterdir())]
+    first_lines = [file.read_text().splitlines()[1] for file in sorted(folder.glob("[!.]*"))]
     assert first_lines == ["07/01/2017 05:05,6,0.25", "07/01/2017 05:05,6,0.0"]

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import MONDAY, SATURDAY, SUNDAY, data_files, days_frame, frame, peaked_days, tuples
@@ -60,12 +59,12 @@ def test_text_files_get_their_exact_names(spark, tmp_path):
     folder, schema = str(tmp_path / "a folder+%20"), "file_path string, place int, text string"
     assert write_text_files(frame(spark, [("old.csv", 1, "kept"), ("ü +/b.csv", 1, "stale")], schema), folder) == 2
     write_text_files(frame(spark, [("ü +/b.csv", 2, "2"), ("ü +/b.csv", 1, "1")], schema), folder, ["place"], "#")
-    assert tuples(read_whole_files(spark, folder, "*")) == [("old.csv", "kept"), ("ü +/b.csv", "#12")]
-    assert sorted(path.name for path in Path(folder).rglob("*.*")) == ["b.csv", "old.csv"]
+    assert tuples(read_whole_files(spark, folder, "*")) == [("old.csv", "kept\n"), ("ü +/b.csv", "#\n1\n2\n")]
+    assert sorted(path.name for path in Path(folder).rglob("[!.]*")) == ["b.csv", "old.csv", "ü +"]
 
 
 def test_text_files_cannot_leave_their_folder(spark, output):
-    with pytest.raises(PySparkException, match="outside the output folder"):
+    with pytest.raises(ValueError, match="outside the output folder"):
         write_text_files(frame(spark, [("a/../../b", "")], "file_path string, text string"), output)
 
 
@@ -107,7 +106,7 @@ def test_exported_series_are_read_back_unchanged(spark, output):
 def test_line_order_survives_a_file_that_is_split_among_tasks(spark, tmp_path):
     values = [float(value * 37 % 180) for value in range(180)]
     (tmp_path / "Sat").mkdir()
-    (tmp_path / "Sat/route_2_Sat.csv").write_text(series_files.HEADER + "".join(f"7/1/2017,6,{v}\n" for v in values))
+    (tmp_path / "Sat/route_2_Sat.csv").write_text(series_files.HEADER + "".join(f"\n7/1/2017,6,{v}" for v in values))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 400)
     try:
         lines = series_files.read_series_lines(spark, [str(tmp_path)])

@@ -32,7 +32,7 @@ _OPTIONS = {
     "uploads": {"help": "Parquet table of late uploads"},
     "inbox": {"help": "folder in which Parquet files of raw detections arrive"},
     "data": {"help": "dataset folder"},
-    "name": {"help": "the query to run"},
+    "name": {"help": "the query to run; see --list-queries", "choices": sorted(all_queries()), "metavar": "NAME"},
     "output": {"help": "folder for what the job writes"},
     "start": {"help": "first day, as yyyy-mm-dd", "type": date.fromisoformat},
     "end": {"help": "last day, included", "type": date.fromisoformat},
@@ -64,6 +64,11 @@ def update_corridors(spark: SparkSession, corridor_lists: str, output: str) -> N
     changes.groupBy("status").count().show()
 
 
+def clean(spark: SparkSession, detections: str, start: date, end: date, output: str) -> None:
+    """Store the valid detections at corridor sensors as the table clean_detections."""
+    extraction.store_clean_detections(_traffic(spark, detections, Period(start, end), output), output)
+
+
 def extract(spark: SparkSession, detections: str, start: date, end: date, output: str, resume: bool = False) -> None:
     """Turn detections into the table route_profiles, on the output folder's corridors."""
     job = extraction.extract_resumably if resume else extraction.extract_profiles
@@ -127,10 +132,7 @@ def score_detections(
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a query on a dataset folder; write its result to a new Parquet folder or show its first rows."""
-    queries = all_queries()
-    if name not in queries:
-        raise SystemExit(f"there is no query {name!r}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data)
+    result = all_queries()[name](spark, data)
     if output is None:
         result.show()
     else:
@@ -138,7 +140,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 _COMMANDS: tuple[Callable[..., None], ...] = (
-    *(extract_files, ingest_logs, load_corridors, update_corridors, extract),
+    *(extract_files, ingest_logs, load_corridors, update_corridors, clean, extract),
     *(store_detections, apply_uploads, follow),
     *(export_series, score, score_new_days, score_detections, query),
 )
@@ -146,8 +148,25 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
+    if arguments.pop("list_queries"):
+        for name, function in all_queries().items():
+            print(f"{name:30}{inspect.getdoc(function)}")
+        return
+    if "command" not in arguments:
+        parser.error("name a command")
+    if "start" in arguments and arguments["end"] < arguments["start"]:
+        parser.error("--end must not be before --start")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wayclock").setLevel(logging.INFO)
+    arguments.pop("command")(SparkSession.getActiveSession() or build_session(), **arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayclock", description="Road travel times from sensor detections.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    parser.add_argument("--list-queries", action="store_true", help="say what each query returns, and exit")
+    subparsers = parser.add_subparsers(metavar="command")
     for command in _COMMANDS:
         summary = inspect.getdoc(command)
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
@@ -155,10 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             subparser.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
-    arguments = vars(parser.parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("wayclock").setLevel(logging.INFO)
-    arguments.pop("command")(SparkSession.getActiveSession() or build_session(), **arguments)
+    return parser
 
 
 def _network(spark: SparkSession, output: str) -> RoadNetwork:

@@ -29,6 +29,8 @@ _PLAINLY_SOUND = rf"\A[^,]*+,[^,]*+,[0-9]{{1,18}}+,[^,]*+,{_SHORT_NUMBER},{_SHOR
 
 def logged_days(spark: SparkSession, folder: str, period: Period) -> list[date]:
     """The days of a period that have a log. Only the period's month folders are listed."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder of daily logs at {folder}")
     months = {log_file_name(day).partition("/")[0] for day in period.days()}
     found = {f"{month}/{name}" for month in months for name in storage.list_names(spark, f"{folder}/{month}")}
     return [day for day in period.days() if log_file_name(day) in found]

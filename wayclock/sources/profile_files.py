@@ -28,7 +28,7 @@ def write_profile_files(curves: DataFrame, folder: str) -> int:
     labelled = curves.withColumn("labels", F.concat_ws(",", F.date_format(day, DATE_FORMAT), weekday_number(day)))
     files = labelled.select(
         profile_file_name(F.col("corridor"), F.col("direction"), day).alias("file_path"),
-        F.concat_ws("\n", header, F.transform("total_curve", line), F.lit("")).alias("text"),
+        F.concat_ws("\n", header, F.transform("total_curve", line)).alias("text"),
     )
     return write_text_files(files, folder)
 

@@ -22,7 +22,7 @@ from wayclock.sources.tables import empty_table
 from wayclock.sources.text_files import read_whole_files, write_text_files
 
 # The header of a series file, and the format of the dates that are written to one.
-HEADER = "Date,Day_of_week,Travel_time\n"
+HEADER = "Date,Day_of_week,Travel_time"
 DATE_FORMAT = "dd/MM/yyyy"
 
 LINE_SCHEMA = "line_id bigint, source_file string, date_text string, day_of_week string, travel_time double"
@@ -120,7 +120,7 @@ def write_series_files(days: DataFrame, folder: str, first_slot: int = FIRST_DAY
     pieces = days.select(
         series_file_name(F.col("route_id"), F.col("weekday")).alias("file_path"),
         day,
-        F.concat_ws("\n", F.transform("observed_h", line), F.lit("")).alias("text"),
+        F.concat_ws("\n", F.transform("observed_h", line)).alias("text"),
     )
     return write_text_files(pieces, folder, ["service_date"], HEADER)
 
