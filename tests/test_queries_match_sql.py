@@ -28,6 +28,7 @@ WITH_HEAVY_GROUPS = [
     "ingest_detection_files",
     "load_route_series",
     "cross_mean_error",
+    "stream_link_slot_means",
 ]
 
 

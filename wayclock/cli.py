@@ -19,8 +19,8 @@ from wayclock.queries.catalog import all_queries
 from wayclock.session import build_session
 from wayclock.sources.corridor_lists import read_corridor_files
 from wayclock.sources.holiday_lists import read_holiday_lists
-from wayclock.streaming.detections import route_profiles
 from wayclock.streaming.replay import arrivals
+from wayclock.streaming.travel_times import route_profiles
 
 # A command's options are the parameters of its function; those with a default value are optional.
 _OPTIONS = {

@@ -6,23 +6,15 @@ from pyspark.sql import functions as F
 from wayclock.functions.arrays import collect_sorted
 from wayclock.functions.clock import HOUR_US, SECOND_US
 from wayclock.functions.numbers import quotient
-from wayclock.operators import matching, profiles
 from wayclock.operators.corrections import check_uploads, newest_versions
-from wayclock.operators.coverage import covered_route_days
-from wayclock.operators.detections import (
-    RAW_SCHEMA,
-    device_days,
-    identified,
-    in_period,
-    valid_detections,
-    with_file_date,
-)
+from wayclock.operators.detections import RAW_SCHEMA, identified, in_period, valid_detections, with_file_date
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.detection_logs import faulty_lines, sound_lines
+from wayclock.sources.quarantine import accepted, rejected
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.live_table import LiveTable, file_batch, for_each_batch, keep_current
+from wayclock.streaming.live_table import LiveTable, absorb, file_batch, for_each_batch, keep_current
 
 MAX_VISIT_GAP_US = 120 * SECOND_US
 
@@ -30,8 +22,6 @@ MAX_VISIT_GAP_US = 120 * SECOND_US
 WATCH_START_US, WATCH_END_US = 6 * HOUR_US, 21 * HOUR_US
 MAX_SILENCE_US = HOUR_US
 
-_LINK_DAY_SCHEMA = "corridor string, direction string, link_no int, service_date date"
-
 
 def landed_lines(lines: DataFrame, period: Period, output: str) -> LiveTable:
     """Append the valid detections among arriving log lines to a table, and quarantine malformed lines."""
@@ -70,30 +60,6 @@ def sensor_counts(detections: DataFrame, period: Period, output: str) -> LiveTab
     return keep_current(detections, table, summarise, derive, unit=[*SENSOR_DAY, "slot"])
 
 
-def link_slot_means(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:
-    """Pairs and mean travel time per link and slot. A pair's two ends may arrive in either order."""
-    schema = f"{_LINK_DAY_SCHEMA}, slot int, n_pairs bigint, mean_h double"
-    return keep_current(
-        detections,
-        DatedTable(detections.sparkSession, f"{output}/live/link_slot_means", schema, even_dates=True),
-        lambda batch: _corridor_sightings(batch, network, period),
-        lambda sightings: network.on_links(_slot_means(sightings, network)),
-    )
-
-
-def route_profiles(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:
-    """The route profiles of all rows so far. A route-day appears once its last silent sensor reports."""
-    schema = "corridor string, direction string, service_date date, slot int, total_h double, n_links_missing int"
-
-    def derive(sightings: DataFrame) -> DataFrame:
-        route_days = covered_route_days(sightings.select(*SENSOR_DAY).distinct(), network)
-        days = profiles.link_days(_slot_means(sightings, network), route_days, network)
-        return profiles.route_profiles(profiles.route_curves(days))
-
-    table = DatedTable(detections.sparkSession, f"{output}/live/route_profiles", schema, even_dates=True)
-    return keep_current(detections, table, lambda batch: _corridor_sightings(batch, network, period), derive)
-
-
 def sensor_visits(
     detections: DataFrame, period: Period, output: str, max_gap_us: int = MAX_VISIT_GAP_US
 ) -> LiveTable:
@@ -145,7 +111,7 @@ def sensor_silences(detections: DataFrame, network: RoadNetwork, period: Period,
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
-            _corridor_sightings(batch, network, period)
+            network.at_listed_sensors(valid_detections(in_period(batch, period)))
             .groupBy(*SENSOR_DAY, quotient(time_us, MAX_SILENCE_US).alias("hour"))
             .agg(F.min(time_us).alias("first_us"), F.max(time_us).alias("last_us"))
         )
@@ -170,19 +136,12 @@ def sensor_silences(detections: DataFrame, network: RoadNetwork, period: Period,
 def newest_corrections(uploads: DataFrame, output: str) -> LiveTable:
     """The newest version of every uploaded record, in whatever order the uploads arrive."""
     spark, schema = uploads.sparkSession, f"{RAW_SCHEMA}, uploaded_at timestamp_ntz, service_date date"
-    return keep_current(
-        uploads,
-        DatedTable(spark, f"{output}/live/corrections", f"{schema}, n_uploads bigint"),
-        lambda batch: check_uploads(with_file_date(batch)),
-        lambda versions: with_file_date(newest_versions(versions)),
-        quarantine=DatedTable(spark, f"{output}/quarantine/live_uploads", f"{schema}, reason string"),
-    )
-
-
-def _corridor_sightings(batch: DataFrame, network: RoadNetwork, period: Period) -> DataFrame:
-    valid = valid_detections(in_period(batch, period))
-    return network.at_listed_sensors(valid).select(*DEVICE_DAY, "node_id", "time_us", "dwell_us")
+    table = DatedTable(spark, f"{output}/live/corrections", f"{schema}, n_uploads bigint")
+    quarantine = DatedTable(spark, f"{output}/quarantine/live_uploads", f"{schema}, reason string")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = check_uploads(with_file_date(batch))
+        file_batch(quarantine, rejected(checked), batch_id)
+        absorb(table, accepted(checked), batch_id, lambda versions: with_file_date(newest_versions(versions)))
 
-def _slot_means(sightings: DataFrame, network: RoadNetwork) -> DataFrame:
-    return matching.slot_means(matching.pair_totals(device_days(sightings), network.edges))
+    return for_each_batch(uploads, table, handle)
