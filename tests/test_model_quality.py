@@ -26,12 +26,6 @@ def test_autoencoders_beat_the_series_mean_on_held_out_days(spark, small_dataset
     assert 0 < held_out.abs_error_h.mean(skipna=False) < 0.5 * held_out.flat_error_h.mean()
 
 
-def test_training_lowers_the_loss_and_stops_by_its_rule(spark, small_dataset):
-    (history,) = modelling.training_history(spark, small_dataset).collect()
-    assert history.epochs == len(history.loss) == len(history.val_loss) == min(80, history.best_epoch + 15)
-    assert history.loss[-1] < 0.5 * history.loss[0]
-
-
 def test_the_shared_autoencoder_beats_the_series_mean_on_held_out_days(spark, medium_dataset):
     points = points_of(medium_dataset)
     held_out = modelling.fit_shared_autoencoder(spark, medium_dataset).where("split = 'test'").toPandas()

@@ -3,6 +3,7 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -55,6 +56,13 @@ def test_working_folders_lie_in_the_configured_shared_folder(spark):
     assert storage.scratch_folder(spark, "test").startswith(f"{storage.shared_folder(spark)}/test-")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+
+
 def test_text_files_get_their_exact_names(spark, tmp_path):
     folder, schema = str(tmp_path / "a folder+%20"), "file_path string, place int, text string"
     assert write_text_files(frame(spark, [("old.csv", 1, "kept"), ("ü +/b.csv", 1, "stale")], schema), folder) == 2
