@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_dataset
-from wayclock.operators import detections, graphs, skew
+from wayclock.operators import condensing, detections, graphs, skew
 from wayclock.session import build_session
 
 
@@ -53,6 +53,7 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small groups count as heavy and fall into several blocks, as large ones do on a cluster."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(detections, "BUSY_DEVICE_DAY_ROWS", 12)
+        patch.setattr(condensing, "CROWDED_DEVICE_DAY_ROWS", 40)
         patch.setattr(skew, "WINDOW_ROW_LIMIT", 12)
         patch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

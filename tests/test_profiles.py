@@ -1,8 +1,11 @@
 """From detections to route profiles, on one day that is worked out by hand."""
 
+import numpy as np
 import pytest
 
 from tests.building import MONDAY, SATURDAY, SUNDAY, frame, logged, one_drive, traffic_of, tuples
+from wayclock.analytics.links import reliability
+from wayclock.functions.clock import HOUR_US
 from wayclock.operators import profiles
 from wayclock.operators.topology import RoadNetwork
 from wayclock.queries.dataset import SCHEMAS
@@ -71,12 +74,16 @@ def test_filled_slots_are_marked(spark):
     ]
 
 
-def test_a_billion_pairs_are_counted_without_being_listed(spark):
-    n = 32_000
+def test_a_billion_pairs_are_averaged_and_ranked_without_being_listed(spark):
+    n, step_us = 32_000, 3600
     departures = [("SHARED", 101, 8.01 + step / 1e6, 0.0) for step in range(n)]
     arrivals = [("SHARED", 102, 8.26 + step / 1e6, 0.0) for step in range(n)]
-    means = traffic_of(spark, logged(SATURDAY, departures + arrivals)).slot_means()
-    assert tuples(means, "slot", "n_pairs", "mean_h") == [(97, n * n, 0.25)]
+    traffic = traffic_of(spark, logged(SATURDAY, departures + arrivals))
+    assert tuples(traffic.slot_means(), "slot", "n_pairs", "mean_h") == [(97, n * n, 0.25)]
+
+    lags = np.arange(1 - n, n)
+    expected = np.percentile(HOUR_US // 4 + lags * step_us, [10, 50, 95], weights=n - abs(lags), method="inverted_cdf")
+    assert tuples(reliability(traffic), "free_flow_us", "p50_us", "p95_us") == [tuple(expected)]
 
 
 def test_coverage_tells_silent_sensors_from_missing_days(spark):

@@ -20,7 +20,9 @@ WITH_HEAVY_GROUPS = [
     "nearest_match_link_times",
     "travel_time_reliability",
     "robust_link_times",
+    "bottleneck_links",
     "congestion_episodes",
+    "fastest_paths",
     "cloned_device_ids",
     "device_trips",
     "route_journeys",

@@ -24,7 +24,7 @@ def test_cleaning_reaches_the_scan_and_unused_columns_are_not_read(spark, small_
 
 
 def test_matching_shuffles_the_detections_once(spark, small_dataset, plan_of):
-    plan = plan_of(Dataset(spark, small_dataset).traffic.pairs())
+    plan = plan_of(Dataset(spark, small_dataset).traffic.pair_totals())
     assert re.findall(r"Arguments: hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [("mac_id", "service_date")]
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SATURDAY, frame, saturday, three_sensor_road, tuples
+from tests.building import SATURDAY, frame, saturday, tuples
 from wayclock.analytics import sketches
 from wayclock.operators.topology import RoadNetwork
 from wayclock.queries.dataset import SCHEMAS
@@ -62,9 +62,9 @@ def test_frequent_devices_stand_out_from_a_long_tail(spark):
 def test_percentiles_of_weighted_pairs_are_within_one_point(spark, n_rows):
     random = np.random.default_rng(n_rows)
     travel_us, n_pairs = random.lognormal(19, 0.6, n_rows).astype(int), random.choice([1, 1, 2, 7, 64], n_rows)
-    rows = [(101, 102, SATURDAY, *row) for row in zip(travel_us.tolist(), n_pairs.tolist())]
-    pairs = frame(spark, rows, "from_node bigint, to_node bigint, service_date date, travel_us bigint, n_pairs bigint")
-    (found,) = sketches.monthly_percentiles(pairs, three_sensor_road(spark)).collect()
+    rows = [("link", *row) for row in zip(travel_us.tolist(), n_pairs.tolist())]
+    pairs = frame(spark, rows, "key string, travel_us bigint, n_pairs bigint")
+    (found,) = sketches.estimated_percentiles(pairs, ["key"]).collect()
     assert (found.n_pairs, found.min_us, found.max_us) == (n_pairs.sum(), travel_us.min(), travel_us.max())
     for percent in (50, 85, 95):
         low, high = np.percentile(travel_us, [percent - 1, percent + 1], weights=n_pairs, method="inverted_cdf")

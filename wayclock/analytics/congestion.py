@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.clock import mean_hours
 from wayclock.functions.numbers import wide
-from wayclock.operators import matching
+from wayclock.operators.condensing import at_percentiles
 from wayclock.operators.graphs import connected_components
 from wayclock.operators.keys import EDGE, EDGE_DAY
 from wayclock.operators.percentiles import MEDIAN, percentiles
 from wayclock.operators.skew import as_lookup
+from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
 
 # A slot is congested if its mean is above this multiple of the edge's median travel time.
 CONGESTION_FACTOR = Fraction(3, 2)
 
 
-def episodes(pairs: DataFrame, factor: Fraction = CONGESTION_FACTOR) -> DataFrame:
+def episodes(traffic: Traffic, factor: Fraction = CONGESTION_FACTOR) -> DataFrame:
     """The runs of consecutive congested slots on each edge and day. A slot without pairs ends a run."""
     # One pass over the pairs gives two summaries: each slot's total, and each edge's count per travel time.
     slot_keys, count_keys = [*EDGE_DAY, "slot"], [*EDGE, "travel_us"]
     summaries = materialize(
-        matching.with_total(matching.with_slot(pairs))
+        traffic.travel_times(at_percentiles((EDGE, [MEDIAN])))
         .groupingSets([slot_keys, count_keys], *slot_keys, "travel_us")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total_us").alias("total_us"))
     )

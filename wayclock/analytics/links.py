@@ -2,24 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayclock.functions.arrays import array_argmax
-from wayclock.functions.clock import (
-    DAY_US,
-    FIRST_DAYTIME_SLOT,
-    LAST_DAYTIME_SLOT,
-    SLOTS_PER_DAY,
-    hour_of,
-    mean_hours,
-)
-from wayclock.functions.dates import month_start
+from wayclock.functions.clock import DAY_US, FIRST_DAYTIME_SLOT, LAST_DAYTIME_SLOT, SLOTS_PER_DAY, mean_hours
 from wayclock.functions.geo import great_circle_km
+from wayclock.functions.numbers import wide
 from wayclock.operators import matching
+from wayclock.operators.condensing import Search, at_percentiles
 from wayclock.operators.detections import identified
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY, LINK, LINK_DAY, ROUTE
-from wayclock.operators.percentiles import MEDIAN, percentiles, travel_time_counts, with_percentile
+from wayclock.operators.percentiles import MEDIAN, REPORTED_PERCENTS, percentiles, travel_time_counts, with_percentile
 from wayclock.operators.skew import as_lookup, broadcast_if_small, split_heavy
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
@@ -31,6 +25,8 @@ N_BOTTLENECKS = 10
 MAX_LAG_SLOTS = 6
 MIN_CORRELATION_POINTS = 3
 
+_FREE_FLOW = (EDGE, [FREE_FLOW_PERCENTILE])
+
 
 def traversals(traffic: Traffic) -> DataFrame:
     """One row for every matched pair on every link."""
@@ -138,32 +134,41 @@ def daily_speeds(traffic: Traffic) -> DataFrame:
     )
 
 
-def reliability(pairs: DataFrame, network: RoadNetwork) -> DataFrame:
+def reliability(traffic: Traffic) -> DataFrame:
     """Exact percentiles per link and hour of day, and the planning index: percentile 95 over free flow."""
-    counts = travel_time_counts(pairs, [*EDGE, _departure_hour()])
+    keys = [*EDGE, "hour_of_day"]
+    counts = travel_time_counts(traffic.travel_times(at_percentiles((keys, REPORTED_PERCENTS), _FREE_FLOW)), keys)
     hourly = percentiles(
-        matching.with_total(counts),
-        [*EDGE, "hour_of_day"],
-        {"p50_us": 50, "p85_us": 85, "p95_us": 95},
+        counts,
+        keys,
+        {f"p{percent}_us": percent for percent in REPORTED_PERCENTS},
         F.sum("n_pairs").alias("n_pairs"),
         mean_hours(F.sum("total_us"), F.sum("n_pairs")).alias("mean_h"),
     )
     planning_index = F.when(F.col("free_flow_us") > 0, F.col("p95_us") / F.col("free_flow_us"))
-    return network.on_links(hourly.join(_free_flow(counts), EDGE)).select(
+    return traffic.network.on_links(hourly.join(_free_flow(counts), EDGE)).select(
         *LINK,
         *("hour_of_day", "n_pairs", "mean_h", "p50_us", "p85_us", "p95_us", "free_flow_us"),
         planning_index.alias("planning_index"),
     )
 
 
-def robust_hourly_means(pairs: DataFrame, network: RoadNetwork) -> DataFrame:
+def robust_hourly_means(traffic: Traffic) -> DataFrame:
     """Mean travel times per link, day and hour, with and without outliers by median absolute deviation."""
     keys = [*EDGE_DAY, "hour_of_day"]
-    groups = split_heavy(travel_time_counts(pairs, [*EDGE_DAY, _departure_hour()]), keys)
+
+    def landmarks(search: Search) -> list[DataFrame]:
+        medians = search.percentiles(keys, [MEDIAN]).select(*keys, F.col("value_us").alias("centre_us"))
+        mad_us, fence_us = F.col("value_us"), F.floor(OUTLIER_DEVIATIONS * F.col("value_us"))
+        offsets = F.explode(F.array(-fence_us, -mad_us, F.lit(0), mad_us, fence_us))
+        spreads = search.percentiles(keys, [MEDIAN], medians).withColumn("offset_us", offsets)
+        return [spreads.select(*keys, (F.col("centre_us") + F.col("offset_us")).alias("value_us"))]
+
+    groups = split_heavy(travel_time_counts(traffic.travel_times(landmarks), keys), keys)
     centred = with_percentile(groups, keys, "travel_us", MEDIAN, "median_us").apply(
         lambda rows: rows.withColumn("deviation_us", F.abs(F.col("travel_us") - F.col("median_us")))
     )
-    judged = matching.with_total(with_percentile(centred, keys, "deviation_us", MEDIAN, "mad_us").together())
+    judged = with_percentile(centred, keys, "deviation_us", MEDIAN, "mad_us").together()
     stays = (F.col("mad_us") == 0) | (F.col("deviation_us") <= OUTLIER_DEVIATIONS * F.col("mad_us"))
     n_staying = F.sum(F.when(stays, F.col("n_pairs")))
     means = matching.mean_travel(
@@ -172,19 +177,19 @@ def robust_hourly_means(pairs: DataFrame, network: RoadNetwork) -> DataFrame:
         (F.sum("n_pairs") - n_staying).alias("n_outliers"),
         mean_hours(F.sum(F.when(stays, F.col("total_us"))), n_staying).alias("robust_mean_h"),
     )
-    return network.on_links(means).select(
+    return traffic.network.on_links(means).select(
         *LINK_DAY, "hour_of_day", "n_pairs", "n_outliers", "median_us", "mad_us", "mean_h", "robust_mean_h"
     )
 
 
-def bottlenecks(pairs: DataFrame, top: int = N_BOTTLENECKS) -> DataFrame:
+def bottlenecks(traffic: Traffic, top: int = N_BOTTLENECKS) -> DataFrame:
     """Each month's edges with the most summed delay over their free-flow time."""
-    counts = travel_time_counts(pairs, [*EDGE, month_start(F.col("service_date")).alias("month_start")])
-    delay_us = F.greatest(F.col("travel_us"), F.col("free_flow_us")) - F.col("free_flow_us")
+    counts = travel_time_counts(traffic.travel_times(at_percentiles(_FREE_FLOW)), [*EDGE, "month_start"])
+    delay_us = F.greatest(F.col("total_us") - wide(F.col("free_flow_us")) * F.col("n_pairs"), F.lit(0))
     delays = (
         counts.join(_free_flow(counts), EDGE)
         .groupBy("month_start", *EDGE, "free_flow_us")
-        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum(delay_us * F.col("n_pairs")).alias("delay_us"))
+        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum(delay_us).cast("bigint").alias("delay_us"))
     )
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("delay_us"), *EDGE))
     return delays.select(
@@ -222,9 +227,5 @@ def lag_correlations(slot_means: DataFrame, network: RoadNetwork, max_lag: int =
     )
 
 
-def _departure_hour() -> Column:
-    return hour_of(F.col("up_time_us")).alias("hour_of_day")
-
-
 def _free_flow(counts: DataFrame) -> DataFrame:
     return as_lookup(percentiles(counts, EDGE, {"free_flow_us": FREE_FLOW_PERCENTILE}))

@@ -1,22 +1,25 @@
 """The road network as a graph: its fastest ways and its most central sensors."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.analytics.trips import in_sequence
-from wayclock.functions.dates import month_start
 from wayclock.operators import graphs
+from wayclock.operators.condensing import at_percentiles
 from wayclock.operators.keys import EDGE
 from wayclock.operators.percentiles import MEDIAN, percentiles, travel_time_counts
 from wayclock.operators.skew import Groups
+from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
 
 
-def fastest_paths(pairs: DataFrame) -> DataFrame:
+def fastest_paths(traffic: Traffic) -> DataFrame:
     """The fastest way between every two sensors in each month, by the edges' median positive times."""
-    month = month_start(F.col("service_date")).alias("month_start")
-    counts = travel_time_counts(pairs.where(F.col("travel_us") > 0), [month, *EDGE])
-    medians = percentiles(counts, ["month_start", *EDGE], {"cost": MEDIAN})
+    keys, positive = ["month_start", *EDGE], replace(traffic, limits=replace(traffic.limits, shortest_us=1))
+    counts = travel_time_counts(positive.travel_times(at_percentiles((keys, [MEDIAN]))), keys)
+    medians = percentiles(counts, keys, {"cost": MEDIAN})
     paths = graphs.shortest_paths(medians.toDF("month_start", "source", "target", "cost"), "month_start")
     return paths.toDF("month_start", "origin_node", "destination_node", "travel_us", "n_links")
 

@@ -7,10 +7,12 @@ on order or repeats, and unlike HyperLogLog they can be intersected.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.functions.dates import month_start
+from wayclock.operators.condensing import at_percentiles
 from wayclock.operators.detections import identified
 from wayclock.operators.keys import EDGE, LINK
+from wayclock.operators.percentiles import REPORTED_PERCENTS
 from wayclock.operators.topology import RoadNetwork
+from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
 
 SUMMARY_SCHEMA = "node_id bigint, service_date date, n_detections bigint, devices binary"
@@ -102,19 +104,26 @@ def frequent_devices(valid: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
     )
 
 
-def monthly_percentiles(pairs: DataFrame, network: RoadNetwork) -> DataFrame:
-    """Estimated percentiles 50, 85 and 95 per link and month, in one pass, with the exact count and extremes.
+def monthly_percentiles(traffic: Traffic) -> DataFrame:
+    """Estimated percentiles 50, 85 and 95 per link and month, each within one point of the true one."""
+    keys = [*EDGE, "month_start"]
+    margins = [0, *(percent + side for percent in REPORTED_PERCENTS for side in (-1, 1)), 100]
+    estimates = estimated_percentiles(traffic.travel_times(at_percentiles((keys, margins))), keys)
+    return traffic.network.on_links(estimates).select(*LINK, *estimates.drop(*EDGE).columns)
+
+
+def estimated_percentiles(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Sketched percentiles of ``travel_us`` per key, in one pass, with the exact count and extremes.
 
     Spark's quantile sketch takes no weights. A row of many equal pairs therefore goes into one sketch for
     each power of two in its ``n_pairs``, and each sketch's points count that many times.
     """
-    keys = [*EDGE, "month_start"]
     power = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
     fractions = [(point + 0.5) / _SUMMARY_POINTS for point in range(_SUMMARY_POINTS)]
     summaries = (
         pairs.withColumn("bit", F.explode(F.sequence(F.lit(0), F.ceil(F.log2("n_pairs")).cast("int"))))
         .where(F.col("n_pairs").bitwiseAND(power) != 0)
-        .groupBy(*EDGE, month_start(F.col("service_date")).alias("month_start"), "bit")
+        .groupBy(*keys, "bit")
         .agg(
             F.sum(power).alias("weight"),
             F.min("travel_us").alias("min_us"),
@@ -125,14 +134,11 @@ def monthly_percentiles(pairs: DataFrame, network: RoadNetwork) -> DataFrame:
     group = Window.partitionBy(*keys)
     share_so_far = F.sum("weight").over(group.orderBy("point_us")) / F.sum("weight").over(group)
     points = summaries.withColumn("point_us", F.explode("points")).withColumn("share", share_so_far)
-    estimates = points.groupBy(*keys).agg(
+    return points.groupBy(*keys).agg(
         F.expr(f"sum(weight) div {_SUMMARY_POINTS}").alias("n_pairs"),
         F.min("min_us").alias("min_us"),
         F.max("max_us").alias("max_us"),
-        *(F.min(F.when(F.col("share") >= p / 100, F.col("point_us"))).alias(f"p{p}_us") for p in (50, 85, 95)),
-    )
-    return network.on_links(estimates).select(
-        *LINK, "month_start", "n_pairs", "min_us", "max_us", "p50_us", "p85_us", "p95_us"
+        *(F.min(F.when(F.col("share") >= p / 100, F.col("point_us"))).alias(f"p{p}_us") for p in REPORTED_PERCENTS),
     )
 
 

@@ -4,9 +4,8 @@ A *pair* is a detection at an edge's upstream sensor and a strictly later one of
 its downstream sensor. Its travel time is the time between them plus the upstream dwell, and it counts if
 that is at most an hour. Every such pair counts, not only the nearest.
 
-The number of pairs grows with the square of a device's detections, so they are listed only for ordinary
-device-days, whose size was checked, and for results that need single travel times. Counts and means of
-busy device-days come from running totals instead.
+The number of pairs grows with the square of a device's detections. Ordinary device-days, whose size was checked,
+have theirs listed. Counts and means of busy ones come from running totals instead; for percentiles, see ``condensing``.
 """
 
 from collections.abc import Sequence
@@ -87,7 +86,7 @@ def swept_pair_totals(
     backwards through the day keeps the count and the summed time of the arrivals passed so far; each
     departure reads both at its own time with a plus sign and at its deadline with a minus sign.
     """
-    readings = _departures(upstream, edges, limits).select(
+    readings = departures(upstream, edges, limits).select(
         *_DEPARTURE,
         F.inline(
             F.array(
@@ -97,9 +96,9 @@ def swept_pair_totals(
         ),
         F.lit(0).alias("copies"),
     )
-    arrivals = downstream.join(edges, F.col("node_id") == F.col("to_node"))
+    at_ends = downstream.join(edges, F.col("node_id") == F.col("to_node"))
     events = readings.unionByName(
-        arrivals.select(*DEVICE_DAY, *EDGE, "time_us", "copies"), allowMissingColumns=True
+        at_ends.select(*DEVICE_DAY, *EDGE, "time_us", "copies"), allowMissingColumns=True
     ).withColumn("backwards", -F.col("time_us"))
     # Readings have no copies, so at equal times they come first and see only strictly later arrivals.
     swept = running_totals_by_block(
@@ -186,6 +185,25 @@ def nearest_pair_totals(devices: Groups, edges: DataFrame, limits: TravelLimits
     return with_total(_within_limit(matches.together(), limits).withColumn("n_pairs", F.lit(1)))
 
 
+def departures(detections: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
+    """Detections at the start of an edge, with the stretch of time in which their partners arrive."""
+    return detections.join(edges, F.col("node_id") == F.col("from_node")).select(
+        *DEVICE_DAY,
+        *EDGE,
+        F.col("time_us").alias("up_time_us"),
+        F.col("dwell_us").alias("up_dwell_us"),
+        F.col("copies").alias("up_copies"),
+        limits.opening_us().alias("opening_us"),
+        limits.deadline_us().alias("deadline_us"),
+    )
+
+
+def arrivals(detections: DataFrame) -> DataFrame:
+    """Detections as the ends of pairs: ``down_copies`` per device-day, ``to_node`` and ``down_time_us``."""
+    ends = detections.withColumnsRenamed({"node_id": "to_node", "time_us": "down_time_us"})
+    return ends.groupBy(*DEVICE_DAY, "to_node", "down_time_us").agg(F.sum("copies").alias("down_copies"))
+
+
 def _pairs_within_tracks(light: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
     return _within_limit(_track_candidates(light, edges), limits).withColumn("n_pairs", F.lit(1).cast("bigint"))
 
@@ -197,7 +215,7 @@ def _track_candidates(light: DataFrame, edges: DataFrame) -> DataFrame:
     """
     by_sensor = Window.partitionBy(*DEVICE_DAY).orderBy("node_id")
     track = by_sensor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    departures = light.select(
+    with_tracks = light.select(
         *DEVICE_DAY,
         F.col("node_id").alias("from_node"),
         F.col("time_us").alias("up_time_us"),
@@ -208,7 +226,7 @@ def _track_candidates(light: DataFrame, edges: DataFrame) -> DataFrame:
     first = F.array_position("nodes", F.col("to_node")).cast("int")
     count = F.size("nodes") - F.size(F.array_remove("nodes", F.col("to_node")))
     down_time_us = F.explode(F.when(first > 0, F.slice("times", first, count)))
-    return departures.join(edges, "from_node").select(*_DEPARTURE, down_time_us.alias("down_time_us"))
+    return with_tracks.join(edges, "from_node").select(*_DEPARTURE, down_time_us.alias("down_time_us"))
 
 
 def _pairs_by_stretch(heavy: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
@@ -218,18 +236,17 @@ def _pairs_by_stretch(heavy: DataFrame, edges: DataFrame, limits: TravelLimits)
     """
     keys = [*DEVICE_DAY, "to_node", "stretch", "lane"]
     reach = F.sequence(_stretch_of(F.col("opening_us")), _stretch_of(F.col("deadline_us")))
-    departures = (
-        _departures(heavy, edges, limits)
+    leaving = (
+        departures(heavy, edges, limits)
         .withColumns({"stretch": F.explode(reach), "lane": F.pmod(F.hash(*_DEPARTURE), F.lit(_LANES))})
         .repartition(task_count(heavy.sparkSession), *keys)
     )
-    arrivals = (
-        heavy.groupBy(*DEVICE_DAY, F.col("node_id").alias("to_node"), F.col("time_us").alias("down_time_us"))
-        .agg(F.sum("copies").alias("down_copies"))
+    arriving = (
+        arrivals(heavy)
         .withColumn("stretch", _stretch_of(F.col("down_time_us")))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     )
-    candidates = departures.join(arrivals.hint("merge"), keys)
+    candidates = leaving.join(arriving.hint("merge"), keys)
     n_pairs = F.col("up_copies") * F.col("down_copies")
     return _within_limit(candidates.select(*_DEPARTURE, "down_time_us", n_pairs.alias("n_pairs")), limits)
 
@@ -243,19 +260,6 @@ def _repeated(weighted: DataFrame) -> DataFrame:
     return spread.withColumn("number", F.explode(numbers)).drop("n_pairs", "start", "number")
 
 
-def _departures(detections: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
-    """Detections at the start of an edge, with the stretch of time in which their partners arrive."""
-    return detections.join(edges, F.col("node_id") == F.col("from_node")).select(
-        *DEVICE_DAY,
-        *EDGE,
-        F.col("time_us").alias("up_time_us"),
-        F.col("dwell_us").alias("up_dwell_us"),
-        F.col("copies").alias("up_copies"),
-        limits.opening_us().alias("opening_us"),
-        limits.deadline_us().alias("deadline_us"),
-    )
-
-
 def _arrival_after(travel_us: int) -> Column:
     """When a trip of some length ends, held between its start and the end of the following day."""
     exact = wide(F.col("time_us")) + travel_us - F.col("dwell_us")

@@ -13,11 +13,13 @@ from wayclock.operators.skew import Groups, split_heavy
 from wayclock.sources.storage import materialize
 
 MEDIAN = 50
+REPORTED_PERCENTS = (MEDIAN, 85, 95)
 
 
-def travel_time_counts(pairs: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """``n_pairs`` per key and distinct ``travel_us``, materialized so that matching is done only once."""
-    return materialize(pairs.groupBy(*keys, "travel_us").agg(F.sum("n_pairs").alias("n_pairs")))
+def travel_time_counts(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_pairs`` and ``total_us`` per key and ``travel_us``, materialized so that matching is done only once."""
+    sums = (F.sum(name).alias(name) for name in ("n_pairs", "total_us"))
+    return materialize(times.groupBy(*keys, "travel_us").agg(*sums))
 
 
 def percentiles(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, int], *extra: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from wayclock.operators import coverage, detections, matching, profiles
+from wayclock.operators import condensing, coverage, detections, matching, profiles
 from wayclock.operators.skew import Groups
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
@@ -45,9 +45,9 @@ class Traffic:
         """The device-days at corridor sensors. Other sensors' rows are dropped before the shuffle."""
         return detections.device_days(self.network.at_listed_sensors(self.valid), self.census.busy)
 
-    def pairs(self) -> DataFrame:
-        """The matched pairs of every edge, for results that need single travel times."""
-        return matching.pairs(self.devices, self.network.edges, self.limits)
+    def travel_times(self, landmarks: condensing.Landmarks) -> DataFrame:
+        """The matched pairs of every edge, in enough detail for the order statistics that ``landmarks`` names."""
+        return condensing.condensed_pairs(self.devices, self.network.edges, self.limits, landmarks)
 
     def pair_totals(self) -> DataFrame:
         """Counts and sums of the matched pairs, for results that need no more."""

@@ -90,19 +90,17 @@ def link_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact travel-time percentiles and the planning time index per link and hour of day."""
-    data = Dataset(spark, data_dir)
-    return links.reliability(data.traffic.pairs(), data.network)
+    return links.reliability(Dataset(spark, data_dir).traffic)
 
 
 def robust_link_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly link travel times without outliers, such as vehicles that stopped on the way."""
-    data = Dataset(spark, data_dir)
-    return links.robust_hourly_means(data.traffic.pairs(), data.network)
+    return links.robust_hourly_means(Dataset(spark, data_dir).traffic)
 
 
 def bottleneck_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten links that cost travellers the most time in each month."""
-    return links.bottlenecks(Dataset(spark, data_dir).traffic.pairs())
+    return links.bottlenecks(Dataset(spark, data_dir).traffic)
 
 
 def link_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +112,18 @@ def link_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which a link was much slower than usual."""
     data = Dataset(spark, data_dir)
-    per_link = data.network.on_links(congestion.episodes(data.traffic.pairs()))
+    per_link = data.network.on_links(congestion.episodes(data.traffic))
     return per_link.select(*LINK_DAY, "start_slot", "end_slot", "n_pairs", "peak_h", "usual_us")
 
 
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congested slots that touch in space and time, joined into jams."""
-    return congestion.jams(congestion.episodes(Dataset(spark, data_dir).traffic.pairs()))
+    return congestion.jams(congestion.episodes(Dataset(spark, data_dir).traffic))
 
 
 def fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest travel time between every two sensors in each month."""
-    return network.fastest_paths(Dataset(spark, data_dir).traffic.pairs())
+    return network.fastest_paths(Dataset(spark, data_dir).traffic)
 
 
 def weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +162,7 @@ def approx_sensor_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_link_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly travel-time percentiles of every link."""
-    data = Dataset(spark, data_dir)
-    return sketches.monthly_percentiles(data.traffic.pairs(), data.network)
+    return sketches.monthly_percentiles(Dataset(spark, data_dir).traffic)
 
 
 def approx_frequent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
