@@ -51,7 +51,7 @@ def parse_corridor_files(files: DataFrame) -> DataFrame:
         .withColumn("header", computed_once(_fields(F.coalesce(F.get("records", 0), F.lit("")))))
     )
     lacks_column = F.size(F.array_except(F.lit(list(HEADER_NAMES.values())), "header")) > 0
-    to_judge = F.when(lacks_column, F.array(F.get("records", 0))).otherwise(
+    to_check = F.when(lacks_column, F.array(F.get("records", 0))).otherwise(
         F.slice("records", 2, F.size("records"))
     )
     by_name = (
@@ -59,7 +59,7 @@ def parse_corridor_files(files: DataFrame) -> DataFrame:
         for column, header_name in HEADER_NAMES.items()
     )
     records = (
-        lists.select("source_file", "corridor", "header", F.explode(to_judge).alias("record_text"))
+        lists.select("source_file", "corridor", "header", F.explode(to_check).alias("record_text"))
         .withColumn("fields", computed_once(_fields(F.col("record_text"))))
         .withColumn("field", computed_once(F.struct(*by_name)))
     )
