@@ -8,6 +8,7 @@ import pytest
 
 from tests.building import frame, tuples
 from wayclock.operators import graphs
+from wayclock.operators.components import connected_components
 
 
 def test_page_rank_solves_its_linear_system(spark, either_graph_plan):
@@ -39,9 +40,12 @@ def test_origins_are_shared_out_among_tasks(spark):
     assert tuples(graphs.shortest_paths(line, "scope")) == expected
 
 
-def test_components_follow_chains_of_any_length(spark, either_graph_plan):
-    chain = random.Random(5).sample(range(20), 20)
-    edges = [(1, *ends) for ends in itertools.pairwise(chain)] + [(1, 31, 30), (2, 42, 41), (2, 42, 40)]
-    expected = [(node, 0) for node in range(20)] + [(30, 30), (31, 30), (40, 40), (41, 40), (42, 40)]
-    graph = frame(spark, edges, "scope int, source bigint, target bigint")
-    assert tuples(graphs.connected_components(graph, "scope")) == expected
+def test_components_follow_long_chains_and_large_stars_across_partitions(spark, tight_limits):
+    draw = random.Random(5)
+    edges = [*itertools.pairwise(draw.sample(range(3000), 3000)), *((9000, leaf) for leaf in range(5000, 7000))]
+    edges += [(3001, 3000), (3000, 3001), (4000, 4000), (4001, None)]
+    draw.shuffle(edges)
+    expected = [(node, 0) for node in range(3000)] + [(3000, 3000), (3001, 3000)]
+    expected += [(node, 5000) for node in [*range(5000, 7000), 9000]]
+    graph = frame(spark, edges, "source bigint, target bigint").repartition(7)
+    assert tuples(connected_components(graph)) == expected

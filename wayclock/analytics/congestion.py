@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.clock import mean_hours
 from wayclock.functions.numbers import wide
+from wayclock.operators.components import connected_components
 from wayclock.operators.condensing import at_percentiles
-from wayclock.operators.graphs import connected_components
 from wayclock.operators.keys import EDGE, EDGE_DAY
 from wayclock.operators.percentiles import MEDIAN, percentiles
 from wayclock.operators.skew import as_lookup
@@ -63,7 +63,7 @@ def jams(edge_episodes: DataFrame) -> DataFrame:
         .where((F.col("next_start") <= F.col("end_slot") + 1) & (F.col("start_slot") <= F.col("next_end") + 1))
     )
     return (
-        numbered.join(connected_components(touching, "service_date"), "node", "left")
+        numbered.join(connected_components(touching.repartition("service_date")), "node", "left")
         .groupBy("service_date", F.coalesce("component", "node").alias("jam"))
         .agg(
             F.min(F.struct("start_slot", *EDGE)).alias("first_cell"),

@@ -80,27 +80,6 @@ def shortest_paths(edges: DataFrame, scope: str) -> DataFrame:
     return copies.groupBy(scope, "task").applyInPandas(search, schema).where(F.col("n_edges") > 0)
 
 
-def connected_components(edges: DataFrame, scope: str) -> DataFrame:
-    """For every ``node`` on an edge, its ``component``: the smallest node that it is connected to.
-
-    Directions are ignored. Nodes are unique across the values of ``scope``, and no edge leaves its scope.
-    """
-    edges = materialize(edges.select(scope, "source", "target"))
-    if _largest_graph(edges, scope) > TASK_EDGE_LIMIT:
-        return _components_by_joins(edges)
-
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique([graph.source, graph.target], return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        return pd.DataFrame({"node": nodes, "component": nodes[roots]})
-
-    return edges.groupBy(scope).applyInPandas(label, "node bigint, component bigint")
-
-
 def _page_rank_by_joins(shares: DataFrame, tolerance: float) -> DataFrame:
     nodes = shares.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     n_nodes = nodes.count()
@@ -140,23 +119,6 @@ def _shortest_paths_by_joins(edges: DataFrame, scope: str) -> DataFrame:
     return best.select(*ends, "path.*").where(F.col("n_edges") > 0)
 
 
-def _components_by_joins(edges: DataFrame) -> DataFrame:
-    neighbours = edges.select("source", "target").union(edges.select("target", "source"))
-    labels = neighbours.select(F.col("source").alias("node"), F.col("source").alias("component")).distinct()
-    while True:
-        # A node also listens to the node that it is labelled with, which shortens long chains quickly.
-        listeners = neighbours.union(labels.select("component", "node"))
-        offers = labels.select(F.col("node").alias("source"), "component").join(listeners, "source")
-        labels = materialize(
-            labels.select("node", "component", F.col("component").alias("before"))
-            .unionByName(offers.select(F.col("target").alias("node"), "component"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"), F.max("before").alias("before"))
-        )
-        if labels.where(F.col("component") != F.col("before")).isEmpty():
-            return labels.select("node", "component")
-
-
 def _largest_graph(edges: DataFrame, scope: str) -> int:
     return edges.groupBy(scope).count().agg(F.max("count")).collect()[0][0] or 0
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Writer options under which a task's files appear when that task ends, not when the whole job does.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Small row groups keep the writer's and the reader's buffers small, however long the values are.
+_WORKING_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 _RENAMES_AT_ONCE = 16
 
 
@@ -37,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, for rows that are bulky or are read again by column."""
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark, label)}/rows"
+    rows.write.options(**_WORKING_TABLE_OPTIONS).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in shared storage that lasts as long as this application."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
