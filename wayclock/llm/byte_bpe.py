@@ -99,7 +99,9 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     pattern need only be run on the distinct chunks.
     """
     data, offsets = ragged.bytes_of(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_inner_space = data == ord(" ")
+    is_inner_space[offsets[offsets > 0] - 1] = False
+    spaces = np.flatnonzero(is_inner_space)
     chunks, chunk_offsets = cut_texts(data, offsets, spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)])
     chunks, find_all = chunks.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
     found = (
