@@ -153,7 +153,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.7)
 def split_paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lines of all texts, with each text's offset. A line that goes on in lower case mid-sentence is joined."""
     data, offsets = ragged.bytes_of(texts)
-    breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    breaks = np.setdiff1d(np.flatnonzero(data[:-1] == ord("\n")), offsets)
     before, after = data[breaks - 1], data[breaks + 1]
     is_wrapped = (after >= ord("a")) & (after <= ord("z")) & ~np.isin(before, [*b".!?\n"])
     return cut_texts(data, offsets, breaks[~is_wrapped & (after != ord("\n"))] + 1)
@@ -201,16 +201,18 @@ def _vary(wording: str, background: Sequence[str], random: np.random.Generator)
 def _fit_regression(
     features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, shape: tuple[int, int], penalty: float = 0.02
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Proximal AdaGrad. The L1 penalty sets the weights of the n-grams that tell nothing to exactly zero."""
+    """Proximal AdaGrad with momentum. The L1 penalty sets the weights of n-grams that tell nothing to zero."""
     rows = ragged.row_numbers(offsets)[np.argsort(features, kind="stable")]
     feature_offsets = ragged.offsets_of(np.bincount(features, minlength=shape[0]))
     parameters, squares = np.zeros((shape[0] + 1, shape[1]), np.float32), np.ones((shape[0] + 1, shape[1]), np.float32)
-    for _ in range(120):
-        errors = _softmax(_logits(parameters[:-1], parameters[-1], features, offsets))
+    previous = parameters
+    for step in range(120):
+        ahead, previous = parameters + step / (step + 3) * (parameters - previous), parameters
+        errors = _softmax(_logits(ahead[:-1], ahead[-1], features, offsets))
         errors[np.arange(len(labels)), labels] -= 1
         gradient = np.vstack([ragged.row_sums(errors[rows], feature_offsets), errors.sum(axis=0)])
         squares += gradient**2
-        moved = parameters - gradient / np.sqrt(squares)
+        moved = ahead - gradient / np.sqrt(squares)
         parameters = np.sign(moved) * np.maximum(np.abs(moved) - penalty / np.sqrt(squares), 0)
     return parameters[:-1], parameters[-1]
 
