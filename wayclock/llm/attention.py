@@ -6,8 +6,10 @@ picks the next token's frequency class, within which tokens keep their shares of
 makes a token cheap enough for every token of a corpus to be both trained on and scored.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -31,7 +33,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """A batch of context windows. Only the ``targets`` that are marked ``scored`` count."""
+    """A batch of context windows, with the ``targets`` of their last inputs. Only the ``scored`` ones count."""
 
     docs: np.ndarray
     inputs: np.ndarray
@@ -56,13 +58,14 @@ def context_windows(
     docs, numbers = np.repeat(np.arange(len(lengths)), counts), ragged.positions_in_rows(counts)
     order = shuffle.permutation(len(docs)) if shuffle else np.arange(len(docs))
     padded = np.concatenate([ids[-1:], ids, np.zeros(window, ids.dtype)])
-    stretches, steps = np.lib.stride_tricks.sliding_window_view(padded, window + 1), np.arange(window)
-    for first in range(0, len(order), batch_size):
-        chosen = order[first : first + batch_size]
-        doc, start = docs[chosen], numbers[chosen] * stride
-        tokens = stretches[offsets[doc] + start].astype(np.intp)
-        scored = (steps < (lengths[doc] - start)[:, None]) & (steps >= np.where(start, overlap, 0)[:, None])
-        yield Windows(doc, tokens[:, :-1], tokens[:, 1:], scored)
+    stretches, repeated = np.lib.stride_tricks.sliding_window_view(padded, window + 1), overlap * (numbers[order] > 0)
+    for n_repeated in {0, overlap}:
+        alike, steps = order[repeated == n_repeated], np.arange(n_repeated, window)
+        for first in range(0, len(alike), batch_size):
+            chosen = alike[first : first + batch_size]
+            doc, start = docs[chosen], numbers[chosen] * stride
+            tokens = stretches[offsets[doc] + start].astype(np.intp)
+            yield Windows(doc, tokens[:, :-1], tokens[:, n_repeated + 1 :], steps < (lengths[doc] - start)[:, None])
 
 
 class AttentionModel:
@@ -83,72 +86,82 @@ class AttentionModel:
             "query_key": random.normal(0, 0.1, (width, width)),
             "value": random.normal(0, 0.1, (width, width)),
             "distance": -0.5 * np.arange(architecture.window),
-            "output": np.zeros((width, len(class_shares))),
-            "output_bias": np.log(class_shares),
+            "output": np.zeros((len(class_shares), width)),
+            "output_bias": np.log(class_shares)[:, None],
         }
-        self.shapes = {name: values.shape for name, values in initial.items()}
         self.parameters = np.concatenate([values.ravel() for values in initial.values()]).astype(np.float32)
-        self.distances = np.subtract.outer(np.arange(architecture.window), np.arange(architecture.window))
+        ranges = itertools.pairwise(ragged.offsets_of([values.size for values in initial.values()]).tolist())
+        self._layout = {name: (slice(*span), values.shape) for (name, values), span in zip(initial.items(), ranges)}
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability after its window's earlier inputs; 0 if unscored."""
-        *_, odds = self._forward(self._named(self.parameters), windows.inputs)
-        targets = windows.targets.ravel()
-        of_class = odds.ravel()[self._class_cells(targets)] / _row_totals(odds)
+        odds, targets = self._forward(self._named(self.parameters), windows).odds, windows.targets.ravel()
+        of_class = odds.take(self._class_cells(targets)) / odds.sum(axis=0)
         return (np.log(of_class) + self.log_share_in_class[targets]).reshape(windows.scored.shape) * windows.scored
 
     def gradient(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
-        """The gradient of the summed negative log probability of the scored targets."""
+        """The gradient of the scored targets' summed negative log probability, for windows without overlap."""
         weights, gradient = self._named(parameters), np.zeros_like(parameters)
         slopes, width = self._named(gradient), self.architecture.width
-        inputs, queries, attention, mixed, state, d_logits = self._forward(weights, windows.inputs)
+        inputs, queries, attention, mixed, state, d_logits = self._forward(weights, windows)
 
         scored = windows.scored.ravel()
-        d_logits *= (scored / _row_totals(d_logits))[:, None]
+        d_logits *= scored / d_logits.sum(axis=0)
         d_logits.ravel()[self._class_cells(windows.targets.ravel())] -= scored
-        slopes["output"][:] = state.T @ d_logits
-        slopes["output_bias"][:] = _row_totals(d_logits.T)
-        d_state = d_logits @ weights["output"].T
+        slopes["output"][:] = d_logits @ state
+        slopes["output_bias"][:] = _row_totals(d_logits)[:, None]
+        d_state = d_logits.T @ weights["output"]
         slopes["value"][:] = mixed.T @ d_state
 
         d_mixed = d_state @ weights["value"].T
         d_scores = d_mixed.reshape(inputs.shape) @ inputs.mT
         d_scores -= _row_totals(d_mixed * mixed).reshape(*inputs.shape[:2], 1)
         d_scores *= attention
-        by_cell = _row_totals(d_scores.reshape(len(inputs), -1).T)
-        slopes["distance"][:] = np.bincount(np.abs(self.distances).ravel(), by_cell)
+        distances = np.abs(_distances(*attention.shape[1:]))
+        slopes["distance"][:] = np.bincount(distances, d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ inputs).reshape(-1, width)
         slopes["query_key"][:] = inputs.reshape(-1, width).T @ d_queries
 
         d_state += d_queries @ weights["query_key"].T
         d_state += (attention.mT @ d_mixed.reshape(inputs.shape) + d_scores.mT @ queries).reshape(-1, width)
-        rows = self.rows[windows.inputs.ravel()]
+        rows = self.rows.take(windows.inputs).ravel()
         for column in range(width):
-            slopes["embedding"][:, column] = np.bincount(rows, d_state[:, column], len(slopes["embedding"]))
+            np.add.at(slopes["embedding"][:, column], rows, d_state[:, column])
         return gradient
 
-    def _forward(self, weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        width = self.architecture.width
-        inputs = weights["embedding"].take(self.rows[ids], axis=0)
+    def _forward(self, weights: Weights, windows: Windows) -> "_Pass":
+        (n_windows, n_targets), width = windows.targets.shape, self.architecture.width
+        inputs = weights["embedding"].take(self.rows.take(windows.inputs), axis=0)
+        asking = inputs[:, -n_targets:].reshape(-1, width)
         # With a single head, the projections of queries and keys only ever act as their product.
-        queries = (inputs.reshape(-1, width) @ weights["query_key"]).reshape(inputs.shape)
-        scores = (queries @ inputs.mT).reshape(len(ids), -1)
-        visible = np.flatnonzero(self.distances >= 0)
-        attention = np.zeros_like(scores)
-        attention[:, visible] = _exp(scores.take(visible, axis=1) + weights["distance"][self.distances.flat[visible]])
-        attention = attention.reshape(-1, ids.shape[1])
+        queries = (asking @ weights["query_key"]).reshape(n_windows, n_targets, width)
+        scores, distances = (queries @ inputs.mT).reshape(n_windows, -1), _distances(n_targets, inputs.shape[1])
+        scores += weights["distance"][np.abs(distances)]
+
+        attention = _exp(scores, mask=distances >= 0).reshape(len(asking), -1)
         attention *= (1 / _row_totals(attention))[:, None]
-        attention = attention.reshape(*ids.shape, -1)
+        attention = attention.reshape(n_windows, n_targets, -1)
         mixed = (attention @ inputs).reshape(-1, width)
-        state = inputs.reshape(-1, width) + mixed @ weights["value"]
-        return inputs, queries, attention, mixed, state, _exp(state @ weights["output"] + weights["output_bias"])
+        state = asking + mixed @ weights["value"]
+        odds = _exp(weights["output"] @ state.T + weights["output_bias"])
+        return _Pass(inputs, queries, attention, mixed, state, odds)
 
     def _named(self, parameters: np.ndarray) -> Weights:
-        parts = np.split(parameters, np.cumsum([np.prod(shape) for shape in self.shapes.values()])[:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
+        return {name: parameters[span].reshape(shape) for name, (span, shape) in self._layout.items()}
 
     def _class_cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(len(targets)) * self.shapes["output"][1] + self.classes[targets]
+        return self.classes.take(targets) * len(targets) + np.arange(len(targets))
+
+
+class _Pass(NamedTuple):
+    """What a forward pass computes. ``odds`` has a row per class and a column per target."""
+
+    inputs: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+    state: np.ndarray
+    odds: np.ndarray
 
 
 class Adam:
@@ -174,8 +187,13 @@ def _classes_of_equal_mass(shares: np.ndarray, n_classes: int) -> np.ndarray:
     return np.unique(np.minimum(mass_before * n_classes, n_classes - 1).astype(int), return_inverse=True)[1]
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _distances(n_targets: int, window: int) -> np.ndarray:
+    """For each of a window's last positions, how far back every input lies; negative for those ahead of it."""
+    return np.subtract.outer(np.arange(window - n_targets, window), np.arange(window)).ravel()
+
+
+def _exp(logits: np.ndarray, mask: np.ndarray | bool = True) -> np.ndarray:
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=np.zeros_like(logits), where=mask)
 
 
 def _row_totals(matrix: np.ndarray) -> np.ndarray:
