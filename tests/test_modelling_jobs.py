@@ -112,11 +112,24 @@ def test_flipping_the_flag_gives_the_reconstruction_under_the_other_calendar(spa
     assert [holiday.holiday_effect_h, ordinary.holiday_effect_h] == pytest.approx([effect_h] * 2)
 
 
-def test_tuning_keeps_the_candidate_that_validates_best(spark, output):
-    candidates = [replace(BRIEF, learning_rate=0.0), replace(BRIEF, bottleneck=4)]
-    trials = modelling.tune_models(sequences_of(spark, peaked_days("a", 5)), output, candidates, trial_epochs=1)
-    assert tuples(trials, "candidate_no", "trial_rank", "epochs") == [(0, 2, None), (1, 1, 2)]
-    assert Settings(**modelling.model_store(spark, output).current().first().settings.asDict()) == candidates[1]
+def test_tuning_keeps_a_slow_starter_that_ends_best(spark, output):
+    sequences = sequences_of(spark, peaked_days("a", 5))
+    quick, slow = Settings(max_epochs=3), Settings(max_epochs=30, learning_rate=0.0002)
+    early = autoencoders.run_fits(autoencoders.plan_fits(sequences, replace(slow, max_epochs=3))).first()
+
+    quick_trial, slow_trial = modelling.tune_models(sequences, output, [quick, slow]).orderBy("candidate_no").collect()
+    assert slow_trial.val_mse < quick_trial.val_mse < early.val_mse
+    stored = modelling.model_store(spark, output).current().first()
+    assert (slow_trial.trial_rank, stored.epochs, stored.val_mse) == (1, slow_trial.epochs, slow_trial.val_mse)
+    assert Settings(**stored.settings.asDict()) == slow
+
+
+def test_the_shared_model_reports_the_loss_of_the_weights_that_it_returns(spark):
+    sequences = sequences_of(spark, peaked_days("a", 5))
+    model = shared.fit_shared(sequences, BRIEF)
+    day = shared.reconstruct_shared(sequences, model).where("split = 'validation'").first()
+    scaled_errors = np.subtract(day.predicted_h, day.observed_h) / (day.max_h - day.min_h)
+    assert np.mean(scaled_errors**2) == pytest.approx(model.val_loss[-1], rel=1e-5)
 
 
 def test_the_shared_model_ignores_test_days_and_scores_series_of_one_day(spark, output, monkeypatch):

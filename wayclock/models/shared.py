@@ -1,8 +1,9 @@
 """One autoencoder for all series, trained in parallel by weight averaging (McDonald and others, 2010).
 
 The training days are dealt into shards by a hash of their key. In each *turn*, every shard trains its own
-copy of the current weights and the copies are averaged. An epoch has as many turns as it takes to keep the
-shards small. Nothing depends on the size of the cluster, so equal days give equal weights.
+copy of the current weights and of the optimiser's state, and the copies are averaged. The number of shards and
+their size both grow with the square root of the days, so more data brings more steps as well as more tasks.
+Nothing depends on the size of the cluster, so equal days give equal weights.
 """
 
 import math
@@ -24,10 +25,10 @@ from wayclock.operators.keys import SERIES_DAY
 from wayclock.operators.series import is_training_day, unscaled
 from wayclock.sources.storage import scratch_folder
 
-SHARED_SETTINGS = Settings(batch_size=4, max_epochs=20, patience=4)
+SHARED_SETTINGS = Settings(batch_size=4, patience=4)
 
 _MAX_SHARDS = 512
-_FEWEST_SHARD_DAYS, _MOST_SHARD_DAYS = 64, 4096
+_FEWEST_SHARD_DAYS, _MOST_SHARD_DAYS = 64, 32_768
 
 # Copies are averaged in slices of this many weights, so that no task or process holds all of them.
 _SLICE = 65_536
@@ -57,13 +58,13 @@ class SharedModel:
 def fit_shared(sequences: DataFrame, settings: Settings = SHARED_SETTINGS) -> SharedModel | None:
     """Fit one network to the ``train`` days of all series; None if there are none.
 
-    Shards measure the weights that they are handed on their validation days, which only decides when to stop.
+    After each epoch the averaged weights are measured on the validation days, which only decides when to stop.
     """
     spark = sequences.sparkSession
     n_train = sequences.where(F.col("split") == "train").count()
     if n_train == 0:
         return None
-    n_shards = min(math.ceil(n_train / _FEWEST_SHARD_DAYS), _MAX_SHARDS)
+    n_shards = min(math.ceil(math.sqrt(n_train / _FEWEST_SHARD_DAYS)), _MAX_SHARDS)
     n_turns = math.ceil(n_train / (n_shards * _MOST_SHARD_DAYS))
     place = F.pmod(F.xxhash64(*SERIES_DAY), F.lit(n_shards * n_turns))
     dealt = sequences.where(is_training_day()).select(
@@ -76,15 +77,14 @@ def fit_shared(sequences: DataFrame, settings: Settings = SHARED_SETTINGS) -> Sh
     dealt = spark.read.schema(dealt.schema).parquet(folder)
 
     weights = initial_weights(settings.bottleneck, np.random.default_rng(settings.seed))
+    state = training.Trainer(Autoencoder(weights, settings.bottleneck), settings, np.random.default_rng()).state()
     val_loss: list[float] = []
     while not (val_loss and training.should_stop(val_loss, settings)):
-        squared_error = n_validation = 0.0
         for turn in range(n_turns):
-            shards = dealt.where(F.col("turn") == turn).repartitionById(n_shards, "shard")
-            sums = _run_turn(shards, weights, settings, seed=(settings.seed, len(val_loss), turn))
-            weights = (sums[3:] / sums[0]).astype(np.float32)
-            n_validation, squared_error = n_validation + sums[1], squared_error + sums[2]
-        val_loss.append(float(squared_error / max(n_validation, 1)))
+            shards = dealt.where((F.col("split") == "train") & (F.col("turn") == turn))
+            state = _run_turn(shards.repartitionById(n_shards, "shard"), state, settings, (len(val_loss), turn))
+        weights = training.Trainer.from_state(state, settings, np.random.default_rng()).network.weights()
+        val_loss.append(_mean_loss(dealt.where(F.col("split") == "validation"), weights, settings))
     return SharedModel(weights, settings, val_loss)
 
 
@@ -104,21 +104,28 @@ def reconstruct_shared(sequences: DataFrame, model: SharedModel | None) -> DataF
     return outputs.withColumn("predicted_h", unscaled(F.col("output"))).drop("output")
 
 
-def _run_turn(shards: DataFrame, weights: np.ndarray, settings: Settings, seed: tuple[int, ...]) -> np.ndarray:
-    """Sums over the shards: train days, validation days, validation error, then weights times train days."""
-    shipped = shards.sparkSession.sparkContext.broadcast(weights)
+def _mean_loss(days: DataFrame, weights: np.ndarray, settings: Settings) -> float:
+    """The days' mean squared error, summed as decimals so that it doesn't depend on their partitioning."""
+    shipped = days.sparkSession.sparkContext.broadcast({"weights": weights.tobytes(), "settings": asdict(settings)})
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"loss": np.square(predict(shipped.value, rows) - np.stack(rows["x"])).mean(axis=1)})
+
+    loss = days.mapInPandas(measure, "loss double").agg(F.avg(F.col("loss").try_cast("decimal(28, 18)"))).first()[0]
+    shipped.destroy()
+    return float(loss or 0)
+
+
+def _run_turn(shards: DataFrame, state: np.ndarray, settings: Settings, turn: tuple[int, int]) -> np.ndarray:
+    """The mean of the trainer's states that the shards reach, each weighted by its days."""
+    shipped = shards.sparkSession.sparkContext.broadcast(state)
 
     def train(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(SERIES_DAY)
-        days, is_fitted = as_days(rows), (rows["split"] == "train").to_numpy()
-        n_train, n_validation = is_fitted.sum(), (~is_fitted).sum()
-        network = Autoencoder(shipped.value, settings.bottleneck)
-        error = training.mean_squared_error(network, days.take(~is_fitted)) if n_validation else 0.0
-        if n_train:
-            random = np.random.default_rng([*seed, key[0]])
-            training.Trainer(network, settings, random).run_epoch(days.take(is_fitted))
-        counts = [n_train, n_validation, error * n_validation]
-        sums = np.concatenate([counts, network.weights() * int(n_train)], dtype=np.float32)
+        random = np.random.default_rng([settings.seed, *turn, key[0]])
+        trainer = training.Trainer.from_state(shipped.value, settings, random)
+        trainer.run_epoch(as_days(rows.sort_values(SERIES_DAY)))
+        sums = np.concatenate([[1], trainer.state()], dtype=np.float32) * len(rows)
         starts = range(0, sums.size, _SLICE)
         pieces = [sums[start : start + _SLICE].tobytes() for start in starts]
         return pd.DataFrame({"start": starts, "shard": key[0], "sums": pieces})
@@ -130,4 +137,5 @@ def _run_turn(shards: DataFrame, weights: np.ndarray, settings: Settings, seed:
     parts = shards.groupBy("shard").applyInPandas(train, "start int, shard int, sums binary")
     slices = parts.groupBy("start").applyInPandas(add_up, "start int, sums binary").collect()
     shipped.destroy()
-    return np.frombuffer(b"".join(row.sums for row in sorted(slices)), np.float32)
+    sums = np.frombuffer(b"".join(row.sums for row in sorted(slices)), np.float32)
+    return sums[1:] / sums[0]

@@ -67,20 +67,11 @@ def fit_models(sequences: DataFrame, output: str, settings: Settings = Settings(
     return _run_missing_fits(autoencoders.plan_fits(sequences, settings), output)
 
 
-def tune_models(
-    sequences: DataFrame,
-    output: str,
-    candidates: Sequence[Settings] = tuning.CANDIDATES,
-    trial_epochs: int = tuning.TRIAL_EPOCHS,
-) -> DataFrame:
-    """Try the candidates on every series, then fit and store the best in full; return the trials.
-
-    The winning trial of each series carries its stored model's ``epochs`` and ``val_mse``.
-    """
-    trials = save_table(tuning.run_trials(sequences, candidates, trial_epochs), output, "tuning_trials")
-    models = _run_missing_fits(tuning.plan_winners(sequences, trials, candidates), output)
-    winners = models.select(*SERIES, F.lit(1).alias("trial_rank"), "epochs", "val_mse")
-    return trials.join(winners, [*SERIES, "trial_rank"], "left").select(*trials.columns, "epochs", "val_mse")
+def tune_models(sequences: DataFrame, output: str, candidates: Sequence[Settings] = tuning.CANDIDATES) -> DataFrame:
+    """Fit all candidates to every series in full, and store the one that validates best; return the trials."""
+    trials = save_table(tuning.run_trials(sequences, candidates), output, "tuning_trials")
+    _run_missing_fits(materialize(tuning.plan_winners(sequences, trials, candidates)), output)
+    return trials
 
 
 def score_series_files(

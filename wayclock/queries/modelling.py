@@ -64,7 +64,7 @@ def holiday_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_route_autoencoders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' trials of bottleneck size, dropout and learning rate; the best is fitted and stored."""
+    """Each series' trials of bottleneck size, dropout and learning rate; the best is stored."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "tuning")
     return modelling.tune_models(modelling.store_sequences(data.full_days(), data.calendar(), output), output)
 
