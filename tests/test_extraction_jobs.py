@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import (
     LONG_WEEKEND,
@@ -19,10 +20,13 @@ from tests.building import (
     tuples,
 )
 from wayclock.functions.file_names import log_file_name
+from wayclock.operators.profiles import wide_profile
 from wayclock.period import Period
 from wayclock.plans import corridors, extraction, ingestion, late_uploads
 from wayclock.queries.dataset import SCHEMAS
 from wayclock.sources.corridor_lists import HEADER_NAMES
+from wayclock.sources.profile_files import read_profile_files, write_profile_files
+from wayclock.sources.series_files import read_exported_series
 from wayclock.sources.tables import load_table
 
 THREE_DAYS = one_drive(SATURDAY) + one_drive(SUNDAY) + one_drive(MONDAY)
@@ -144,3 +148,39 @@ def test_incomplete_route_days_are_reported_and_exported_only_on_request(spark,
     extraction.export_series(profiles, output, first_slot=61, complete_only=False)
     first_lines = [file.read_text().splitlines()[1] for file in sorted(folder.glob("[!.]*"))]
     assert first_lines == ["07/01/2017 05:05,6,0.25", "07/01/2017 05:05,6,0.0"]
+
+
+def test_any_corridor_name_is_exported_and_unreadable_ones_are_reported(spark, output):
+    profiles = extraction.extract_profiles(traffic_of(spark, one_drive(SATURDAY)), output)
+    renamed = profiles.withColumn("corridor", F.explode(F.lit(["C:north", "C-north", "M"])))
+    folder = extraction.export_series(renamed, output)
+    odd_files = ["Sat/route_C-north_left_Sat.csv", "Sat/route_C:north_left_Sat.csv"]
+    sizes = tuples(read_exported_series(spark, folder).groupBy("file_path").count())
+    assert sizes == [(name, 180) for name in [*odd_files, "Sat/route_M_left_Sat.csv"]]
+    assert tuples(load_table(spark, output, "reports/unreadable_series_files")) == [(name,) for name in odd_files]
+    assert tuples(ingestion.read_usable_series(spark, folder, output).select("route_id").distinct()) == [("M_left",)]
+
+
+def test_a_series_that_no_longer_counts_is_not_read_again(spark, output):
+    for rows, weekdays in [(THREE_DAYS[:6], ["Sat", "Sun"]), (THREE_DAYS[:5], ["Sat"]), (THREE_DAYS[3:6], ["Sun"])]:
+        folder = extraction.export_series(extraction.extract_profiles(traffic_of(spark, rows), output), output)
+        usable = ingestion.read_usable_series(spark, folder, output)
+        assert tuples(usable.select("weekday").distinct()) == [(weekday,) for weekday in weekdays]
+
+
+def test_a_rerun_retires_the_profile_files_of_its_own_period_only(spark, output):
+    def export(rows: list[tuple], period: Period) -> list[tuple]:
+        curves = traffic_of(spark, rows, period).route_curves().where("direction = 'left'")
+        write_profile_files(curves.withColumn("corridor", F.lit("C:north")), output, period)
+        return tuples(read_profile_files(spark, output).groupBy("file_path").count())
+
+    files = [(f"Corridor_C:north_left/01_0{day}_17.csv", 289) for day in (7, 8, 9)]
+    assert export(THREE_DAYS, LONG_WEEKEND) == files
+    assert export(THREE_DAYS[:5], Period(SATURDAY, SUNDAY)) == files[::2]
+
+
+def test_one_route_can_be_had_with_a_column_per_link(spark):
+    traffic = traffic_of(spark, logged(SATURDAY, [("A", 101, 8.0, 0.0), ("A", 102, 8.25, 0.0), ("B", 103, 9.0, 0.0)]))
+    wide = wide_profile(traffic.route_curves(), traffic.network, "M", "left")
+    assert wide.columns == ["service_date", "slot", "101_102", "102_103", "total_h"]
+    assert tuples(wide) == [(SATURDAY, slot, 0.25, None, 0.25) for slot in range(289)]

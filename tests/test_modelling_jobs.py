@@ -5,12 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.building import (
     SATURDAY,
     calendar_of,
     data_files,
     days_frame,
+    frame,
     one_drive,
     peaked_days,
     saturday,
@@ -20,8 +22,10 @@ from tests.building import (
 from wayclock.models import autoencoders, day_shapes, forecasting, linear, shared
 from wayclock.models.training import Settings
 from wayclock.operators import series
+from wayclock.operators.errors import day_errors
 from wayclock.period import Period
 from wayclock.plans import end_to_end, modelling
+from wayclock.sources.series_files import write_series_files
 from wayclock.sources.tables import load_table
 
 BRIEF = Settings(max_epochs=2)
@@ -67,6 +71,62 @@ def test_a_rerun_fits_only_what_is_missing_damaged_or_outdated(spark, output):
     assert data_files(f"{output}/models") == files
 
 
+def test_a_model_with_damaged_weights_fails_scoring_and_is_fitted_again(spark, output):
+    sequences = sequences_of(spark, peaked_days("a", 3))
+    models = modelling.fit_models(sequences, output, BRIEF)
+    (model_file,) = data_files(f"{output}/models")
+    with model_file.open("r+b") as file:
+        file.seek(1_000_000)
+        file.write(bytes(4096))
+    with pytest.raises(PythonException, match="don't match their checksum"):
+        autoencoders.reconstruct(sequences, models).collect()
+
+    refitted = modelling.fit_models(sequences, output, BRIEF)
+    assert tuples(refitted, "run_no", "val_mse") == [(2, models.first().val_mse)]
+    assert autoencoders.reconstruct(sequences, refitted).where("predicted_h is null").isEmpty()
+
+
+def test_a_series_that_has_shrunk_to_one_day_is_not_scored_by_its_old_model(spark, output):
+    predictions(spark, peaked_days("a", 3), output)
+    assert predictions(spark, peaked_days("a", 1), output) == [("a", SATURDAY, None)]
+
+
+def test_scoring_one_route_leaves_the_results_of_the_others(spark, tmp_path, output):
+    def score(days: list[tuple], routes: list[str] | None) -> list[tuple]:
+        write_series_files(days_frame(spark, days), f"{tmp_path}/in")
+        points = modelling.score_series_files(spark, f"{tmp_path}/in", calendar_of(spark), output, routes, None, BRIEF)
+        return tuples(points.groupBy("route_id").count())
+
+    def results_of_b() -> list[list[tuple]]:
+        names = ["point_scores", "sequences", "scalers", "loss_history", "error_histograms", "error_densities"]
+        return [tuples(load_table(spark, output, name).where("route_id = 'b'")) for name in names]
+
+    score(peaked_days("a", 3) + peaked_days("b", 2, 1), None)
+    before = results_of_b()
+    assert score(peaked_days("a", 2), ["a"]) == [("a", 360)]
+    assert all(before) and results_of_b() == before
+
+
+def test_models_can_learn_from_a_random_split(spark, output):
+    days = days_frame(spark, peaked_days("a", 8))
+    sequences = modelling.store_sequences(days, calendar_of(spark), output, shuffle_seed=7)
+    splits = [split for _, split in tuples(sequences, "service_date", "split")]
+    drawn = [split for _, split in tuples(series.split_at_random(days, 7), "service_date", "split")]
+    assert [split.replace("validation", "train") for split in splits] == drawn != sorted(drawn, reverse=True)
+    assert [split for split in splits if split != "test"] == ["train"] * 4 + ["validation"] * 2
+
+    as_fitted = autoencoders.split_as_fitted(days, modelling.fit_models(sequences, output, BRIEF))
+    assert tuples(as_fitted, "service_date", "split") == tuples(sequences, "service_date", "split")
+
+
+def test_a_days_errors_by_hand(spark):
+    days = [(1, [1.0, 1.0], [2.0, -6.0]), (2, [0.1] * 3, [0.2] * 3), (3, [1.0], None)]
+    errors = day_errors(frame(spark, days, "day int, observed_h array<double>, predicted_h array<double>"))
+    uneven, even, unscored = tuples(errors, "day", "mae_h", "rmse_h", "worst_pos")
+    assert (uneven, unscored) == ((1, 4.0, 5.0, 1), (3, None, None, None))
+    assert even[1] <= even[2] == pytest.approx(0.1)
+
+
 def test_a_stored_model_predicts_what_it_did_when_it_was_fitted(spark, output):
     sequences = sequences_of(spark, peaked_days("a", 5))
     models = modelling.fit_models(sequences, output, BRIEF)

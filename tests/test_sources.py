@@ -8,14 +8,16 @@ from unittest.mock import Mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.building import MONDAY, SATURDAY, SUNDAY, data_files, days_frame, frame, peaked_days, tuples
 from wayclock.operators.series import full_days
+from wayclock.plans.ingestion import read_usable_series
 from wayclock.sources import series_files, storage
 from wayclock.sources.corridor_lists import HEADER_NAMES, parse_corridor_files, read_corridor_files
 from wayclock.sources.quarantine import accepted
-from wayclock.sources.tables import DatedTable
+from wayclock.sources.tables import DatedTable, load_table
 from wayclock.sources.text_files import read_whole_files, write_text_files
 
 SCHEMA = "service_date date, value int"
@@ -36,6 +38,7 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_rest(spark, t
     monday_files = data_files(table.folder_of(MONDAY))
     table.replace(frame(spark, [(SATURDAY, 10)], SCHEMA), [SATURDAY, SUNDAY, None])
     assert tuples(table.read()) == [(SATURDAY, 10), (MONDAY, 3)]
+    assert tuples(spark.read.parquet(table.path), "service_date", "value") == [(SATURDAY, 10), (MONDAY, 3)]
     assert data_files(table.folder_of(MONDAY)) == monday_files
 
 
@@ -72,7 +75,7 @@ def test_text_files_get_their_exact_names(spark, tmp_path):
 
 
 def test_text_files_cannot_leave_their_folder(spark, output):
-    with pytest.raises(ValueError, match="outside the output folder"):
+    with pytest.raises(PythonException, match="outside the output folder"):
         write_text_files(frame(spark, [("a/../../b", "")], "file_path string, text string"), output)
 
 
@@ -130,3 +133,30 @@ def test_series_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "route_2_Sat.csv").write_text("Travel_time,note,Day_of_week,Date\n0.25,wet,6,7/1/2017\n")
     lines = series_files.read_series_lines(spark, [str(tmp_path)])
     assert tuples(lines, "date_text", "travel_time") == [("7/1/2017", 0.25)]
+
+
+def test_each_series_file_is_read_by_its_own_header_and_strays_are_quarantined(spark, tmp_path, output):
+    files = {
+        "route_1_Sat.csv": f"{series_files.HEADER}\n7/1/2017,6,0.1\n",
+        "route_2_Sat.csv": '\N{BYTE ORDER MARK}"Travel_time",note,Date\r\n\r\n0.2,"wet, ""very""","7/1/2017"\r\n',
+        "route_3_Sat.csv": "7/1/2017,6,0.3\n",
+        "notes.csv": "who,what\nme,Travel_time\n",
+    }
+    (tmp_path / "in/Sat").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "in/Sat" / name).write_text(text)
+    lines = read_usable_series(spark, f"{tmp_path}/in", output)
+    assert tuples(lines, "route_id", "service_date", "travel_time") == [("1", SATURDAY, 0.1), ("2", SATURDAY, 0.2)]
+    assert tuples(load_table(spark, output, "quarantine/series_lines"), "reason", "stray_text") == [
+        ("file_name", "me,Travel_time"),
+        ("file_name", "who,what"),
+        ("header", "7/1/2017,6,0.3"),
+    ]
+
+
+def test_series_dates_can_have_another_form(spark, tmp_path, output):
+    # The second time does not exist in the session's time zone, which must not matter.
+    (tmp_path / "in/Sat").mkdir(parents=True)
+    (tmp_path / "in/Sat/route_1_Sat.csv").write_text("Date,Travel_time\n7.1.17,0.1\n1.10.17 2:30,0.2\n7/1/2017,0.3\n")
+    lines = read_usable_series(spark, f"{tmp_path}/in", output, date_format="d.M.yy[ H:mm]")
+    assert tuples(lines, "service_date", "second_of_day") == [(SATURDAY, 0), (SATURDAY.replace(2017, 10, 1), 9000)]

@@ -39,6 +39,8 @@ _OPTIONS = {
     "routes": {"help": "route ids; all by default", "nargs": "+"},
     "weekdays": {"help": "Mon to Sun; all by default", "nargs": "+"},
     "max_epochs": {"help": "most epochs per model", "type": int},
+    "shuffle_seed": {"help": "draw the training days at random with this seed, instead of by date", "type": int},
+    "date_format": {"help": "Spark pattern of the series files' dates, such as 'd/M/yy[ H:mm]'"},
     "resume": {"help": "skip the days that earlier runs with this option finished", "action": "store_true"},
 }
 
@@ -103,11 +105,15 @@ def score(
     routes: Sequence[str] | None = None,
     weekdays: Sequence[str] | None = None,
     max_epochs: int = Settings().max_epochs,
+    shuffle_seed: int | None = None,
+    date_format: str | None = None,
 ) -> None:
     """Fit an autoencoder to each series file and score every point."""
     calendar, settings = _calendar(spark, holidays, output), Settings(max_epochs=max_epochs)
-    points = modelling.score_series_files(spark, series, calendar, output, routes, weekdays, settings)
-    modelling.store_cross_errors(points, output)
+    points = modelling.score_series_files(
+        spark, series, calendar, output, routes, weekdays, settings, shuffle_seed, date_format
+    )
+    modelling.store_cross_errors(points, output, modelling.series_scope(routes, weekdays))
 
 
 def score_new_days(spark: SparkSession, series: str, holidays: str, output: str) -> None:

@@ -42,9 +42,15 @@ def parse_padded_date(text: Column) -> Column:
     return parse_date(text, _PADDED_DATE)
 
 
-def parse_stamp(text: Column) -> Column:
-    """The timestamp, without zone, of a text that is exactly ``d/m/yyyy[ H:mm[:ss]]``, or else null."""
-    return _rewritten(text, _STAMP, "${year}-${month}-${day}${time}").try_cast("timestamp_ntz")
+def parse_stamp(text: Column, date_format: str | None = None) -> Column:
+    """The timestamp, without zone, of a text that is exactly ``d/m/yyyy[ H:mm[:ss]]``, or else null.
+
+    ``date_format`` names another form as a Spark datetime pattern, such as ``d/M/yy[ H:mm]``.
+    """
+    if date_format is None:
+        return _rewritten(text, _STAMP, "${year}-${month}-${day}${time}").try_cast("timestamp_ntz")
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{date_format}|X"))
+    return F.timestamp_add("SECOND", F.unix_seconds(in_utc), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _rewritten(text: Column, pattern: str, template: str) -> Column:

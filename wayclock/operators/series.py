@@ -10,7 +10,7 @@ from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, SLOTS_P
 from wayclock.functions.dates import weekday_name
 from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import ROUTE, ROUTE_DAY, SERIES, SERIES_DAY
-from wayclock.operators.skew import as_lookup, split_heavy
+from wayclock.operators.skew import as_lookup, split_counted
 
 # A series' first days are its training days; of those, the first are fitted and the rest validate.
 TRAINING_DAYS = 28
@@ -29,18 +29,19 @@ def flag_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 0, however large a group is."""
-    counted = split_heavy(rows, keys).with_running_totals(keys, order, {"rows": F.lit(1)}).together()
-    return counted.select(*rows.columns, (F.col("rows_so_far") - 1).alias(name))
-
-
 def ordered_series(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every usable line with ``seq``, its place in its series, ``day_index`` and ``holiday``."""
-    days = as_lookup(flag_holidays(_with_day_index(lines.select(*SERIES_DAY).distinct()), calendar))
-    numbered = number_rows(lines, SERIES, ["service_date", "second_of_day", "line_id"], "seq")
+    """Every usable line with ``seq``, its place in its series, ``day_index`` and ``holiday``.
+
+    One count per day gives each day's index and its first ``seq``, so lines are only ever sorted within a day.
+    """
+    so_far = F.sum("n_lines").over(Window.partitionBy(*SERIES).orderBy("service_date"))
+    days = _with_day_index(line_counts(lines)).withColumn("first_seq", so_far - F.col("n_lines"))
+    days = as_lookup(flag_holidays(days, calendar))
+    by_day = split_counted(lines, SERIES_DAY, days.withColumnRenamed("n_lines", "count"))
+    numbered = by_day.with_running_totals(SERIES_DAY, ["second_of_day", "line_id"], {"lines": F.lit(1)}).together()
+    seq = (F.col("first_seq") + F.col("lines_so_far") - 1).alias("seq")
     return numbered.join(days, SERIES_DAY).select(
-        *SERIES, "seq", "service_date", "second_of_day", "day_index", "travel_time", "holiday"
+        *SERIES, seq, "service_date", "second_of_day", "day_index", "travel_time", "holiday"
     )
 
 
@@ -140,12 +141,23 @@ def unscaled(values: Column) -> Column:
     return F.transform(values, lambda value: value * _scale() + F.col("min_h"))
 
 
-def sequences(days: DataFrame, calendar: DataFrame, training_days: int = TRAINING_DAYS) -> DataFrame:
-    """Full days as model input: split by date, flagged, and scaled into ``x``."""
-    labelled = flag_holidays(with_scaler(split_by_date(days, training_days)), calendar)
+def sequences(
+    days: DataFrame, calendar: DataFrame, training_days: int = TRAINING_DAYS, shuffle_seed: int | None = None
+) -> DataFrame:
+    """Full days as model input: split by date, or at random with a ``shuffle_seed``, flagged, and scaled into ``x``."""
+    split = split_by_date(days, training_days) if shuffle_seed is None else _shuffled(days, shuffle_seed)
+    labelled = flag_holidays(with_scaler(split), calendar)
     return labelled.withColumn("x", scaled(F.col("observed_h")))
 
 
+def _shuffled(days: DataFrame, seed: int) -> DataFrame:
+    """``split_at_random``, with the latest of the drawn days set aside to validate."""
+    among_drawn = F.row_number().over(Window.partitionBy(*SERIES, "split").orderBy("service_date"))
+    validates = is_training_day() & (among_drawn > quotient(F.col("n_train_days") * FITTED_PERCENT, 100))
+    drawn = split_at_random(days, seed).withColumn("split", F.when(validates, "validation").otherwise(F.col("split")))
+    return _with_day_index(drawn.drop("n_days", "n_train_days"))
+
+
 def _with_day_index(days: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*SERIES).orderBy("service_date")
     return days.withColumn("day_index", F.row_number().over(by_date) - 1)

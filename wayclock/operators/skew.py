@@ -13,10 +13,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from wayclock.sources.storage import materialize
 
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 32 << 20
 WINDOW_ROW_LIMIT = 250_000
 
 # Heavy groups are remembered by hash bucket, so their list has at most this many integers.
@@ -31,12 +33,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """A summary of narrow rows, ready to be joined back to the large table that it came from.
+    """A summary, ready to be joined back to the large table that it came from.
 
-    Spark's size estimates are far off after arrays have been exploded, so the summary is computed and counted.
+    Spark's size estimates are far off after arrays have been exploded, so the summary is computed and measured.
+    It is broadcast only if both its rows and its bytes are within their limits.
     """
     rows = materialize(rows)
-    return broadcast_if_small(rows, rows.count())
+    of_any_size = (field.name for field in rows.schema if not isinstance(field.dataType, NumericType | DateType))
+    row_bytes = 8 * len(rows.columns) + F.octet_length(F.concat_ws("", *(rows[n].cast("string") for n in of_any_size)))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()[0]
+    return broadcast_if_small(rows, n_rows) if n_bytes <= BROADCAST_BYTE_LIMIT else rows
 
 
 def on_all_cores(scanned: DataFrame, running_number: str) -> DataFrame:
@@ -94,6 +100,12 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int | None = Non
     return split_listed(rows, keys, sizes.where(F.col("count") > (max_rows or WINDOW_ROW_LIMIT)))
 
 
+def split_counted(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> Groups:
+    """``split_heavy`` for groups whose ``count`` is known already."""
+    heavy = sizes.where(F.col("count") > WINDOW_ROW_LIMIT)
+    return split_listed(rows, keys, heavy.select(F.xxhash64(*keys).alias("key_hash")))
+
+
 def split_listed(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> Groups:
     """Set apart the groups that ``heavy`` lists by ``key_hash``, the ``xxhash64`` of their keys.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayclock.functions.clock import FIRST_DAYTIME_SLOT
+from wayclock.functions.file_names import series_file_route
 from wayclock.operators import detections, profiles, series
 from wayclock.operators.keys import ROUTE_DAY
 from wayclock.operators.topology import RoadNetwork
@@ -18,6 +19,7 @@ from wayclock.plans.corridors import ingest_corridor_files
 from wayclock.plans.ingestion import ingest_logs
 from wayclock.sources import storage
 from wayclock.sources.corridor_lists import read_corridor_files
+from wayclock.sources.exports import Export
 from wayclock.sources.profile_files import write_profile_files
 from wayclock.sources.series_files import write_series_files
 from wayclock.sources.tables import DatedTable, save_table
@@ -109,7 +111,7 @@ def extract_files(
     network = RoadNetwork(ingest_corridor_files(read_corridor_files(spark, corridor_folder), output))
     traffic = Traffic(ingest_logs(spark, log_folder, period, output), network, period)
     folder = f"{output}/profile_files"
-    n_files = write_profile_files(_curves_with_report(traffic, period.days(), output), folder)
+    n_files = write_profile_files(_curves_with_report(traffic, period.days(), output), folder, period)
     logger.info("wrote %d profile files to %s", n_files, folder)
     return folder
 
@@ -120,7 +122,8 @@ def export_series(
     """Write the daytime of route profiles as the models' input files; return the files' folder.
 
     A route-day with a missing link has too low a total. It is listed under ``reports/incomplete_route_days``,
-    and left out unless ``complete_only`` is off.
+    and left out unless ``complete_only`` is off. The model job reads only route ids of letters, digits and
+    underscores; any other is exported too, with a warning, and listed under ``reports/unreadable_series_files``.
     """
     incomplete = route_profiles.where(F.col("n_links_missing") > 0).select(*ROUTE_DAY, "n_links_missing")
     save_table(incomplete.distinct(), output, "reports/incomplete_route_days")
@@ -128,6 +131,10 @@ def export_series(
     folder = f"{output}/series_files"
     n_files = write_series_files(days, folder, first_slot)
     logger.info("wrote %d series files to %s", n_files, folder)
+    files = Export(days.sparkSession, folder).manifest().where("is_current").select("file_path")
+    unreadable = files.where(series_file_route(F.col("file_path")) == "")
+    if not save_table(unreadable, output, "reports/unreadable_series_files").isEmpty():
+        logger.warning("the model job will reject some files; see %s/reports/unreadable_series_files", output)
     return folder
 
 

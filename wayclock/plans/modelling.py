@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayclock.functions.clock import HOUR_US, to_micros
-from wayclock.functions.dates import month_start
+from wayclock.functions.dates import WEEKDAYS, month_start
 from wayclock.models import autoencoders, day_shapes, forecasting, shared, tuning
 from wayclock.models.store import ModelStore
 from wayclock.models.training import Settings
@@ -32,18 +32,26 @@ def day_score_table(spark: SparkSession, output: str) -> DatedTable:
     return DatedTable(spark, f"{output}/day_scores", schema, "month_start")
 
 
-def store_sequences(days: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
-    """Store full days as model input, and each series' scaler; return the sequences."""
-    sequences = save_table(series.sequences(days, calendar), output, "sequences")
-    save_table(sequences.select(*SERIES, "min_h", "max_h").distinct(), output, "scalers")
+def store_sequences(
+    days: DataFrame, calendar: DataFrame, output: str, shuffle_seed: int | None = None, scope: Column | None = None
+) -> DataFrame:
+    """Store full days as model input, and each series' scaler; return the sequences.
+
+    Days are split by date, or at random if there is a ``shuffle_seed``. Here and in the other jobs, ``scope`` is a
+    condition from ``series_scope``, and the stored rows of all other series stay as they are.
+    """
+    sequences = save_table(series.sequences(days, calendar, shuffle_seed=shuffle_seed), output, "sequences", scope)
+    save_table(sequences.select(*SERIES, "min_h", "max_h").distinct(), output, "scalers", scope)
     return sequences
 
 
-def prepare_sequences(lines: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
+def prepare_sequences(
+    lines: DataFrame, calendar: DataFrame, output: str, shuffle_seed: int | None = None, scope: Column | None = None
+) -> DataFrame:
     """``store_sequences`` for usable series lines. Days that aren't full go to ``reports/partial_days``."""
     days = materialize(series.packed_days(lines))
-    save_table(days.where(F.col("status") != "full").drop("observed_h"), output, "reports/partial_days")
-    return store_sequences(series.only_full(days), calendar, output)
+    save_table(days.where(F.col("status") != "full").drop("observed_h"), output, "reports/partial_days", scope)
+    return store_sequences(series.only_full(days), calendar, output, shuffle_seed, scope)
 
 
 def store_random_split(lines: DataFrame, output: str, seed: int = series.SHUFFLE_SEED) -> DataFrame:
@@ -57,14 +65,23 @@ def store_random_split(lines: DataFrame, output: str, seed: int = series.SHUFFLE
     return days
 
 
-def fit_models(sequences: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
-    """Fit and store the autoencoder of every series that lacks one for its present training days.
+def fit_models(
+    sequences: DataFrame,
+    output: str,
+    settings: Settings = Settings(),
+    scope: Column | None = None,
+    stop_after: Column | None = None,
+) -> DataFrame:
+    """Fit and store the autoencoder of every series that lacks a whole one for its present training days.
 
-    Returns the current models. Running this again after a stop fits only what is still missing. Series
+    Returns the models of exactly those training days, never an outdated one. Running this again after a stop
+    fits only what is still missing; ``stop_after`` ends this run early, with the series that meet it. Series
     with too few days are listed under ``reports/too_short_series``.
     """
-    save_table(autoencoders.too_short_series(sequences), output, "reports/too_short_series")
-    return _run_missing_fits(autoencoders.plan_fits(sequences, settings), output)
+    fits = materialize(autoencoders.plan_fits(sequences, settings))
+    too_short = fits.where(F.col("n_train") == 0).select(*SERIES, F.col("n_validation").alias("n_days"))
+    save_table(too_short, output, "reports/too_short_series", scope)
+    return _run_missing_fits(fits if stop_after is None else fits.where(stop_after), output)
 
 
 def tune_models(sequences: DataFrame, output: str, candidates: Sequence[Settings] = tuning.CANDIDATES) -> DataFrame:
@@ -82,24 +99,35 @@ def score_series_files(
     routes: Sequence[str] | None = None,
     weekdays: Sequence[str] | None = None,
     settings: Settings = Settings(),
+    shuffle_seed: int | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The whole model job, for the given routes and weekdays or for all; return every point's error.
 
     Besides the models it stores their loss per epoch, the comparison of original and predicted values, and
-    each series' error histogram and density.
+    each series' error histogram and density. The results of other routes and weekdays are left alone.
     """
-    lines = read_usable_series(spark, series_folder, output, routes, weekdays)
-    sequences = prepare_sequences(lines, calendar, output)
-    models = fit_models(sequences, output, settings)
+    scope = series_scope(routes, weekdays)
+    lines = read_usable_series(spark, series_folder, output, routes, weekdays, date_format)
+    sequences = prepare_sequences(lines, calendar, output, shuffle_seed, scope)
+    models = fit_models(sequences, output, settings, scope)
     epochs = models.select(*SERIES, F.posexplode(F.arrays_zip("loss", "val_loss")).alias("index", "losses"))
-    save_table(epochs.select(*SERIES, (F.col("index") + 1).alias("epoch"), "losses.*"), output, "loss_history")
+    save_table(epochs.select(*SERIES, (F.col("index") + 1).alias("epoch"), "losses.*"), output, "loss_history", scope)
 
-    points = save_table(errors.point_errors(autoencoders.reconstruct(sequences, models)), output, "point_scores")
-    _store_distribution(points, "abs_error_h", output, "error")
+    points = save_table(errors.point_errors(autoencoders.reconstruct(sequences, models)), output, "point_scores", scope)
+    _store_distribution(points, "abs_error_h", output, "error", scope)
     return points
 
 
-def store_cross_errors(points: DataFrame, output: str) -> DataFrame:
+def series_scope(routes: Sequence[str] | None, weekdays: Sequence[str] | None) -> Column | None:
+    """Whether a row belongs to the given routes and weekdays; None if these are all."""
+    if routes is None and weekdays is None:
+        return None
+    on_weekdays = F.col("weekday").isin(*(weekdays or WEEKDAYS))
+    return on_weekdays if routes is None else on_weekdays & F.col("route_id").isin(*routes)
+
+
+def store_cross_errors(points: DataFrame, output: str, scope: Column | None = None) -> DataFrame:
     """Store each predicted point's mean distance from all originals of its series, and return them.
 
     Training days and test days are measured apart. The distribution of the training days' distances is
@@ -114,13 +142,13 @@ def store_cross_errors(points: DataFrame, output: str) -> DataFrame:
             to_micros(F.col("predicted_h"), HOUR_US).alias("predicted_us"),
         ).dropna()
     )
-    scores = save_table(errors.cross_mean_errors(compared), output, "cross_errors")
-    _store_distribution(scores.where(~F.col("is_test")), "cross_error_h", output, "cross_error")
+    scores = save_table(errors.cross_mean_errors(compared), output, "cross_errors", scope)
+    _store_distribution(scores.where(~F.col("is_test")), "cross_error_h", output, "cross_error", scope)
     return scores
 
 
 def score_new_days(days: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
-    """Score the full days after each stored model's training days, fitting nothing; return all stored scores.
+    """Score the full days that each stored model has not learned from, fitting nothing; return all stored scores.
 
     Scores are upserted by series and date.
     """
@@ -169,13 +197,13 @@ def load_forecaster(spark: SparkSession, output: str) -> forecasting.Forecaster:
     return forecasting.Forecaster(load_table(spark, output, "forecaster/usual_days"), coefficients)
 
 
-def _store_distribution(points: DataFrame, hours: str, output: str, name: str) -> None:
+def _store_distribution(points: DataFrame, hours: str, output: str, name: str, scope: Column | None) -> None:
     scored = points.select(*SERIES, to_micros(F.col(hours), HOUR_US).alias("error_us")).dropna()
-    save_table(errors.error_histograms(scored), output, f"{name}_histograms")
-    save_table(errors.error_densities(scored), output, f"{name}_densities")
+    save_table(errors.error_histograms(scored), output, f"{name}_histograms", scope)
+    save_table(errors.error_densities(scored), output, f"{name}_densities", scope)
 
 
 def _run_missing_fits(fits: DataFrame, output: str) -> DataFrame:
     store = model_store(fits.sparkSession, output)
-    store.add(autoencoders.run_fits(fits.join(store.current(), [*SERIES, "fingerprint"], "left_anti")))
-    return store.current()
+    store.add(autoencoders.run_fits(fits.join(store.finished(fits), SERIES, "left_anti")))
+    return store.current().join(fits, [*SERIES, "fingerprint"], "left_semi")

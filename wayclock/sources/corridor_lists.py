@@ -1,12 +1,12 @@
 """The corridor lists: one small CSV export per corridor, each with its own header.
 
-Spark's CSV source applies one column order to all files and hides a record's field count. These files
-differ in both, so they are read whole and cut into records and fields by pattern, all in one job.
+They differ in column order and field count, so they are read whole and cut up by pattern, all in one job.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayclock.functions import csv_text
 from wayclock.functions.arrays import computed_once
 from wayclock.functions.file_names import corridor_of_file
 from wayclock.functions.numbers import is_malformed, parse_decimal, parse_whole
@@ -24,11 +24,6 @@ HEADER_NAMES = {
 }
 CORRIDOR_COLUMNS = ["corridor", *HEADER_NAMES]
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def read_corridor_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file`` and ``file_text`` of the corridor lists in a folder."""
@@ -43,12 +38,11 @@ def parse_corridor_files(files: DataFrame) -> DataFrame:
     A file that lacks a needed column gives only its header, with the reason ``missing_column``. A record
     is rejected for its ``field_count`` or under the name of its first bad number.
     """
-    text = F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK))
     lists = (
         files.withColumn("corridor", corridor_of_file(F.col("source_file")))
         .where(F.col("corridor").isNotNull())
-        .withColumn("records", computed_once(F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")))
-        .withColumn("header", computed_once(_fields(F.coalesce(F.get("records", 0), F.lit("")))))
+        .withColumn("records", computed_once(csv_text.records(F.col("file_text"))))
+        .withColumn("header", computed_once(csv_text.fields(F.coalesce(F.get("records", 0), F.lit("")))))
     )
     lacks_column = F.size(F.array_except(F.lit(list(HEADER_NAMES.values())), "header")) > 0
     to_check = F.when(lacks_column, F.array(F.get("records", 0))).otherwise(
@@ -60,7 +54,7 @@ def parse_corridor_files(files: DataFrame) -> DataFrame:
     )
     records = (
         lists.select("source_file", "corridor", "header", F.explode(to_check).alias("record_text"))
-        .withColumn("fields", computed_once(_fields(F.col("record_text"))))
+        .withColumn("fields", computed_once(csv_text.fields(F.col("record_text"))))
         .withColumn("field", computed_once(F.struct(*by_name)))
     )
 
@@ -74,13 +68,3 @@ def parse_corridor_files(files: DataFrame) -> DataFrame:
     return records.withColumns(numbers | {"street_near_by": F.nullif(field.street_near_by, F.lit(""))}).select(
         *CORRIDOR_COLUMNS, "source_file", "record_text", reason.alias("reason")
     )
-
-
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquoted)
-
-
-def _unquoted(field: Column) -> Column:
-    quoted_length = F.length(F.regexp_extract(field, rf"\A{_QUOTED}", 0))
-    inside = F.replace(F.substr(field, F.lit(2), quoted_length - 2), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.substr(field, quoted_length + 1))

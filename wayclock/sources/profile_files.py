@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.dates import weekday_number
 from wayclock.functions.file_names import profile_file_name
-from wayclock.sources.text_files import read_whole_files, write_text_files
+from wayclock.period import Period
+from wayclock.sources.exports import Export
 
 # The header names after the link columns, and the format of the date among them.
 TRAILING_HEADER = ("Total_travel_time", "Date", "Day")
 DATE_FORMAT = "MM/dd/yy"
 
 
-def write_profile_files(curves: DataFrame, folder: str) -> int:
-    """Export route curves, over any files of the same routes and days; return the number of files.
+def write_profile_files(curves: DataFrame, folder: str, period: Period) -> int:
+    """Export route curves as the only current files of a period; return the number of files.
 
     Every route has other columns. They stay an array up to the moment that a line is formatted, so that
     all routes are written by one job.
@@ -30,11 +31,12 @@ def write_profile_files(curves: DataFrame, folder: str) -> int:
         profile_file_name(F.col("corridor"), F.col("direction"), day).alias("file_path"),
         F.concat_ws("\n", header, F.transform("total_curve", line)).alias("text"),
     )
-    return write_text_files(files, folder)
+    of_period = F.substring_index("file_path", "/", -1).isin([f"{day:%m_%d_%y}.csv" for day in period.days()])
+    return Export(curves.sparkSession, folder).write(files, of_period)
 
 
 def read_profile_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per data line of the exported files, with the link columns as two arrays."""
+    """One row per data line of the current exported files, with the link columns as two arrays."""
 
     def link_fields(fields: Column) -> Column:
         return F.slice(fields, 2, F.size(fields) - 1 - len(TRAILING_HEADER))
@@ -42,9 +44,10 @@ def read_profile_files(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.array_remove(F.split("file_text", "\n"), "")
     fields = F.split("line", ",")
     return (
-        read_whole_files(spark, folder, "??_??_??.csv")
+        Export(spark, folder)
+        .read()
         .select(
-            F.col("source_file").alias("file_path"),
+            "file_path",
             link_fields(F.split(lines[0], ",")).alias("link_names"),
             F.slice(lines, 2, F.size(lines)).alias("data_lines"),
         )

@@ -4,10 +4,10 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayclock.functions import csv_text
 from wayclock.functions.arrays import computed_once
 from wayclock.functions.clock import FIRST_DAYTIME_SLOT, HOUR_US, fits_micros, slot_label
 from wayclock.functions.dates import WEEKDAYS, parse_stamp, second_of_day, weekday_number
@@ -17,9 +17,10 @@ from wayclock.functions.file_names import (
     series_file_route,
     series_file_weekday,
 )
+from wayclock.operators.skew import as_lookup
 from wayclock.sources import storage
-from wayclock.sources.tables import empty_table
-from wayclock.sources.text_files import read_whole_files, write_text_files
+from wayclock.sources.exports import Export
+from wayclock.sources.text_files import ANY_LOCAL_NAME
 
 # The header of a series file, and the format of the dates that are written to one.
 HEADER = "Date,Day_of_week,Travel_time"
@@ -27,8 +28,6 @@ DATE_FORMAT = "dd/MM/yyyy"
 
 LINE_SCHEMA = "line_id bigint, source_file string, date_text string, day_of_week string, travel_time double"
 
-_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
-
 
 @dataclass(frozen=True)
 class SeriesSelection:
@@ -56,48 +55,64 @@ def select_series_files(
 
 
 def read_series_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The data lines of series files, with the columns of ``LINE_SCHEMA``.
+    """The data lines of series files, with the columns of ``LINE_SCHEMA`` and ``stray_text``.
 
-    Columns are found by name, in any order and among any others, but all files must have the same header.
+    Each file's columns are found by name in its own header, in any order and among any others. The lines of a
+    file without a date and a travel time in its header come whole, as ``stray_text``. Blank lines and repeats of
+    the header are skipped.
 
     Without times in a file, only its line order tells which point is which. ``line_id`` is therefore taken
     at the scan, as a struct that sorts in line order even when a file is split among tasks or is a folder
     of part files.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
-    try:
-        lines = reader.csv(list(paths), pathGlobFilter="*.csv")
-    except AnalysisException as error:
-        if error.getCondition() != _NO_FILES:
-            raise
-        return empty_table(spark, LINE_SCHEMA)
+    text = spark.read.options(**ANY_LOCAL_NAME).text(list(paths), pathGlobFilter="*.csv", recursiveFileLookup=True)
     line_id = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    ).alias("line_id")
+    line, names = F.col("value"), HEADER.split(",")
+
+    first_mentions = text.where(line.contains(names[-1])).select("_metadata.file_path", line_id, line)
+    header_names = csv_text.fields(csv_text.without_byte_order_mark(F.col("header")))
+    headers = (
+        first_mentions.groupBy("file_path")
+        .agg(F.min_by(line, "line_id").alias("header"))
+        .withColumns({name: F.array_position(header_names, name).cast("int") - 1 for name in names})
+        .where((F.col("Date") >= 0) & (F.col("Travel_time") >= 0))
     )
-    return lines.select(
-        line_id.alias("line_id"),
-        scanned_file_name().alias("source_file"),
-        F.col("Date").alias("date_text"),
-        F.col("Day_of_week").alias("day_of_week"),
-        F.col("Travel_time").try_cast("double").alias("travel_time"),
+    date_text, day_of_week, travel_time = (csv_text.unquoted(F.get("fields", name)) for name in names)
+    return (
+        text.select("_metadata.file_path", line_id, scanned_file_name().alias("source_file"), line)
+        .join(as_lookup(headers), "file_path", "left")
+        .where((F.trim(line) != "") & ~line.eqNullSafe(F.col("header")))
+        .withColumn("fields", computed_once(csv_text.raw_fields(line)))
+        .select(
+            "line_id",
+            "source_file",
+            date_text.alias("date_text"),
+            day_of_week.alias("day_of_week"),
+            travel_time.try_cast("double").alias("travel_time"),
+            F.when(F.col("header").isNull(), line).alias("stray_text"),
+        )
     )
 
 
-def parse_series_lines(lines: DataFrame) -> DataFrame:
+def parse_series_lines(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add ``route_id``, ``weekday``, ``service_date``, ``second_of_day`` and a ``reason`` to reject the line.
 
-    The reason is the first of ``file_name``, ``date`` and ``travel_time`` that applies, or null. The file's
-    name alone decides the route and weekday.
+    The reason is the first of ``file_name``, ``header``, ``date`` and ``travel_time`` that applies, or null. The
+    file's name alone decides the route and weekday. For ``date_format``, see ``dates.parse_stamp``.
     """
     name, stamp = F.col("source_file"), F.col("stamp")
+    is_stray = F.col("stray_text").isNotNull() if "stray_text" in lines.columns else F.lit(False)
     reason = (
         F.when(F.col("route_id") == "", "file_name")
+        .when(is_stray, "header")
         .when(stamp.isNull(), "date")
         .when(~fits_micros(F.col("travel_time"), HOUR_US), "travel_time")
     )
     return (
         lines.withColumn("route_id", computed_once(series_file_route(name)))
-        .withColumn("stamp", computed_once(parse_stamp(F.col("date_text"))))
+        .withColumn("stamp", computed_once(parse_stamp(F.col("date_text"), date_format)))
         .select(
             *lines.columns,
             "route_id",
@@ -110,7 +125,7 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_series_files(days: DataFrame, folder: str, first_slot: int = FIRST_DAYTIME_SLOT) -> int:
-    """Write daytime values, a day a row, over any files of the same series; return the number of files."""
+    """Write daytime values, a day a row, as the folder's only current series files; return the number of files."""
     day = F.col("service_date")
 
     def line(travel_h: Column, pos: Column) -> Column:
@@ -122,7 +137,7 @@ def write_series_files(days: DataFrame, folder: str, first_slot: int = FIRST_DAY
         day,
         F.concat_ws("\n", F.transform("observed_h", line)).alias("text"),
     )
-    return write_text_files(pieces, folder, ["service_date"], HEADER)
+    return Export(days.sparkSession, folder).write(pieces, F.lit(True), ["service_date"], HEADER)
 
 
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +145,9 @@ def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.array_remove(F.split(F.substr("file_text", F.lit(len(HEADER) + 1)), "\n"), "")
     fields = F.split("line", ",")
     return (
-        read_whole_files(spark, folder, "*.csv")
-        .select(F.col("source_file").alias("file_path"), F.posexplode(lines).alias("line_no", "line"))
+        Export(spark, folder)
+        .read()
+        .select("file_path", F.posexplode(lines).alias("line_no", "line"))
         .select(
             "file_path",
             F.col("line_no").cast("bigint"),

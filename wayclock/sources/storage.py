@@ -2,9 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +12,6 @@ COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # Small row groups keep the writer's and the reader's buffers small, however long the values are.
 _WORKING_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
-_RENAMES_AT_ONCE = 16
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -57,30 +52,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new, hidden folder for the length of a block, and remove it afterwards."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The paths below a folder that match a glob, relative to it; none if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*", depth: int = 1) -> list[str]:
+    """The paths ``depth`` levels below a folder that match a glob, relative to it; none if the folder is missing."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
     matches = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
     locations = (matches[index].toString() for index in range(len(matches or ())))
-    depth = pattern.count("/") + 1
     return sorted("/".join(location.split("/")[-depth:]) for location in locations)
 
 
@@ -105,22 +87,6 @@ def move(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"could not move {location} to {target}")
 
 
-def publish_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Give finished files their final names, over the earlier versions of those files."""
-    rename = _java_class(spark, "org.apache.hadoop.fs.FileUtil").rename
-    option_type = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(option_type, 1)
-    overwrite[0] = option_type.OVERWRITE
-
-    def publish(location: str, target: str) -> None:
-        (file_system, path), (_, target_path) = _locate(spark, location), _locate(spark, target)
-        file_system.mkdirs(target_path.getParent())
-        rename(file_system, path, target_path, overwrite)
-
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(publish, targets, targets.values()))
-
-
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """A location as a full, escaped URI that means the same on every machine."""
     file_system, path = _locate(spark, location)

@@ -5,8 +5,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +16,18 @@ Day = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many dates are looked up one by one, which is quicker than listing a long history.
+_SINGLE_LOOKUPS = 16
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a whole table of an output folder, in place of its last version, and read it back."""
+
+def save_table(rows: DataFrame, folder: str, name: str, replacing: Column | None = None) -> DataFrame:
+    """Write a table of an output folder, in place of its last version, and read the new rows back.
+
+    With ``replacing``, a condition that the new rows meet, the stored rows that don't meet it are carried over.
+    """
+    if replacing is not None and is_saved(rows.sparkSession, folder, name):
+        others = storage.materialize(load_table(rows.sparkSession, folder, name).where(~replacing))
+        return save_table(rows.unionByName(others), folder, name).where(replacing)
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -51,7 +59,7 @@ class DatedTable:
     """A table partitioned by a date, in which jobs replace whole dates and leave the others alone.
 
     Spark replaces only the partitions that it has rows for. A date that loses all its rows is therefore
-    replaced by one row of nulls with ``is_placeholder`` set, which ``read`` hides.
+    replaced by a file without rows.
 
     ``even_dates`` says that a date's size follows the road network and not the traffic, so that one task
     can write it. Otherwise adaptive execution cuts large dates into several files.
@@ -68,9 +76,12 @@ class DatedTable:
         """The table's column names, in order."""
         return StructType.fromDDL(self.schema).names
 
-    def dates(self, holding: str | None = None) -> set[Day]:
-        """The dates that have a partition, or only those whose partition is ``holding`` a named subfolder."""
-        return set(self._entries(f"*/{holding}" if holding else "*"))
+    def dates(self, among: Collection[Day] | None = None) -> set[Day]:
+        """The dates that have a partition, of all or ``among`` some."""
+        if among is not None and len(among) <= _SINGLE_LOOKUPS:
+            return {day for day in among if storage.exists(self.spark, self.folder_of(day))}
+        stored = set(self._entries("*"))
+        return stored if among is None else stored.intersection(among)
 
     def folder_of(self, day: Day) -> str:
         """Where a date's files lie."""
@@ -78,27 +89,21 @@ class DatedTable:
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. Other dates' folders are not even listed."""
-        stored = self.dates()
-        wanted = stored if dates is None else stored.intersection(dates)
+        wanted = self.dates(dates)
         if not wanted:
             return empty_table(self.spark, self.schema)
-        paths = [self.path] if wanted == stored else sorted(map(self.folder_of, wanted))
-        reader = self.spark.read.schema(f"{self.schema}, is_placeholder boolean")
-        rows = reader.option("basePath", self.path).parquet(*paths)
-        return rows.where(F.col("is_placeholder").isNull()).select(*self.columns)
+        paths = [self.path] if dates is None else sorted(map(self.folder_of, wanted))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
 
     def replace(self, rows: DataFrame, dates: Collection[Day]) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those that it has no row for."""
-        stored = ",".join(str(day or _NULL_PARTITION) for day in self.dates().intersection(dates))
-        their_files = f"{{{stored}}}/*"
-        before = self._entries(their_files)
+        stored = ",".join(f"{day or _NULL_PARTITION}/*" for day in self.dates(dates))
+        before = self._entries(f"{{{stored}}}", depth=2) if stored else {}
         self.overwrite_partitions(rows.select(*self.columns))
-        emptied = [day for day, files in self._entries(their_files).items() if files == before[day]]
-        if emptied:
-            days = self.spark.createDataFrame(pa.table({self.date_column: pa.array(emptied, pa.date32())}))
-            placeholders = days.withColumn("is_placeholder", F.lit(True))
-            nulls = empty_table(self.spark, self.schema)
-            self.overwrite_partitions(nulls.unionByName(placeholders, allowMissingColumns=True))
+        after = self._entries(f"{{{stored}}}", depth=2) if stored else {}
+        for day in (day for day, files in before.items() if files == after[day]):
+            no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
+            no_rows.write.mode("overwrite").parquet(self.folder_of(day))
 
     def revise(self, dates: Collection[Day], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``dates`` by ``change(those rows)``, which must not empty a date.
@@ -110,12 +115,14 @@ class DatedTable:
         change(self.read(dates)).select(*self.columns).write.mode("overwrite").parquet(self._revision)
         self._publish_revision()
 
-    def overwrite_partitions(self, rows: DataFrame, *subfolder_columns: str) -> None:
-        """Write rows over exactly the partitions that they fall in."""
+    def overwrite_partitions(self, rows: DataFrame, *subfolder_columns: str, sorted_by: str | None = None) -> None:
+        """Write rows over exactly the partitions that they fall in, in files that may be ``sorted_by`` a column."""
         if self.even_dates:
             rows = rows.repartition(task_count(self.spark), self.date_column)
         else:
             rows = rows.hint("rebalance", self.date_column)
+        if sorted_by:
+            rows = rows.sortWithinPartitions(self.date_column, *subfolder_columns, sorted_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column, *subfolder_columns).parquet(self.path)
 
@@ -129,9 +136,9 @@ class DatedTable:
             self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._revision))
             storage.touch(self.spark, f"{self._revision}/_PUBLISHED")
 
-    def _entries(self, pattern: str) -> dict[Day, list[str]]:
+    def _entries(self, pattern: str, depth: int = 1) -> dict[Day, list[str]]:
         entries, prefix = defaultdict(list), f"{self.date_column}="
-        for name in storage.list_names(self.spark, self.path, prefix + pattern):
+        for name in storage.list_names(self.spark, self.path, prefix + pattern, depth):
             value, _, entry = name.removeprefix(prefix).partition("/")
             entries[None if value == _NULL_PARTITION else date.fromisoformat(value)].append(entry)
         return entries

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayclock.functions.arrays import collect_sorted
-from wayclock.functions.clock import HOUR_US, SECOND_US
+from wayclock.functions.clock import DAY_US, HOUR_US, SECOND_US, SLOT_US
 from wayclock.functions.numbers import quotient
 from wayclock.operators.corrections import check_uploads, newest_versions
 from wayclock.operators.detections import RAW_SCHEMA, identified, in_period, valid_detections, with_file_date
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
+from wayclock.operators.skew import as_lookup
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.detection_logs import faulty_lines, sound_lines
 from wayclock.sources.quarantine import accepted, rejected
+from wayclock.sources.storage import materialize
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.live_table import LiveTable, absorb, file_batch, for_each_batch, keep_current
+from wayclock.streaming.journal import ChangeLog, Reach, file_batch, hour_zone, net_changes, read_earlier
+from wayclock.streaming.live_table import LiveTable, absorb, for_each_batch, keep_current
 
 MAX_VISIT_GAP_US = 120 * SECOND_US
 
@@ -47,7 +51,8 @@ def sensor_counts(detections: DataFrame, period: Period, output: str) -> LiveTab
     schema = "node_id bigint, service_date date, slot int, n_detections bigint, n_devices bigint, max_dwell_us bigint"
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return valid_detections(in_period(batch, period)).drop("source_file", "time_us")
+        valid = valid_detections(in_period(batch, period)).drop("source_file", "time_us")
+        return valid.withColumn("zone", hour_zone(F.col("slot").cast("bigint") * SLOT_US))
 
     def derive(rows: DataFrame) -> DataFrame:
         return rows.distinct().groupBy(*SENSOR_DAY, "slot").agg(
@@ -66,10 +71,13 @@ def sensor_visits(
     """Chains of a device's detections at one sensor, as visits. A late row can join two visits into one.
 
     Time is cut into cells as long as the largest gap, so all detections of a cell belong to one visit.
-    Only cells are kept and chained, and their number doesn't grow with how often a device is seen.
+    A batch's cells, whose number doesn't grow with how often a device is seen, are chained with the stored
+    visits that were still open at their time. Only the visits that this changes are written.
     """
     spot = [*DEVICE_DAY, "node_id"]
-    schema = "mac_id string, node_id bigint, service_date date, start_us bigint, end_us bigint, n_detections bigint"
+    shown = "mac_id string, node_id bigint, service_date date, start_us bigint, end_us bigint, n_detections bigint"
+    schema = f"{shown}, last_us bigint, zone int, change bigint"
+    entries = DatedTable(detections.sparkSession, f"{output}/live/sensor_visits", schema)
     merged = [
         F.min("start_us").alias("start_us"),
         F.max("last_us").alias("last_us"),
@@ -87,7 +95,7 @@ def sensor_visits(
         single = {"start_us": time_us, "last_us": time_us, "end_us": end_us, "n_detections": F.lit(1)}
         return as_cells(identified(valid_detections(in_period(batch, period))).withColumns(single))
 
-    def derive(cells: DataFrame) -> DataFrame:
+    def chain(cells: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*spot).orderBy("start_us")
         seen_until = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_visit = F.coalesce(F.col("start_us") > seen_until + max_gap_us, F.lit(True))
@@ -96,10 +104,19 @@ def sensor_visits(
             .withColumn("visit_no", F.count_if("starts_visit").over(in_order))
             .groupBy(*spot, "visit_no")
             .agg(*merged)
+            .withColumns({"zone": hour_zone(F.col("last_us")), "change": F.lit(1)})
+            .drop("visit_no")
         )
 
-    table = DatedTable(detections.sparkSession, f"{output}/live/sensor_visits", schema)
-    return keep_current(detections, table, summarise, derive)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        cells = materialize(summarise(batch))
+        from_then_on = F.sequence(hour_zone(F.greatest("start_us", F.lit(0)) - max_gap_us), hour_zone(F.lit(DAY_US)))
+        stored = read_earlier(entries, Reach.of(cells, from_then_on), batch_id)
+        before = net_changes(stored.join(as_lookup(cells.select(*spot).distinct()), spot, "left_semi"))
+        after = chain(cells.unionByName(before.select(*cells.columns)))
+        file_batch(entries, net_changes(after.unionByName(before.withColumn("change", -F.col("change")))), batch_id)
+
+    return for_each_batch(detections, ChangeLog(entries, StructType.fromDDL(shown).names), handle)
 
 
 def sensor_silences(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:

@@ -1,13 +1,14 @@
 """Live travel times of links and routes.
 
 The two ends of a pair may arrive in either order, any number of batches apart, so all detections at corridor sensors
-are kept. A batch matches only the devices that it has rows for, and files what that adds to each slot's count and sum.
-Means and profiles are derived from those additions, whose number doesn't grow with the traffic.
+are kept. A batch reads only the hours within reach of its rows, matches only its own devices, and files what that adds
+to each slot's count and sum. Means and profiles are derived from those additions, which don't grow with the traffic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayclock.functions.clock import MINUTE_US
 from wayclock.operators import matching, profiles
 from wayclock.operators.coverage import covered_route_days
 from wayclock.operators.detections import device_days, identified, in_period, valid_detections
@@ -15,12 +16,17 @@ from wayclock.operators.keys import DEVICE_DAY, EDGE_DAY, SENSOR_DAY
 from wayclock.operators.skew import Step, as_lookup
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
+from wayclock.sources.storage import materialize
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.live_table import LiveTable, absorb, dates_of_batch, file_batch, for_each_batch, read_batches
+from wayclock.streaming.journal import Reach, day_zone, file_batch, hour_zone, read_earlier
+from wayclock.streaming.live_table import LiveTable, absorb, for_each_batch
 
-_SIGHTING_SCHEMA = "mac_id string, service_date date, node_id bigint, time_us bigint, dwell_us bigint"
+_SIGHTING_SCHEMA = "mac_id string, service_date date, node_id bigint, time_us bigint, dwell_us bigint, zone int"
 _SLOT = [*EDGE_DAY, "slot"]
 
+# A negative dwell lets a departure pair with later arrivals. Beyond this, it is filed as one that matters all day.
+_USUAL_REACH_US = 65 * MINUTE_US
+
 
 def link_slot_means(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:
     """Pairs and mean travel time per link and slot."""
@@ -49,9 +55,10 @@ def _from_additions(
     sightings = DatedTable(table.spark, f"{table.path}_sightings", _SIGHTING_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        file_batch(sightings, network.at_listed_sensors(valid_detections(in_period(batch, period))), batch_id)
-        known = read_batches(sightings, dates_of_batch(sightings, batch_id))
-        new, earlier = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+        new = network.at_listed_sensors(valid_detections(in_period(batch, period))).withColumn("zone", _own_zone())
+        new = materialize(new.select(*sightings.columns))
+        earlier = read_earlier(sightings, Reach.of(new, _partner_zones()), batch_id)
+        file_batch(sightings, identified(new), batch_id)
         heard = new.select(*SENSOR_DAY).distinct()
         added = _added_totals(identified(new), earlier, network).unionByName(heard, allowMissingColumns=True)
         absorb(table, added, batch_id, derive)
@@ -59,6 +66,17 @@ def _from_additions(
     return for_each_batch(detections, table, handle)
 
 
+def _own_zone() -> Column:
+    reaches_far = matching.TravelLimits().deadline_us() > F.col("time_us") + _USUAL_REACH_US
+    return F.when(reaches_far, day_zone()).otherwise(hour_zone(F.col("time_us")))
+
+
+def _partner_zones() -> Column:
+    """The zones of the departures that a sighting can be the arrival of, and of the arrivals that it can reach."""
+    earliest = hour_zone(F.greatest("time_us", F.lit(0)) - _USUAL_REACH_US)
+    return F.array_append(F.sequence(earliest, hour_zone(matching.TravelLimits().deadline_us())), day_zone())
+
+
 def _added_totals(new: DataFrame, earlier: DataFrame, network: RoadNetwork) -> DataFrame:
     """The slot totals of the new rows' devices with those rows, less their totals without them.
 
