@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_dataset
-from wayclock.operators import condensing, detections, graphs, skew
+from wayclock.operators import condensing, detections, matching, skew
 from wayclock.session import build_session
 
 
@@ -54,14 +54,9 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(detections, "BUSY_DEVICE_DAY_ROWS", 12)
         patch.setattr(condensing, "CROWDED_DEVICE_DAY_ROWS", 40)
+        patch.setattr(matching, "LANE_ROWS", 3)
         patch.setattr(skew, "WINDOW_ROW_LIMIT", 12)
         patch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         yield
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.fixture(params=["in tasks", "by joins"])
-def either_graph_plan(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    if request.param == "by joins":
-        monkeypatch.setattr(graphs, "TASK_EDGE_LIMIT", 0)

@@ -1,4 +1,4 @@
-"""Both plans of every graph algorithm, against brute force."""
+"""The graph algorithms against brute force."""
 
 import itertools
 import random
@@ -11,16 +11,20 @@ from wayclock.operators import graphs
 from wayclock.operators.components import connected_components
 
 
-def test_page_rank_solves_its_linear_system(spark, either_graph_plan):
-    weights = np.array([[0, 5, 1, 2], [3, 0, 2, 1], [2, 2, 0, 4], [0, 0, 0, 0]])
+def test_page_rank_solves_its_linear_system_on_thousands_of_nodes(spark):
+    # A ring road with some side streets. Every hundredth node is a dead end.
+    draw, size = np.random.default_rng(0), 2000
+    weights = np.roll(np.eye(size, dtype=int), 1, axis=1)
+    weights[tuple(draw.integers(size, size=(2, 3000)))] = draw.integers(1, 9, 3000)
+    weights[::100] = 0
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    steps = np.vstack([weights[:3] / weights[:3].sum(axis=1, keepdims=True), np.full(4, 1 / 4)])
-    expected = np.linalg.solve(np.eye(4) - 0.85 * steps.T, np.full(4, 0.15 / 4))
+    weights[::100] = 1
+    expected = np.linalg.solve(np.eye(size) - 0.85 * (weights.T / weights.sum(axis=1)), np.full(size, 0.15 / size))
     ranks = graphs.page_rank(frame(spark, edges, "source bigint, target bigint, weight bigint"), tolerance=1e-9)
-    assert [score for _, score in tuples(ranks)] == pytest.approx(expected, abs=1e-8)
+    assert np.abs([score for _, score in tuples(ranks)] - expected).sum() < 2e-9
 
 
-def test_shortest_paths_match_all_pairs_relaxation(spark, either_graph_plan):
+def test_shortest_paths_match_all_pairs_relaxation(spark):
     draw, nodes, edges, expected = random.Random(3), range(9), [], []
     for scope in (1, 2):
         best = {ends: (draw.randint(1, 4), 1) for ends in draw.sample(list(itertools.permutations(nodes, 2)), 16)}
@@ -34,10 +38,14 @@ def test_shortest_paths_match_all_pairs_relaxation(spark, either_graph_plan):
     assert tuples(graphs.shortest_paths(graph, "scope")) == sorted(expected)
 
 
-def test_origins_are_shared_out_among_tasks(spark):
-    line = frame(spark, [(1, n, n + 1, 2) for n in range(150)], "scope int, source bigint, target bigint, cost bigint")
-    expected = [(1, a, b, 2 * (b - a), b - a) for a, b in itertools.combinations(range(151), 2)]
-    assert tuples(graphs.shortest_paths(line, "scope")) == expected
+def test_thousands_of_origins_are_shared_out_among_tasks(spark, monkeypatch):
+    line = frame(spark, [(1, n, n + 1, 2) for n in range(2000)], "scope int, source bigint, target bigint, cost bigint")
+    right = graphs.shortest_paths(line, "scope").where("n_edges = destination - origin and cost = 2 * n_edges")
+    assert tuples(right.groupBy("origin").count()) == [(origin, 2000 - origin) for origin in range(2000)]
+
+    monkeypatch.setattr(graphs, "MAX_PACKED_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        graphs.shortest_paths(line, "scope")
 
 
 def test_components_follow_long_chains_and_large_stars_across_partitions(spark, tight_limits):

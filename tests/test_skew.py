@@ -1,5 +1,6 @@
 """Heavy groups are spread over tasks, and give what a plain window gives."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,22 @@ def test_blocks_agree_with_one_window(rows, tight_limits):
 def test_percentiles_are_observed_values_and_respect_weights(spark):
     counts = frame(spark, [("k", 10, 5), ("k", 20, 4), ("k", 30, 1)], "key string, travel_us bigint, n_pairs bigint")
     assert tuples(percentiles(counts, ["key"], {"p50": 50, "p51": 51, "p90": 90, "p91": 91})) == [("k", 10, 20, 20, 30)]
+
+
+def test_percentiles_by_buckets_equal_those_of_a_full_sort(spark):
+    draw = np.random.default_rng(0)
+    groups = {key: draw.integers(-spread, 3 * spread, 700) for key, spread in enumerate([5, 2**20, 10**9])}
+    rows = [(key, int(value), 1 + int(value) % 3) for key, values in groups.items() for value in values]
+    wanted = {f"p{percent}": percent for percent in (1, 10, 50, 95, 100)}
+    in_order = {key: np.sort(np.repeat(values, 1 + values % 3)) for key, values in groups.items()}
+    expected = [(key, *(own[-(-len(own) * p // 100) - 1] for p in wanted.values())) for key, own in in_order.items()]
+    assert tuples(percentiles(frame(spark, rows, "key int, travel_us long, n_pairs long"), ["key"], wanted)) == expected
+
+
+def test_a_lookup_of_few_but_long_values_is_not_broadcast(spark, monkeypatch):
+    def is_broadcast(n_characters: int) -> bool:
+        lookup = skew.as_lookup(spark.range(10).withColumn("name", F.repeat(F.lit("x"), n_characters)))
+        return "broadcast" in lookup._jdf.queryExecution().analyzed().toString()
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTE_LIMIT", 1000)
+    assert is_broadcast(10) and not is_broadcast(100)

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.functions.clock import mean_hours
 from wayclock.functions.numbers import wide
 from wayclock.operators.components import connected_components
 from wayclock.operators.condensing import at_percentiles
 from wayclock.operators.keys import EDGE, EDGE_DAY
-from wayclock.operators.percentiles import MEDIAN, percentiles
+from wayclock.operators.matching import mean_travel
+from wayclock.operators.percentiles import MEDIAN, percentiles, stored_times
 from wayclock.operators.skew import as_lookup
 from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
@@ -21,16 +21,9 @@ CONGESTION_FACTOR = Fraction(3, 2)
 
 def episodes(traffic: Traffic, factor: Fraction = CONGESTION_FACTOR) -> DataFrame:
     """The runs of consecutive congested slots on each edge and day. A slot without pairs ends a run."""
-    # One pass over the pairs gives two summaries: each slot's total, and each edge's count per travel time.
-    slot_keys, count_keys = [*EDGE_DAY, "slot"], [*EDGE, "travel_us"]
-    summaries = materialize(
-        traffic.travel_times(at_percentiles((EDGE, [MEDIAN])))
-        .groupingSets([slot_keys, count_keys], *slot_keys, "travel_us")
-        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total_us").alias("total_us"))
-    )
-    counts = summaries.where(F.col("slot").isNull()).select(*count_keys, "n_pairs")
-    usual = as_lookup(percentiles(counts, EDGE, {"usual_us": MEDIAN}))
-    slots = summaries.where(F.col("slot").isNotNull()).join(usual, EDGE)
+    times = stored_times(traffic.travel_times(at_percentiles((EDGE, [MEDIAN]))), [*EDGE_DAY, "slot"])
+    usual = as_lookup(percentiles(times, EDGE, {"usual_us": MEDIAN}))
+    slots = mean_travel(times, [*EDGE_DAY, "slot"]).join(usual, EDGE)
     usual_total_us = wide(F.col("usual_us")) * F.col("n_pairs")
     congested = slots.where(F.col("total_us") * factor.denominator > usual_total_us * factor.numerator)
     run = F.col("slot") - F.row_number().over(Window.partitionBy(*EDGE_DAY).orderBy("slot"))
@@ -41,7 +34,7 @@ def episodes(traffic: Traffic, factor: Fraction = CONGESTION_FACTOR) -> DataFram
             F.min("slot").alias("start_slot"),
             F.max("slot").alias("end_slot"),
             F.sum("n_pairs").alias("n_pairs"),
-            F.max(mean_hours(F.col("total_us"), F.col("n_pairs"))).alias("peak_h"),
+            F.max("mean_h").alias("peak_h"),
         )
         .drop("run")
     )

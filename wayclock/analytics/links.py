@@ -13,7 +13,7 @@ from wayclock.operators import matching
 from wayclock.operators.condensing import Search, at_percentiles
 from wayclock.operators.detections import identified
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY, LINK, LINK_DAY, ROUTE
-from wayclock.operators.percentiles import MEDIAN, REPORTED_PERCENTS, percentiles, travel_time_counts, with_percentile
+from wayclock.operators.percentiles import MEDIAN, REPORTED_PERCENTS, percentiles, stored_times, with_percentile
 from wayclock.operators.skew import as_lookup, broadcast_if_small, split_heavy
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
@@ -137,16 +137,11 @@ def daily_speeds(traffic: Traffic) -> DataFrame:
 def reliability(traffic: Traffic) -> DataFrame:
     """Exact percentiles per link and hour of day, and the planning index: percentile 95 over free flow."""
     keys = [*EDGE, "hour_of_day"]
-    counts = travel_time_counts(traffic.travel_times(at_percentiles((keys, REPORTED_PERCENTS), _FREE_FLOW)), keys)
-    hourly = percentiles(
-        counts,
-        keys,
-        {f"p{percent}_us": percent for percent in REPORTED_PERCENTS},
-        F.sum("n_pairs").alias("n_pairs"),
-        mean_hours(F.sum("total_us"), F.sum("n_pairs")).alias("mean_h"),
-    )
+    times = stored_times(traffic.travel_times(at_percentiles((keys, REPORTED_PERCENTS), _FREE_FLOW)), keys)
+    wanted = {f"p{percent}_us": percent for percent in REPORTED_PERCENTS}
+    hourly = matching.mean_travel(times, keys).join(percentiles(times, keys, wanted), keys)
     planning_index = F.when(F.col("free_flow_us") > 0, F.col("p95_us") / F.col("free_flow_us"))
-    return traffic.network.on_links(hourly.join(_free_flow(counts), EDGE)).select(
+    return traffic.network.on_links(hourly.join(_free_flow(times), EDGE)).select(
         *LINK,
         *("hour_of_day", "n_pairs", "mean_h", "p50_us", "p85_us", "p95_us", "free_flow_us"),
         planning_index.alias("planning_index"),
@@ -164,7 +159,7 @@ def robust_hourly_means(traffic: Traffic) -> DataFrame:
         spreads = search.percentiles(keys, [MEDIAN], medians).withColumn("offset_us", offsets)
         return [spreads.select(*keys, (F.col("centre_us") + F.col("offset_us")).alias("value_us"))]
 
-    groups = split_heavy(travel_time_counts(traffic.travel_times(landmarks), keys), keys)
+    groups = split_heavy(stored_times(traffic.travel_times(landmarks), keys), keys)
     centred = with_percentile(groups, keys, "travel_us", MEDIAN, "median_us").apply(
         lambda rows: rows.withColumn("deviation_us", F.abs(F.col("travel_us") - F.col("median_us")))
     )
@@ -184,10 +179,10 @@ def robust_hourly_means(traffic: Traffic) -> DataFrame:
 
 def bottlenecks(traffic: Traffic, top: int = N_BOTTLENECKS) -> DataFrame:
     """Each month's edges with the most summed delay over their free-flow time."""
-    counts = travel_time_counts(traffic.travel_times(at_percentiles(_FREE_FLOW)), [*EDGE, "month_start"])
+    times = stored_times(traffic.travel_times(at_percentiles(_FREE_FLOW)), [*EDGE, "month_start"])
     delay_us = F.greatest(F.col("total_us") - wide(F.col("free_flow_us")) * F.col("n_pairs"), F.lit(0))
     delays = (
-        counts.join(_free_flow(counts), EDGE)
+        times.join(_free_flow(times), EDGE)
         .groupBy("month_start", *EDGE, "free_flow_us")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.sum(delay_us).cast("bigint").alias("delay_us"))
     )
@@ -227,5 +222,5 @@ def lag_correlations(slot_means: DataFrame, network: RoadNetwork, max_lag: int =
     )
 
 
-def _free_flow(counts: DataFrame) -> DataFrame:
-    return as_lookup(percentiles(counts, EDGE, {"free_flow_us": FREE_FLOW_PERCENTILE}))
+def _free_flow(times: DataFrame) -> DataFrame:
+    return as_lookup(percentiles(times, EDGE, {"free_flow_us": FREE_FLOW_PERCENTILE}))

@@ -9,7 +9,7 @@ from wayclock.analytics.trips import in_sequence
 from wayclock.operators import graphs
 from wayclock.operators.condensing import at_percentiles
 from wayclock.operators.keys import EDGE
-from wayclock.operators.percentiles import MEDIAN, percentiles, travel_time_counts
+from wayclock.operators.percentiles import MEDIAN, percentiles, stored_times
 from wayclock.operators.skew import Groups
 from wayclock.operators.traffic import Traffic
 from wayclock.sources.storage import materialize
@@ -18,8 +18,8 @@ from wayclock.sources.storage import materialize
 def fastest_paths(traffic: Traffic) -> DataFrame:
     """The fastest way between every two sensors in each month, by the edges' median positive times."""
     keys, positive = ["month_start", *EDGE], replace(traffic, limits=replace(traffic.limits, shortest_us=1))
-    counts = travel_time_counts(positive.travel_times(at_percentiles((keys, [MEDIAN]))), keys)
-    medians = percentiles(counts, keys, {"cost": MEDIAN})
+    times = stored_times(positive.travel_times(at_percentiles((keys, [MEDIAN]))), keys)
+    medians = percentiles(times, keys, {"cost": MEDIAN})
     paths = graphs.shortest_paths(medians.toDF("month_start", "source", "target", "cost"), "month_start")
     return paths.toDF("month_start", "origin_node", "destination_node", "travel_us", "n_links")
 

@@ -9,8 +9,9 @@ from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import DEVICE_DAY, EDGE, ROUTE
 from wayclock.operators.matching import first_arrivals
 from wayclock.operators.series import flag_holidays
-from wayclock.operators.skew import Groups, broadcast_if_small
+from wayclock.operators.skew import Groups, as_lookup, broadcast_if_small
 from wayclock.operators.topology import RoadNetwork
+from wayclock.sources.storage import materialize
 
 # A device that goes unseen for longer than this has ended its trip.
 MAX_TRIP_GAP_US = 30 * MINUTE_US
@@ -80,18 +81,19 @@ def journeys(devices: Groups, network: RoadNetwork, max_step_us: int = MAX_JOURN
     )
     last_leg_no = links.agg(F.max("last_leg_no")).collect()[0][0] or 0
 
-    def chain(rows: DataFrame) -> DataFrame:
+    def chain(rows: DataFrame, is_heavy: bool = False) -> DataFrame:
         steps = rows.where(F.col("down_time_us") <= F.col("up_time_us") + max_step_us)
         legs = steps.join(broadcast_if_small(links, network.max_links), EDGE).select(
             *DEVICE_DAY, *ROUTE, "leg_no", "last_leg_no", F.array("up_time_us", "down_time_us").alias("times")
         )
         for _ in range(last_leg_no.bit_length()):
-            legs = _join_neighbouring_legs(legs)
+            legs = _join_neighbouring_legs(legs, is_heavy)
         return legs
 
     times = F.col("times")
     step_us = F.transform(F.slice(times, 2, F.size(times)), lambda arrival, step: arrival - times[step])
-    return first_arrivals(devices, network.edges).apply(chain).together().select(
+    chained = first_arrivals(devices, network.edges).apply(chain, lambda heavy: chain(heavy, is_heavy=True))
+    return chained.together().select(
         *ROUTE,
         "service_date",
         "mac_id",
@@ -101,16 +103,25 @@ def journeys(devices: Groups, network: RoadNetwork, max_step_us: int = MAX_JOURN
     )
 
 
-def _join_neighbouring_legs(legs: DataFrame) -> DataFrame:
-    """Extend each even leg by the one odd leg that leaves when it arrives, or drop it if there is none."""
+def _join_neighbouring_legs(legs: DataFrame, is_heavy: bool) -> DataFrame:
+    """Extend each even leg by the one odd leg that leaves when it arrives, or drop it if there is none.
+
+    An ordinary device-day's legs meet in a window, without a shuffle. In a busy one any number of starts can share
+    an arrival, so they look their odd leg up in a join, which Spark can spread.
+    """
     times, onward = F.col("times"), F.col("onward")
     is_even = F.col("leg_no") % 2 == 0
     meeting_us = F.when(is_even, F.element_at(times, -1)).otherwise(times[0])
-    meeting = Window.partitionBy(*DEVICE_DAY, meeting_us, *ROUTE, quotient(F.col("leg_no"), 2))
+    legs = legs.withColumns({"meeting_us": meeting_us, "couple_no": quotient(F.col("leg_no"), 2)})
+    meeting = [*DEVICE_DAY, "meeting_us", *ROUTE, "couple_no"]
     later_times = F.when(~is_even, F.slice(times, 2, F.size(times)))
+    if is_heavy:
+        legs = materialize(legs)
+        met = legs.join(as_lookup(legs.where(~is_even).select(*meeting, later_times.alias("onward"))), meeting, "left")
+    else:
+        met = legs.withColumn("onward", F.first(later_times, ignorenulls=True).over(Window.partitionBy(*meeting)))
     return (
-        legs.withColumn("onward", F.first(later_times, ignorenulls=True).over(meeting))
-        .where(is_even & (onward.isNotNull() | (F.col("leg_no") == F.col("last_leg_no"))))
+        met.where(is_even & (onward.isNotNull() | (F.col("leg_no") == F.col("last_leg_no"))))
         .select(
             *DEVICE_DAY,
             *ROUTE,

@@ -21,7 +21,7 @@ from wayclock.functions.dates import month_start
 from wayclock.functions.numbers import quotient
 from wayclock.operators import matching
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY
-from wayclock.operators.skew import Groups, as_lookup, split_heavy
+from wayclock.operators.skew import Groups, as_lookup, in_blocks, split_heavy
 from wayclock.session import task_count
 from wayclock.sources.storage import materialize
 
@@ -165,9 +165,10 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 
 def _packed(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Each group's fields as sorted arrays, in as many rows as it takes to keep them short."""
-    chunk = quotient(F.row_number().over(Window.partitionBy(*keys).orderBy(*fields)) - 1, _BLOCK_ROWS)
-    chunks = rows.withColumn("chunk", chunk).groupBy(*keys, "chunk").agg(collect_sorted(*fields).alias("rows"))
+    """Each group's fields as short, sorted arrays. A large group is cut into ranges first, and packed in parallel."""
+    blocks, block_keys = in_blocks(rows.select(*keys, *fields), keys, fields), [*keys, "block"]
+    chunk = quotient(F.row_number().over(Window.partitionBy(*block_keys).orderBy(*fields)) - 1, _BLOCK_ROWS)
+    chunks = blocks.withColumn("chunk", chunk).groupBy(*block_keys, "chunk").agg(collect_sorted(*fields).alias("rows"))
     return chunks.select(*keys, *(F.col("rows")[field].alias(field) for field in fields))
 
 

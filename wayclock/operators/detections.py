@@ -119,13 +119,14 @@ class Census(NamedTuple):
     busy: DataFrame
 
 
-def take_census(dated: DataFrame, max_dwell_s: float = MAX_DWELL_S) -> Census:
-    """Count sensor-days and device-days in the same scan."""
+def take_census(dated: DataFrame, sensors: DataFrame, max_dwell_s: float = MAX_DWELL_S) -> Census:
+    """Count sensor-days, and the device-days at the ``sensors`` that are matched, in the same scan."""
     valid = is_valid(max_dwell_s)
-    keyed = dated.select(
+    is_matched = valid & F.col("mac_id").isNotNull() & F.col("is_listed")
+    keyed = dated.join(sensors.withColumn("is_listed", F.lit(True)), "node_id", "left").select(
         "service_date",
         F.when(valid, F.col("node_id")).alias("node_id"),
-        F.when(valid & F.col("mac_id").isNotNull(), F.xxhash64(*DEVICE_DAY)).alias("key_hash"),
+        F.when(is_matched, F.xxhash64(*DEVICE_DAY)).alias("key_hash"),
     )
     counts = keyed.groupingSets([SENSOR_DAY, ["key_hash"]], *SENSOR_DAY, "key_hash").count()
     is_sensor_day = F.col("service_date").isNotNull()

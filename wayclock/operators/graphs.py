@@ -1,50 +1,52 @@
-"""Graph algorithms on edge tables of ``source`` and ``target``.
-
-The graphs here are what is left after the traffic has been aggregated, so their size follows the road
-network. Each function counts the edges first. A graph within ``TASK_EDGE_LIMIT`` is solved inside tasks,
-which saves a Spark job per iteration; a larger one is solved by iterated joins, with its lineage cut at
-every step. Both ways run until the result no longer changes.
-"""
+"""Ranks and paths in edge tables of ``source`` and ``target``. Each has one plan, for graphs of every size."""
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wayclock.session import task_count
 from wayclock.sources.storage import materialize
 
-TASK_EDGE_LIMIT = 200_000
+# The most that one graph may take up when it is packed for a task: over ten million edges.
+MAX_PACKED_BYTES = 256 << 20
 
-# Searches from this many origins share one task and one copy of their graph.
-_ORIGINS_PER_TASK = 64
+_EDGE_BYTES = 24
+_FEWEST_ORIGINS_PER_TASK = 64
+_ROUNDS_PER_CHECKPOINT = 12
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of every ``node`` of a graph with a ``weight`` on each edge. Scores sum to 1.
 
-    Restarts, and the score of nodes without a way out, spread evenly over all nodes. Iteration ends when
-    the scores together move by less than ``tolerance``.
+    Restarts, and the score of nodes without a way out, spread evenly over all nodes. That is the same as giving
+    every node a new unit of mass in each round, and scaling at the end. The total mass can only grow, and its last
+    growth bounds all that is still to come, so iteration ends when that is below ``tolerance`` of the total.
     """
+    edges = materialize(edges.select("source", "target", "weight"))
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(edges.join(out_weights, "source").select("source", "target", share))
-    if shares.count() > TASK_EDGE_LIMIT:
-        return _page_rank_by_joins(shares, tolerance)
-
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        graph = graph.sort_values(["source", "target"])
-        nodes, (sources, targets) = np.unique([graph.source, graph.target], return_inverse=True)
-        scores, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-        while change > tolerance:
-            inflow = np.bincount(targets, scores[sources] * graph.share.to_numpy(), len(nodes))
-            updated = inflow + (1 - inflow.sum()) / len(nodes)
-            scores, change = updated, np.abs(updated - scores).sum()
-        return pd.DataFrame({"node": nodes, "score": scores})
-
-    return shares.groupBy().applyInPandas(iterate, "node bigint, score double")
+    share = damping * F.col("weight") / F.col("out_weight")
+    moves = edges.join(out_weights, "source").select("source", "target", share)
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    # An empty move from every node to itself keeps the nodes that nothing leads to.
+    shares = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share"))
+
+    masses, total = nodes.withColumn("mass", F.lit(1.0)), 0.0
+    decay = damping**_ROUNDS_PER_CHECKPOINT
+    while True:
+        # The rounds of one plan all read the same shuffle of the shares, and each shuffles only partial sums.
+        for _ in range(_ROUNDS_PER_CHECKPOINT):
+            flows = shares.join(masses.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
+            masses = flows.agg((1 + F.sum(F.col("mass") * F.col("share"))).alias("mass"))
+        masses = materialize(masses)
+        before, total = total, masses.agg(F.sum("mass")).collect()[0][0] or 0.0
+        if (total - before) * decay / (1 - decay) <= tolerance * total:
+            return masses.select("node", F.try_divide("mass", F.lit(total)).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, scope: str) -> DataFrame:
@@ -52,76 +54,46 @@ def shortest_paths(edges: DataFrame, scope: str) -> DataFrame:
 
     Edges have a positive integer ``cost``. A result row has ``origin``, ``destination``, the total ``cost``
     and ``n_edges``, the fewest edges among the paths of that cost.
+
+    The origins are dealt out to at most the session's number of tasks, and each task gets its graph as one packed
+    row. A graph too large for that would have more pairs of nodes than any table can hold, and is refused.
     """
     edges = materialize(edges.select(scope, "source", "target", "cost"))
-    n_edges = _largest_graph(edges, scope)
-    if n_edges > TASK_EDGE_LIMIT:
-        return _shortest_paths_by_joins(edges, scope)
-    n_tasks = n_edges // _ORIGINS_PER_TASK + 1
-
-    def search(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        ways_out = defaultdict(list)
-        for source, target, cost in zip(graph.source.tolist(), graph.target.tolist(), graph.cost.tolist()):
-            ways_out[source].append((target, cost))
-        found = []
-        for origin in sorted(ways_out)[key[1] :: n_tasks]:
-            queue, settled = [(0, 0, origin)], set()
-            while queue:
-                total, length, node = heapq.heappop(queue)
-                if node not in settled:
-                    settled.add(node)
-                    found.append((key[0], origin, node, total, length))
-                    for target, cost in ways_out.get(node, ()):
-                        heapq.heappush(queue, (total + cost, length + 1, target))
-        return pd.DataFrame(found, columns=[scope, "origin", "destination", "cost", "n_edges"])
-
-    copies = edges.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    schema = f"{_declaration(edges, scope)}, origin bigint, destination bigint, cost bigint, n_edges int"
-    return copies.groupBy(scope, "task").applyInPandas(search, schema).where(F.col("n_edges") > 0)
-
-
-def _page_rank_by_joins(shares: DataFrame, tolerance: float) -> DataFrame:
-    nodes = shares.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    n_nodes = nodes.count()
-    state, spread = nodes.withColumn("inflow", F.lit(0.0)), 1 / n_nodes
-    while True:
-        flows = state.join(shares, F.col("node") == F.col("source")).select(
-            F.col("target").alias("node"), ((F.col("inflow") + spread) * F.col("share")).alias("flow")
-        )
-        state = materialize(
-            state.select("node", F.col("inflow").alias("before"), F.lit(0.0).alias("flow"))
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("flow").alias("inflow"), F.max("before").alias("before"))
-        )
-        passed_on, change = state.agg(F.sum("inflow"), F.sum(F.abs(F.col("inflow") - F.col("before")))).first()
-        spread = (1 - passed_on) / n_nodes
-        if change <= tolerance:
-            return state.select("node", (F.col("inflow") + spread).alias("score"))
-
-
-def _shortest_paths_by_joins(edges: DataFrame, scope: str) -> DataFrame:
-    ends = [scope, "origin", "destination"]
-    best = edges.select(
-        scope,
-        F.col("source").alias("origin"),
-        F.col("source").alias("destination"),
-        F.struct(F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("n_edges")).alias("path"),
-    ).distinct()
-    improved, length = best, 0
-    while not improved.isEmpty():
-        length += 1
-        longer = F.struct((F.col("path.cost") + F.col("cost")).alias("cost"), F.lit(length).alias("n_edges"))
-        extended = improved.withColumnRenamed("destination", "source").join(edges, [scope, "source"])
-        candidates = extended.select(scope, "origin", F.col("target").alias("destination"), longer.alias("path"))
-        best = materialize(best.unionByName(candidates).groupBy(*ends).agg(F.min("path").alias("path")))
-        improved = best.where(F.col("path.n_edges") == length)
-    return best.select(*ends, "path.*").where(F.col("n_edges") > 0)
-
-
-def _largest_graph(edges: DataFrame, scope: str) -> int:
-    return edges.groupBy(scope).count().agg(F.max("count")).collect()[0][0] or 0
-
-
-def _declaration(rows: DataFrame, column: str) -> str:
-    return f"{column} {rows.schema[column].dataType.simpleString()}"
+    most_edges = edges.groupBy(scope).count().agg(F.max("count")).collect()[0][0] or 0
+    if most_edges * _EDGE_BYTES > MAX_PACKED_BYTES:
+        raise ValueError(f"a graph of {most_edges} edges is too large to list the paths between all its nodes")
+    ends = StructType.fromDDL("origin bigint, destination bigint, cost bigint, n_edges int")
+    schema = StructType([edges.schema[scope], *ends])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for graph in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            ways_out = defaultdict(list)
+            for source, *way in zip(graph["source"], graph["target"], graph["cost"]):
+                ways_out[source].append(way)
+            for origin in sorted(ways_out)[graph["task"] :: graph["n_tasks"]]:
+                if found := [(graph[scope], origin, *path) for path in _paths_from(origin, ways_out)]:
+                    yield pa.record_batch(list(map(list, zip(*found))), to_arrow_schema(schema))
+
+    most_tasks = task_count(edges.sparkSession)
+    n_tasks = F.least(F.ceil(F.size(F.array_distinct("edges.source")) / _FEWEST_ORIGINS_PER_TASK), F.lit(most_tasks))
+    return (
+        edges.groupBy(scope)
+        .agg(F.collect_list(F.struct("source", "target", "cost")).alias("edges"))
+        .select(scope, "edges.source", "edges.target", "edges.cost", n_tasks.alias("n_tasks"))
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1)))
+        .repartition(most_tasks, scope, "task")
+        .mapInArrow(search, schema)
+    )
+
+
+def _paths_from(origin: int, ways_out: dict[int, list]) -> Iterator[tuple[int, int, int]]:
+    """Dijkstra's search: every other node that can be reached, with its path's cost and number of edges."""
+    queue, settled = [(0, 0, origin)], set()
+    while queue:
+        total, length, node = heapq.heappop(queue)
+        if node not in settled:
+            settled.add(node)
+            if length:
+                yield node, total, length
+            for target, cost in ways_out.get(node, ()):
+                heapq.heappush(queue, (total + cost, length + 1, target))

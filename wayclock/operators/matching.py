@@ -22,7 +22,7 @@ from wayclock.session import task_count
 
 # Busy device-days are joined in stretches of this length, so that no join key holds a whole day.
 _STRETCH_US = 15 * MINUTE_US
-_LANES = 4
+LANE_ROWS = 1000
 
 _DEPARTURE = [*DEVICE_DAY, *EDGE, "up_time_us", "up_dwell_us"]
 
@@ -232,19 +232,24 @@ def _track_candidates(light: DataFrame, edges: DataFrame) -> DataFrame:
 def _pairs_by_stretch(heavy: DataFrame, edges: DataFrame, limits: TravelLimits) -> DataFrame:
     """Join each departure to the stretches of the day between itself and its deadline.
 
-    Departures are also dealt into lanes that each get the arrivals, so that even a burst is shared by several tasks.
+    A stretch's departures are dealt into as many lanes as their count calls for, and each lane gets the arrivals,
+    so that a burst of any size is shared out among tasks.
     """
-    keys = [*DEVICE_DAY, "to_node", "stretch", "lane"]
+    stretch_keys = [*DEVICE_DAY, "to_node", "stretch"]
+    keys = [*stretch_keys, "lane"]
     reach = F.sequence(_stretch_of(F.col("opening_us")), _stretch_of(F.col("deadline_us")))
+    by_stretch = departures(heavy, edges, limits).withColumn("stretch", F.explode(reach))
+    lanes = as_lookup(by_stretch.groupBy(*stretch_keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("n_lanes")))
     leaving = (
-        departures(heavy, edges, limits)
-        .withColumns({"stretch": F.explode(reach), "lane": F.pmod(F.hash(*_DEPARTURE), F.lit(_LANES))})
+        by_stretch.join(lanes, stretch_keys)
+        .withColumn("lane", F.pmod(F.hash(*_DEPARTURE), F.col("n_lanes")))
         .repartition(task_count(heavy.sparkSession), *keys)
     )
     arriving = (
         arrivals(heavy)
         .withColumn("stretch", _stretch_of(F.col("down_time_us")))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        .join(lanes, stretch_keys)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     )
     candidates = leaving.join(arriving.hint("merge"), keys)
     n_pairs = F.col("up_copies") * F.col("down_copies")

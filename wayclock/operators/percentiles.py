@@ -2,6 +2,10 @@
 
 Percentile *p* is the smallest observed value with at least *p* % of the pairs at or below it, so the
 median of an even count is the lower of the middle two.
+
+Pairs are first counted in buckets of about a second, which tasks add up before the shuffle. That shows which bucket
+holds each wanted rank, and only the pairs of those buckets are then counted by their exact value. Both lists are
+bounded by the range of the values, whatever the traffic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,39 +13,52 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.operators.skew import Groups, split_heavy
-from wayclock.sources.storage import materialize
+from wayclock.operators.skew import Groups, as_lookup
+from wayclock.sources.storage import working_table
 
 MEDIAN = 50
 REPORTED_PERCENTS = (MEDIAN, 85, 95)
 
+_BUCKET_BITS = 20
+
 
-def travel_time_counts(times: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_pairs`` and ``total_us`` per key and ``travel_us``, materialized so that matching is done only once."""
-    sums = (F.sum(name).alias(name) for name in ("n_pairs", "total_us"))
-    return materialize(times.groupBy(*keys, "travel_us").agg(*sums))
+def stored_times(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys, ``travel_us``, ``n_pairs`` and ``total_us``, stored without a shuffle so that matching is done once."""
+    return working_table(times.select(*keys, "travel_us", "n_pairs", "total_us"), "travel-times")
 
 
-def percentiles(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, int], *extra: Column) -> DataFrame:
-    """One row per key, with each named percentile of ``travel_us`` and any ``extra`` aggregates."""
-    ranked = _ranked(split_heavy(counts, keys), keys, "travel_us").together()
-    found = (F.min(_at_or_above("travel_us", percent)).alias(name) for name, percent in wanted.items())
-    return ranked.groupBy(*keys).agg(*found, *extra)
+def percentiles(
+    pairs: DataFrame, keys: Sequence[str], wanted: Mapping[str, int], value: str = "travel_us"
+) -> DataFrame:
+    """One row per key, with each named percentile of ``value``. A row stands for ``n_pairs``, and is read twice."""
+    bucketed, bucket_keys = pairs.withColumn("bucket", F.shiftright(value, _BUCKET_BITS)), [*keys, "bucket"]
+    coarse = _ranked(bucketed.groupBy(*bucket_keys).agg(F.sum("n_pairs").alias("n_pairs")), keys, "bucket")
+    before = F.col("pairs_so_far") - F.col("n_pairs")
+    holds_rank = F.exists(F.lit(list(wanted.values())), lambda percent: _reaches(percent) & ~_reaches(percent, before))
+    chosen = coarse.where(holds_rank).select(*bucket_keys, before.alias("pairs_before"), "pairs_total")
+
+    within_bucket = F.sum(F.sum("n_pairs")).over(Window.partitionBy(*bucket_keys).orderBy(value))
+    return (
+        bucketed.join(as_lookup(chosen), bucket_keys)
+        .groupBy(*chosen.columns, value)
+        .agg((F.col("pairs_before") + within_bucket).alias("pairs_so_far"))
+        .groupBy(*keys)
+        .agg(*(F.min(F.when(_reaches(percent), F.col(value))).alias(name) for name, percent in wanted.items()))
+    )
 
 
 def with_percentile(groups: Groups, keys: Sequence[str], value: str, percent: int, name: str) -> Groups:
-    """Add a percentile of each group's ``value`` to all of its rows."""
-    found = F.min(_at_or_above(value, percent))
-    labelled = _ranked(groups, keys, value).apply(
-        lambda light: light.withColumn(name, found.over(Window.partitionBy(*keys))),
-        lambda heavy: groups.heavy.join(heavy.groupBy(*keys).agg(found.alias(name)), list(keys)),
+    """Add a percentile of each group's ``value`` to all of its rows. A light group is simply sorted in its task."""
+    found = F.min(F.when(_reaches(percent), F.col(value))).over(Window.partitionBy(*keys))
+    return groups.apply(
+        lambda light: _ranked(light, keys, value).select(*light.columns, found.alias(name)),
+        lambda heavy: heavy.join(as_lookup(percentiles(heavy, keys, {name: percent}, value)), list(keys)),
     )
-    return labelled.apply(lambda rows: rows.drop("pairs_so_far", "pairs_total"))
 
 
-def _ranked(groups: Groups, keys: Sequence[str], value: str) -> Groups:
-    return groups.with_running_totals(keys, [value], {"pairs": F.col("n_pairs")})
+def _ranked(light: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return Groups(light, None).with_running_totals(keys, [value], {"pairs": F.col("n_pairs")}).together()
 
 
-def _at_or_above(value: str, percent: int) -> Column:
-    return F.when(F.col("pairs_so_far") * 100 >= F.col("pairs_total") * percent, F.col(value))
+def _reaches(percent: Column | int, count: Column | None = None) -> Column:
+    return (F.col("pairs_so_far") if count is None else count) * 100 >= F.col("pairs_total") * percent

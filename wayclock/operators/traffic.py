@@ -38,7 +38,7 @@ class Traffic:
     @cached_property
     def census(self) -> detections.Census:
         """Which sensors worked on which days, and which device-days are busy."""
-        return detections.take_census(self.dated, self.max_dwell_s)
+        return detections.take_census(self.dated, self.network.sensors, self.max_dwell_s)
 
     @cached_property
     def devices(self) -> Groups:
