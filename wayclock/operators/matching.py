@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wayclock.functions.clock import DAY_US, HOUR_US, MINUTE_US, mean_hours, slot_of
 from wayclock.functions.numbers import quotient, wide
 from wayclock.operators.keys import DEVICE_DAY, EDGE, EDGE_DAY
-from wayclock.operators.skew import Groups, previous_by_block, running_totals_by_block
+from wayclock.operators.skew import Groups, as_lookup, previous_by_block, running_totals_by_block
 from wayclock.session import task_count
 
 # Busy device-days are joined in stretches of this length, so that no join key holds a whole day.
