@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.llm import ragged, word_shuffle
@@ -42,6 +42,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = word_shuffle.BLOCK_
     row, even if its id is null or repeated. Other columns are ignored.
     """
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    id_type = np.min_scalar_type(max(ranks.values()))
 
     def encode_each_word_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = {}, shared_ranks.value
@@ -49,47 +50,36 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = word_shuffle.BLOCK_
             # The rows are sorted by word, so a word can only have been met before in the previous batch.
             words = batch["word"].cast(pa.binary()).dictionary_encode()
             known = {word: known.get(word) or merge_bytes(word, ranks) for word in as_list(words.dictionary)}
-            ids = pa.array(known.values(), pa.list_(pa.int32())).take(words.indices)
-            yield batch.drop_columns("word").append_column("ids", ids)
+            yield batch.append_column("answer", ragged.pack_numbers(known.values(), id_type).take(words.indices))
 
-    def by_position(block: word_shuffle.Block, words: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = ragged.flatten(words["ids"].take(block.slots))
-        return block.rows.append_column("ids", pa.ListArray.from_arrays(offsets[block.offsets], ids))
+    def by_position(block: word_shuffle.Block, ids_of_words: pa.Array) -> Iterator[pa.RecordBatch]:
+        for part in block.parts():
+            ids, offsets = ragged.unpack_numbers(ids_of_words.take(part.slots), id_type)
+            yield part.rows.append_column("ids", pa.ListArray.from_arrays(offsets[part.offsets], ids.astype(np.int32)))
 
     blocks = word_shuffle.word_blocks(ids_and_texts(docs), pre_tokens, block_bytes)
-    encoded_words = (
-        word_shuffle.explode_words(blocks)
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_each_word_once, "block bigint, slot int, ids array<int>")
-    )
+    by_word = word_shuffle.explode_words(blocks).repartition("word").sortWithinPartitions("word")
+    encoded_words = word_shuffle.answer_words(by_word, encode_each_word_once)
     return word_shuffle.reassemble(blocks, encoded_words, by_position, "doc_id bigint, ids array<int>")
 
 
-def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
-    """The ``bytes`` of every token ``id``."""
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    return spark.createDataFrame(tokens)
-
-
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Replace every row's ``ids`` with ``decoded``, the bytes that they stand for. Other columns stay.
 
-    Null and empty lists give no bytes. A list with a null or unknown id gives null. The token table has the
-    size of the vocabulary and is broadcast, so a row's tokens stay in one task and in order.
+    Null and empty lists give no bytes. A list with a null or unknown id gives null. The token-byte table has the
+    size of the vocabulary, so it is broadcast and each task joins its own ids to it, without a row per token.
     """
-    rest = encoded.drop("ids", "decoded")
-    rows = encoded.select(F.struct(F.lit(True), *(encoded[f"`{name}`"] for name in rest.columns)).alias("row"), "ids")
-    tokens = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("opens"),
-            F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-        )
-    )
-    schema = rest.withColumn("decoded", F.lit(None).cast("binary")).schema
-    return tokens.mapInArrow(lambda batches: _glue(batches, schema.names), schema)
+    tokens = {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())}
+    token_table = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(tokens))
+
+    @F.arrow_udf("binary")
+    def join_token_bytes(lists: pa.Array) -> pa.Array:
+        ids, offsets = ragged.flatten(lists)
+        joined = token_table.value["bytes"].take(pc.index_in(ids, value_set=token_table.value["id"]))
+        n_unknown = ragged.row_sums(joined.is_null().to_numpy(zero_copy_only=False), offsets)
+        return pc.if_else(n_unknown > 0, None, ragged.concatenate_rows(joined.fill_null(b""), offsets))
+
+    return encoded.withColumn("decoded", join_token_bytes("ids")).drop("ids")
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -134,24 +124,3 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
         if end < size and (rank := rank_of(word[start : ends[end]])) is not None:
             heapq.heappush(pairs, (rank, start, ends[end]))
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
-
-
-def _glue(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the bytes from each token that ``opens`` a row up to the next one."""
-    held = []
-    for batch in batches:
-        opening = pc.index(batch["opens"].is_valid(), True).as_py()
-        if held and opening >= 0:
-            yield _whole_rows(pa.concat_batches([*held, batch[:opening]]), names)
-            held = [batch[opening:]]
-        else:
-            held.append(batch)
-    if held:
-        yield _whole_rows(pa.concat_batches(held), names)
-
-
-def _whole_rows(tokens: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
-    offsets = np.array([*pc.indices_nonzero(tokens["opens"].is_valid()).to_pylist(), len(tokens)])
-    n_unknown = ragged.row_sums(tokens["bytes"].is_null().to_numpy(zero_copy_only=False), offsets)
-    decoded = pc.if_else(n_unknown > 0, None, ragged.concatenate_rows(tokens["bytes"].fill_null(b""), offsets))
-    return pa.record_batch([*tokens["opens"].flatten().flatten()[1:], decoded], names)

@@ -24,7 +24,7 @@ from wayclock.llm.texts import as_list, ids_and_texts, split_words
 from wayclock.llm.workers import PerWorker
 from wayclock.sources.storage import working_table
 
-_ID_TYPE = np.dtype("<u2")
+_ID_TYPE, _COUNT_TYPE = np.dtype("<u2"), np.dtype(np.int64)
 _DOCUMENT_SCHEMA = (
     "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, log_counts double, vocabulary_share double, "
     "ids binary"
@@ -132,31 +132,31 @@ def _count_and_encode(texts: DataFrame, definition: bytes) -> DataFrame:
     processor = PerWorker(texts.sparkSession, lambda: SentencePieceProcessor(model_proto=definition))
     n_ends = texts.where("trains").count()
 
-    def add_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_and_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["word"].dictionary_encode()
-            ids = pa.array(processor.get().encode(as_list(words.dictionary), num_threads=1), pa.list_(pa.int32()))
-            yield batch.drop_columns("word").append_column("ids", ids.take(words.indices))
-
-    def by_document(block: word_shuffle.Block, words: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.insert(words["n"].to_numpy()[block.slots], block.offsets[1:], n_ends)
-        offsets = block.offsets + np.arange(len(block.offsets))
-        ids, id_offsets = ragged.flatten(words["ids"].take(block.slots))
-        ends = id_offsets[block.offsets]
-        ended = np.insert(ids.to_numpy().astype(_ID_TYPE), ends[1:], processor.get().eos_id())
-        sums = {
-            "n_tokens": np.diff(offsets),
-            "n_known": ragged.row_sums(counts > 0, offsets),
-            "log_counts": ragged.row_sums(np.log10(counts + 0.5), offsets),
-            "vocabulary_share": ragged.row_sums(1 / np.maximum(counts, 1), offsets),
-            "ids": ragged.from_bytes(ended, (ends + np.arange(len(ends))) * _ID_TYPE.itemsize),
-        }
-        return pa.record_batch({"doc_id": block.rows["doc_id"], "trains": block.rows["trains"]} | sums)
+            ids = ragged.pack_numbers(processor.get().encode(as_list(words.dictionary), num_threads=1), _ID_TYPE)
+            counts = ragged.from_bytes(batch["n"].to_numpy(), np.arange(len(batch) + 1) * _COUNT_TYPE.itemsize)
+            yield batch.append_column("answer", pc.binary_join_element_wise(counts, ids.take(words.indices), b""))
+
+    def by_document(block: word_shuffle.Block, answers: pa.Array) -> Iterator[pa.RecordBatch]:
+        word_counts, _ = ragged.unpack_numbers(pc.binary_slice(answers, 0, _COUNT_TYPE.itemsize), _COUNT_TYPE)
+        word_ids = pc.binary_replace_slice(answers, 0, _COUNT_TYPE.itemsize, b"")
+        # The end of a document is one more word, in the last slot.
+        counts = np.append(word_counts, n_ends)
+        word_ids = pa.concat_arrays([word_ids, ragged.pack_numbers([[processor.get().eos_id()]], _ID_TYPE)])
+        terms = {"n_known": counts > 0, "log_counts": np.log10(counts + 0.5), "vocabulary_share": 1 / counts.clip(1)}
+        for part in block.parts():
+            slots = np.insert(part.slots, part.offsets[1:], len(answers))
+            offsets = part.offsets + np.arange(len(part.offsets))
+            labels = {"doc_id": part.rows["doc_id"], "trains": part.rows["trains"], "n_tokens": np.diff(offsets)}
+            sums = {name: ragged.row_sums(values[slots], offsets) for name, values in terms.items()}
+            yield pa.record_batch(labels | sums | {"ids": ragged.concatenate_rows(word_ids.take(slots), offsets)})
 
     blocks = word_shuffle.word_blocks(texts, _lower_case_words)
     # A word has one row per block, however frequent it is.
     counted = word_shuffle.explode_words(blocks, "trains").withColumn("n", F.sum("n").over(Window.partitionBy("word")))
-    answers = counted.mapInArrow(add_subwords, "block bigint, slot int, n bigint, ids array<int>")
+    answers = word_shuffle.answer_words(counted, count_and_subwords)
     return word_shuffle.reassemble(blocks, answers, by_document, _DOCUMENT_SCHEMA)
 
 
@@ -185,8 +185,7 @@ def _train_round(encoded: DataFrame, model: AttentionModel, rate: float, windows
 
 
 def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = ragged.bytes_of(batch["ids"])
-    return data.view(_ID_TYPE), offsets // _ID_TYPE.itemsize
+    return ragged.unpack_numbers(batch["ids"], _ID_TYPE)
 
 
 def _as_entries(vector: np.ndarray) -> pa.RecordBatch:

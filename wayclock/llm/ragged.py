@@ -1,5 +1,7 @@
 """Rows of unequal length, held as one flat array and the offsets at which the rows begin."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,7 +34,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The values and offsets of an Arrow list array without nulls."""
+    """The values and offsets of an Arrow list array. A null list has no values."""
     offsets = lists.offsets.to_numpy()
     return lists.flatten(), offsets - offsets[0]
 
@@ -53,6 +55,18 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, data_type: pa.DataType | N
     return pa.Array.from_buffers(data_type or pa.binary(), len(offsets) - 1, buffers)
 
 
+def pack_numbers(rows: Iterable[list[int]], number_type: np.dtype) -> pa.Array:
+    """Lists of numbers as binary values."""
+    numbers, offsets = flatten(pa.array(rows, pa.list_(pa.int64())))
+    return from_bytes(numbers.to_numpy().astype(number_type), offsets * number_type.itemsize)
+
+
+def unpack_numbers(values: pa.Array, number_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in binary values, and the offsets of each value's numbers."""
+    data, offsets = bytes_of(values)
+    return data.view(number_type), offsets // number_type.itemsize
+
+
 def concatenate_rows(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     """Each row's binary values, one after the other."""
     data, byte_offsets = bytes_of(values)

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from wayclock.llm import ragged
 from wayclock.llm.texts import in_blocks
@@ -52,16 +53,8 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId()
         for batch in in_blocks(batches, block_bytes):
-            words, offsets = split(batch["text"])
-            # Frequent words get the low slots, whose high bytes compress to almost nothing.
-            indices = words.indices.to_numpy()
-            order = np.argsort(-np.bincount(indices, minlength=len(words.dictionary)), kind="stable")
-            planes = np.argsort(order).astype("<i4")[indices].view(np.uint8).reshape(-1, 4).T
-            content = {
-                "rows": _pack(batch.drop_columns("text").append_column("n_words", pa.array(np.diff(offsets)))),
-                "words": _pack(pa.record_batch({"word": words.dictionary.take(order).cast(pa.string())})),
-                "slots": _pack(pa.record_batch({f"byte{n}": plane for n, plane in enumerate(planes)})),
-            }
+            content = _close(batch.drop_columns("text"), *split(batch["text"]))
+            pa.default_memory_pool().release_unused()
             name = xxhash.xxh3_64_intdigest(content["words"], seed=name) >> 1
             yield pa.record_batch({"block": [name]} | {column: [value] for column, value in content.items()})
 
@@ -91,36 +84,43 @@ def explode_words(blocks: DataFrame, counted: str | None = None) -> DataFrame:
 
 
 def reassemble(
-    blocks: DataFrame,
-    answers: DataFrame,
-    assemble: Callable[[Block, pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    blocks: DataFrame, answers: DataFrame, assemble: Callable[[Block, pa.Array], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Join an answer per ``block`` and ``slot`` back to the blocks, and let ``assemble`` make their rows.
+    """Join the parcels of ``answer_words`` back to their blocks, and let ``assemble`` make each block's rows.
 
-    It is given some documents of a block and the block's answers in the order of their slots.
+    It is given the block, and the answers for its words in the order of their slots.
     """
 
     def join(own: pa.Table, parcels: pa.Table) -> pa.Table:
-        received = [_unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
-        found = pa.concat_batches(received) if received else pa.RecordBatch.from_pylist([], answer_schema)
-        if len(own) != 1 or len(found) != len(_unpack(own["words"][0].as_py())):
+        slots, sizes = (pc.list_flatten(parcels[name]).to_numpy() for name in ("slots", "sizes"))
+        if len(own) != 1 or len(slots) != pq.read_metadata(pa.BufferReader(own["words"][0].as_buffer())).num_rows:
             raise RuntimeError("a block changed while its words were being worked on")
-        by_slot = found.take(np.argsort(found["slot"].to_numpy()))
-        return pa.Table.from_batches([assemble(part, by_slot) for part in _open(own.to_pylist()[0]).parts()])
+        found = ragged.from_bytes(ragged.bytes_of(parcels["answers"].combine_chunks())[0], ragged.offsets_of(sizes))
+        return pa.Table.from_batches(assemble(_open(own.to_pylist()[0]), found.take(np.argsort(slots))))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
+
+
+def answer_words(words: DataFrame, answer: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Let a function add a binary ``answer`` to exploded words, and wrap the answers up for their way back.
 
-    answer_schema = to_arrow_schema(answers.drop("block").schema)
-    parcels = answers.mapInArrow(_into_parcels, "block bigint, parcel binary")
-    return blocks.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(join, schema)
+    Those that a task has at hand for the same block go into one parcel, which halves their shuffle.
+    """
 
+    def into_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answered in _in_larger_batches(batch.select(["block", "slot", "answer"]) for batch in answer(batches)):
+            answered = answered.take(np.argsort(answered["block"].to_numpy(), kind="stable"))
+            names, counts = np.unique(answered["block"].to_numpy(), return_counts=True)
+            offsets = ragged.offsets_of(counts)
+            parcels = {
+                "block": names,
+                "slots": pa.ListArray.from_arrays(offsets, answered["slot"]),
+                "sizes": pa.ListArray.from_arrays(offsets, pc.binary_length(answered["answer"])),
+                "answers": ragged.concatenate_rows(answered["answer"], offsets),
+            }
+            yield pa.record_batch(parcels)
 
-def _into_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the answers that a task has for the same block together, which halves their shuffle."""
-    for answers in _in_larger_batches(batches):
-        answers = answers.take(np.lexsort([answers["slot"].to_numpy(), answers["block"].to_numpy()]))
-        names, starts, sizes = np.unique(answers["block"].to_numpy(), return_index=True, return_counts=True)
-        contents = answers.drop_columns("block")
-        yield pa.record_batch({"block": names, "parcel": [_pack(contents.slice(*run)) for run in zip(starts, sizes)]})
+    return words.mapInArrow(into_parcels, "block bigint, slots array<int>, sizes array<int>, answers binary")
 
 
 def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,18 +135,28 @@ def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.concat_batches(held)
 
 
+def _close(rows: pa.RecordBatch, words: pa.DictionaryArray, offsets: np.ndarray) -> dict[str, bytes]:
+    """Frequent words get the low slots, whose high bytes compress away, and equally rare words share prefixes."""
+    indices, distinct = words.indices.to_numpy(), words.dictionary.cast(pa.string())
+    counted = pa.table({"n": np.bincount(indices, minlength=len(distinct)), "word": distinct})
+    order = pc.sort_indices(counted, [("n", "descending"), ("word", "ascending")]).to_numpy()
+    return {
+        "rows": _pack(pa.table(rows).append_column("n_words", pa.array(np.diff(offsets))), "PLAIN"),
+        "words": _pack(pa.table({"word": distinct.take(order)}), "DELTA_BYTE_ARRAY"),
+        "slots": _pack(pa.table({"slot": np.argsort(order).astype(np.int32)[indices]}), "BYTE_STREAM_SPLIT"),
+    }
+
+
 def _open(row: dict) -> Block:
-    rows = _unpack(row["rows"])
-    slots = np.column_stack([plane.to_numpy() for plane in _unpack(row["slots"]).columns]).view("<i4").ravel()
+    rows, slots = _unpack(row["rows"]).combine_chunks().to_batches()[0], _unpack(row["slots"])["slot"].to_numpy()
     return Block(rows.drop_columns("n_words"), slots, ragged.offsets_of(rows["n_words"].to_numpy()))
 
 
-def _pack(batch: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
+def _pack(table: pa.Table, encoding: str) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", use_dictionary=False, column_encoding=encoding)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def _unpack(packed: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
