@@ -1,7 +1,7 @@
 """Codewords, decoding and held-out accuracy. The small languages are made up for the tests."""
 
-import string
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, table_rows
 from wayclock.llm import language_id, queries
 
 SCHEMA = "doc_id bigint, text string, lang string"
-SYLLABLES = {f"l{n}": " ".join(a + b for a in string.ascii_lowercase[3 * n : 3 * n + 4] for b in "aeo") for n in range(7)}
+SYLLABLES = {f"l{n}": " ".join(a + b for a in ascii_lowercase[3 * n : 3 * n + 4] for b in "aeo") for n in range(7)}
 SYLLABLES["han"] = "漢 字 文 書 言"
 
 

@@ -42,13 +42,14 @@ def test_chi_square_quantiles_match_the_tables():
 
 
 def test_recall_on_the_corpus(spark, medium_dataset):
-    vectors = np.array([vector for _, vector in sorted(table_rows(medium_dataset, "embeddings", "vec_id", "embedding"))])
+    rows = table_rows(medium_dataset, "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in sorted(rows)])
     assert recall(tuples(queries.embedding_neighbours(spark, medium_dataset)), vectors, 50) >= 0.95
 
 
 def test_recall_over_many_cells_when_a_third_of_the_rows_are_equal(spark):
     random = np.random.default_rng(0)
-    vectors = (random.normal(size=(30, 24))[random.integers(0, 30, 3000)] + random.normal(0, 0.5, (3000, 24)))
+    vectors = random.normal(size=(30, 24))[random.integers(0, 30, 3000)] + random.normal(0, 0.5, (3000, 24))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     table, search = documents(spark, list(enumerate(vectors.tolist())), SCHEMA), Search(sample_rows=400, task_rows=100)

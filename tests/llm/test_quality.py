@@ -63,12 +63,14 @@ def test_the_first_matching_rule_gives_the_reason(spark):
 def test_rules_learned_on_half_the_labels_hold_on_the_other_half(spark, medium_dataset):
     docs, labels = (queries.read_table(spark, medium_dataset, name) for name in ("documents", "labels"))
     judged = quality.judge(docs, quality.fit_rules(docs, labels.where("doc_id % 2 = 0")))
-    verdicts = Counter(tuples(judged.join(labels, "doc_id").where("doc_id % 2 = 1 and not base_failed"), "quality", "kept"))
+    unseen = judged.join(labels, "doc_id").where("doc_id % 2 = 1 and not base_failed")
+    verdicts = Counter(tuples(unseen, "quality", "kept"))
     assert verdicts[1, False] == 0 and verdicts[0, False] > 5 * verdicts[0, True]
 
 
 def test_the_corpus_is_judged_in_one_scan_without_python(spark, small_dataset):
-    judged, rows = queries.quality_verdicts(spark, small_dataset), table_rows(small_dataset, "documents", "doc_id", "text")
+    rows = table_rows(small_dataset, "documents", "doc_id", "text")
+    judged = queries.quality_verdicts(spark, small_dataset)
     assert tuples(judged, *COLUMNS) == [expected_counts(*row) for row in rows]
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow", "Pandas"))

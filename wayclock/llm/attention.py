@@ -2,8 +2,8 @@
 
 The network embeds subword ids, applies one head of masked self-attention with a learned bias for each
 distance, and adds the result to the embedding. Its output is factored by class (Brown et al., 1992): a softmax
-picks the next token's frequency class, within which tokens keep their shares of the training corpus. That
-makes a token cheap enough for every token of a corpus to be both trained on and scored.
+picks the next token's class, within which tokens keep their shares of the training corpus. A class holds tokens
+that follow similar tokens. That makes a token cheap enough for all of a corpus to be both trained on and scored.
 """
 
 import itertools
@@ -20,6 +20,9 @@ Weights = dict[str, np.ndarray]
 # Logits are held within this distance of zero, so a softmax needs no pass to find their maximum.
 _LOGIT_LIMIT = 30.0
 
+# The token before a token is counted in one of this many buckets, which bounds the counts by the vocabulary.
+CONTEXT_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -41,6 +44,14 @@ class Windows:
     scored: np.ndarray
 
 
+def context_counts(ids: np.ndarray, n_ids: int) -> np.ndarray:
+    """A row per token, with how often it follows a token of each bucket."""
+    cells = ids.astype(np.int32) * CONTEXT_BUCKETS + np.roll(ids, 1) % CONTEXT_BUCKETS
+    counts = np.zeros((n_ids, CONTEXT_BUCKETS))
+    np.add.at(counts.ravel(), cells, 1.0)
+    return counts
+
+
 def context_windows(
     ids: np.ndarray,
     offsets: np.ndarray,
@@ -71,10 +82,11 @@ def context_windows(
 class AttentionModel:
     """The network for one vocabulary. Its trainable ``parameters`` are one flat vector."""
 
-    def __init__(self, token_counts: np.ndarray, architecture: Architecture, seed: int = 0):
-        self.architecture = architecture
+    def __init__(self, counts: np.ndarray, architecture: Architecture, seed: int = 0):
+        """An untrained model, which gives every token its share of the corpus whose ``context_counts`` these are."""
+        self.architecture, token_counts = architecture, counts.sum(axis=1)
         shares = (token_counts + 0.5) / (token_counts + 0.5).sum()
-        self.classes = _classes_of_equal_mass(shares, architecture.n_classes)
+        self.classes = _token_classes(counts, architecture.n_classes)
         class_shares = np.bincount(self.classes, shares)
         self.log_share_in_class = np.log(shares / class_shares[self.classes])
         # Tokens that the training texts lack share the embedding in row 0.
@@ -180,11 +192,20 @@ class Adam:
         self.parameters -= rate * self.mean / (np.sqrt(self.square) + 1e-3)
 
 
-def _classes_of_equal_mass(shares: np.ndarray, n_classes: int) -> np.ndarray:
-    order = np.argsort(-shares, kind="stable")
-    mass_before = np.empty(len(shares))
-    mass_before[order] = np.cumsum(shares[order]) - shares[order]
-    return np.unique(np.minimum(mass_before * n_classes, n_classes - 1).astype(int), return_inverse=True)[1]
+def _token_classes(counts: np.ndarray, n_classes: int) -> np.ndarray:
+    """From bands of frequency, move each token to the class whose contexts explain its own best, again and again.
+
+    The tokens that were never seen make one more class.
+    """
+    totals = counts.sum(axis=1)
+    seen = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals)]
+    own = ((np.cumsum(totals[seen]) - totals[seen]) * n_classes // max(totals.sum(), 1)).astype(int)
+    for _ in range(20):
+        pooled = np.eye(n_classes)[own].T @ counts[seen] + 0.5
+        own = (counts[seen] @ np.log(pooled / pooled.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+    classes = np.full(len(counts), n_classes)
+    classes[seen] = own
+    return np.unique(classes, return_inverse=True)[1]
 
 
 def _distances(n_targets: int, window: int) -> np.ndarray:

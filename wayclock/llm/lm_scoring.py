@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wayclock.llm import ragged, word_shuffle
-from wayclock.llm.attention import Adam, Architecture, AttentionModel, context_windows
+from wayclock.llm.attention import CONTEXT_BUCKETS, Adam, Architecture, AttentionModel, context_counts, context_windows
 from wayclock.llm.texts import as_list, ids_and_texts, split_words
 from wayclock.llm.workers import PerWorker
 from wayclock.sources.storage import working_table
@@ -92,11 +92,13 @@ def train(encoded: DataFrame, n_ids: int, architecture: Architecture, training:
     """Fit the attention model to all rows of ``ids``: 16-bit subword ids that close with the end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum((np.bincount(_ids_of(batch)[0], minlength=n_ids) for batch in batches), np.zeros(n_ids))
-        yield _as_entries(counts)
+        counts = np.zeros((n_ids, CONTEXT_BUCKETS))
+        for ids, _ in map(_ids_of, batches):
+            counts += context_counts(ids, n_ids)
+        yield _as_entries(counts.ravel())
 
-    token_counts = _add_up(encoded.select("ids").mapInArrow(count, "index bigint, value double"), n_ids)
-    model = AttentionModel(token_counts, architecture)
+    totals = _add_up(encoded.select("ids").mapInArrow(count, "index bigint, value double"), n_ids * CONTEXT_BUCKETS)
+    model = AttentionModel(totals.reshape(n_ids, CONTEXT_BUCKETS), architecture)
     bounds = list(itertools.pairwise([0.0, *(np.cumsum(training.shares) / sum(training.shares))[:-1].tolist(), 1.0]))
     for epoch in range(training.epochs):
         lot = F.pmod(F.xxhash64(F.lit(epoch), "doc_id", F.octet_length("ids")), F.lit(1 << 20)) / (1 << 20)
