@@ -1,7 +1,5 @@
 """From series lines or route profiles to model input: one row per series and day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
