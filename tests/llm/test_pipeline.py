@@ -34,7 +34,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_the_corpus_keeps_one_good_document_of_each_group(spark, small_dataset):
     good = quality_verdicts(spark, small_dataset).where("kept").select("doc_id")
-    expected = good.join(near_duplicate_groups(spark, small_dataset), "doc_id").groupBy("component_id").min("doc_id")
+    groups = good.join(near_duplicate_groups(spark, small_dataset), "doc_id").groupBy("component_id")
+    expected = groups.min("doc_id").drop("component_id")
     assert tuples(corpus_pipeline.run(spark, small_dataset).select("doc_id").distinct()) == tuples(expected)
 
 
