@@ -58,6 +58,12 @@ def test_recall_over_many_cells_when_a_third_of_the_rows_are_equal(spark):
     assert [row[2] for row in found if row[0] == 30] == [0, 3, 6, 9, 12]
 
 
+def test_a_search_that_stops_early_still_returns_five_neighbours(spark):
+    vectors = np.random.default_rng(1).normal(size=(2000, 32)).astype(np.float32).astype(float)
+    table, search = documents(spark, list(enumerate(vectors.tolist())), SCHEMA), Search(confidence=0.3, task_rows=500)
+    assert 0.3 <= recall(tuples(nearest_neighbours(table, F.col("vec_id") % 10 == 0, search)), vectors, 10) < 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 2.0]), (1, [0.0, -1.0]), (5, [4.0]), (7, [-1.0, 0.0])]

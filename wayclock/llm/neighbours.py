@@ -22,7 +22,7 @@ from wayclock.llm import ragged
 from wayclock.llm.kd_tree import KdTree
 from wayclock.llm.workers import PerWorker
 from wayclock.operators.skew import as_lookup
-from wayclock.sources.storage import working_table
+from wayclock.sources.storage import materialize, working_table
 
 _LEAF_POINTS = 64
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -75,14 +75,13 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, search: Search =
     def search_cell(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         return _search_cell(candidates, queries, index.get()[0], search.k, stretch)
 
-    def best_in(cells: DataFrame, visits: DataFrame) -> DataFrame:
-        found = _meet(cells, visits, search.task_rows).applyInArrow(search_cell, from_arrow_schema(_FOUND_SCHEMA))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    def found_by(visits: DataFrame) -> DataFrame:
+        return _meet(placed, visits, search.task_rows).applyInArrow(search_cell, from_arrow_schema(_FOUND_SCHEMA))
 
     placed = rows.mapInArrow(to_own_cell, "vec_id bigint, vector array<double>, is_query boolean, cell bigint")
     placed = working_table(placed, "cells")
-    at_home = best_in(placed, placed.where("is_query").withColumn("floor", F.lit(-math.inf)))
+    at_home = found_by(placed.where("is_query").withColumn("floor", F.lit(-math.inf)))
+    at_home = materialize(_best(at_home, search.k))
     floors = at_home.where(F.col("rank") == search.k).select(F.col("query_id").alias("vec_id"), "score")
     routes = (
         rows.where("is_query")
@@ -90,7 +89,10 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, search: Search =
         .select("vec_id", "vector", F.coalesce("score", F.lit(-math.inf)).alias("floor"))
         .mapInArrow(to_cells_in_reach, _VISIT_SCHEMA)
     )
-    return best_in(placed, working_table(routes, "routes").withColumn("cell", F.explode("cells")))
+    in_reach = found_by(working_table(routes, "routes").withColumn("cell", F.explode("cells")))
+    # What the first search found stays in the running: it may lie beyond the reach that it has itself set.
+    both = _best(in_reach, search.k).union(at_home).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _best(both, search.k)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -128,6 +130,11 @@ def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
     )
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _fit_top(rows: DataFrame, n_rows: int, projection: np.ndarray, search: Search) -> KdTree:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
