@@ -29,7 +29,7 @@ def delivery(spark, tmp_path) -> Path:
 def test_logs_become_one_wide_file_per_route_and_day(delivery, output):
     for _ in range(2):
         run("extract-files", logs=delivery, corridor_lists=delivery, start=SATURDAY, end=SATURDAY, output=output)
-    left, right = sorted(Path(output, "profile_files").glob("*/[!.]*"))
+    left, right = sorted(Path(output, "profile_files").glob("[!_]*/[!.]*"))
     assert left.relative_to(output) == Path("profile_files/Corridor_M_left/01_07_17.csv")
     assert left.read_text().splitlines() == [
         "slot,101_102,Total_travel_time,Date,Day",
