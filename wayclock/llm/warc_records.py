@@ -11,7 +11,8 @@ PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BLANK_LINE = b"\r\n\r\n"
-_HEAD = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]+\r\n)+)\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_HEAD = re.compile(_VERSION_LINE.pattern + rb"((?:[^\r\n]+\r\n)+)\r\n")
 _MAX_HEAD_BYTES = 1 << 24
 _READ_BYTES = 1 << 14
 _GZIP_WINDOW = 31
@@ -41,6 +42,8 @@ def read_record(file: BinaryIO, offset: int, with_block: bool = True) -> tuple[d
             raise NoRecord("the gzip member is not exactly one record")
         return fields, record[start : start + length], end
 
+    if not _VERSION_LINE.match(data):
+        raise NoRecord("there is no version line")
     while _BLANK_LINE not in data and len(data) < _MAX_HEAD_BYTES and (more := file.read(len(data))):
         data += more
     fields, start, length = _parse_head(data)
@@ -71,6 +74,8 @@ def _inflate(file: BinaryIO, data: bytes) -> tuple[bytes, int]:
     try:
         while data:
             parts.append(member.decompress(data))
+            if not PLAIN_MAGIC.startswith(parts[0][: len(PLAIN_MAGIC)]):
+                raise NoRecord("the gzip member holds something else")
             if member.eof:
                 return b"".join(parts), file.tell() - len(member.unused_data)
             data = file.read(_READ_BYTES)
