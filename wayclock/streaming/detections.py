@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayclock.functions.arrays import collect_sorted
-from wayclock.functions.clock import DAY_US, HOUR_US, SECOND_US, SLOT_US
+from wayclock.functions.clock import DAY_US, HOUR_US, SECOND_US
 from wayclock.functions.numbers import quotient
 from wayclock.operators.corrections import check_uploads, newest_versions
 from wayclock.operators.detections import RAW_SCHEMA, identified, in_period, valid_detections, with_file_date
@@ -17,7 +17,7 @@ from wayclock.sources.detection_logs import faulty_lines, sound_lines
 from wayclock.sources.quarantine import accepted, rejected
 from wayclock.sources.storage import materialize
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.journal import ChangeLog, Reach, file_batch, hour_zone, net_changes, read_earlier
+from wayclock.streaming.journal import ChangeLog, Reach, file_batch, hour_zone, net_changes, read_earlier, slot_zone
 from wayclock.streaming.live_table import LiveTable, absorb, for_each_batch, keep_current
 
 MAX_VISIT_GAP_US = 120 * SECOND_US
@@ -51,8 +51,7 @@ def sensor_counts(detections: DataFrame, period: Period, output: str) -> LiveTab
     schema = "node_id bigint, service_date date, slot int, n_detections bigint, n_devices bigint, max_dwell_us bigint"
 
     def summarise(batch: DataFrame) -> DataFrame:
-        valid = valid_detections(in_period(batch, period)).drop("source_file", "time_us")
-        return valid.withColumn("zone", hour_zone(F.col("slot").cast("bigint") * SLOT_US))
+        return valid_detections(in_period(batch, period)).drop("source_file", "time_us").withColumn("zone", slot_zone())
 
     def derive(rows: DataFrame) -> DataFrame:
         return rows.distinct().groupBy(*SENSOR_DAY, "slot").agg(

@@ -5,6 +5,8 @@ are kept. A batch reads only the hours within reach of its rows, matches only it
 to each slot's count and sum. Means and profiles are derived from those additions, which don't grow with the traffic.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.storage import materialize
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.journal import Reach, day_zone, file_batch, hour_zone, read_earlier
+from wayclock.streaming.journal import Reach, day_zone, file_batch, hour_zone, read_earlier, slot_zone
 from wayclock.streaming.live_table import LiveTable, absorb, for_each_batch
 
 _SIGHTING_SCHEMA = "mac_id string, service_date date, node_id bigint, time_us bigint, dwell_us bigint, zone int"
@@ -32,11 +34,18 @@ def link_slot_means(detections: DataFrame, network: RoadNetwork, period: Period,
     """Pairs and mean travel time per link and slot."""
     schema = "corridor string, direction string, link_no int, service_date date, slot int, n_pairs long, mean_h double"
     table = DatedTable(detections.sparkSession, f"{output}/live/link_slot_means", schema, even_dates=True)
-    return _from_additions(detections, network, period, table, lambda added: network.on_links(_slot_means(added)))
+
+    def derive(added: DataFrame) -> DataFrame:
+        return network.on_links(_slot_means(added))
+
+    return _from_additions(detections, network, period, table, derive, unit=["service_date", "slot"])
 
 
 def route_profiles(detections: DataFrame, network: RoadNetwork, period: Period, output: str) -> LiveTable:
-    """The route profiles of all rows so far. A route-day appears once its last silent sensor reports."""
+    """The route profiles of all rows so far. A route-day appears once its last silent sensor reports.
+
+    Gaps are filled with the day's mean, so one new pair can change every slot, and days are derived whole.
+    """
     schema = "corridor string, direction string, service_date date, slot int, total_h double, n_links_missing int"
 
     def derive(added: DataFrame) -> DataFrame:
@@ -49,7 +58,12 @@ def route_profiles(detections: DataFrame, network: RoadNetwork, period: Period,
 
 
 def _from_additions(
-    detections: DataFrame, network: RoadNetwork, period: Period, table: DatedTable, derive: Step
+    detections: DataFrame,
+    network: RoadNetwork,
+    period: Period,
+    table: DatedTable,
+    derive: Step,
+    unit: Sequence[str] = (),
 ) -> LiveTable:
     """Keep a table from each batch's additions: rows of slot totals, and rows that only name a sensor as heard."""
     sightings = DatedTable(table.spark, f"{table.path}_sightings", _SIGHTING_SCHEMA)
@@ -61,7 +75,7 @@ def _from_additions(
         file_batch(sightings, identified(new), batch_id)
         heard = new.select(*SENSOR_DAY).distinct()
         added = _added_totals(identified(new), earlier, network).unionByName(heard, allowMissingColumns=True)
-        absorb(table, added, batch_id, derive)
+        absorb(table, added.withColumn("zone", slot_zone()), batch_id, derive, unit)
 
     return for_each_batch(detections, table, handle)
 
