@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, lower_words, table_rows
-from wayclock.llm import lm_scoring, queries, ragged
+from wayclock.llm import attention, lm_scoring, queries, ragged
 from wayclock.llm.attention import Architecture, AttentionModel, Windows, context_windows
 from wayclock.llm.vocabularies import vocabulary_file
 
@@ -19,7 +19,7 @@ TINY = Architecture(width=4, window=6, overlap=2, n_classes=5)
 def random_model() -> AttentionModel:
     random = np.random.default_rng(0)
     model = AttentionModel(random.integers(0, 9, (12, 4)) ** 3 * (np.arange(12) < 10)[:, None], TINY)
-    model.parameters = random.normal(0, 0.6, len(model.parameters))
+    model.parameters = random.normal(0, 0.6, len(model.parameters)).astype(np.float32)
     return model
 
 
@@ -57,9 +57,17 @@ def test_the_model_is_causal_and_its_probabilities_add_up_to_one():
     assert totals[:4] == pytest.approx(1) and totals[4] != pytest.approx(1)
 
 
-def test_the_gradient_matches_finite_differences():
+def test_the_quick_exponential_is_close_and_bounded():
+    logits = np.linspace(-25, 25, 10_001, dtype=np.float32)
+    assert attention._exp(logits - 1, np.float32(1)) == pytest.approx(np.exp(logits), rel=0.04, abs=0)
+    assert attention._exp(np.float32([-1e30, 1e30]), np.float32(0)).tolist() == [2.0**-40, 2.0**40]
+
+
+def test_the_gradient_matches_finite_differences(monkeypatch):
+    # Finite differences need a smooth function, and the quick exponential is piecewise linear.
+    monkeypatch.setattr(attention, "_exp", lambda logits, bias: np.exp(logits + bias))
     model, ids = random_model(), np.random.default_rng(1).integers(0, 12, 23)
-    windows, center = next(context_windows(ids, np.array([0, 9, 23]), 6, 0, 100)), model.parameters
+    windows, center = next(context_windows(ids, np.array([0, 9, 23]), 6, 0, 100)), model.parameters.astype(float)
 
     def loss(parameters: np.ndarray) -> float:
         model.parameters = parameters

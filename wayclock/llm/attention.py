@@ -17,8 +17,8 @@ from wayclock.llm import ragged
 
 Weights = dict[str, np.ndarray]
 
-# Logits are held within this distance of zero, so a softmax needs no pass to find their maximum.
-_LOGIT_LIMIT = 30.0
+# Odds are held between 2**-40 and 2**40, so a softmax needs no pass to find its largest logit.
+_EXPONENT_BITS = np.float32((127 - 40) << 23), np.float32((127 + 40) << 23)
 
 # The token before a token is counted in one of this many buckets, which bounds the counts by the vocabulary.
 CONTEXT_BUCKETS = 64
@@ -26,7 +26,7 @@ CONTEXT_BUCKETS = 64
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the network. Each window after a document's first repeats ``overlap`` tokens as context."""
+    """The sizes of the network; ``width`` is even. A document's later windows repeat ``overlap`` tokens as context."""
 
     width: int = 12
     window: int = 16
@@ -75,7 +75,7 @@ def context_windows(
         for first in range(0, len(alike), batch_size):
             chosen = alike[first : first + batch_size]
             doc, start = docs[chosen], numbers[chosen] * stride
-            tokens = stretches[offsets[doc] + start].astype(np.intp)
+            tokens = stretches[offsets[doc] + start]
             yield Windows(doc, tokens[:, :-1], tokens[:, n_repeated + 1 :], steps < (lengths[doc] - start)[:, None])
 
 
@@ -122,7 +122,8 @@ class AttentionModel:
         d_logits.ravel()[self._class_cells(windows.targets.ravel())] -= scored
         slopes["output"][:] = d_logits @ state
         slopes["output_bias"][:] = _row_totals(d_logits)[:, None]
-        d_state = d_logits.T @ weights["output"]
+        # From here on, results go into arrays that are no longer needed, and so stay in the processor's cache.
+        d_state = np.matmul(d_logits.T, weights["output"], out=state)
         slopes["value"][:] = mixed.T @ d_state
 
         d_mixed = d_state @ weights["value"].T
@@ -131,14 +132,18 @@ class AttentionModel:
         d_scores *= attention
         distances = np.abs(_distances(*attention.shape[1:]))
         slopes["distance"][:] = np.bincount(distances, d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ inputs).reshape(-1, width)
+        spare = mixed.reshape(inputs.shape)
+        d_queries = np.matmul(d_scores, inputs, out=spare).reshape(-1, width)
         slopes["query_key"][:] = inputs.reshape(-1, width).T @ d_queries
 
-        d_state += d_queries @ weights["query_key"].T
-        d_state += (attention.mT @ d_mixed.reshape(inputs.shape) + d_scores.mT @ queries).reshape(-1, width)
+        d_state += np.matmul(d_queries, weights["query_key"].T, out=inputs.reshape(-1, width))
+        d_state += np.matmul(attention.mT, d_mixed.reshape(inputs.shape), out=spare).reshape(-1, width)
+        d_state += np.matmul(d_scores.mT, queries, out=spare).reshape(-1, width)
         rows = self.rows.take(windows.inputs).ravel()
-        for column in range(width):
-            np.add.at(slopes["embedding"][:, column], rows, d_state[:, column])
+        # Read as complex numbers, two columns are scattered in one pass.
+        pairs = np.result_type(d_state, np.complex64)
+        for slope, d_pair in zip(slopes["embedding"].view(pairs).T, d_state.view(pairs).T):
+            np.add.at(slope, rows, d_pair)
         return gradient
 
     def _forward(self, weights: Weights, windows: Windows) -> "_Pass":
@@ -148,15 +153,16 @@ class AttentionModel:
         # With a single head, the projections of queries and keys only ever act as their product.
         queries = (asking @ weights["query_key"]).reshape(n_windows, n_targets, width)
         scores, distances = (queries @ inputs.mT).reshape(n_windows, -1), _distances(n_targets, inputs.shape[1])
-        scores += weights["distance"][np.abs(distances)]
+        odds = _exp(scores, weights["distance"][np.abs(distances)])
 
-        attention = _exp(scores, mask=distances >= 0).reshape(len(asking), -1)
+        attention = np.multiply(odds, np.float32(distances >= 0), out=odds).reshape(len(asking), -1)
         attention *= (1 / _row_totals(attention))[:, None]
         attention = attention.reshape(n_windows, n_targets, -1)
         mixed = (attention @ inputs).reshape(-1, width)
-        state = asking + mixed @ weights["value"]
-        odds = _exp(weights["output"] @ state.T + weights["output_bias"])
-        return _Pass(inputs, queries, attention, mixed, state, odds)
+        state = mixed @ weights["value"]
+        state += asking
+        class_odds = _exp(weights["output"] @ state.T, weights["output_bias"])
+        return _Pass(inputs, queries, attention, mixed, state, class_odds)
 
     def _named(self, parameters: np.ndarray) -> Weights:
         return {name: parameters[span].reshape(shape) for name, (span, shape) in self._layout.items()}
@@ -213,8 +219,17 @@ def _distances(n_targets: int, window: int) -> np.ndarray:
     return np.subtract.outer(np.arange(window - n_targets, window), np.arange(window)).ravel()
 
 
-def _exp(logits: np.ndarray, mask: np.ndarray | bool = True) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=np.zeros_like(logits), where=mask)
+def _exp(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The exponential of a sum to within 4%, by writing it into a float's exponent bits (Schraudolph, 1999).
+
+    It is positive and monotone, so a softmax over it is still an exact distribution. It takes the logits' memory.
+    """
+    scale = np.float32(2**23 / np.log(2))
+    logits *= scale
+    logits += bias * scale + np.float32((127 - 0.058) * 2**23)
+    flat = logits.clip(*_EXPONENT_BITS, out=logits).ravel()
+    flat.view(np.int32)[:] = flat
+    return logits
 
 
 def _row_totals(matrix: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ from wayclock.llm.workers import PerWorker
 from wayclock.sources.storage import working_table
 
 _ID_TYPE, _COUNT_TYPE = np.dtype("<u2"), np.dtype(np.int64)
+_WINDOWS_SCORED_AT_ONCE = 512
 _DOCUMENT_SCHEMA = (
     "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, log_counts double, vocabulary_share double, "
     "ids binary"
@@ -111,12 +112,13 @@ def train(encoded: DataFrame, n_ids: int, architecture: Architecture, training:
 def score(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     """Replace ``ids`` with their number, ``n_subwords``, and their log10 probability, ``score``."""
     shared_model = PerWorker(encoded.sparkSession, lambda: model)
+    window, overlap = model.architecture.window, model.architecture.overlap
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             model, (ids, offsets) = shared_model.get(), _ids_of(batch)
             scores = np.zeros(len(batch))
-            for windows in context_windows(ids, offsets, model.architecture.window, model.architecture.overlap, 256):
+            for windows in context_windows(ids, offsets, window, overlap, _WINDOWS_SCORED_AT_ONCE):
                 np.add.at(scores, windows.docs, model.log_probabilities(windows).sum(axis=1))
             rest = batch.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(offsets), pa.int64()))
             yield rest.append_column("score", pa.array(scores / np.log(10)))
@@ -149,7 +151,7 @@ def _count_and_encode(texts: DataFrame, definition: bytes) -> DataFrame:
         word_ids = pa.concat_arrays([word_ids, ragged.pack_numbers([[processor.get().eos_id()]], _ID_TYPE)])
         terms = {"n_known": counts > 0, "log_counts": np.log10(counts + 0.5), "vocabulary_share": 1 / counts.clip(1)}
         for part in block.parts():
-            slots = np.insert(part.slots, part.offsets[1:], len(answers))
+            slots = np.insert(part.slots.astype(np.intp), part.offsets[1:], len(answers))
             offsets = part.offsets + np.arange(len(part.offsets))
             labels = {"doc_id": part.rows["doc_id"], "trains": part.rows["trains"], "n_tokens": np.diff(offsets)}
             sums = {name: ragged.row_sums(values[slots], offsets) for name, values in terms.items()}
