@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "x",
     "12 345 -- !!",
     "It's  they'll\n\n  DON'T   ",
-    "Ünï çödé   nbsp em \u0085next\x1f \x00nul é ΟΔΟΣ İ",
+    "Ünï çödé \xa0 nbsp\u2003em \u0085next\x1f \x00nul e\u0301 ΟΔΟΣ İ",
     "漢字とかな 🙂🙂 mixed ▁mark ▁▁",
     "<|endoftext|> and <s> stay <|startoftext|>text",
     "a" * 30_000,

@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import frame, tuples
-from tests.llm.corpora import ODD_ROWS, documents, table_rows
+from tests.llm.corpora import ODD_ROWS, documents, prose, table_rows
 from wayclock.llm import byte_bpe, queries
 from wayclock.llm.vocabularies import vocabulary_file
 
-TRICKY_TEXTS = st.text("aab ''stl  \n\t\r\x1c\x85\xa0 　é漢1²!.🙂", max_size=40)
+TRICKY_TEXTS = st.text("aab ''stl  \n\t\r\x1c\x85\xa0\u2003\u3000é漢1²!.🙂", max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,17 @@ def test_odd_rows_are_encoded_and_decoded_across_many_blocks(spark, ranks, libra
     assert Counter((row.doc_id, tuple(row.position), bytes(row.decoded)) for row in rows) == expected
 
 
+def test_blocks_that_are_computed_twice_still_fit_their_answers(spark, ranks, library):
+    # Without reuse, the blocks are made once to list their words and again to take the ids, as after a lost executor.
+    rows = [(n, prose(30, n)) for n in range(60)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        encoded = byte_bpe.encode(documents(spark, rows), ranks, block_bytes=1000).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(map(tuple, encoded)) == [(n, library.encode_ordinary(text)) for n, text in rows]
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     rows = [(1, None), (2, []), (3, [ranks[b"a"], 10**6]), (4, [None]), (5, [ranks[b"\xc3"], ranks[b"b"]])]
     decoded = byte_bpe.decode(frame(spark, rows, "id int, ids array<int>"), ranks)

@@ -55,7 +55,9 @@ def test_texts_without_letters_are_undetermined(spark, model):
 @pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0)), ("xx", ("xx", 1.0))])
 def test_one_language_or_none(spark, lang, expected):
     docs = documents(spark, [(1, "some text")]).withColumn("lang", F.lit(lang).cast("string"))
-    assert tuples(language_id.identify(docs, language_id.fit_languages(docs)), "lang_pred", "score") == [expected]
+    model = language_id.fit_languages(docs)
+    assert tuples(language_id.identify(docs, model), "lang_pred", "score") == [expected]
+    assert tuples(language_id.keep_identified(documents(spark, [(1, "more"), (2, "42")]), model), "doc_id") == [(1,)]
 
 
 def test_held_out_accuracy_on_the_corpus(spark, medium_dataset):

@@ -97,7 +97,12 @@ def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> D
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_lead: float = 0.05
 ) -> DataFrame:
-    """The rows, with all their columns, that are clearly in one of ``languages``, or else in any learned one."""
+    """The rows, with all their columns, that are clearly in one of ``languages``, or else in any learned one.
+
+    If no language was learned and none is asked for, nothing speaks against a text that has a letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     verdict = _verdict(docs.sparkSession, model, min_lead)
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return docs.where(verdict["lang_pred"].isin(wanted) & ~verdict["ambiguous"])

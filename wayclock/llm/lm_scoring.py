@@ -2,7 +2,8 @@
 
 One shuffle of the distinct words gives every word its training count and its subword ids. The attention model
 is then trained on every token of the training documents, by rounds in which each task takes gradient steps on
-its own documents and the tasks' weights are averaged. Only vectors of the model's size are collected.
+its own documents and the tasks' weights are averaged. Its scores therefore vary a little with the partitioning,
+while the baseline's do not. Only vectors of the model's size are collected.
 """
 
 import copy
