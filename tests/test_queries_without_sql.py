@@ -84,10 +84,11 @@ def test_cross_errors_match_the_full_matrix_of_distances(result, scored_points):
     assert_agree(result("autoencoder_cross_errors"), expected, [*SERIES_DAY, "pos"])
 
 
-def test_tuning_fits_each_series_best_trial_in_full(result):
+def test_tuning_fits_every_trial_in_full_and_ranks_the_lowest_loss_first(result):
     trials = result("tune_route_autoencoders")
     assert set(trials.groupby(SERIES).candidate_no.nunique()) == {8}
-    assert_agree(trials.dropna(), trials.groupby(SERIES, as_index=False).trial_val_mse.min(), SERIES)
+    assert trials.epochs.between(16, 80).all()
+    assert_agree(trials[trials.trial_rank == 1], trials.groupby(SERIES, as_index=False).val_mse.min(), SERIES)
 
 
 def test_every_complete_route_day_is_scored_end_to_end(result, exact):
