@@ -102,13 +102,13 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     ranges = _archives(spark, folder).select("path", "length", starts.alias("start"))
     candidates = materialize(
-        ranges.repartition(task_count(spark), "path", "start").mapInArrow(
+        _dealt_out(ranges).mapInArrow(
             functools.partial(_scan_ranges, range_bytes=range_bytes),
             "path string, length bigint, offset bigint, successor bigint, exit bigint",
         )
     )
     entries = candidates.join(_reachable_entries(_archives(spark, folder), candidates), ["path", "offset"], "right")
-    stretches = entries.select("path", "offset", "exit").repartition(task_count(spark), "path", "offset")
+    stretches = _dealt_out(entries.select("path", "offset", "exit"))
     return stretches.mapInArrow(_read_stretches, from_arrow_schema(_RECORD_SCHEMA))
 
 
@@ -164,6 +164,11 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("path"), "length")
 
 
+def _dealt_out(work: DataFrame) -> DataFrame:
+    """Spread rows that each stand for megabytes of a file. By their own size, Spark would give all to one task."""
+    return work.repartition(task_count(work.sparkSession), F.xxhash64(*work.columns))
+
+
 def _open(path: str) -> io.BufferedReader:
     file_system, location = FileSystem.from_uri(path)
     return io.BufferedReader(file_system.open_input_file(location), 1 << 20)
