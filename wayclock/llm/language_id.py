@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 
 _ORDERS = (2, 3, 4)
 _HASH_BITS = 18
-_SPAN_BYTES = 1 << 16
+_BLOCK_BYTES, _SPAN_BYTES = 1 << 20, 1 << 16
 
 # N-gram counts are divided by the text's length plus this, so that a few letters make no confident verdict.
 _SHORT_TEXT_BYTES = 20
@@ -59,11 +59,12 @@ def fit_languages(labelled: DataFrame, max_examples: int = 4000, epochs: int = 4
     sizes = labelled.groupBy("lang").count().limit(max_examples + 1).collect()
     if len(sizes) > max_examples:
         raise ValueError("there are more languages than max_examples")
-    rates = [(size.lang, 0.9 * max_examples / len(sizes) / size["count"]) for size in sizes]
+    rates = [{"lang": size.lang, "rate": 0.9 * max_examples / len(sizes) / size["count"]} for size in sizes]
+    rates = pa.Table.from_pylist(rates, pa.schema({"lang": pa.string(), "rate": pa.float64()}))
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     sample = (
         labelled.select("lang", text_or_empty().alias("text"), lot.alias("lot"))
-        .join(F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, rate double")), "lang")
+        .join(F.broadcast(labelled.sparkSession.createDataFrame(rates)), "lang")
         .where(F.col("lot") < F.col("rate"))
         .select("lang", (F.col("lot") / F.col("rate")).alias("lot"), "text")
         .mapInArrow(_count_ngrams, "lang string, lot double, hashes array<int>, shares array<float>")
@@ -124,8 +125,8 @@ def _verdict(spark: SparkSession, model: LanguageModel, min_lead: float) -> Colu
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def language_of(texts: pa.Array) -> pa.Array:
-        blocks = block_ranges(texts, 4 << 20)
-        return pa.concat_arrays([_decode(shared_model.get(), texts[rows], min_lead) for rows in blocks])
+        verdicts = [_decode(shared_model.get(), texts[rows], min_lead) for rows in block_ranges(texts, _BLOCK_BYTES)]
+        return pa.concat_arrays(verdicts)
 
     return language_of(text_or_empty())
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wayclock.llm import ragged, set_sketch
 from wayclock.llm.shingles import shingle_sets
 from wayclock.llm.texts import as_list, ids_and_texts, in_blocks
+from wayclock.llm.workers import small_batches
 from wayclock.operators.components import connected_components
 from wayclock.operators.skew import as_lookup
 from wayclock.sources.storage import materialize, working_table
@@ -69,22 +70,9 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     Rows with the same id are one document, which has the links of all their texts. Other columns are ignored.
     """
     texts = ids_and_texts(docs)
-    sketches = working_table(_sketch(texts, similarity, with_sets=False), "sketches")
-    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    copies = linkable.join(_pivots(linkable, "fingerprint"), "fingerprint", "left")
-    copy_links = copies.select(F.col("doc_id").alias("source"), F.col("pivot").alias("target"))
-
-    banded = _bands(copies.where(F.coalesce("pivot", "doc_id") == F.col("doc_id")), similarity)
-    contacts = materialize(banded.join(_pivots(banded, "bucket"), "bucket").select("pivot", "doc_id").distinct())
-    in_contact = texts.join(as_lookup(contacts.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = _sketch(in_contact, similarity, with_sets=True).dropDuplicates(["doc_id", "fingerprint"])
-    sets = working_table(sets.drop("fingerprint"), "shingle-sets")
-
-    around_pivots = contacts.withColumns({"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("pivot")})
-    cores = connected_components(_compare(around_pivots, sets, similarity))
-    other_links = _compare(_unsettled(contacts, cores, sets, similarity), sets, similarity)
-    components = connected_components(copy_links.union(cores).union(other_links))
-
+    with small_batches(docs.sparkSession):
+        sketches = working_table(_sketch(texts, similarity, with_sets=False), "sketches")
+        components = connected_components(_links(texts, sketches, similarity))
     component = F.coalesce("component", "doc_id")
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -106,6 +94,23 @@ def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return plain.to(docs.schema)
 
 
+def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links between ``source`` and ``target`` documents to connect every group."""
+    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    copies = linkable.join(_pivots(linkable, "fingerprint"), "fingerprint", "left")
+    copy_links = copies.select(F.col("doc_id").alias("source"), F.col("pivot").alias("target"))
+
+    banded = _bands(copies.where(F.coalesce("pivot", "doc_id") == F.col("doc_id")), similarity)
+    contacts = materialize(banded.join(_pivots(banded, "bucket"), "bucket").select("pivot", "doc_id").distinct())
+    in_contact = texts.join(as_lookup(contacts.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = _sketch(in_contact, similarity, with_sets=True).dropDuplicates(["doc_id", "fingerprint"])
+    sets = working_table(sets.drop("fingerprint"), "shingle-sets")
+
+    around_pivots = contacts.withColumns({"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("pivot")})
+    cores = connected_components(_compare(around_pivots, sets, similarity))
+    return copy_links.union(cores).union(_compare(_unsettled(contacts, cores, sets, similarity), sets, similarity))
+
+
 def _sketch(texts: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
     def sketch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches, _BLOCK_BYTES):
@@ -200,7 +205,9 @@ def _compare(mates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
             links = np.array(list(_links_in_tiles(batch, starts, similarity)), np.int64).reshape(-1, 2)
             yield pa.record_batch({"source": links[:, 0], "target": links[:, 1]})
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "source bigint, target bigint")
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+    # Stored, so that the search for components does not start a second Python worker within each of these tasks.
+    return materialize(tiles.mapInArrow(link_tiles, "source bigint, target bigint"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

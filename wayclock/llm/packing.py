@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayclock.functions.numbers import quotient
 from wayclock.llm.packing_plan import Pattern, plan_patterns
 from wayclock.llm.subwords import ID_TYPE
+from wayclock.llm.workers import small_batches
 from wayclock.session import task_count
 from wayclock.sources.storage import working_table
 
@@ -35,13 +37,12 @@ def pack(tokenized: DataFrame, window: int = 2048, depth: int = 4, max_padding:
     Rows with null or empty ``ids`` give no piece. Repeated rows and rows without an id are packed like any
     other. Other columns are ignored.
     """
-    n_tokens = _divide(F.octet_length("ids").cast("bigint"), ID_TYPE.itemsize)
-    docs = working_table(
-        tokenized.where(n_tokens > 0).select(
-            "doc_id", "ids", n_tokens.alias("doc_tokens"), F.monotonically_increasing_id().alias("row_no")
-        ),
-        "token-ids",
-    ).withColumns({"n_whole": _divide(F.col("doc_tokens"), window), "remainder": F.col("doc_tokens") % window})
+    n_tokens = quotient(F.octet_length("ids").cast("bigint"), ID_TYPE.itemsize)
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    docs = tokenized.where(n_tokens > 0).select("doc_id", "ids", n_tokens.alias("doc_tokens"), row_no)
+    with small_batches(docs.sparkSession):
+        docs = working_table(docs, "token-ids")
+    docs = docs.withColumns({"n_whole": quotient(docs.doc_tokens, window), "remainder": docs.doc_tokens % window})
 
     histogram = dict(docs.groupBy("remainder").count().collect())
     patterns = plan_patterns({length: n for length, n in histogram.items() if length}, window, depth)
@@ -140,7 +141,7 @@ def _pieces(window: int, n_planned: int) -> Column:
     """A document's whole windows, and its remainder in two parts, of which the second is nearly always empty."""
 
     def piece(start: Column, length: Column, place: Column) -> Column:
-        fields = {"start": start, "length": length, "sequence_id": _divide(place, window), "offset": place % window}
+        fields = {"start": start, "length": length, "sequence_id": quotient(place, window), "offset": place % window}
         return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
 
     whole = F.transform(
@@ -148,10 +149,7 @@ def _pieces(window: int, n_planned: int) -> Column:
         lambda length, n: piece(n * window, length, (n_planned + F.col("first_whole") + n) * window),
     )
     start, length, nth = F.col("n_whole") * window, F.col("remainder"), F.col("rank") - F.col("first_rank")
-    place = F.col("first_place") + _divide(nth, F.col("in_a_row")) * F.col("stride") + nth % F.col("in_a_row") * length
+    in_a_row = F.col("in_a_row")
+    place = F.col("first_place") + quotient(nth, in_a_row) * F.col("stride") + nth % in_a_row * length
     fits = F.least(length, window - place % window)
     return F.concat(whole, F.array(piece(start, fits, place), piece(start + fits, length - fits, place + fits)))
-
-
-def _divide(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -39,6 +39,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[p
     for batch in batches:
         for rows in block_ranges(batch["text"], block_bytes):
             yield batch[rows]
+            # Arrow would keep what the block needed, also while this worker idles beside a busy JVM.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,6 +1,7 @@
-"""State that a Python worker keeps from task to task. It only saves time, so losing it loses nothing."""
+"""What Python workers hold: their batches, and state from task to task, which only saves time if it survives."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -14,6 +15,21 @@ from wayclock.llm.texts import as_list
 T = TypeVar("T")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs within a block send texts to Python a few megabytes at a time.
+
+    A batch is held about four times over outside the executor's heap, where Spark does not account for it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class PerWorker(Generic[T]):
     """An object, such as a tokenizer, that each worker builds once from a broadcast recipe of fixed size."""
 
