@@ -28,6 +28,7 @@ UNKNOWN = "unknown"
 Templates = Mapping[str, Sequence[str]]
 
 _MAX_ORDER = 3
+_LONGEST_EXAMPLE = 3000
 _BLOCK_BYTES = 2 << 20
 _FINDING = pa.struct(
     {"paragraph": pa.int32(), "family": pa.string(), "probability": pa.float64(), "match": pa.float64()}
@@ -95,7 +96,8 @@ def fit_licences(
 ) -> LicenceModel:
     """Train on variations of the templates and on at most ``max_background`` paragraphs of the documents.
 
-    These come from documents chosen by a hash, and are left out if they hold a licence themselves.
+    These have at most 3,000 characters, come from documents chosen by a hash, and are left out if they hold a
+    licence themselves.
     """
     random, wordings = np.random.default_rng(seed), list(itertools.chain(*templates.values()))
     sampled = _some_paragraphs(docs, max_background)
@@ -186,9 +188,11 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _some_paragraphs(docs: DataFrame, n_paragraphs: int) -> list[str]:
-    lines, lot = F.split("text", "\n"), F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
-    chosen = ids_and_texts(docs).where(lot < n_paragraphs).select(lot.alias("lot"), F.get(lines, lot % F.size(lines)))
-    return [text for _, text in chosen.toDF("lot", "text").orderBy("lot", "text").limit(n_paragraphs).collect()]
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) <= _LONGEST_EXAMPLE)
+    one_line = F.get(lines, F.try_mod(lot, F.size(lines)))
+    chosen = ids_and_texts(docs).where(lot < n_paragraphs).select(lot.alias("lot"), one_line.alias("line")).dropna()
+    return [row.line for row in chosen.orderBy("lot", "line").limit(n_paragraphs).collect()]
 
 
 def _vary(wording: str, background: Sequence[str], random: np.random.Generator) -> str:
