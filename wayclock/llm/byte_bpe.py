@@ -26,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
+_IDS_AT_ONCE = 250_000
+
 Ranks = Mapping[bytes, int]
 
 
@@ -72,14 +74,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     tokens = {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())}
     token_table = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(tokens))
 
-    @F.arrow_udf("binary")
     def join_token_bytes(lists: pa.Array) -> pa.Array:
         ids, offsets = ragged.flatten(lists)
         joined = token_table.value["bytes"].take(pc.index_in(ids, value_set=token_table.value["id"]))
         n_unknown = ragged.row_sums(joined.is_null().to_numpy(zero_copy_only=False), offsets)
         return pc.if_else(n_unknown > 0, None, ragged.concatenate_rows(joined.fill_null(b""), offsets))
 
-    return encoded.withColumn("decoded", join_token_bytes("ids")).drop("ids")
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        stretches = ragged.row_ranges(ragged.flatten(lists)[1], _IDS_AT_ONCE)
+        return pa.concat_arrays([join_token_bytes(lists[rows]) for rows in stretches])
+
+    return encoded.withColumn("decoded", decoded("ids")).drop("ids")
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

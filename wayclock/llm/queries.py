@@ -6,6 +6,7 @@ are returned as digests.
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from wayclock.llm import (
     token_counts,
     warc,
 )
-from wayclock.llm.texts import as_list
 from wayclock.llm.vocabularies import vocabulary_file
 from wayclock.sources.storage import scratch_folder, working_table
 
@@ -67,8 +67,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
         ids, offsets = ragged.flatten(lists)
-        packed = ragged.from_bytes(ids.to_numpy().astype(subwords.ID_TYPE), offsets * subwords.ID_TYPE.itemsize)
-        return pa.array((hashlib.sha256(row).hexdigest() for row in as_list(packed)), pa.string())
+        rows = np.split(ids.to_numpy(), offsets[1:-1])
+        return pa.array((hashlib.sha256(row.astype(subwords.ID_TYPE)).hexdigest() for row in rows), pa.string())
 
     ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)

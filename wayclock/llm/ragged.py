@@ -1,6 +1,7 @@
 """Rows of unequal length, held as one flat array and the offsets at which the rows begin."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def row_ranges(offsets: np.ndarray, n_values: int) -> Iterator[slice]:
+    """All rows, in even stretches of about ``n_values`` values at most. A longer row stays whole."""
+    weights = offsets + np.arange(len(offsets))
+    cuts = np.searchsorted(weights, np.linspace(0, weights[-1], -(-weights[-1] // n_values) + 1))
+    return itertools.starmap(slice, itertools.pairwise(np.unique(cuts).tolist()))
+
+
 def row_numbers(offsets: np.ndarray) -> np.ndarray:
     """The row of every value."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -35,7 +43,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The values and offsets of an Arrow list array. A null list has no values."""
-    offsets = lists.offsets.to_numpy()
+    offsets = lists.offsets.to_numpy() if len(lists) else np.zeros(1, np.int32)
     return lists.flatten(), offsets - offsets[0]
 
 

@@ -1,6 +1,5 @@
 """Texts and their words, as Spark columns and as Arrow arrays inside tasks."""
 
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,10 +27,7 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def block_ranges(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Consecutive, even stretches of about ``block_bytes`` at most. A longer text stays whole."""
-    offsets = ragged.offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-    targets = np.linspace(0, offsets[-1], -(-offsets[-1] // block_bytes) + 1)
-    cuts = np.unique(np.searchsorted(offsets, targets)).tolist()
-    return itertools.starmap(slice, itertools.pairwise(cuts))
+    return ragged.row_ranges(ragged.offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES), block_bytes)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,9 @@ class Block:
 
     def parts(self, n_words: int = 250_000) -> Iterator["Block"]:
         """Smaller blocks with the same numbering of slots, for results that are larger than their input."""
-        cuts = np.unique([0, *np.searchsorted(self.offsets, np.arange(0, self.offsets[-1], n_words)), len(self.rows)])
-        for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            offsets = self.offsets[first : end + 1]
-            yield Block(self.rows[first:end], self.slots[offsets[0] : offsets[-1]], offsets - offsets[0])
+        for rows in ragged.row_ranges(self.offsets, n_words):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield Block(self.rows[rows], self.slots[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -54,7 +54,6 @@ def word_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES
         name = TaskContext.get().partitionId()
         for batch in in_blocks(batches, block_bytes):
             content = _close(batch.drop_columns("text"), *split(batch["text"]))
-            pa.default_memory_pool().release_unused()
             name = xxhash.xxh3_64_intdigest(content["words"], seed=name) >> 1
             yield pa.record_batch({"block": [name]} | {column: [value] for column, value in content.items()})
 
@@ -92,10 +91,9 @@ def reassemble(
     """
 
     def join(own: pa.Table, parcels: pa.Table) -> pa.Table:
-        slots, sizes = (pc.list_flatten(parcels[name]).to_numpy() for name in ("slots", "sizes"))
+        slots, found = _unwrap(parcels)
         if len(own) != 1 or len(slots) != pq.read_metadata(pa.BufferReader(own["words"][0].as_buffer())).num_rows:
             raise RuntimeError("a block changed while its words were being worked on")
-        found = ragged.from_bytes(ragged.bytes_of(parcels["answers"].combine_chunks())[0], ragged.offsets_of(sizes))
         return pa.Table.from_batches(assemble(_open(own.to_pylist()[0]), found.take(np.argsort(slots))))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
@@ -104,23 +102,32 @@ def reassemble(
 def answer_words(words: DataFrame, answer: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """Let a function add a binary ``answer`` to exploded words, and wrap the answers up for their way back.
 
-    Those that a task has at hand for the same block go into one parcel, which halves their shuffle.
+    Those that a task has at hand for the same block go into one compressed parcel, a third of their size as rows.
     """
 
     def into_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for answered in _in_larger_batches(batch.select(["block", "slot", "answer"]) for batch in answer(batches)):
-            answered = answered.take(np.argsort(answered["block"].to_numpy(), kind="stable"))
-            names, counts = np.unique(answered["block"].to_numpy(), return_counts=True)
-            offsets = ragged.offsets_of(counts)
-            parcels = {
-                "block": names,
-                "slots": pa.ListArray.from_arrays(offsets, answered["slot"]),
-                "sizes": pa.ListArray.from_arrays(offsets, pc.binary_length(answered["answer"])),
-                "answers": ragged.concatenate_rows(answered["answer"], offsets),
-            }
-            yield pa.record_batch(parcels)
-
-    return words.mapInArrow(into_parcels, "block bigint, slots array<int>, sizes array<int>, answers binary")
+            yield _wrap(answered.take(np.argsort(answered["block"].to_numpy(), kind="stable")))
+
+    return words.mapInArrow(into_parcels, "block bigint, n_answers bigint, parcel binary")
+
+
+def _wrap(answered: pa.RecordBatch) -> pa.RecordBatch:
+    """A parcel holds its slots, the sizes of their answers, and then the answers."""
+    names, starts, counts = np.unique(answered["block"].to_numpy(), return_index=True, return_counts=True)
+    slots, (data, offsets) = answered["slot"].to_numpy(), ragged.bytes_of(answered["answer"])
+    sizes, compress = np.diff(offsets), zstandard.ZstdCompressor().compress
+    contents = ([slots[a:b], sizes[a:b], data[offsets[a] : offsets[b]]] for a, b in zip(starts, starts + counts))
+    return pa.record_batch({"block": names, "n_answers": counts, "parcel": [compress(b"".join(c)) for c in contents]})
+
+
+def _unwrap(parcels: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    labels, answers, decompress = [np.zeros((2, 0), np.int32)], bytearray(), zstandard.ZstdDecompressor().decompress
+    for count, content in zip(parcels["n_answers"].to_pylist(), map(decompress, parcels["parcel"].to_pylist())):
+        labels.append(np.frombuffer(content, np.int32, 2 * count).reshape(2, count))
+        answers += content[labels[-1].nbytes :]
+    slots, sizes = np.hstack(labels)
+    return slots, ragged.from_bytes(np.frombuffer(answers, np.uint8), ragged.offsets_of(sizes))
 
 
 def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
