@@ -31,8 +31,10 @@ def recall(found: list[tuple], vectors: np.ndarray, step: int) -> float:
 def test_the_tree_hands_out_every_point_in_order_of_distance(n_points):
     points, query = np.random.default_rng(0).integers(0, 6, (n_points, 3)).astype(float), np.array([1.2, 3.0, 4.9])
     tree, distances = KdTree(points, 6), ((points - query) ** 2).sum(axis=1)
-    order = np.concatenate([run for run, _, _ in tree.nearest_first(query)])
+    order = np.concatenate(list(tree.nearest_first(query, reach=lambda: math.inf)))
     assert sorted(order) == list(range(n_points)) and distances[order] == pytest.approx(np.sort(distances))
+    near = [point for run in tree.nearest_first(query, reach=lambda: 5.0) for point in run]
+    assert sorted(near) == np.flatnonzero(distances <= 5).tolist()
     assert tree.leaf_distances(query)[tree.leaf_of(query[None])] == 0
 
 

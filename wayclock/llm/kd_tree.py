@@ -1,9 +1,12 @@
 """A balanced kd-tree that hands out its points in the order of their distance from a query."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
+# Each step of a search opens this many times as many leaves as the step before it.
+_GROWTH = 8
+
 
 class KdTree:
     """Points halved ``depth`` times at the median of their widest axis.
@@ -30,22 +33,28 @@ class KdTree:
         gaps = np.maximum(np.maximum(self.lows - query, query - self.highs), 0)
         return np.einsum("ij,ij->i", gaps, gaps)
 
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Ever longer runs of points with their squared distances, and a bound below all distances yet to come.
+    def nearest_first(self, query: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
+        """Ever longer runs of points by distance, until the next one's squared distance is beyond ``reach()``.
 
-        Leaves are opened nearest first, and a point is handed out once no closed leaf can hold a nearer one.
+        The reach may shrink after any run. Leaves are opened nearest first, and a point is handed out once no
+        closed leaf can hold a nearer one.
         """
         bounds = self.leaf_distances(query)
-        closed, waiting, distances, n_more = np.argsort(bounds), np.zeros(0, int), np.zeros(0), 1
+        closed, waiting, distances, n_more = np.argsort(bounds), np.zeros(0, int), np.zeros(0), _GROWTH
         while len(closed):
-            opened, closed = np.concatenate([self.leaves[leaf] for leaf in closed[:n_more]]), closed[n_more:]
-            steps = self.points[opened] - query
+            opened, closed = np.concatenate([self.leaves[leaf] for leaf in closed[:n_more].tolist()]), closed[n_more:]
+            steps = self.points.take(opened, axis=0)
+            steps -= query
             waiting, distances = np.append(waiting, opened), np.append(distances, np.einsum("ij,ij->i", steps, steps))
-            frontier = bounds[closed[0]] if len(closed) else np.inf
-            ready = np.flatnonzero(distances <= frontier)
+            closed = closed[bounds[closed] <= reach()]
+            is_ready = distances <= (bounds[closed[0]] if len(closed) else reach())
+            ready, first = np.flatnonzero(is_ready), 0
             ready = ready[np.argsort(distances[ready])]
-            yield waiting[ready], distances[ready], frontier
-            waiting, distances, n_more = np.delete(waiting, ready), np.delete(distances, ready), 4 * n_more
+            while first < len(ready) and distances[ready[first]] <= reach():
+                end = 2 * first + len(opened) // _GROWTH + 1
+                yield waiting[ready[first:end]]
+                first = end
+            waiting, distances, n_more = waiting[~is_ready], distances[~is_ready], _GROWTH * n_more
 
     def _split_leaves(self) -> None:
         axes = np.array([np.ptp(self.points[leaf], axis=0).argmax() for leaf in self.leaves])

@@ -8,6 +8,7 @@ The top of the tree is fitted on a bounded sample and deals all rows out to cell
 below its cell. A query first searches its own cell, and then only the cells within the reach that this leaves.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,9 +23,11 @@ from wayclock.llm import ragged
 from wayclock.llm.kd_tree import KdTree
 from wayclock.llm.workers import PerWorker
 from wayclock.operators.skew import as_lookup
+from wayclock.session import task_count
 from wayclock.sources.storage import materialize, working_table
 
 _LEAF_POINTS = 64
+_ROUGH_ERROR = 1e-3
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _VISIT_SCHEMA = "vec_id bigint, vector array<double>, floor double, cells array<bigint>"
 
@@ -110,13 +113,14 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class _Vectors:
-    """Vectors as a matrix, with their norms and the projections of their directions."""
+    """Vectors as a matrix, with their norms, and their directions both in single precision and projected."""
 
     def __init__(self, lists: pa.Array, projection: np.ndarray):
         values, offsets = ragged.flatten(lists)
         self.full = np.zeros((len(lists), len(projection)))
         self.full[np.arange(len(projection)) < np.diff(offsets)[:, None]] = values.to_numpy()
         self.norms = np.sqrt(np.einsum("ij,ij->i", self.full, self.full))
+        self.rough = (self.full / self.norms[:, None]).astype(np.float32)
         self.projected = self.full @ projection / self.norms[:, None]
 
 
@@ -156,7 +160,8 @@ def _meet(candidates: DataFrame, visits: DataFrame, task_rows: int) -> PandasCog
     def deal(rows: DataFrame, own: str, every: str, *columns: str) -> DataFrame:
         dealt = rows.join(shares, "cell").withColumn(own, F.pmod(F.xxhash64("vec_id", "cell"), F.col(f"n_{own}s")))
         dealt = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-        return dealt.select(*(F.col(name).alias(name) for name in (*keys, "vec_id", "vector", *columns)))
+        dealt = dealt.select(*(F.col(name).alias(name) for name in (*keys, "vec_id", "vector", *columns)))
+        return dealt.repartition(task_count(rows.sparkSession), *keys)
 
     keys = ["cell", "part", "lane"]
     shares = as_lookup(n_shares(candidates, "n_parts").join(n_shares(visits, "n_lanes"), "cell"))
@@ -167,25 +172,23 @@ def _search_cell(candidates: pa.Table, queries: pa.Table, projection: np.ndarray
     ids, stock = candidates["vec_id"].to_numpy(), _Vectors(candidates["vector"].combine_chunks(), projection)
     asked = _Vectors(queries["vector"].combine_chunks(), projection)
     tree = KdTree(stock.projected, (len(ids) // _LEAF_POINTS).bit_length())
-    results = []
-    for number, (query_id, floor) in enumerate(zip(queries["vec_id"].to_pylist(), queries["floor"].to_pylist())):
+
+    def search(number: int, query_id: int, floor: float) -> list[dict]:
+        """``floor`` is the cosine of the k-th best so far, in this cell or in the query's own."""
         best, scores = np.zeros(0, int), np.zeros(0)
-        for run, distances, frontier in tree.nearest_first(asked.projected[number]):
-            first = 0
-            while first < len(run) and distances[first] <= _reach(floor, stretch):
-                some = run[first : first + _LEAF_POINTS + first // 2]
-                first, some = first + len(some), some[ids[some] != query_id]
-                products = np.einsum("ij,j->i", stock.full[some], asked.full[number])
-                cosines = products / (stock.norms[some] * asked.norms[number])
-                best, scores = np.append(best, some), np.append(scores, cosines)
-                contenders = np.flatnonzero(scores >= floor)
-                winners = contenders[np.lexsort([ids[best[contenders]], -scores[contenders]])[:k]]
+        for run in tree.nearest_first(asked.projected[number], reach=lambda: _reach(floor, stretch)):
+            # Single precision rules out nearly all. Whatever it leaves in doubt is scored exactly.
+            contenders = run[stock.rough.take(run, axis=0) @ asked.rough[number] >= floor - _ROUGH_ERROR]
+            if len(contenders := contenders[ids[contenders] != query_id]):
+                best = np.append(best, contenders)
+                scores = (stock.full[best] * asked.full[number]).sum(axis=1) / (stock.norms[best] * asked.norms[number])
+                winners = np.lexsort([ids[best], -scores])[:k]
                 best, scores = best[winners], scores[winners]
-                floor = scores[-1] if len(best) == k else floor
-            if frontier > _reach(floor, stretch):
-                break
-        results += [{"query_id": query_id, "vec_id": found, "score": score} for found, score in zip(ids[best], scores)]
-    return pa.Table.from_pylist(results, _FOUND_SCHEMA)
+                floor = max(floor, scores[-1]) if len(best) == k else floor
+        return [{"query_id": query_id, "vec_id": found, "score": score} for found, score in zip(ids[best], scores)]
+
+    results = map(search, itertools.count(), queries["vec_id"].to_pylist(), queries["floor"].to_pylist())
+    return pa.Table.from_pylist(list(itertools.chain(*results)), _FOUND_SCHEMA)
 
 
 def _reach(cosine: np.ndarray | float, stretch: float) -> np.ndarray | float:
