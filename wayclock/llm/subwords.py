@@ -1,16 +1,18 @@
 """Token ids of whole documents, by a tokenizer of the ``tokenizers`` library that drops white space."""
 
 import itertools
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wayclock.llm import ragged
-from wayclock.llm.texts import ids_and_texts, in_blocks, split_words
+from wayclock.llm.texts import cut_texts, ids_and_texts, in_blocks, split_words
 from wayclock.llm.workers import PerWorker, WordMemo
 
 # Ids are stored as little-endian unsigned 32-bit integers, the form in which trainers map them into memory.
@@ -24,7 +26,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
     """Every row's ``doc_id`` and ``ids``: those of its whole text and then ``end_id``, as bytes of ``ID_TYPE``.
 
     A null text is empty. Each worker encodes a word only once, which is exact because no token of such a
-    tokenizer reaches across white space; any other tokenizer is refused.
+    tokenizer reaches across white space, or from a letter to a punctuation mark. Any other tokenizer is refused.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_word_tokenizer(Tokenizer.from_str(definition))
@@ -38,7 +40,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches, _BLOCK_BYTES):
             words, word_offsets = split_words(batch["text"])
-            ids, id_offsets = ragged.flatten(memo.get()(words))
+            words = words.dictionary_encode()
+            parts, part_offsets = _stems_and_marks(words.dictionary)
+            part_ids, part_id_offsets = ragged.flatten(memo.get()(parts))
+            word_ids = pa.ListArray.from_arrays(part_id_offsets[part_offsets], part_ids)
+            ids, id_offsets = ragged.flatten(word_ids.take(words.indices))
             offsets = id_offsets[word_offsets]
             ended = np.insert(ids.to_numpy().astype(ID_TYPE, copy=False), offsets[1:], end_id)
             packed = ragged.from_bytes(ended, (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize)
@@ -47,6 +53,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
     return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
 
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut the full stops and commas off words that end in a letter, which leaves a third fewer distinct words."""
+    data, offsets = ragged.bytes_of(words)
+    cuts = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, ".,")).to_numpy()
+    return cut_texts(data, offsets, cuts[np.isin(data[cuts - 1], list(string.ascii_letters.encode()))])
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, int)]
     for first in range(0, len(words), _WORDS_PER_CALL):
@@ -58,7 +71,7 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
 
 
 def _require_word_tokenizer(tokenizer: Tokenizer) -> None:
-    text = "One word,  then\nanother\t2"
-    alone = (tokenizer.encode(word, add_special_tokens=False).ids for word in text.split())
+    text, parts = "One word,  then\nanother.\t2", ["One", "word", ",", "then", "another", ".", "2"]
+    alone = (tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
     if tokenizer.encode(text, add_special_tokens=False).ids != list(itertools.chain(*alone)):
-        raise ValueError("this tokenizer encodes white space; use byte_bpe.encode for byte-level vocabularies")
+        raise ValueError("this tokenizer does not split at white space and punctuation; see byte_bpe.encode")
