@@ -77,7 +77,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 # Made-up sentences that use the words of licences and grant nothing.
 DECOYS = (
-    "The driver was stopped and asked to show a license",
+    "The motorist was stopped and asked to show a license",
     "This restaurant is licensed under the laws of the state",
     "The prisoners were released under the terms of the treaty",
     "Researchers at MIT released a new version of this work",
