@@ -94,12 +94,7 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     A space before a visible character always begins a match. The texts are cut there first, so that the
     pattern need only be run on the distinct chunks.
     """
-    data, offsets = ragged.bytes_of(texts)
-    is_inner_space = data == ord(" ")
-    is_inner_space[offsets[offsets > 0] - 1] = False
-    spaces = np.flatnonzero(is_inner_space)
-    chunks, chunk_offsets = cut_texts(data, offsets, spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)])
-    chunks, find_all = chunks.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
+    (chunks, chunk_offsets), find_all = _chunks(texts), regex.compile(SPLIT_PATTERN).findall
     found = (
         pa.array(map(find_all, as_list(chunks.dictionary.slice(first, 50_000))), pa.list_(pa.string()))
         for first in range(0, len(chunks.dictionary) + 1, 50_000)
@@ -130,3 +125,16 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
         if end < size and (rank := rank_of(word[start : ends[end]])) is not None:
             heapq.heappush(pairs, (rank, start, ends[end]))
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    data, offsets = ragged.bytes_of(texts)
+    chunks, chunk_offsets = cut_texts(data, offsets, _spaces_before_words(data, offsets))
+    return chunks.dictionary_encode(), chunk_offsets
+
+
+def _spaces_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_inner_space = data == ord(" ")
+    is_inner_space[offsets[offsets > 0] - 1] = False
+    spaces = np.flatnonzero(is_inner_space)
+    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]

@@ -32,11 +32,14 @@ def block_ranges(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
 
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Batches cut down by the size of their ``text``, which bounds the working memory of a task."""
+    return releasing(batch[rows] for batch in batches for rows in block_ranges(batch["text"], block_bytes))
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """After the work on each batch, give back the memory that Arrow would keep even while its worker idles."""
     for batch in batches:
-        for rows in block_ranges(batch["text"], block_bytes):
-            yield batch[rows]
-            # Arrow would keep what the block needed, also while this worker idles beside a busy JVM.
-            pa.default_memory_pool().release_unused()
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from wayclock.llm import ragged
-from wayclock.llm.texts import in_blocks
+from wayclock.llm.texts import in_blocks, releasing
 
 BLOCK_BYTES = 32 << 20
 
@@ -68,7 +68,7 @@ def explode_words(blocks: DataFrame, counted: str | None = None) -> DataFrame:
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for row in batch.to_pylist():
                 words = _unpack(row["words"])["word"]
                 slots = np.arange(len(words), dtype=np.int32)
@@ -94,7 +94,7 @@ def reassemble(
         slots, found = _unwrap(parcels)
         if len(own) != 1 or len(slots) != pq.read_metadata(pa.BufferReader(own["words"][0].as_buffer())).num_rows:
             raise RuntimeError("a block changed while its words were being worked on")
-        return pa.Table.from_batches(assemble(_open(own.to_pylist()[0]), found.take(np.argsort(slots))))
+        return pa.Table.from_batches(releasing(assemble(_open(own.to_pylist()[0]), found.take(np.argsort(slots)))))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
 
@@ -106,7 +106,8 @@ def answer_words(words: DataFrame, answer: Callable[[Iterator[pa.RecordBatch]],
     """
 
     def into_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for answered in _in_larger_batches(batch.select(["block", "slot", "answer"]) for batch in answer(batches)):
+        answers = (batch.select(["block", "slot", "answer"]) for batch in answer(batches))
+        for answered in releasing(_in_larger_batches(answers)):
             yield _wrap(answered.take(np.argsort(answered["block"].to_numpy(), kind="stable")))
 
     return words.mapInArrow(into_parcels, "block bigint, n_answers bigint, parcel binary")
