@@ -73,7 +73,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 40_000)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 20 * near_duplicates._ROW_WEIGHT)
     draw, passage, base = random.Random(1), numbered("p", range(60)), numbered("b", range(120)).split()
     sharing = [f"{passage} {prose(draw.randint(6, 40), seed)}" for seed in range(150)]
     edited = [" ".join(f"x{n}" if draw.random() < 0.035 else word for word in base) for n in range(150)]

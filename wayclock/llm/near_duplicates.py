@@ -32,7 +32,7 @@ from wayclock.sources.storage import materialize, working_table
 
 # A tile holds about twice this many shingles. A document weighs some more, which bounds the number of rows too.
 TILE_SHINGLES = 1_000_000
-_ROW_WEIGHT = 2000
+_ROW_WEIGHT = 8000
 
 _BLOCK_BYTES = 2 << 20
 
