@@ -182,5 +182,7 @@ def test_a_rerun_retires_the_profile_files_of_its_own_period_only(spark, output)
 def test_one_route_can_be_had_with_a_column_per_link(spark):
     traffic = traffic_of(spark, logged(SATURDAY, [("A", 101, 8.0, 0.0), ("A", 102, 8.25, 0.0), ("B", 103, 9.0, 0.0)]))
     wide = wide_profile(traffic.route_curves(), traffic.network, "M", "left")
-    assert wide.columns == ["service_date", "slot", "101_102", "102_103", "total_h"]
-    assert tuples(wide) == [(SATURDAY, slot, 0.25, None, 0.25) for slot in range(289)]
+    assert wide.columns == ["slot", "101_102", "102_103", "total_h", "service_date", "day_of_week"]
+    assert tuples(wide) == [(slot, 0.25, None, 0.25, SATURDAY, 6) for slot in range(289)]
+    assert tuples(extraction.wide_route_profile(traffic, "M", "left")) == tuples(wide)
+    assert extraction.wide_route_profile(traffic, "nowhere", "left").isEmpty()

@@ -105,12 +105,16 @@ def route_profiles(curves: DataFrame) -> DataFrame:
 
 
 def wide_profile(curves: DataFrame, network: RoadNetwork, corridor: str, direction: str) -> DataFrame:
-    """One route's days with a row per slot: a column of hours for each link, in travel order, and ``total_h``."""
+    """One route's days with a row per ``slot`` and a column of hours for each link, in travel order.
+
+    ``total_h``, ``service_date`` and ``day_of_week`` follow. A missing link is null all day.
+    """
     is_route = (F.col("corridor") == corridor) & (F.col("direction") == direction)
     names = [link.link_name for link in network.links.where(is_route).orderBy("link_no").collect()]
     hours = (F.col("links")[place].curve[F.col("slot")].alias(name) for place, name in enumerate(names))
     slots = curves.where(is_route).select("service_date", "links", F.posexplode("total_curve").alias("slot", "total_h"))
-    return slots.select("service_date", "slot", *hours, "total_h")
+    day = F.col("service_date")
+    return slots.select("slot", *hours, "total_h", day, weekday_number(day).alias("day_of_week"))
 
 
 def _curve(fill_gap: Callable[[Column, Column, Column], Column]) -> Column:

@@ -1,6 +1,6 @@
 """Routes and links, derived from the corridor lists."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -21,10 +21,16 @@ class RoadNetwork:
 
     ``corridors`` has a row per listed sensor: ``corridor``, ``node_id``, ``longitude``, ``latitude``,
     ``street_near_by``, and its travel order in each direction, ``left_rank`` and ``right_rank``.
+    If there are ``routes``, the network has no others.
     """
 
     corridors: DataFrame
     keep_unranked: tuple[str, ...] = KEEP_UNRANKED
+    routes: DataFrame | None = None
+
+    def limited_to(self, routes: DataFrame) -> "RoadNetwork":
+        """The network of some routes. Jobs on it drop other corridors' detections before the shuffle."""
+        return replace(self, corridors=materialize(self.corridors.join(routes, "corridor", "left_semi")), routes=routes)
 
     @cached_property
     def stops(self) -> DataFrame:
@@ -42,6 +48,8 @@ class RoadNetwork:
         on_route = ranks.unpivot(["corridor", "node_id"], ["left", "right"], "direction", "rank").where(
             F.col("rank").isNotNull() | F.col("corridor").isin(list(self.keep_unranked))
         )
+        if self.routes is not None:
+            on_route = on_route.join(self.routes, ROUTE, "left_semi")
         in_order = Window.partitionBy(*ROUTE).orderBy(F.asc_nulls_last("rank"), "node_id")
         whole_route = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         stops = on_route.select(
@@ -65,6 +73,12 @@ class RoadNetwork:
             F.concat_ws("_", "node_id", "next_node").alias("link_name"),
         )
 
+    @cached_property
+    def lengths(self) -> DataFrame:
+        """Every route with its ``n_links``."""
+        first_stops = self.stops.where(F.col("stop_no") == 1)
+        return broadcast_if_small(first_stops.select(*ROUTE, (F.col("n_sensors") - 1).alias("n_links")), self.max_links)
+
     @cached_property
     def edges(self) -> DataFrame:
         """The distinct ``from_node`` and ``to_node`` of all links."""

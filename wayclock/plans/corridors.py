@@ -31,15 +31,22 @@ def ingest_corridor_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def update_corridors(files: DataFrame, output: str) -> DataFrame:
-    """Replace or add the corridors that new lists have an accepted record for, and keep all others.
-
-    Returns every link of the old or the new table with its ``old_link_no``, ``new_link_no`` and a
-    ``status`` of ``added``, ``removed``, ``moved`` or ``same``.
-    """
+    """Store the corridor table as new lists leave it, and return the ``link_changes``."""
     before = current_corridors(files.sparkSession, output)
+    return link_changes(before, store_corridors(surveyed(before, files, output), output))
+
+
+def surveyed(corridors: DataFrame, files: DataFrame, output: str) -> DataFrame:
+    """Replace or add the corridors that new lists have an accepted record for, and keep all others."""
     listed = _accepted_records(files, output)
-    after = store_corridors(before.join(listed, "corridor", "left_anti").unionByName(listed), output)
+    return corridors.join(listed, "corridor", "left_anti").unionByName(listed)
 
+
+def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every link of an old or a new corridor table, with its ``old_link_no`` and ``new_link_no``.
+
+    Its ``status`` is ``added``, ``removed``, ``moved`` or ``same``.
+    """
     old, new = (
         RoadNetwork(corridors).links.select(*ROUTE, *EDGE, F.col("link_no").alias(name))
         for corridors, name in ((before, "old_link_no"), (after, "new_link_no"))

@@ -116,6 +116,13 @@ def extract_files(
     return folder
 
 
+def wide_route_profile(traffic: Traffic, corridor: str, direction: str) -> DataFrame:
+    """One route's profiles with a column per link. Only its own corridor's detections are shuffled and matched."""
+    route = traffic.raw.sparkSession.createDataFrame(pa.table({"corridor": [corridor], "direction": [direction]}))
+    on_route = replace(traffic, network=traffic.network.limited_to(route))
+    return profiles.wide_profile(on_route.route_curves(), on_route.network, corridor, direction)
+
+
 def export_series(
     route_profiles: DataFrame, output: str, first_slot: int = FIRST_DAYTIME_SLOT, complete_only: bool = True
 ) -> str:

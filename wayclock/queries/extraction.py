@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayclock.operators import profiles
-from wayclock.plans import corridors, extraction, ingestion, late_uploads
+from wayclock.operators.keys import ROUTE
+from wayclock.operators.topology import RoadNetwork
+from wayclock.plans import backfill, corridors, extraction, ingestion, late_uploads
 from wayclock.queries.dataset import Dataset
 from wayclock.sources import archives
 from wayclock.sources.profile_files import read_profile_files
@@ -52,6 +54,22 @@ def apply_corridor_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.update_corridors(data.table("corridor_files"), output)
 
 
+def backfill_surveyed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profiles after the routes that the newer corridor lists change have been ``rebuilt``."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "backfill")
+    corridors.store_corridors(data.table("corridor_nodes"), output)
+    extraction.write_profile_days(data.traffic, data.period.days(), output)
+    changed = backfill.backfill_routes(data.table("corridor_files"), data.table("detections"), data.period, output)
+    return (
+        extraction.profile_table(spark, output)
+        .read()
+        .drop("day_of_week", "run_no")
+        .join(RoadNetwork(corridors.current_corridors(spark, output)).lengths, ROUTE, "left")
+        .join(changed.withColumn("rebuilt", F.lit(True)), ROUTE, "left")
+        .fillna({"rebuilt": False})
+    )
+
+
 def clean_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid detections at corridor sensors, with their slot and their sensor's place and ranks."""
     return extraction.store_clean_detections(Dataset(spark, data_dir).traffic, scratch_folder(spark, "clean"))
@@ -95,3 +113,11 @@ def route_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full day of slots for every link, with the filled ones marked."""
     return profiles.link_profiles(Dataset(spark, data_dir).traffic.link_days())
+
+
+def wide_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles of the route that can be timed on the most days, with a column per link."""
+    traffic = Dataset(spark, data_dir).traffic
+    routes = traffic.coverage().groupBy(*ROUTE, "n_sensors").agg(F.count_if(F.col("status") == "ok").alias("n_days"))
+    best = routes.orderBy(F.desc("n_days"), F.desc("n_sensors"), *ROUTE).select(*ROUTE).first()
+    return extraction.wide_route_profile(traffic, *(best or ("", "")))

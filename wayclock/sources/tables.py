@@ -101,9 +101,20 @@ class DatedTable:
         before = self._entries(f"{{{stored}}}", depth=2) if stored else {}
         self.overwrite_partitions(rows.select(*self.columns))
         after = self._entries(f"{{{stored}}}", depth=2) if stored else {}
-        for day in (day for day, files in before.items() if files == after[day]):
-            no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
-            no_rows.write.mode("overwrite").parquet(self.folder_of(day))
+        self._empty([day for day, files in before.items() if files == after[day]])
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, dates: Collection[Day]) -> None:
+        """Make ``rows`` all that ``keys`` have on ``dates``, and keep the rows of other keys.
+
+        Only the dates on which a key has or gets a row are rewritten. ``rows`` are read twice.
+        """
+        self._publish_revision()
+        outdated = self.read(dates).join(keys, keys.columns, "left_semi")
+        new_dates = set(distinct_dates(rows, self.date_column))
+        if touched := new_dates.union(distinct_dates(outdated, self.date_column)):
+            self.revise(touched, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+            left_over = self.read(touched - new_dates).join(keys, keys.columns, "left_semi")
+            self._empty(distinct_dates(left_over, self.date_column))
 
     def revise(self, dates: Collection[Day], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``dates`` by ``change(those rows)``, which must not empty a date.
@@ -130,6 +141,11 @@ class DatedTable:
     def _revision(self) -> str:
         return f"{self.path}_revision"
 
+    def _empty(self, dates: Collection[Day]) -> None:
+        for day in dates:
+            no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
+            no_rows.write.mode("overwrite").parquet(self.folder_of(day))
+
     def _publish_revision(self) -> None:
         markers = storage.list_names(self.spark, self._revision)
         if "_SUCCESS" in markers and "_PUBLISHED" not in markers:
