@@ -103,6 +103,52 @@ def test_every_complete_route_day_is_scored_end_to_end(result, exact):
     assert has_model.any() and has_model.equals(scores.mae_h <= scores.rmse_h)
 
 
+def test_refreshed_scores_cover_the_days_of_the_merged_detections(result, exact):
+    days = exact(
+        "refresh_route_profiles",
+        """SELECT corridor, direction, service_date, avg(total_h) AS mean_h
+           FROM refresh_route_profiles WHERE n_links_missing = 0 AND slot BETWEEN 73 AND 252 GROUP BY ALL""",
+    )
+    scores = result("refresh_route_scores")
+    assert_agree(scores, days, ROUTE_DAY)
+    has_model = scores.groupby(["corridor", "direction", "weekday"]).split.transform("size") > 1
+    assert has_model.equals(scores.mae_h.notna()) and has_model.equals(scores.model_run.notna())
+
+
+def test_random_training_days_are_drawn_among_partial_days_too(result, exact):
+    days = exact(
+        "series_points, shuffle_split_days",
+        """SELECT route_id, weekday, service_date, holiday, mean_h,
+                  CASE WHEN NOT is_drawn THEN 'test'
+                       WHEN count_if(is_drawn) OVER (series ORDER BY service_date)
+                            <= floor(0.8 * count_if(is_drawn) OVER series) THEN 'train' ELSE 'validation' END AS split,
+                  min(low) FILTER (is_drawn) OVER series AS min_h, max(high) FILTER (is_drawn) OVER series AS max_h,
+                  count_if(is_drawn) OVER series > 1 AS is_scored
+           FROM (
+               SELECT route_id, weekday, service_date, holiday, draw.split = 'train' AS is_drawn,
+                      avg(travel_time) AS mean_h, min(travel_time) AS low, max(travel_time) AS high
+               FROM series_points JOIN shuffle_split_days draw USING (route_id, weekday, service_date) GROUP BY ALL
+           )
+           WINDOW series AS (PARTITION BY route_id, weekday)""",
+    )
+    scores = result("evaluate_on_random_days")
+    assert_agree(scores.assign(is_scored=np.isfinite(scores.mae_h)), days, SERIES_DAY)
+
+
+def test_the_wide_profile_holds_the_totals_of_the_best_covered_route(result, exact):
+    totals = exact(
+        "route_travel_times, route_stops",
+        """SELECT service_date, slot, total_h, day_of_week FROM route_travel_times SEMI JOIN (
+               SELECT corridor, direction FROM route_travel_times JOIN route_stops USING (corridor, direction)
+               WHERE stop_no = 1 GROUP BY corridor, direction, n_sensors
+               ORDER BY count(*) DESC, n_sensors DESC, corridor, direction LIMIT 1
+           ) USING (corridor, direction)""",
+    )
+    wide = result("wide_route_profile")
+    assert_agree(wide, totals, ["service_date", "slot"])
+    assert wide.iloc[:, 1:-3].sum(axis=1).to_numpy() == pytest.approx(wide.total_h.to_numpy())
+
+
 @pytest.mark.parametrize("name", ["fit_shared_autoencoder", "score_with_saved_models", "linear_reconstruction_errors"])
 def test_held_out_days_are_closer_to_their_reconstruction_than_to_a_flat_line(result, scored_points, name):
     held_out = scored_points[scored_points.split == "test"]

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.functions.arrays import collect_sorted
-from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, SLOTS_PER_DAY
+from wayclock.functions.arrays import absolute_differences, collect_sorted
+from wayclock.functions.clock import DAYTIME_POINTS, FIRST_DAYTIME_SLOT, HOUR_US, SLOTS_PER_DAY
 from wayclock.functions.dates import weekday_name
 from wayclock.functions.numbers import quotient
 from wayclock.operators.keys import ROUTE, ROUTE_DAY, SERIES, SERIES_DAY
@@ -142,18 +142,44 @@ def unscaled(values: Column) -> Column:
 def sequences(
     days: DataFrame, calendar: DataFrame, training_days: int = TRAINING_DAYS, shuffle_seed: int | None = None
 ) -> DataFrame:
-    """Full days as model input: split by date, or at random with a ``shuffle_seed``, flagged, and scaled into ``x``."""
+    """Full days as model input: split by date, or at random with a ``shuffle_seed``, flagged, and scaled into ``x``.
+
+    A random split may be given partial days too. They take part in the draw and are then left out.
+    """
     split = split_by_date(days, training_days) if shuffle_seed is None else _shuffled(days, shuffle_seed)
     labelled = flag_holidays(with_scaler(split), calendar)
     return labelled.withColumn("x", scaled(F.col("observed_h")))
 
 
+def keep_unchanged_training(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Fresh sequences, but with the stored training days for every series in which those have not changed.
+
+    They have changed if they have other dates or holiday flags, or if a value has moved by more than a
+    microsecond. Less is noise from the order of a summation, and must not make a model count as outdated.
+    """
+    old, new = (rows.where(is_training_day()) for rows in (stored, fresh))
+    before, after = (
+        rows.select(*SERIES_DAY, F.struct("observed_h", "holiday").alias(name))
+        for rows, name in ((old, "before"), (new, "after"))
+    )
+    shift_h = F.array_max(absolute_differences(F.col("before.observed_h"), F.col("after.observed_h")))
+    is_same = (F.round(shift_h * HOUR_US, 4) <= 1) & (F.col("before.holiday") == F.col("after.holiday"))
+    compared = before.join(after, SERIES_DAY, "full").groupBy(*SERIES)
+    unchanged = compared.agg(F.bool_and(is_same.eqNullSafe(True)).alias("is_same")).where("is_same")
+    return (
+        fresh.where(~is_training_day())
+        .unionByName(new.join(unchanged, SERIES, "left_anti"))
+        .unionByName(old.join(unchanged, SERIES, "left_semi"))
+    )
+
+
 def _shuffled(days: DataFrame, seed: int) -> DataFrame:
-    """``split_at_random``, with the latest of the drawn days set aside to validate."""
-    among_drawn = F.row_number().over(Window.partitionBy(*SERIES, "split").orderBy("service_date"))
-    validates = is_training_day() & (among_drawn > quotient(F.col("n_train_days") * FITTED_PERCENT, 100))
-    drawn = split_at_random(days, seed).withColumn("split", F.when(validates, "validation").otherwise(F.col("split")))
-    return _with_day_index(drawn.drop("n_days", "n_train_days"))
+    """The full days of ``split_at_random``, with the latest of the drawn ones set aside to validate."""
+    drawn = split_at_random(days, seed).where(F.size("observed_h") == DAYTIME_POINTS).drop("n_days", "n_train_days")
+    alike = Window.partitionBy(*SERIES, "split")
+    n_fitted = quotient(F.count("*").over(alike) * FITTED_PERCENT, 100)
+    validates = is_training_day() & (F.row_number().over(alike.orderBy("service_date")) > n_fitted)
+    return _with_day_index(drawn.withColumn("split", F.when(validates, "validation").otherwise(F.col("split"))))
 
 
 def _with_day_index(days: DataFrame) -> DataFrame:

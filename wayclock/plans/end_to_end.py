@@ -3,19 +3,21 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayclock.models.autoencoders import reconstruct
 from wayclock.models.training import Settings
+from wayclock.operators import series
 from wayclock.operators.errors import day_errors
-from wayclock.operators.keys import ROUTE_DAY
+from wayclock.operators.keys import ROUTE_DAY, SERIES
 from wayclock.operators.profiles import complete
-from wayclock.operators.series import days_of_profiles
+from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
-from wayclock.plans import extraction, modelling
+from wayclock.period import Period
+from wayclock.plans import extraction, late_uploads, modelling
 from wayclock.sources import storage
-from wayclock.sources.tables import load_table, save_table
+from wayclock.sources.tables import is_saved, load_table, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,24 +31,19 @@ def score_detections(
     the finished stages. An output folder therefore belongs to one period.
     """
     spark, period = traffic.raw.sparkSession, traffic.period
-    if other_periods := set(storage.list_names(spark, f"{output}/finished_stages")) - {str(period)}:
-        raise ValueError(f"{output} holds the run for {min(other_periods)}; give {period} a folder of its own")
+    _check_period(spark, period, output)
 
     def profiles() -> None:
         extraction.write_profile_days(traffic, period.days(), output)
 
     def sequences() -> None:
-        stored = extraction.profile_table(spark, output).read(period.days())
-        modelling.store_sequences(days_of_profiles(complete(stored)), calendar, output)
+        modelling.store_sequences(_full_days(spark, period, output), calendar, output)
 
     def models() -> None:
         modelling.fit_models(load_table(spark, output, "sequences"), output, settings)
 
     def scores() -> None:
-        days = reconstruct(load_table(spark, output, "sequences"), modelling.model_store(spark, output).current())
-        labels = [*ROUTE_DAY, "weekday", "split", "holiday"]
-        scored = day_errors(days).select(*labels, "mean_h", F.col("peak_h").alias("max_h"), "mae_h", "rmse_h")
-        save_table(scored, output, "route_day_scores")
+        _update_scores(load_table(spark, output, "sequences"), modelling.model_store(spark, output).current(), output)
 
     stages: list[Callable[[], None]] = [profiles, sequences, models, scores]
     for stage in stages:
@@ -56,4 +53,60 @@ def score_detections(
         else:
             stage()
             storage.touch(spark, marker)
-    return load_table(spark, output, "route_day_scores")
+    return load_table(spark, output, "route_day_scores").drop("model_run", "input_hash")
+
+
+def refresh_scores(
+    uploads: DataFrame,
+    network: RoadNetwork,
+    period: Period,
+    calendar: DataFrame,
+    output: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Merge late uploads into the stored detections and update what ``score_detections`` stored; return the scores.
+
+    Profiles are recomputed for the days with uploads, models refitted where the training days have changed, and
+    days scored again if their values or their model have. Models and scores that the merged detections no longer
+    yield are retired. ``model_run`` is the run that fitted a day's model.
+
+    Each step compares with what is stored, so the job can be repeated, or started again after a stop.
+    """
+    spark = uploads.sparkSession
+    _check_period(spark, period, output)
+    late_uploads.refresh_profiles(uploads, network, period, output)
+    days = sequences = storage.materialize(series.sequences(_full_days(spark, period, output), calendar))
+    if is_saved(spark, output, "sequences"):
+        sequences = storage.materialize(series.keep_unchanged_training(load_table(spark, output, "sequences"), days))
+    models = modelling.fit_models(modelling.save_sequences(sequences, output), output, settings)
+    modelling.model_store(spark, output).retire_others(models)
+    return _update_scores(days, models, output).drop("input_hash")
+
+
+def _check_period(spark: SparkSession, period: Period, output: str) -> None:
+    if other_periods := set(storage.list_names(spark, f"{output}/finished_stages")) - {str(period)}:
+        raise ValueError(f"{output} holds the run for {min(other_periods)}; give {period} a folder of its own")
+
+
+def _full_days(spark: SparkSession, period: Period, output: str) -> DataFrame:
+    return series.days_of_profiles(complete(extraction.profile_table(spark, output).read(period.days())))
+
+
+def _update_scores(days: DataFrame, models: DataFrame, output: str) -> DataFrame:
+    """Store the scores of exactly these days. One that came from the same values and model is not computed again."""
+    spark, origin = days.sparkSession, [*ROUTE_DAY, "input_hash"]
+    runs = models.select(*SERIES, F.col("run_no").alias("model_run"), "checksum")
+    input_hash = F.xxhash64("observed_h", "holiday", "split", "model_run", "checksum")
+    days = days.join(runs, SERIES, "left").withColumn("input_hash", input_hash).drop("checksum")
+
+    def score(pending: DataFrame) -> DataFrame:
+        return day_errors(reconstruct(pending, models)).select(
+            *(*ROUTE_DAY, "weekday", "split", "holiday"),
+            *("mean_h", F.col("peak_h").alias("max_h"), "mae_h", "rmse_h", "model_run", "input_hash"),
+        )
+
+    if not is_saved(spark, output, "route_day_scores"):
+        return save_table(score(days), output, "route_day_scores")
+    still_valid = storage.materialize(load_table(spark, output, "route_day_scores").join(days, origin, "left_semi"))
+    renewed = score(days.join(still_valid, origin, "left_anti"))
+    return save_table(renewed.unionByName(still_valid), output, "route_day_scores")

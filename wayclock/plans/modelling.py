@@ -40,7 +40,12 @@ def store_sequences(
     Days are split by date, or at random if there is a ``shuffle_seed``. Here and in the other jobs, ``scope`` is a
     condition from ``series_scope``, and the stored rows of all other series stay as they are.
     """
-    sequences = save_table(series.sequences(days, calendar, shuffle_seed=shuffle_seed), output, "sequences", scope)
+    return save_sequences(series.sequences(days, calendar, shuffle_seed=shuffle_seed), output, scope)
+
+
+def save_sequences(sequences: DataFrame, output: str, scope: Column | None = None) -> DataFrame:
+    """Store sequences that are already split and scaled, and their scalers; return the sequences."""
+    sequences = save_table(sequences, output, "sequences", scope)
     save_table(sequences.select(*SERIES, "min_h", "max_h").distinct(), output, "scalers", scope)
     return sequences
 
@@ -48,10 +53,14 @@ def store_sequences(
 def prepare_sequences(
     lines: DataFrame, calendar: DataFrame, output: str, shuffle_seed: int | None = None, scope: Column | None = None
 ) -> DataFrame:
-    """``store_sequences`` for usable series lines. Days that aren't full go to ``reports/partial_days``."""
+    """``store_sequences`` for usable series lines. Days that aren't full go to ``reports/partial_days``.
+
+    A random split is drawn among all dates, full or not, and so agrees with ``store_random_split``.
+    """
     days = materialize(series.packed_days(lines))
     save_table(days.where(F.col("status") != "full").drop("observed_h"), output, "reports/partial_days", scope)
-    return store_sequences(series.only_full(days), calendar, output, shuffle_seed, scope)
+    candidates = series.only_full(days) if shuffle_seed is None else days.drop("status")
+    return store_sequences(candidates, calendar, output, shuffle_seed, scope)
 
 
 def store_random_split(lines: DataFrame, output: str, seed: int = series.SHUFFLE_SEED) -> DataFrame:
@@ -119,6 +128,21 @@ def score_series_files(
     return points
 
 
+def evaluate_on_random_days(
+    lines: DataFrame, calendar: DataFrame, output: str, settings: Settings = Settings(), seed: int = series.SHUFFLE_SEED
+) -> DataFrame:
+    """Fit every series on a random three quarters of its whole history; store and return each full day's error.
+
+    The error on ``test`` days says how well a model carries over to days of any season. ``mae_h`` is null in a
+    series with fewer than two training days, and its scaler, ``min_h`` and ``max_h``, in one with none.
+    """
+    sequences = prepare_sequences(lines, calendar, output, seed)
+    days = sequences.withColumn("scaler", F.struct("min_h", "max_h"))
+    scored = errors.day_errors(autoencoders.reconstruct(days, fit_models(sequences, output, settings)))
+    columns = [*SERIES_DAY, "split", "holiday", "mean_h", "scaler.*", "mae_h"]
+    return save_table(scored.select(*columns), output, "random_split/day_errors")
+
+
 def series_scope(routes: Sequence[str] | None, weekdays: Sequence[str] | None) -> Column | None:
     """Whether a row belongs to the given routes and weekdays; None if these are all."""
     if routes is None and weekdays is None:

@@ -6,7 +6,7 @@ from wayclock.models import autoencoders, forecasting, linear
 from wayclock.operators import series
 from wayclock.operators.errors import day_errors, point_errors
 from wayclock.operators.keys import SERIES, SERIES_DAY
-from wayclock.plans import end_to_end, modelling
+from wayclock.plans import end_to_end, late_uploads, modelling
 from wayclock.queries.dataset import Dataset
 from wayclock.sources import archives
 from wayclock.sources.storage import materialize, scratch_folder
@@ -25,6 +25,22 @@ def detections_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.score_detections(data.traffic, data.calendar(), scratch_folder(spark, "end-to-end"))
 
 
+def refresh_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end scores after the late uploads, for which only the changed series are fitted again."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "refresh-scores")
+    end_to_end.score_detections(data.traffic, data.calendar(), output)
+    late_uploads.store_detections(data.table("detections"), output)
+    uploads = data.table("late_detections")
+    scores = end_to_end.refresh_scores(uploads, data.network, data.period, data.calendar(), output)
+    return scores.drop("max_h", "rmse_h")
+
+
+def evaluate_on_random_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's error under a model that learned from a random three quarters of its series' history."""
+    data = Dataset(spark, data_dir)
+    return modelling.evaluate_on_random_days(data.series_lines(), data.calendar(), scratch_folder(spark, "random-days"))
+
+
 def fit_route_autoencoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and final losses of the autoencoder that is fitted and stored for each series."""
     _, models = fitted(Dataset(spark, data_dir), scratch_folder(spark, "models"))
