@@ -8,17 +8,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayclock.functions.dates import DAY_FIRST_FORMS
 from wayclock.models.training import Settings
 from wayclock.operators.detections import RAW_SCHEMA
-from wayclock.operators.series import full_days
+from wayclock.operators.series import SHUFFLE_SEED, full_days
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.period import Period
-from wayclock.plans import corridors, end_to_end, extraction, ingestion, late_uploads, modelling
+from wayclock.plans import backfill, corridors, end_to_end, extraction, ingestion, late_uploads, modelling
 from wayclock.queries.catalog import all_queries
 from wayclock.session import build_session
 from wayclock.sources.corridor_lists import read_corridor_files
 from wayclock.sources.holiday_lists import read_holiday_lists
+from wayclock.sources.tables import save_table
 from wayclock.streaming.replay import arrivals
 from wayclock.streaming.travel_times import route_profiles
 
@@ -41,6 +43,9 @@ _OPTIONS = {
     "max_epochs": {"help": "most epochs per model", "type": int},
     "shuffle_seed": {"help": "draw the training days at random with this seed, instead of by date", "type": int},
     "date_format": {"help": "Spark pattern of the series files' dates, such as 'd/M/yy[ H:mm]'"},
+    "date_forms": {"help": "accepted forms of dates; all by default", "nargs": "+", "choices": list(DAY_FIRST_FORMS)},
+    "corridor": {"help": "the corridor's name"},
+    "direction": {"help": "the direction of travel", "choices": ["left", "right"]},
     "resume": {"help": "skip the days that earlier runs with this option finished", "action": "store_true"},
 }
 
@@ -66,6 +71,14 @@ def update_corridors(spark: SparkSession, corridor_lists: str, output: str) -> N
     changes.groupBy("status").count().show()
 
 
+def backfill_routes(
+    spark: SparkSession, corridor_lists: str, detections: str, start: date, end: date, output: str
+) -> None:
+    """Apply newer corridor lists, and rebuild the stored profiles of the routes that they change."""
+    files = read_corridor_files(spark, corridor_lists)
+    backfill.backfill_routes(files, spark.read.parquet(detections), Period(start, end), output).show()
+
+
 def clean(spark: SparkSession, detections: str, start: date, end: date, output: str) -> None:
     """Store the valid detections at corridor sensors as the table clean_detections."""
     extraction.store_clean_detections(_traffic(spark, detections, Period(start, end), output), output)
@@ -77,6 +90,14 @@ def extract(spark: SparkSession, detections: str, start: date, end: date, output
     job(_traffic(spark, detections, Period(start, end), output), output)
 
 
+def wide_profile(
+    spark: SparkSession, detections: str, corridor: str, direction: str, start: date, end: date, output: str
+) -> None:
+    """Store one route's profiles, with a column per link, as the table wide_profile."""
+    traffic = _traffic(spark, detections, Period(start, end), output)
+    save_table(extraction.wide_route_profile(traffic, corridor, direction), output, "wide_profile")
+
+
 def store_detections(spark: SparkSession, detections: str, output: str) -> None:
     """Keep raw detections in the table that late uploads are merged into."""
     late_uploads.store_detections(spark.read.parquet(detections), output)
@@ -97,6 +118,13 @@ def export_series(spark: SparkSession, output: str) -> None:
     extraction.export_series(extraction.profile_table(spark, output).read(), output)
 
 
+def import_series(
+    spark: SparkSession, series: str, output: str, date_forms: Sequence[str] = tuple(DAY_FIRST_FORMS)
+) -> None:
+    """Store series files whose headers and date forms differ as the table imported_series."""
+    ingestion.import_series_exports(spark, series, output, date_forms).groupBy("reason").count().show()
+
+
 def score(
     spark: SparkSession,
     series: str,
@@ -116,6 +144,20 @@ def score(
     modelling.store_cross_errors(points, output, modelling.series_scope(routes, weekdays))
 
 
+def evaluate(
+    spark: SparkSession,
+    series: str,
+    holidays: str,
+    output: str,
+    max_epochs: int = Settings().max_epochs,
+    shuffle_seed: int = SHUFFLE_SEED,
+) -> None:
+    """Fit each series on a random three quarters of its days, and show the mean error of each split."""
+    lines, calendar = ingestion.read_usable_series(spark, series, output), _calendar(spark, holidays, output)
+    days = modelling.evaluate_on_random_days(lines, calendar, output, Settings(max_epochs=max_epochs), shuffle_seed)
+    days.groupBy("split").avg("mae_h").show()
+
+
 def score_new_days(spark: SparkSession, series: str, holidays: str, output: str) -> None:
     """Score the days after the training days with the stored models, fitting nothing."""
     days = full_days(ingestion.read_usable_series(spark, series, output))
@@ -136,6 +178,21 @@ def score_detections(
     end_to_end.score_detections(traffic, calendar, output, Settings(max_epochs=max_epochs))
 
 
+def refresh_scores(
+    spark: SparkSession,
+    uploads: str,
+    holidays: str,
+    start: date,
+    end: date,
+    output: str,
+    max_epochs: int = Settings().max_epochs,
+) -> None:
+    """Merge late uploads into the stored detections, and update the profiles, models and scores that they change."""
+    network, calendar = _network(spark, output), _calendar(spark, holidays, output)
+    settings = Settings(max_epochs=max_epochs)
+    end_to_end.refresh_scores(spark.read.parquet(uploads), network, Period(start, end), calendar, output, settings)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a query on a dataset folder; write its result to a new Parquet folder or show its first rows."""
     result = all_queries()[name](spark, data)
@@ -146,9 +203,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 _COMMANDS: tuple[Callable[..., None], ...] = (
-    *(extract_files, ingest_logs, load_corridors, update_corridors, clean, extract),
+    *(extract_files, ingest_logs, load_corridors, update_corridors, backfill_routes, clean, extract, wide_profile),
     *(store_detections, apply_uploads, follow),
-    *(export_series, score, score_new_days, score_detections, query),
+    *(export_series, import_series, score, evaluate, score_new_days, score_detections, refresh_scores, query),
 )
 
 

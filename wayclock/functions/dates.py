@@ -1,10 +1,19 @@
 """Date labels, and strict reading of dates. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
+# The day-first forms that ``parse_day_first`` knows, each with the pattern of a date in that form.
+DAY_FIRST_FORMS = {
+    f"d{mark}m{mark}{year}": f"[0-9]{{1,2}}[{mark}][0-9]{{1,2}}[{mark}][0-9]{{{len(year)}}}"
+    for mark in "/-."
+    for year in ("yyyy", "yy")
+}
+
 _PADDED_DATE = r"(?<day>[0-9]{2})/(?<month>[0-9]{2})/(?<year>(?!0000)[0-9]{4})"
 _STAMP = (
     r"(?<day>[0-9]{1,2})/(?<month>[0-9]{1,2})/(?<year>(?!0000)[0-9]{4})"
@@ -53,6 +62,15 @@ def parse_stamp(text: Column, date_format: str | None = None) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(in_utc), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def parse_day_first(text: Column, forms: Collection[str] = tuple(DAY_FIRST_FORMS)) -> Column:
+    """``parse_stamp`` for a date in any of some forms, such as ``d.m.yy``. A two-digit year means 20yy."""
+    if not forms or not set(forms) <= set(DAY_FIRST_FORMS):
+        raise ValueError(f"date forms must be some of {', '.join(DAY_FIRST_FORMS)}")
+    is_accepted = text.rlike(rf"\A(?:{'|'.join(DAY_FIRST_FORMS[form] for form in forms)})(?: |\z)")
+    standard = F.regexp_replace(F.translate(text, "-.", "//"), r"/(?=[0-9]{2}(?: |\z))", "/20")
+    return F.when(is_accepted, parse_stamp(standard))
+
+
 def _rewritten(text: Column, pattern: str, template: str) -> Column:
     """Check and reorder a text in one pass. Any other text leaves the template's groups empty."""
     return F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", template)
