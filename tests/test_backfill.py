@@ -4,7 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import LONG_WEEKEND, MONDAY, SATURDAY, SUNDAY, data_files, frame, logged, one_drive, tuples
+from tests.building import (
+    LONG_WEEKEND,
+    MONDAY,
+    SATURDAY,
+    SUNDAY,
+    data_files,
+    frame,
+    logged,
+    one_drive,
+    traffic_of,
+    tuples,
+)
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.plans import backfill, corridors, extraction
@@ -39,6 +50,10 @@ def stored(spark, output: str) -> list[tuple]:
     return tuples(extraction.stored_route_days(spark, output), "corridor", "direction", "service_date", "max_total_h")
 
 
+def stop(*arguments):
+    raise InterruptedError
+
+
 def profile_files(output: str) -> set[Path]:
     return data_files(f"{output}/route_profiles")
 
@@ -59,12 +74,20 @@ def test_taking_out_a_silent_sensor_adds_days_to_that_route_alone(spark, output,
 
 
 def test_a_stopped_backfill_still_removes_vanished_routes_and_days(spark, output, survey, monkeypatch):
-    def stop(*arguments):
-        raise InterruptedError
-
     records = ("101,,,,1,", "102,,,,2,", "999,,,,3,")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DatedTable, "overwrite_partitions", stop)
         survey(*records)
     assert survey(*records) == [("A", "left"), ("A", "right")]
     assert stored(spark, output) == [("B", "left", MONDAY, 0.5)]
+
+
+def test_a_stopped_revision_never_overwrites_a_later_extraction(spark, output, monkeypatch):
+    table = extraction.profile_table(spark, output)
+    outdated = frame(spark, [("M", "left", day, 0, 9.0, 0, 0, None) for day in (SATURDAY, SUNDAY)], table.schema)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DatedTable, "overwrite_partitions", stop)
+        table.revise([SATURDAY, SUNDAY], lambda rows: outdated)
+    extraction.write_profile_days(traffic_of(spark, one_drive(SATURDAY)), [SATURDAY], output)
+    table.finish_revision()
+    assert stored(spark, output)[:2] == [("M", "left", SATURDAY, 0.25), ("M", "left", SUNDAY, 9.0)]

@@ -59,7 +59,10 @@ def write_profile_days(traffic: Traffic, days: list[date], output: str, run_no:
     """Compute the profiles of some days and make them the whole stored content of those days."""
     curves = _curves_with_report(traffic, days, output)
     rows = profiles.route_profiles(curves).withColumn("run_no", F.lit(run_no).cast("int"))
-    profile_table(rows.sparkSession, output).replace(rows, days)
+    table = profile_table(rows.sparkSession, output)
+    # What a stopped backfill left would otherwise be published later, over these newer rows.
+    table.finish_revision()
+    table.replace(rows, days)
 
 
 def extract_resumably(

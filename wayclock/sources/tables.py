@@ -108,7 +108,7 @@ class DatedTable:
 
         Only the dates on which a key has or gets a row are rewritten. ``rows`` are read twice.
         """
-        self._publish_revision()
+        self.finish_revision()
         outdated = self.read(dates).join(keys, keys.columns, "left_semi")
         new_dates = set(distinct_dates(rows, self.date_column))
         if touched := new_dates.union(distinct_dates(outdated, self.date_column)):
@@ -122,9 +122,16 @@ class DatedTable:
         The new rows are complete in a side table before the first partition is touched. If a run stops
         while partitions are being swapped, the next one finishes the swap from there and nothing is lost.
         """
-        self._publish_revision()
+        self.finish_revision()
         change(self.read(dates)).select(*self.columns).write.mode("overwrite").parquet(self._revision)
-        self._publish_revision()
+        self.finish_revision()
+
+    def finish_revision(self) -> None:
+        """Complete the swap of a revision that a stopped run left, if there is one."""
+        markers = storage.list_names(self.spark, self._revision)
+        if "_SUCCESS" in markers and "_PUBLISHED" not in markers:
+            self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._revision))
+            storage.touch(self.spark, f"{self._revision}/_PUBLISHED")
 
     def overwrite_partitions(self, rows: DataFrame, *subfolder_columns: str, sorted_by: str | None = None) -> None:
         """Write rows over exactly the partitions that they fall in, in files that may be ``sorted_by`` a column."""
@@ -146,12 +153,6 @@ class DatedTable:
             no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
             no_rows.write.mode("overwrite").parquet(self.folder_of(day))
 
-    def _publish_revision(self) -> None:
-        markers = storage.list_names(self.spark, self._revision)
-        if "_SUCCESS" in markers and "_PUBLISHED" not in markers:
-            self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._revision))
-            storage.touch(self.spark, f"{self._revision}/_PUBLISHED")
-
     def _entries(self, pattern: str, depth: int = 1) -> dict[Day, list[str]]:
         entries, prefix = defaultdict(list), f"{self.date_column}="
         for name in storage.list_names(self.spark, self.path, prefix + pattern, depth):
