@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.building import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose, table_rows
-from wayclock.llm import byte_bpe, queries
+from wayclock.llm import byte_bpe, queries, ragged
 from wayclock.llm.vocabularies import vocabulary_file
 
 TRICKY_TEXTS = st.text("aab ''stl  \n\t\r\x1c\x85\xa0\u2003\u3000é漢1²!.🙂", max_size=40)
@@ -39,6 +39,24 @@ def test_splitting_and_merging_match_the_library(ranks, library, texts):
         assert [n for word in own for n in byte_bpe.merge_bytes(word.encode(), ranks)] == library.encode_ordinary(text)
 
 
+def test_only_long_words_are_merged_one_at_a_time(ranks, library, monkeypatch):
+    # Made-up words, whose few letters give many ties between equal pairs.
+    random, long_word = np.random.default_rng(0), "thing" * 20
+    texts = ["".join(random.choice(list("aaeehnt\xe9漢"), size)) for size in random.integers(1, 20, 3000)]
+    texts[5:5] = [long_word, "a" * 64, " the"]
+    merged_singly, merge = [], byte_bpe.merge_bytes
+    monkeypatch.setattr(byte_bpe, "merge_bytes", lambda word, ranks: merged_singly.append(word) or merge(word, ranks))
+    packed = byte_bpe.Merges(ranks).packed_ids(pa.array(texts).cast(pa.binary()), np.dtype("u2"))
+    ids, offsets = ragged.unpack_numbers(packed, np.dtype("u2"))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [library.encode_ordinary(text) for text in texts]
+    assert merged_singly == [long_word.encode()]
+
+
+def test_a_word_of_the_vocabulary_is_one_token_even_if_no_merges_lead_to_it():
+    merges = byte_bpe.Merges({b"a": 0, b"b": 1, b"c": 2, b"abc": 3})
+    assert merges.packed_ids(pa.array([b"abc", b"abca"]), np.dtype("u1")).to_pylist() == [b"\3", b"\0\1\2\0"]
+
+
 def test_odd_rows_are_encoded_and_decoded_across_many_blocks(spark, ranks, library):
     encoded = byte_bpe.encode(documents(spark, ODD_ROWS), ranks, block_bytes=150)
     rows = byte_bpe.decode(encoded.withColumn("position", encoded["ids"]), ranks).collect()

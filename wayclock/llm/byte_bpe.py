@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -28,6 +29,13 @@ _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
 _IDS_AT_ONCE = 250_000
 
+# Chunks that are a single match of the split pattern.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]+|[0-9]+)\z"
+
+# Merging words side by side takes a pass over a word for each of its merges, so longer ones merge singly.
+_SHORT_WORD_BYTES = 64
+_NO_MERGE = np.iinfo(np.int32).max
+
 Ranks = Mapping[bytes, int]
 
 
@@ -43,16 +51,14 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = word_shuffle.BLOCK_
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Every row gives one
     row, even if its id is null or repeated. Other columns are ignored.
     """
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    merges = docs.sparkSession.sparkContext.broadcast(Merges(ranks))
     id_type = np.min_scalar_type(max(ranks.values()))
 
     def encode_each_word_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = {}, shared_ranks.value
         for batch in batches:
-            # The rows are sorted by word, so a word can only have been met before in the previous batch.
+            # The rows are sorted by word, so only a word that straddles two batches is merged again.
             words = batch["word"].cast(pa.binary()).dictionary_encode()
-            known = {word: known.get(word) or merge_bytes(word, ranks) for word in as_list(words.dictionary)}
-            yield batch.append_column("answer", ragged.pack_numbers(known.values(), id_type).take(words.indices))
+            yield batch.append_column("answer", merges.value.packed_ids(words.dictionary, id_type).take(words.indices))
 
     def by_position(block: word_shuffle.Block, ids_of_words: pa.Array) -> Iterator[pa.RecordBatch]:
         for part in block.parts():
@@ -91,20 +97,74 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The matches of ``SPLIT_PATTERN`` in all texts, and the offsets of each text's matches.
 
-    A space before a visible character always begins a match. The texts are cut there first, so that the
-    pattern need only be run on the distinct chunks.
+    A space before a visible character always begins a match, and so does whatever follows a run of letters. The
+    texts are cut there first, so that the pattern need only be run on the distinct chunks that are no plain words.
     """
     (chunks, chunk_offsets), find_all = _chunks(texts), regex.compile(SPLIT_PATTERN).findall
+    is_plain = pc.match_substring_regex(chunks.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain, others = chunks.dictionary.filter(is_plain), chunks.dictionary.filter(~is_plain)
     found = (
-        pa.array(map(find_all, as_list(chunks.dictionary.slice(first, 50_000))), pa.list_(pa.string()))
-        for first in range(0, len(chunks.dictionary) + 1, 50_000)
+        pa.array(map(find_all, as_list(others.slice(first, 50_000))), pa.list_(pa.string()))
+        for first in range(0, len(others) + 1, 50_000)
     )
-    matches, match_offsets = ragged.flatten(pa.concat_arrays(found))
+    singles = pa.ListArray.from_arrays(np.arange(len(plain) + 1), plain)
+    matches, match_offsets = ragged.flatten(_interleaved(is_plain, singles, pa.concat_arrays(found)))
     words = matches.dictionary_encode()
     indices, word_offsets = ragged.flatten(pa.ListArray.from_arrays(match_offsets, words.indices).take(chunks.indices))
     return pa.DictionaryArray.from_arrays(indices, words.dictionary), word_offsets[chunk_offsets]
 
 
+class Merges:
+    """A vocabulary as the pairs of tokens that make up another, by which a batch's words merge side by side."""
+
+    def __init__(self, ranks: Ranks):
+        self._ranks = dict(ranks)
+        self._byte_ids = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)])
+        merged = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(np.fromiter(merged, np.int64))
+        self._merged_ids = np.array([*merged.values(), _NO_MERGE])
+
+    def packed_ids(self, words: pa.Array, id_type: np.dtype) -> pa.Array:
+        """What ``merge_bytes`` gives for each of some non-empty binary words, as ``ragged.pack_numbers`` packs it."""
+        data, offsets = ragged.bytes_of(words)
+        is_token = np.fromiter(map(self._ranks.__contains__, as_list(words)), bool)
+        is_single = is_token | (np.diff(offsets) > _SHORT_WORD_BYTES) | (self._byte_ids[data] < 0).any()
+        singles = as_list(words.filter(is_single))
+        ids = [[self._ranks[word]] if word in self._ranks else merge_bytes(word, self._ranks) for word in singles]
+        others = self._side_by_side(words.filter(~is_single), id_type)
+        return _interleaved(is_single, ragged.pack_numbers(ids, id_type), others)
+
+    def _side_by_side(self, words: pa.Array, id_type: np.dtype) -> pa.Array:
+        """In each pass every word makes its next merge, or is done and leaves its ids at their first bytes."""
+        data, offsets = ragged.bytes_of(words)
+        ids, places, sizes = self._byte_ids[data], np.arange(len(data)), np.diff(offsets)
+        final, with_next = np.full(len(data), -1), self._merged(ids, np.roll(ids, -1))
+        with_next[offsets[1:] - 1] = _NO_MERGE
+        while len(sizes):
+            bounds = ragged.offsets_of(sizes)
+            best = np.minimum.reduceat(with_next << 32 | np.arange(len(ids)), bounds[:-1])
+            goes_on = best >> 32 != _NO_MERGE
+            stays, left = np.repeat(goes_on, sizes), best[goes_on] & 0xFFFFFFFF
+            final[places[~stays]] = ids[~stays]
+            ids[left], stays[left + 1] = with_next[left], False
+            with_next[left] = _NO_MERGE
+            preceded, followed = left[left > bounds[:-1][goes_on]], left[left + 2 < bounds[1:][goes_on]]
+            with_next[preceded - 1] = self._merged(ids[preceded - 1], ids[preceded])
+            with_next[followed] = self._merged(ids[followed], ids[followed + 2])
+            kept = np.flatnonzero(stays)
+            ids, places, with_next, sizes = ids[kept], places[kept], with_next[kept], sizes[goes_on] - 1
+        starts = np.flatnonzero(final >= 0)
+        return ragged.from_bytes(final[starts].astype(id_type), np.searchsorted(starts, offsets) * id_type.itemsize)
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._merged_ids[self._pairs.get_indexer(left << 32 | right)]
+
+
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one pre-token: neighbouring parts merge by lowest rank, the leftmost first, in O(n log n)."""
     if word in ranks:
@@ -127,12 +187,30 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Two arrays as one, in the order that they had before a mask parted them."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data, offsets = ragged.bytes_of(texts)
-    chunks, chunk_offsets = cut_texts(data, offsets, _spaces_before_words(data, offsets))
+    is_cut = _follows_letters(data)
+    is_cut[_spaces_before_words(data, offsets)] = True
+    chunks, chunk_offsets = cut_texts(data, offsets, is_cut)
+    del is_cut
     return chunks.dictionary_encode(), chunk_offsets
 
 
+def _follows_letters(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether an ASCII character that is no letter comes there after an ASCII letter."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    follows = np.zeros(len(data) + 1, bool)
+    np.greater(is_letter[:-1], is_letter[1:], out=follows[1:-1])
+    follows[:-1] &= data < 0x80
+    return follows
+
+
 def _spaces_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_inner_space = data == ord(" ")
     is_inner_space[offsets[offsets > 0] - 1] = False
