@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import SATURDAY, logged, traffic_of, tuples
-from wayclock.analytics import trips
+from wayclock.analytics import links, trips
 from wayclock.functions.clock import HOUR_US
 from wayclock.operators import skew
 from wayclock.operators.traffic import Traffic
@@ -34,3 +34,9 @@ def test_journeys_are_followed_in_small_tasks(traffic):
     journeys = trips.journeys(traffic.devices, traffic.network)
     assert fixed_tasks(journeys, "mac_id") >= 600 / 30
     assert tuples(journeys, "step_us") == [([HOUR_US // 8] * 2,)] * 200
+
+
+def test_nearest_matches_are_found_in_small_tasks(traffic):
+    means = links.nearest_match_means(traffic)
+    assert fixed_tasks(means, "mac_id") >= 600 / 30
+    assert tuples(means, "n_matches", "mean_h") == [(200, 0.125)] * 2
