@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import SATURDAY, logged, traffic_of, tuples
+from tests.building import SATURDAY, calendar_of, logged, traffic_of, tuples
 from wayclock.analytics import links, trips
 from wayclock.functions.clock import HOUR_US
 from wayclock.operators import skew
+from wayclock.operators.detections import device_days
 from wayclock.operators.traffic import Traffic
 
 
@@ -40,3 +41,9 @@ def test_nearest_matches_are_found_in_small_tasks(traffic):
     means = links.nearest_match_means(traffic)
     assert fixed_tasks(means, "mac_id") >= 600 / 30
     assert tuples(means, "n_matches", "mean_h") == [(200, 0.125)] * 2
+
+
+def test_trips_are_cut_in_small_tasks(spark, traffic):
+    matrix = trips.origin_destination_matrix(trips.trips(device_days(traffic.valid)), calendar_of(spark))
+    assert fixed_tasks(matrix, "mac_id") >= 600 / 30
+    assert tuples(matrix, "origin_node", "destination_node", "n_trips", "n_devices") == [(101, 103, 200, 200)]
