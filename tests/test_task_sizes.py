@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import SATURDAY, calendar_of, logged, traffic_of, tuples
+from tests.building import SATURDAY, calendar_of, frame, logged, traffic_of, tuples
 from wayclock.analytics import links, trips
 from wayclock.functions.clock import HOUR_US
-from wayclock.operators import skew
+from wayclock.operators import errors, skew
 from wayclock.operators.detections import device_days
 from wayclock.operators.traffic import Traffic
 
@@ -47,3 +47,11 @@ def test_trips_are_cut_in_small_tasks(spark, traffic):
     matrix = trips.origin_destination_matrix(trips.trips(device_days(traffic.valid)), calendar_of(spark))
     assert fixed_tasks(matrix, "mac_id") >= 600 / 30
     assert tuples(matrix, "origin_node", "destination_node", "n_trips", "n_devices") == [(101, 103, 200, 200)]
+
+
+def test_cross_errors_are_summed_in_small_tasks(spark):
+    rows = [(str(n), "Sat", SATURDAY, pos, "train", pos * HOUR_US, 0) for n in range(200) for pos in range(3)]
+    schema = "route_id string, weekday string, service_date date, pos int, split string"
+    scores = errors.cross_mean_errors(frame(spark, rows, f"{schema}, travel_us bigint, predicted_us bigint"))
+    assert fixed_tasks(scores, "route_id") >= 600 / 30
+    assert tuples(scores, "n_originals", "cross_error_h") == [(3, 1.0)] * 600
