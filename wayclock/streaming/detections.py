@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayclock.functions.arrays import collect_sorted
-from wayclock.functions.clock import DAY_US, HOUR_US, SECOND_US
+from wayclock.functions.clock import DAY_US, HOUR_US, SECOND_US, to_micros
 from wayclock.functions.numbers import quotient
 from wayclock.operators.corrections import check_uploads, newest_versions
 from wayclock.operators.detections import RAW_SCHEMA, identified, in_period, valid_detections, with_file_date
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
-from wayclock.operators.skew import as_lookup
+from wayclock.operators.skew import as_lookup, in_bounded_tasks
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.detection_logs import faulty_lines, sound_lines
@@ -49,19 +49,23 @@ def landed_lines(lines: DataFrame, period: Period, output: str) -> LiveTable:
 def sensor_counts(detections: DataFrame, period: Period, output: str) -> LiveTable:
     """Detections, distinct devices and the longest dwell per sensor and slot. Resent rows count once."""
     schema = "node_id bigint, service_date date, slot int, n_detections bigint, n_devices bigint, max_dwell_us bigint"
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        return valid_detections(in_period(batch, period)).drop("source_file", "time_us").withColumn("zone", slot_zone())
+    table = DatedTable(detections.sparkSession, f"{output}/live/sensor_counts", schema, even_dates=True)
+    sensor_slot = [*SENSOR_DAY, "slot"]
 
     def derive(rows: DataFrame) -> DataFrame:
-        return rows.distinct().groupBy(*SENSOR_DAY, "slot").agg(
+        # Resent rows and a device's repeats share their sensor and slot, so one shuffle serves both.
+        together = in_bounded_tasks(rows.drop("zone"), sensor_slot, rows.count())
+        return together.distinct().groupBy(*sensor_slot).agg(
             F.count("*").alias("n_detections"),
             F.count_distinct("mac_id").alias("n_devices"),
-            F.max("dwell_us").alias("max_dwell_us"),
+            F.max(to_micros(F.col("duration_s"), SECOND_US)).alias("max_dwell_us"),
         )
 
-    table = DatedTable(detections.sparkSession, f"{output}/live/sensor_counts", schema, even_dates=True)
-    return keep_current(detections, table, summarise, derive, unit=[*SENSOR_DAY, "slot"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_detections(in_period(batch, period)).drop("source_file", "time_us", "dwell_us")
+        absorb(table, rows.withColumn("zone", slot_zone()), batch_id, derive, unit=["service_date", "slot"])
+
+    return for_each_batch(detections, table, handle)
 
 
 def sensor_visits(
@@ -158,6 +162,6 @@ def newest_corrections(uploads: DataFrame, output: str) -> LiveTable:
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = check_uploads(with_file_date(batch))
         file_batch(quarantine, rejected(checked), batch_id)
-        absorb(table, accepted(checked), batch_id, lambda versions: with_file_date(newest_versions(versions)))
+        absorb(table, materialize(accepted(checked)), batch_id, lambda rows: with_file_date(newest_versions(rows)))
 
     return for_each_batch(uploads, table, handle)

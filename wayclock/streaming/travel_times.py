@@ -75,7 +75,7 @@ def _from_additions(
         file_batch(sightings, identified(new), batch_id)
         heard = new.select(*SENSOR_DAY).distinct()
         added = _added_totals(identified(new), earlier, network).unionByName(heard, allowMissingColumns=True)
-        absorb(table, added.withColumn("zone", slot_zone()), batch_id, derive, unit)
+        absorb(table, materialize(added.withColumn("zone", slot_zone())), batch_id, derive, unit)
 
     return for_each_batch(detections, table, handle)
 
