@@ -31,6 +31,7 @@ WITH_HEAVY_GROUPS = [
     "load_route_series",
     "cross_mean_error",
     "stream_link_slot_means",
+    "stream_sensor_visits",
 ]
 
 

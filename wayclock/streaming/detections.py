@@ -10,7 +10,7 @@ from wayclock.functions.numbers import quotient
 from wayclock.operators.corrections import check_uploads, newest_versions
 from wayclock.operators.detections import RAW_SCHEMA, identified, in_period, valid_detections, with_file_date
 from wayclock.operators.keys import DEVICE_DAY, SENSOR_DAY
-from wayclock.operators.skew import as_lookup, in_bounded_tasks
+from wayclock.operators.skew import as_lookup, in_bounded_tasks, split_and_shuffle
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.detection_logs import faulty_lines, sound_lines
@@ -73,9 +73,9 @@ def sensor_visits(
 ) -> LiveTable:
     """Chains of a device's detections at one sensor, as visits. A late row can join two visits into one.
 
-    Time is cut into cells as long as the largest gap, so all detections of a cell belong to one visit.
-    A batch's cells, whose number doesn't grow with how often a device is seen, are chained with the stored
-    visits that were still open at their time. Only the visits that this changes are written.
+    A batch's detections are chained with the stored visits that were still open at their time, in one shuffle, and
+    only the visits that this changes are written. A very busy device's detections are first folded into cells as long
+    as the largest gap, which lie within one visit each and whose number doesn't grow with how often it is seen.
     """
     spot = [*DEVICE_DAY, "node_id"]
     shown = "mac_id string, node_id bigint, service_date date, start_us bigint, end_us bigint, n_detections bigint"
@@ -90,34 +90,38 @@ def sensor_visits(
 
     def as_cells(stretches: DataFrame) -> DataFrame:
         cell = F.col("start_us") - F.pmod("start_us", F.lit(max_gap_us))
-        return stretches.groupBy(*spot, cell.alias("cell")).agg(*merged).drop("cell")
+        return stretches.groupBy(*spot, "change", cell.alias("cell")).agg(*merged).drop("cell")
 
-    def summarise(batch: DataFrame) -> DataFrame:
+    def as_stretches(batch: DataFrame) -> DataFrame:
         time_us = F.col("time_us")
         end_us = time_us + F.greatest("dwell_us", F.lit(0))
         single = {"start_us": time_us, "last_us": time_us, "end_us": end_us, "n_detections": F.lit(1)}
-        return as_cells(identified(valid_detections(in_period(batch, period))).withColumns(single))
+        return identified(valid_detections(in_period(batch, period))).withColumns(single).select(*spot, *single)
 
-    def chain(cells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*spot).orderBy("start_us")
+    def chain(stretches: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*spot, "change").orderBy("start_us")
         seen_until = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_visit = F.coalesce(F.col("start_us") > seen_until + max_gap_us, F.lit(True))
         return (
-            cells.withColumn("starts_visit", starts_visit)
+            stretches.withColumn("starts_visit", starts_visit)
             .withColumn("visit_no", F.count_if("starts_visit").over(in_order))
-            .groupBy(*spot, "visit_no")
+            .groupBy(*spot, "change", "visit_no")
             .agg(*merged)
-            .withColumns({"zone": hour_zone(F.col("last_us")), "change": F.lit(1)})
+            .withColumn("zone", hour_zone(F.col("last_us")))
             .drop("visit_no")
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = materialize(summarise(batch))
+        new = as_stretches(batch).withColumn("change", F.lit(1))
         from_then_on = F.sequence(hour_zone(F.greatest("start_us", F.lit(0)) - max_gap_us), hour_zone(F.lit(DAY_US)))
-        stored = read_earlier(entries, Reach.of(cells, from_then_on), batch_id)
-        before = net_changes(stored.join(as_lookup(cells.select(*spot).distinct()), spot, "left_semi"))
-        after = chain(cells.unionByName(before.select(*cells.columns)))
-        file_batch(entries, net_changes(after.unionByName(before.withColumn("change", -F.col("change")))), batch_id)
+        reach = Reach.of(new, from_then_on)
+        stored = read_earlier(entries, reach, batch_id)
+        revisited = new.where(F.col("service_date").isin(entries.dates(reach.dates))).select(*spot).distinct()
+        before = net_changes(stored.join(as_lookup(revisited), spot, "left_semi"))
+        # Stored visits are chained twice: with the new rows, to be added, and by themselves, to be removed.
+        stretches = new.unionByName(before.withColumn("change", F.explode(F.lit([1, -1]))).select(*new.columns))
+        visits = split_and_shuffle(stretches, DEVICE_DAY).apply(chain, lambda heavy: chain(as_cells(heavy)))
+        file_batch(entries, visits.apply(net_changes).together(), batch_id)
 
     return for_each_batch(detections, ChangeLog(entries, StructType.fromDDL(shown).names), handle)
 
