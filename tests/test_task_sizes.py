@@ -43,6 +43,13 @@ def test_nearest_matches_are_found_in_small_tasks(traffic):
     assert tuples(means, "n_matches", "mean_h") == [(200, 0.125)] * 2
 
 
+@pytest.mark.parametrize("means_of", [links.nearest_match_means, links.measured_means, Traffic.slot_means])
+def test_slots_are_summed_in_small_tasks(traffic, means_of):
+    means = means_of(traffic)
+    assert fixed_tasks(means, "from_node") >= 600 / 30
+    assert tuples(means, "slot", "mean_h") == [(96, 0.125), (98, 0.125)]
+
+
 def test_trips_are_cut_in_small_tasks(spark, traffic):
     matrix = trips.origin_destination_matrix(trips.trips(device_days(traffic.valid)), calendar_of(spark))
     assert fixed_tasks(matrix, "mac_id") >= 600 / 30

@@ -38,16 +38,16 @@ def traversals(traffic: Traffic) -> DataFrame:
 
 def measured_means(traffic: Traffic) -> DataFrame:
     """Pairs, distinct devices and mean travel time per link, day and slot, where there is a pair."""
-    means = matching.slot_means(traffic.pair_totals(), F.count_distinct("mac_id").alias("n_devices"))
+    n_devices = F.count_distinct("mac_id").alias("n_devices")
+    means = matching.slot_means(traffic.pair_totals(), n_devices, n_detections=traffic.census.n_detections)
     return traffic.network.on_links(means).select(*LINK_DAY, "slot", *EDGE, "n_pairs", "n_devices", "mean_h")
 
 
 def nearest_match_means(traffic: Traffic) -> DataFrame:
     """Mean travel time per link, day and slot, from one-to-one matches only."""
     matches = matching.nearest_pair_totals(traffic.devices, traffic.network.edges, traffic.limits)
-    return traffic.network.on_links(matching.slot_means(matches)).select(
-        *LINK_DAY, "slot", F.col("n_pairs").alias("n_matches"), "mean_h"
-    )
+    means = matching.slot_means(matches, n_detections=traffic.census.n_detections)
+    return traffic.network.on_links(means).select(*LINK_DAY, "slot", F.col("n_pairs").alias("n_matches"), "mean_h")
 
 
 def overnight_means(traffic: Traffic) -> DataFrame:
