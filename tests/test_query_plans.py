@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.building import SATURDAY, one_drive, traffic_of
+from wayclock.operators.profiles import route_profiles
 from wayclock.queries.catalog import all_queries
 from wayclock.queries.dataset import Dataset
 
@@ -28,6 +30,11 @@ def test_matching_shuffles_the_detections_once(spark, small_dataset, plan_of):
     assert re.findall(r"Arguments: hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [("mac_id", "service_date")]
 
 
+def test_a_route_curve_is_summed_once(spark, plan_of):
+    plan = plan_of(route_profiles(traffic_of(spark, one_drive(SATURDAY)).route_curves()))
+    assert plan.count("zip_with(") == 1
+
+
 def test_overlong_days_are_cut_before_the_shuffle(spark, small_dataset, plan_of):
     assert "row_number(), 181, Partial" in plan_of(Dataset(spark, small_dataset).full_days())
 

@@ -15,12 +15,12 @@ from wayclock.operators import matching, profiles
 from wayclock.operators.coverage import covered_route_days
 from wayclock.operators.detections import device_days, identified, in_period, valid_detections
 from wayclock.operators.keys import DEVICE_DAY, EDGE_DAY, SENSOR_DAY
-from wayclock.operators.skew import Step, as_lookup
+from wayclock.operators.skew import Step, as_lookup, spread_if_large
 from wayclock.operators.topology import RoadNetwork
 from wayclock.period import Period
 from wayclock.sources.storage import materialize
 from wayclock.sources.tables import DatedTable
-from wayclock.streaming.journal import Reach, day_zone, file_batch, hour_zone, read_earlier, slot_zone
+from wayclock.streaming.journal import Reach, day_zone, file_batch, hour_zone, read_batch, read_earlier, slot_zone
 from wayclock.streaming.live_table import LiveTable, absorb, for_each_batch
 
 _SIGHTING_SCHEMA = "mac_id string, service_date date, node_id bigint, time_us bigint, dwell_us bigint, zone int"
@@ -50,7 +50,8 @@ def route_profiles(detections: DataFrame, network: RoadNetwork, period: Period,
 
     def derive(added: DataFrame) -> DataFrame:
         route_days = covered_route_days(added.select(*SENSOR_DAY).distinct(), network)
-        days = profiles.link_days(_slot_means(added), route_days, network)
+        # An edge-day has at most a row per slot and batch. One shuffle serves to sum, to pack and to join them.
+        days = profiles.link_days(_slot_means(added.repartition(*EDGE_DAY)), route_days, network)
         return profiles.route_profiles(profiles.route_curves(days))
 
     table = DatedTable(detections.sparkSession, f"{output}/live/route_profiles", schema, even_dates=True)
@@ -69,12 +70,17 @@ def _from_additions(
     sightings = DatedTable(table.spark, f"{table.path}_sightings", _SIGHTING_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = network.at_listed_sensors(valid_detections(in_period(batch, period))).withColumn("zone", _own_zone())
-        new = materialize(new.select(*sightings.columns))
-        earlier = read_earlier(sightings, Reach.of(new, _partner_zones()), batch_id)
-        file_batch(sightings, identified(new), batch_id)
-        heard = new.select(*SENSOR_DAY).distinct()
-        added = _added_totals(identified(new), earlier, network).unionByName(heard, allowMissingColumns=True)
+        valid = network.at_listed_sensors(valid_detections(in_period(batch, period)))
+        volumes = materialize(valid.groupBy(*SENSOR_DAY, *_partner_zones()).count())
+        n_rows = volumes.agg(F.zeroifnull(F.sum("count"))).collect()[0][0]
+        reach = Reach.of(volumes, F.array_append(F.sequence("first_zone", "last_zone"), day_zone()))
+        earlier, known_dates = read_earlier(sightings, reach, batch_id), sightings.dates(reach.dates)
+        file_batch(sightings, identified(valid).withColumn("zone", _own_zone()), batch_id)
+        if known_dates:
+            devices = read_batch(sightings, known_dates, batch_id).select(*DEVICE_DAY).distinct()
+            earlier = earlier.join(as_lookup(devices), DEVICE_DAY, "left_semi")
+        totals = _added_totals(read_batch(sightings, reach.dates, batch_id), earlier, network, n_rows)
+        added = totals.unionByName(volumes.select(*SENSOR_DAY).distinct(), allowMissingColumns=True)
         absorb(table, materialize(added.withColumn("zone", slot_zone())), batch_id, derive, unit)
 
     return for_each_batch(detections, table, handle)
@@ -85,25 +91,24 @@ def _own_zone() -> Column:
     return F.when(reaches_far, day_zone()).otherwise(hour_zone(F.col("time_us")))
 
 
-def _partner_zones() -> Column:
-    """The zones of the departures that a sighting can be the arrival of, and of the arrivals that it can reach."""
+def _partner_zones() -> list[Column]:
+    """The first zone of the departures that a sighting can be the arrival of, and the last of its own arrivals."""
     earliest = hour_zone(F.greatest("time_us", F.lit(0)) - _USUAL_REACH_US)
-    return F.array_append(F.sequence(earliest, hour_zone(matching.TravelLimits().deadline_us())), day_zone())
+    return [earliest.alias("first_zone"), hour_zone(matching.TravelLimits().deadline_us()).alias("last_zone")]
 
 
-def _added_totals(new: DataFrame, earlier: DataFrame, network: RoadNetwork) -> DataFrame:
-    """The slot totals of the new rows' devices with those rows, less their totals without them.
+def _added_totals(new: DataFrame, before: DataFrame, network: RoadNetwork, n_rows: int) -> DataFrame:
+    """The slot totals of some devices with their ``n_rows`` new rows, less their totals from the rows ``before``.
 
     Both are matched in one pass, as two versions of each device that differ by a sign before its id.
     """
-    before = earlier.join(as_lookup(new.select(*DEVICE_DAY).distinct()), DEVICE_DAY, "left_semi")
     versions = new.withColumn("sign", F.lit("+")).unionByName(before.withColumn("sign", F.explode(F.lit(["+", "-"]))))
     totals = matching.pair_totals(device_days(versions.withColumn("mac_id", F.concat("sign", "mac_id"))), network.edges)
-    sign = F.when(F.col("mac_id").startswith("+"), 1).otherwise(-1)
+    signed = matching.with_slot(totals).withColumn("sign", F.when(F.col("mac_id").startswith("+"), 1).otherwise(-1))
     return (
-        matching.with_slot(totals)
+        spread_if_large(signed, _SLOT, n_rows)
         .groupBy(*_SLOT)
-        .agg(F.sum(sign * F.col("n_pairs")).alias("n_pairs"), F.sum(sign * F.col("total_us")).alias("total_us"))
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("n_pairs", "total_us")))
         .where(F.col("n_pairs") > 0)
     )
 
