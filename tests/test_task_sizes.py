@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests.building import SATURDAY, calendar_of, frame, logged, traffic_of, tuples
 from wayclock.analytics import links, trips
 from wayclock.functions.clock import HOUR_US
-from wayclock.operators import errors, skew
+from wayclock.operators import errors, series, skew
 from wayclock.operators.detections import device_days
 from wayclock.operators.traffic import Traffic
 
@@ -56,6 +56,18 @@ def test_trips_are_cut_in_small_tasks(spark, traffic):
     assert tuples(matrix, "origin_node", "destination_node", "n_trips", "n_devices") == [(101, 103, 200, 200)]
 
 
+def test_days_are_packed_in_small_tasks_and_only_huge_ones_are_sorted_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "WINDOW_ROW_LIMIT", 300)
+    lengths = {"full": 180, "huge": 400, "long": 241, "short": 179}
+    rows = [(name, "Sat", SATURDAY, n // 2, n, float(n)) for name, length in lengths.items() for n in range(length)]
+    schema = "route_id string, weekday string, service_date date, second_of_day int, line_id bigint, travel_time double"
+    days = series.packed_days(frame(spark, rows[::-1], schema))
+    assert fixed_tasks(days, "route_id") >= 600 / 30
+    assert days._jdf.queryExecution().executedPlan().toString().count("181, Partial") == 1
+    expected = [("full", "full", 180), ("huge", "long", 181), ("long", "long", 181), ("short", "short", 179)]
+    assert tuples(days, "route_id", "status", "observed_h") == [(*day, list(range(n))) for *day, n in expected]
+
+
 def test_cross_errors_are_summed_in_small_tasks(spark):
     rows = [(str(n), "Sat", SATURDAY, pos, "train", pos * HOUR_US, 0) for n in range(200) for pos in range(3)]
     schema = "route_id string, weekday string, service_date date, pos int, split string"
