@@ -19,7 +19,7 @@ from tests.building import (
     traffic_of,
     tuples,
 )
-from wayclock.models import autoencoders, day_shapes, forecasting, linear, shared
+from wayclock.models import autoencoders, day_shapes, forecasting, linear, shared, training
 from wayclock.models.training import Settings
 from wayclock.operators import series
 from wayclock.operators.errors import day_errors
@@ -184,6 +184,29 @@ def test_tuning_keeps_a_slow_starter_that_ends_best(spark, output):
     assert Settings(**stored.settings.asDict()) == slow
 
 
+def test_tuning_fits_each_candidate_once_and_a_rerun_only_searches_what_is_missing(spark, output, monkeypatch):
+    n_fits, fit = spark.sparkContext.accumulator(0), training.fit
+
+    def counted_fit(*arguments):
+        n_fits.add(1)
+        return fit(*arguments)
+
+    def tune(days: list[tuple], candidates: list[Settings]) -> tuple[list[tuple], int]:
+        before = n_fits.value
+        return tuples(modelling.tune_models(sequences_of(spark, days), output, candidates)), n_fits.value - before
+
+    monkeypatch.setattr(training, "fit", counted_fit)
+    diverging = replace(BRIEF, learning_rate=1e30)
+    trials, n_first = tune(peaked_days("a", 3), [diverging, BRIEF])
+    assert n_first == 2
+    assert [(val_mse is None, rank) for *_, val_mse, rank in trials] == [(True, 2), (False, 1)]
+    assert Settings(**modelling.model_store(spark, output).current().first().settings.asDict()) == BRIEF
+
+    more_trials, n_more = tune(peaked_days("a", 3) + peaked_days("b", 3, 1), [diverging, BRIEF])
+    assert (more_trials[:2], len(more_trials), n_more) == (trials, 4, 2)
+    assert tune(peaked_days("a", 3), [BRIEF, replace(BRIEF, bottleneck=5)])[1] == 2
+
+
 def test_the_shared_model_reports_the_loss_of_the_weights_that_it_returns(spark):
     sequences = sequences_of(spark, peaked_days("a", 5))
     model = shared.fit_shared(sequences, BRIEF)
