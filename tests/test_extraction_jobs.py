@@ -19,7 +19,8 @@ from tests.building import (
     traffic_of,
     tuples,
 )
-from wayclock.functions.file_names import log_file_name
+from wayclock.functions.file_names import log_file_date, log_file_name
+from wayclock.operators import detections
 from wayclock.operators.profiles import wide_profile
 from wayclock.period import Period
 from wayclock.plans import corridors, extraction, ingestion, late_uploads
@@ -108,6 +109,26 @@ def test_uploads_can_be_merged_again_and_out_of_order(spark, output):
     assert load_table(spark, output, "quarantine/uploads/2017-02-01_00-00-00").count() == 1
 
 
+def test_storing_and_merging_parse_a_files_name_once_and_not_for_each_stored_row(spark, output, monkeypatch):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        n_parsed.add(1)
+        return name
+
+    monkeypatch.setattr(detections, "log_file_date", lambda name: log_file_date(counted(name)))
+    rows = logged(SATURDAY, [("A", 101, 8.0, 0.0)] * 200)
+    undated = (*rows[0][:-1], "notes.csv")
+    late_uploads.store_detections(frame(spark, [*rows, undated], SCHEMAS["detections"]), output)
+    assert n_parsed.value == 2
+
+    late_uploads.merge_uploads(uploads(spark, rows[:1]), output)
+    assert n_parsed.value == 4
+    merged = late_uploads.detection_table(spark, output).read().groupBy("service_date", "merge_action").count()
+    assert set(merged.collect()) == {(None, "kept", 1), (SATURDAY, "kept", 199), (SATURDAY, "updated", 1)}
+
+
 def test_a_refresh_adds_and_removes_route_days(spark, output):
     traffic = traffic_of(spark, THREE_DAYS[1:])
     extraction.extract_profiles(traffic, output)

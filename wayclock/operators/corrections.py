@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayclock.operators.detections import RAW_COLUMNS
+from wayclock.operators.detections import RAW_COLUMNS, with_file_date
 
 # A logger's running number identifies a record only within its daily file, and may stand on several rows.
 RECORD = ["source_file", "record_id"]
@@ -29,7 +29,7 @@ def apply_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
 
     ``merge_action`` relates a row to the daily files as first delivered: ``kept``, ``updated`` or
     ``inserted``. Versions that earlier merges stored compete with the new ones, so uploads can be applied
-    in any order and any number of times.
+    in any order and any number of times. Only uploaded rows are dated; the others keep their ``service_date``.
     """
     uploaded_records = uploads.select(*RECORD).distinct()
     untouched = stored.join(uploaded_records, RECORD, "left_anti")
@@ -38,5 +38,6 @@ def apply_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     delivered = replaced.where(F.col("merge_action") != "inserted").select(*RECORD).distinct()
     versions = newest_versions(uploads.select(*UPLOAD_COLUMNS).union(earlier_uploads.select(*UPLOAD_COLUMNS)))
     labelled = versions.join(delivered.withColumn("merge_action", F.lit("updated")), RECORD, "left")
-    columns = [*UPLOAD_COLUMNS, "merge_action"]
-    return untouched.select(*columns).union(labelled.fillna({"merge_action": "inserted"}).select(*columns))
+    dated = with_file_date(labelled.fillna({"merge_action": "inserted"}))
+    columns = [*UPLOAD_COLUMNS, "merge_action", "service_date"]
+    return untouched.select(*columns).union(dated.select(*columns))

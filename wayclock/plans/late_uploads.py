@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayclock.operators.corrections import apply_uploads, check_uploads
-from wayclock.operators.detections import RAW_SCHEMA, with_file_date
+from wayclock.operators.detections import RAW_SCHEMA, with_file_date, with_looked_up_date
 from wayclock.operators.topology import RoadNetwork
 from wayclock.operators.traffic import Traffic
 from wayclock.period import Period
@@ -25,7 +25,7 @@ def store_detections(detections: DataFrame, output: str) -> None:
         {"uploaded_at": F.lit(None).cast("timestamp_ntz"), "merge_action": F.lit("kept")}
     )
     table = detection_table(detections.sparkSession, output)
-    table.overwrite_partitions(with_file_date(delivered).select(*table.columns))
+    table.overwrite_partitions(with_looked_up_date(delivered).select(*table.columns))
 
 
 def merge_uploads(uploads: DataFrame, output: str) -> list[Day]:
@@ -41,7 +41,7 @@ def merge_uploads(uploads: DataFrame, output: str) -> list[Day]:
     usable = accepted(checked)
     dates = distinct_dates(with_file_date(usable.select("source_file").distinct()))
     table = detection_table(uploads.sparkSession, output)
-    table.revise(dates, lambda stored: with_file_date(apply_uploads(stored, usable)))
+    table.revise(dates, lambda stored: apply_uploads(stored, usable))
     return dates
 
 
