@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -86,6 +87,15 @@ def test_a_model_with_damaged_weights_fails_scoring_and_is_fitted_again(spark, o
     assert autoencoders.reconstruct(sequences, refitted).where("predicted_h is null").isEmpty()
 
 
+def test_weights_are_stored_whole_but_without_statistics(spark, output):
+    model = modelling.fit_models(sequences_of(spark, peaked_days("a", 3)), output, BRIEF).first()
+    (model_file,) = data_files(f"{output}/models")
+    columns = pq.read_metadata(model_file).row_group(0).to_dict()["columns"]
+    has_statistics = {column["path_in_schema"]: column["is_stats_set"] for column in columns}
+    assert has_statistics["route_id"] and not has_statistics["weights"]
+    assert len(autoencoders.load_weights(model.asDict())) == 4 * model.n_parameters == 4 * 1_327_149
+
+
 def test_a_series_that_has_shrunk_to_one_day_is_not_scored_by_its_old_model(spark, output):
     predictions(spark, peaked_days("a", 3), output)
     assert predictions(spark, peaked_days("a", 1), output) == [("a", SATURDAY, None)]
