@@ -182,6 +182,17 @@ def test_flipping_the_flag_gives_the_reconstruction_under_the_other_calendar(spa
     assert [holiday.holiday_effect_h, ordinary.holiday_effect_h] == pytest.approx([effect_h] * 2)
 
 
+def test_both_flags_are_tried_without_grouping_the_days_again(spark, output):
+    days = peaked_days("a", 3) + peaked_days("single", 1)
+    sequences, opposites = sequences_of(spark, days, saturday(1)), sequences_of(spark, days, SATURDAY, saturday(2))
+    models = modelling.fit_models(sequences, output, BRIEF)
+    responses = autoencoders.holiday_responses(sequences, models)
+    assert "Aggregate" not in responses._jdf.queryExecution().optimizedPlan().toString()
+    for column, flagged in (("predicted_h", sequences), ("flipped_h", opposites)):
+        expected = autoencoders.reconstruct(flagged.where("route_id = 'a'"), models)
+        assert tuples(responses, "service_date", column) == tuples(expected, "service_date", "predicted_h")
+
+
 def test_tuning_keeps_a_slow_starter_that_ends_best(spark, output):
     sequences = sequences_of(spark, peaked_days("a", 5))
     quick, slow = Settings(max_epochs=3), Settings(max_epochs=30, learning_rate=0.0002)
